@@ -86,3 +86,99 @@ def production_after_updates(
     refreshed = stored.join(touched, "lot_id", "left_anti").unionByName(fresh)
     write_once(refreshed, f"{out_dir}/refreshed")
     return read_back(spark, f"{out_dir}/refreshed")
+
+
+# DuckDB statements of what the jobs return with default parameters, written
+# as a plain join-then-group over the landing tables.
+
+PRODUCTION_ANALYTICS_SQL = """
+WITH l AS (SELECT DISTINCT id, farm_id, lot_number, area_hectares FROM lots),
+t AS (SELECT DISTINCT id, lot_id, maturity_index, fungal_threat_level FROM trees),
+per_lot AS (
+  SELECT l.id AS lot_id, l.farm_id, l.lot_number, CAST(l.area_hectares AS DOUBLE) AS area, COUNT(t.id) AS n,
+         COALESCE(AVG(CAST(t.maturity_index AS DOUBLE)), 0) AS m,
+         COALESCE(AVG(CAST(t.fungal_threat_level AS DOUBLE)), 0) AS f
+  FROM l LEFT JOIN t ON t.lot_id = l.id
+  GROUP BY l.id, l.farm_id, l.lot_number, l.area_hectares),
+scored AS (
+  SELECT farm_id, lot_id, lot_number, n AS tree_count,
+         area * GREATEST(0, m / 100 * n * 0.5) AS estimated_yield,
+         m AS harvest_readiness,
+         LEAST(100, GREATEST(0, 100 - f + 0.5 * m)) AS quality_score,
+         CASE WHEN m >= 80 THEN TIMESTAMPTZ '2025-01-01 00:00:00+00' END AS optimal_harvest_date,
+         m >= 80 AS ready
+  FROM per_lot),
+totals AS (
+  SELECT farm_id, ROUND(SUM(estimated_yield), 1) AS total_estimated_yield,
+         ROUND(AVG(quality_score), 1) AS average_quality_score,
+         COUNT(*) FILTER (WHERE ready) AS lots_ready
+  FROM scored GROUP BY farm_id)
+SELECT s.farm_id, s.lot_id, s.lot_number, s.tree_count, s.estimated_yield, s.harvest_readiness, s.quality_score,
+       s.optimal_harvest_date, t.total_estimated_yield, t.average_quality_score, t.lots_ready
+FROM scored s JOIN totals t USING (farm_id)
+UNION ALL
+SELECT f.id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 0.0, 0.0, 0
+FROM (SELECT DISTINCT id FROM farms) f
+WHERE f.id NOT IN (SELECT farm_id FROM l)
+"""
+
+HARVEST_FORECAST_SQL = """
+WITH l AS (SELECT DISTINCT id, farm_id, lot_number FROM lots),
+t AS (SELECT DISTINCT id, lot_id, maturity_index, fungal_threat_level FROM trees),
+per_lot AS (
+  SELECT l.id AS lot_id, l.farm_id, l.lot_number, COUNT(t.id) AS n,
+         COALESCE(AVG(CAST(t.maturity_index AS DOUBLE)), 0) AS m,
+         COALESCE(AVG(CAST(t.fungal_threat_level AS DOUBLE)), 0) AS f
+  FROM l LEFT JOIN t ON t.lot_id = l.id GROUP BY l.id, l.farm_id, l.lot_number),
+s AS (SELECT *, n * 15 * m / 100 AS y, LEAST(100, m) AS r,
+             CAST(GREATEST(1, FLOOR((100 - LEAST(100, m)) / 2)) AS INTEGER) AS days FROM per_lot)
+SELECT lot_id, farm_id, lot_number, ROUND(y, 1) AS estimated_yield, ROUND(0.8 * y, 1) AS yield_low,
+       ROUND(1.2 * y, 1) AS yield_high, ROUND(r, 1) AS harvest_readiness,
+       ROUND(LEAST(100, GREATEST(0, 100 - 0.7 * f)), 1) AS quality_score, days AS days_to_harvest,
+       CASE WHEN r < 95 THEN CAST(DATE '2025-01-01' + days AS DATE) END AS harvest_date
+FROM s
+"""
+
+TREE_AGE_SQL = """
+WITH t AS (SELECT DISTINCT id, planting_date, age_years FROM trees),
+a AS (SELECT id, planting_date, age_years,
+             CAST(2025 - year(planting_date)
+                  - CASE WHEN 101 < month(planting_date) * 100 + day(planting_date) THEN 1 ELSE 0 END AS INTEGER) AS age
+      FROM t)
+SELECT id, planting_date, age_years, age, COALESCE(age <> age_years, false) AS age_mismatch FROM a
+"""
+
+GROWTH_PROFILE_SQL = """
+WITH t AS (SELECT DISTINCT id, age_years, maturity_index FROM trees),
+b AS (SELECT id, age_years, CAST(maturity_index AS DOUBLE) AS mi,
+             CAST(LEAST(8 * age_years, 95) AS DOUBLE) AS c, CAST(LEAST(7 * age_years, 90) AS DOUBLE) AS k FROM t)
+SELECT id, age_years,
+       CASE WHEN age_years IS NULL THEN NULL WHEN age_years < 5 THEN 'young' WHEN age_years > 20 THEN 'mature' ELSE 'adult' END AS age_class,
+       CASE WHEN age_years IS NOT NULL THEN GREATEST(5, c - 15) END AS maturity_low,
+       CASE WHEN age_years IS NOT NULL THEN LEAST(100, c + 15) END AS maturity_high,
+       CASE WHEN age_years IS NOT NULL THEN GREATEST(10, k - 20) END AS canopy_low,
+       CASE WHEN age_years IS NOT NULL THEN LEAST(100, k + 20) END AS canopy_high,
+       CASE WHEN age_years IS NULL THEN NULL ELSE mi BETWEEN GREATEST(5, c - 15) AND LEAST(100, c + 15) END AS maturity_in_band
+FROM b
+"""
+
+PRODUCTION_AFTER_UPDATES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trees),
+c AS (SELECT DISTINCT * FROM tree_updates),
+newer AS (SELECT c.* FROM c JOIN t ON c.tree_id = t.id WHERE c.updated_at > t.updated_at),
+win AS (SELECT * FROM (SELECT newer.*, row_number() OVER (PARTITION BY tree_id ORDER BY updated_at DESC, change_id DESC) AS rn
+                       FROM newer) WHERE rn = 1),
+m AS (SELECT t.id, t.lot_id, COALESCE(w.maturity_index, t.maturity_index) AS maturity_index,
+             COALESCE(w.fungal_threat_level, t.fungal_threat_level) AS fungal_threat_level
+      FROM t LEFT JOIN win w ON w.tree_id = t.id),
+l AS (SELECT DISTINCT id, area_hectares FROM lots),
+per_lot AS (
+  SELECT l.id AS lot_id, CAST(l.area_hectares AS DOUBLE) AS area, COUNT(m.id) AS n,
+         COALESCE(AVG(CAST(m.maturity_index AS DOUBLE)), 0) AS mm,
+         COALESCE(AVG(CAST(m.fungal_threat_level AS DOUBLE)), 0) AS f
+  FROM l LEFT JOIN m ON m.lot_id = l.id GROUP BY l.id, l.area_hectares)
+SELECT lot_id, n AS tree_count, area * GREATEST(0, mm / 100 * n * 0.5) AS estimated_yield, mm AS harvest_readiness,
+       LEAST(100, GREATEST(0, 100 - f + 0.5 * mm)) AS quality_score,
+       CASE WHEN mm >= 80 THEN TIMESTAMPTZ '2025-01-01 00:00:00+00' END AS optimal_harvest_date
+FROM per_lot
+"""
