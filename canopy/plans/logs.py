@@ -60,3 +60,124 @@ def performance_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latency_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.latency_grades(_requests(spark, tables_dir), _statements(spark, tables_dir))
+
+
+# DuckDB statements of what the jobs return with default parameters.
+
+QUERY_STATS_REPORT_SQL = """
+SELECT COUNT(*) AS total_queries, COALESCE(ROUND(AVG(execution_time), 4), 0) AS avg_query_time,
+       COALESCE(ROUND(MIN(execution_time), 4), 0) AS min_query_time, COALESCE(ROUND(MAX(execution_time), 4), 0) AS max_query_time,
+       COUNT(*) FILTER (WHERE execution_time > 0.5) AS slow_queries_count,
+       LEAST(COUNT(*) FILTER (WHERE execution_time > 0.5), 50) AS slow_queries_retained
+FROM query_log
+"""
+
+SLOW_QUERIES_SQL = """
+WITH k AS (SELECT * FROM query_log WHERE execution_time > 0.5 ORDER BY ts DESC, id DESC LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY ts, id) AS INTEGER) AS rank, id, endpoint,
+       CASE WHEN length(query) > 100 THEN substr(query, 1, 100) || '...' ELSE query END AS query_preview,
+       parameters, ROUND(execution_time, 4) AS execution_time, ts
+FROM k
+"""
+
+REQUEST_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM request_log),
+s AS (SELECT * FROM r WHERE success AND response_time IS NOT NULL)
+SELECT (SELECT COUNT(*) FROM r) AS total_requests,
+       (SELECT COUNT(*) FROM r WHERE success) AS successful_requests,
+       (SELECT COUNT(*) FROM r WHERE NOT success OR success IS NULL) AS failed_requests,
+       COALESCE((SELECT ROUND(COUNT(*) FILTER (WHERE success) * 100.0 / NULLIF(COUNT(*), 0), 2) FROM r), 0) AS success_rate,
+       COALESCE((SELECT ROUND(AVG(response_time), 4) FROM s), 0) AS avg_response_time,
+       COALESCE((SELECT ROUND(MIN(response_time), 4) FROM s), 0) AS min_response_time,
+       COALESCE((SELECT ROUND(MAX(response_time), 4) FROM s), 0) AS max_response_time
+"""
+
+REQUEST_ERRORS_SQL = """
+SELECT id, endpoint, status_code, COALESCE(error, 'Unknown error') AS error, ts
+FROM (SELECT DISTINCT * FROM request_log) WHERE NOT success
+"""
+
+ENDPOINT_LATENCY_SQL = """
+WITH s AS (SELECT endpoint, response_time AS x FROM (SELECT DISTINCT * FROM request_log) WHERE success AND response_time IS NOT NULL),
+o AS (SELECT endpoint, x, row_number() OVER (PARTITION BY endpoint ORDER BY x) AS i, COUNT(*) OVER (PARTITION BY endpoint) AS n FROM s),
+p AS (SELECT endpoint, n, LEAST(GREATEST(FLOOR(19 * (n + 1) / 20), 1), n - 1) AS j FROM o GROUP BY endpoint, n)
+SELECT o.endpoint, o.n AS requests, ROUND(AVG(o.x), 4) AS avg_response_time, ROUND(MIN(o.x), 4) AS min_response_time,
+       ROUND(MAX(o.x), 4) AS max_response_time, ROUND(MEDIAN(o.x), 4) AS median_response_time,
+       ROUND(CASE WHEN o.n = 1 THEN MIN(o.x)
+                  ELSE (MAX(o.x) FILTER (WHERE o.i = p.j) * (20 - (19 * (o.n + 1) - 20 * p.j))
+                        + MAX(o.x) FILTER (WHERE o.i = p.j + 1) * (19 * (o.n + 1) - 20 * p.j)) / 20 END, 4) AS p95_response_time
+FROM o JOIN p ON o.endpoint = p.endpoint
+GROUP BY o.endpoint, o.n, p.j
+"""
+
+ENDPOINT_EFFICIENCY_SQL = """
+WITH r AS (SELECT endpoint, COUNT(*) AS requests, AVG(response_time) AS avg_response_time, MIN(response_time) AS min_response_time,
+                  MAX(response_time) AS max_response_time
+           FROM (SELECT DISTINCT * FROM request_log) GROUP BY endpoint),
+q AS (SELECT endpoint, COUNT(*) AS total_queries, AVG(execution_time) AS avg_query_time,
+             COUNT(*) FILTER (WHERE execution_time > 0.5) AS slow_queries_count FROM query_log GROUP BY endpoint),
+j AS (SELECT r.*, COALESCE(q.total_queries, 0) AS total_queries, COALESCE(q.avg_query_time, 0) AS avg_query_time,
+             COALESCE(q.slow_queries_count, 0) AS slow_queries_count,
+             COALESCE(q.total_queries, 0) / r.requests AS queries_per_request
+      FROM r LEFT JOIN q ON q.endpoint = r.endpoint)
+SELECT *, CASE WHEN queries_per_request <= 2 THEN 'EXCELLENT' WHEN queries_per_request <= 5 THEN 'GOOD'
+               WHEN queries_per_request <= 10 THEN 'MODERATE' ELSE 'HIGH' END AS rating
+FROM j
+"""
+
+EFFICIENCY_ROLLUP_SQL = (
+    "WITH e AS ("
+    + ENDPOINT_EFFICIENCY_SQL
+    + """)
+SELECT COUNT(*) AS endpoints, COALESCE(AVG(avg_response_time), 0) AS avg_response_time,
+       CAST(COALESCE(SUM(total_queries), 0) AS BIGINT) AS total_queries,
+       COALESCE(SUM(total_queries) / NULLIF(COUNT(*), 0), 0) AS avg_queries_per_endpoint,
+       COUNT(*) FILTER (WHERE queries_per_request <= 3) AS efficient_endpoints,
+       CASE WHEN COUNT(*) FILTER (WHERE queries_per_request <= 3) = COUNT(*) THEN 'EXCELLENT'
+            WHEN COUNT(*) FILTER (WHERE queries_per_request <= 3) >= 0.8 * COUNT(*) THEN 'GOOD' ELSE 'NEEDS WORK' END AS verdict
+FROM e
+"""
+)
+
+UNBATCHED_ESTIMATE_SQL = (
+    "WITH e AS ("
+    + ENDPOINT_EFFICIENCY_SQL
+    + """),
+f AS (SELECT endpoint, queries_per_request,
+             CASE WHEN contains(endpoint, '/lots') AND NOT contains(endpoint, 'trees') THEN 10
+                  WHEN contains(endpoint, '/analytics') THEN 8
+                  WHEN contains(endpoint, '/farms') AND length(endpoint) - length(replace(endpoint, '/', '')) = 1 THEN 5
+                  WHEN contains(endpoint, 'trees') THEN 25 END AS factor
+      FROM e)
+SELECT endpoint, queries_per_request, CAST(factor AS INTEGER) AS factor, queries_per_request * factor AS estimated_unbatched
+FROM f WHERE factor IS NOT NULL
+"""
+)
+
+LATENCY_GRADES_SQL = """
+WITH r AS (SELECT endpoint, AVG(response_time) AS avg_response_time FROM (SELECT DISTINCT * FROM request_log) GROUP BY endpoint),
+q AS (SELECT endpoint, AVG(execution_time) AS a FROM query_log GROUP BY endpoint)
+SELECT r.endpoint, r.avg_response_time, COALESCE(q.a, 0) AS avg_query_time,
+       CASE WHEN r.avg_response_time IS NULL THEN NULL WHEN r.avg_response_time < 0.5 THEN 'good'
+            WHEN r.avg_response_time > 1.0 THEN 'slow' ELSE 'acceptable' END AS response_grade,
+       CASE WHEN COALESCE(q.a, 0) < 0.1 THEN 'good' WHEN COALESCE(q.a, 0) > 0.5 THEN 'slow' ELSE 'acceptable' END AS query_grade
+FROM r LEFT JOIN q ON q.endpoint = r.endpoint
+"""
+
+PERFORMANCE_FINDINGS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM request_log)
+SELECT 'slow_endpoint' AS finding, endpoint, ROUND(AVG(response_time), 4) AS value
+FROM r WHERE success AND response_time IS NOT NULL GROUP BY endpoint HAVING ROUND(AVG(response_time), 4) > 1.0
+UNION ALL
+SELECT 'slow_queries', NULL, COUNT(*) FROM query_log WHERE execution_time > 0.5 HAVING COUNT(*) > 0
+UNION ALL
+SELECT 'high_avg_query_time', NULL, ROUND(AVG(execution_time), 4) FROM query_log HAVING ROUND(AVG(execution_time), 4) > 0.1
+UNION ALL
+SELECT 'low_success_rate', NULL, ROUND(COUNT(*) FILTER (WHERE success) * 100.0 / COUNT(*), 2) FROM r
+HAVING COUNT(*) > 0 AND ROUND(COUNT(*) FILTER (WHERE success) * 100.0 / COUNT(*), 2) < 95
+UNION ALL
+SELECT 'high_query_count', rq.endpoint, COALESCE(q.n, 0) / rq.n
+FROM (SELECT endpoint, COUNT(*) AS n FROM r GROUP BY endpoint) rq
+LEFT JOIN (SELECT endpoint, COUNT(*) AS n FROM query_log GROUP BY endpoint) q ON q.endpoint = rq.endpoint
+WHERE COALESCE(q.n, 0) / rq.n > 5
+"""

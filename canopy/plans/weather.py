@@ -16,3 +16,27 @@ def weather_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, lot_numbers=None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return wx.weather_report(t.get("weather_readings"), t.get("lots", ["farm_id", "lot_number"]), as_of, lot_numbers)
+
+
+# DuckDB statements of what the jobs return with default parameters.
+
+WEATHER_FLAGS_SQL = """
+SELECT id, lot_id, ts,
+       COALESCE(temperature BETWEEN 24 AND 30 AND humidity BETWEEN 65 AND 85 AND rainfall < 10, false) AS favorable,
+       COALESCE(temperature > 35 OR temperature < 18 OR rainfall > 30 OR wind_speed > 40, false) AS alert
+FROM (SELECT DISTINCT * FROM weather_readings)
+"""
+
+WEATHER_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM weather_readings WHERE ts <= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+l AS (SELECT DISTINCT id, farm_id, lot_number FROM lots),
+cur AS (SELECT * FROM (SELECT r.*, row_number() OVER (PARTITION BY lot_id ORDER BY ts DESC, id DESC) AS rn FROM r) WHERE rn = 1),
+j AS (SELECT l.farm_id, l.id AS lot_id, l.lot_number, c.id AS reading_id, lower(trim(c.condition)) AS condition,
+             c.temperature, c.humidity, c.rainfall, c.wind_speed, c.ts,
+             COALESCE(c.temperature BETWEEN 24 AND 30 AND c.humidity BETWEEN 65 AND 85 AND c.rainfall < 10, false) AS favorable,
+             COALESCE(c.temperature > 35 OR c.temperature < 18 OR c.rainfall > 30 OR c.wind_speed > 40, false) AS alert
+      FROM cur c JOIN l ON c.lot_id = l.id)
+SELECT j.*, COUNT(*) FILTER (WHERE favorable) OVER (PARTITION BY farm_id) AS favorable_lots,
+       COUNT(*) FILTER (WHERE alert) OVER (PARTITION BY farm_id) AS alert_lots
+FROM j
+"""
