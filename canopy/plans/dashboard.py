@@ -65,3 +65,37 @@ def farm_dashboard(
     out_dir = out_dir or new_run_dir(spark, "farm_dashboard")
     write_once(out, f"{out_dir}/dashboard")
     return read_back(spark, f"{out_dir}/dashboard")
+
+
+# DuckDB statement of what the job returns with default parameters.
+
+FARM_DASHBOARD_SQL = """
+WITH f AS (SELECT DISTINCT id FROM farms),
+l AS (SELECT DISTINCT id, farm_id, area_hectares FROM lots),
+t AS (SELECT DISTINCT id, lot_id, health_status, maturity_index, fungal_threat_level FROM trees),
+pl AS (SELECT l.id, l.farm_id, CAST(l.area_hectares AS DOUBLE) AS area, COUNT(t.id) AS n,
+              COUNT(t.id) FILTER (WHERE lower(trim(t.health_status)) IN ('healthy', 'excellent', 'good')) AS h,
+              COALESCE(AVG(CAST(t.maturity_index AS DOUBLE)), 0) AS m
+       FROM l LEFT JOIN t ON t.lot_id = l.id GROUP BY l.id, l.farm_id, l.area_hectares),
+pf AS (SELECT farm_id, COUNT(*) AS total_lots, SUM(n) AS total_trees, SUM(h) AS healthy_trees,
+              SUM(area * GREATEST(0, m / 100 * n * 0.5)) AS total_estimated_yield, COUNT(*) FILTER (WHERE m >= 80) AS lots_ready
+       FROM pl GROUP BY farm_id),
+e AS (SELECT DISTINCT id, tree_id, lower(trim(severity)) AS sev, resolved, ts FROM security_events
+      WHERE ts <= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+ef AS (SELECT l.farm_id, COUNT(*) AS total_events, COUNT(*) FILTER (WHERE sev = 'critical') AS critical_events,
+              COUNT(*) FILTER (WHERE sev = 'critical' OR resolved IS NOT TRUE) AS unresolved_events
+       FROM e JOIN (SELECT DISTINCT id, lot_id FROM trees) tt ON e.tree_id = tt.id JOIN l ON tt.lot_id = l.id
+       WHERE sev IN ('low', 'medium', 'high', 'critical') GROUP BY l.farm_id),
+r AS (SELECT * FROM (SELECT w.*, row_number() OVER (PARTITION BY lot_id ORDER BY ts DESC, id DESC) AS rn
+                     FROM (SELECT DISTINCT * FROM weather_readings WHERE ts <= TIMESTAMPTZ '2025-01-01 00:00:00+00') w) WHERE rn = 1),
+wf AS (SELECT l.farm_id,
+              COUNT(*) FILTER (WHERE COALESCE(temperature BETWEEN 24 AND 30 AND humidity BETWEEN 65 AND 85 AND rainfall < 10, false)) AS favorable_lots,
+              COUNT(*) FILTER (WHERE COALESCE(temperature > 35 OR temperature < 18 OR rainfall > 30 OR wind_speed > 40, false)) AS alert_lots
+       FROM r JOIN l ON r.lot_id = l.id GROUP BY l.farm_id)
+SELECT f.id AS farm_id, COALESCE(pf.total_lots, 0) AS total_lots, COALESCE(pf.total_trees, 0) AS total_trees,
+       COALESCE(pf.healthy_trees, 0) AS healthy_trees, COALESCE(pf.total_estimated_yield, 0) AS total_estimated_yield,
+       COALESCE(pf.lots_ready, 0) AS lots_ready, COALESCE(ef.total_events, 0) AS total_events,
+       COALESCE(ef.critical_events, 0) AS critical_events, COALESCE(ef.unresolved_events, 0) AS unresolved_events,
+       COALESCE(wf.favorable_lots, 0) AS favorable_lots, COALESCE(wf.alert_lots, 0) AS alert_lots
+FROM f LEFT JOIN pf ON pf.farm_id = f.id LEFT JOIN ef ON ef.farm_id = f.id LEFT JOIN wf ON wf.farm_id = f.id
+"""

@@ -131,3 +131,34 @@ def load_plantation_tables(
         loaded = clean[table].count()
         counts.append((table, int(read_stats[0]), int(read_stats[1]), int(loaded), int(read_stats[1]) - int(loaded)))
     return spark.createDataFrame(counts, COUNT_SCHEMA)
+
+
+# DuckDB statement of the load counts for a fresh target.
+
+LOAD_PLANTATION_TABLES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM farms),
+fw AS (SELECT slug, MIN({'c': created_at, 'i': id}).i AS first_id FROM f WHERE slug IS NOT NULL GROUP BY slug),
+fok AS (SELECT f.id FROM f JOIN fw ON fw.slug = f.slug
+        WHERE f.name IS NOT NULL AND f.location IS NOT NULL AND f.id = fw.first_id
+          AND f.location.lat BETWEEN -90 AND 90 AND f.location.lng BETWEEN -180 AND 180),
+l AS (SELECT DISTINCT * FROM lots),
+lw AS (SELECT farm_id, lot_number, MIN({'c': created_at, 'i': id}).i AS first_id FROM l
+       WHERE farm_id IS NOT NULL AND lot_number IS NOT NULL GROUP BY farm_id, lot_number),
+lok AS (SELECT l.id FROM l JOIN lw ON lw.farm_id = l.farm_id AND lw.lot_number = l.lot_number
+        WHERE l.area_hectares IS NOT NULL AND l.id = lw.first_id AND l.area_hectares > 0
+          AND COALESCE(l.centroid.lat BETWEEN -90 AND 90 AND l.centroid.lng BETWEEN -180 AND 180, true)
+          AND l.farm_id IN (SELECT id FROM fok)),
+t AS (SELECT DISTINCT * FROM trees),
+tw AS (SELECT tree_code, MIN({'c': created_at, 'i': id}).i AS first_id FROM t WHERE tree_code IS NOT NULL GROUP BY tree_code),
+tok AS (SELECT t.id FROM t JOIN tw ON tw.tree_code = t.tree_code
+        WHERE t.location IS NOT NULL AND t.id = tw.first_id
+          AND t.location.lat BETWEEN -90 AND 90 AND t.location.lng BETWEEN -180 AND 180
+          AND COALESCE(t.maturity_index BETWEEN 0 AND 100, true) AND COALESCE(t.fungal_threat_level BETWEEN 0 AND 100, true)
+          AND COALESCE(t.security_events_count >= 0, true) AND COALESCE(t.age_years >= 1, true)
+          AND t.farm_id IN (SELECT id FROM fok) AND t.lot_id IN (SELECT id FROM lok)),
+c AS (SELECT 'farms' AS table_name, (SELECT COUNT(*) FROM farms) AS rows_read, (SELECT COUNT(DISTINCT id) FROM farms) AS distinct_ids,
+             (SELECT COUNT(*) FROM fok) AS rows_loaded
+      UNION ALL SELECT 'lots', (SELECT COUNT(*) FROM lots), (SELECT COUNT(DISTINCT id) FROM lots), (SELECT COUNT(*) FROM lok)
+      UNION ALL SELECT 'trees', (SELECT COUNT(*) FROM trees), (SELECT COUNT(DISTINCT id) FROM trees), (SELECT COUNT(*) FROM tok))
+SELECT table_name, rows_read, distinct_ids, rows_loaded, distinct_ids - rows_loaded AS rows_rejected FROM c
+"""

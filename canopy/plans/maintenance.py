@@ -130,3 +130,69 @@ def clustered_tables_write(spark: SparkSession, tables_dir: str, out_dir: str |
         sort_by=["farm_id", "lot_id", F.col("location.lat"), F.col("location.lng"), "id"],
     )
     return read_back(spark, path).select("id", "farm_id", "lot_id")
+
+
+# DuckDB statements of what the jobs return with default parameters.
+
+TREE_UPDATES_UPSERT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trees),
+c AS (SELECT DISTINCT * FROM tree_updates),
+newer AS (SELECT c.* FROM c JOIN t ON c.tree_id = t.id WHERE c.updated_at > t.updated_at),
+w AS (SELECT * FROM (SELECT newer.*, row_number() OVER (PARTITION BY tree_id ORDER BY updated_at DESC, change_id DESC) AS rn
+                     FROM newer) WHERE rn = 1)
+SELECT t.id, t.farm_id, t.lot_id, t.tree_code,
+       COALESCE(w.health_status, t.health_status) AS health_status,
+       COALESCE(w.maturity_index, t.maturity_index) AS maturity_index,
+       COALESCE(w.fungal_threat_level, t.fungal_threat_level) AS fungal_threat_level,
+       COALESCE(w.height_meters, t.height_meters) AS height_meters,
+       COALESCE(w.security_events_count, t.security_events_count) AS security_events_count,
+       COALESCE(w.last_inspection, t.last_inspection) AS last_inspection,
+       t.created_at, COALESCE(w.updated_at, t.updated_at) AS updated_at
+FROM t LEFT JOIN w ON w.tree_id = t.id
+"""
+
+INSERT_FARMS_IF_ABSENT_SQL = """
+SELECT id, slug, name, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY slug ORDER BY created_at, id) AS rn FROM (SELECT DISTINCT * FROM farms))
+WHERE rn = 1
+"""
+
+INSERT_LOTS_IF_ABSENT_SQL = """
+SELECT farm_id, lot_number, id, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY farm_id, lot_number ORDER BY created_at, id) AS rn FROM (SELECT DISTINCT * FROM lots))
+WHERE rn = 1
+"""
+
+CASCADE_DELETE_FARMS_SQL = """
+SELECT DISTINCT 'farms' AS table_name, id FROM farms
+UNION ALL SELECT DISTINCT 'lots', id FROM lots
+UNION ALL SELECT DISTINCT 'trees', id FROM trees
+"""
+
+EXPAND_PLANTINGS_SQL = """
+WITH p AS (SELECT id AS lot_id, unnest(generate_series(1, tree_density)) AS s
+           FROM (SELECT DISTINCT id, tree_density FROM lots) WHERE tree_density > 0)
+SELECT lot_id, CAST(s AS INTEGER) AS serial, 'L' || lot_id || '-' || printf('%04d', s) AS tree_code, s > 9999 AS overflow
+FROM p
+"""
+
+CLUSTERED_TABLES_WRITE_SQL = """
+SELECT DISTINCT id, farm_id, lot_id FROM trees
+"""
+
+TREE_RECORDS_INGEST_SQL = """
+WITH r AS (SELECT DISTINCT * FROM tree_records),
+f AS (SELECT slug, MIN(id) AS farm_id FROM (SELECT DISTINCT id, slug FROM farms) WHERE slug IS NOT NULL GROUP BY slug),
+l AS (SELECT farm_id, lot_number, MIN(id) AS lot_id FROM (SELECT DISTINCT id, farm_id, lot_number FROM lots) GROUP BY farm_id, lot_number),
+t AS (SELECT DISTINCT id, tree_code FROM trees),
+c AS (SELECT r.*, f.farm_id AS fid, l.lot_id AS lid
+      FROM r LEFT JOIN f ON f.slug = lower(trim(r.farm_id)) LEFT JOIN l ON l.farm_id = f.farm_id AND l.lot_number = r.lot_id
+      WHERE r.id NOT IN (SELECT tree_code FROM t WHERE tree_code IS NOT NULL)),
+a AS (SELECT * FROM c WHERE fid IS NOT NULL AND lid IS NOT NULL AND metrics IS NOT NULL
+        AND COALESCE(metrics.maturity_index BETWEEN 0 AND 100, true) AND COALESCE(metrics.fungal_threat BETWEEN 0 AND 100, true))
+SELECT (SELECT MAX(id) FROM t) + row_number() OVER (ORDER BY a.id) AS tree_id, fid AS farm_id, lid AS lot_id, a.id AS tree_code,
+       a.location.longitude AS longitude, a.location.latitude AS latitude, a.metrics.maturity_index AS maturity_index,
+       a.metrics.fungal_threat AS fungal_threat_level, a.metrics.security_events AS security_events_count,
+       a.metrics.tree_age AS age_years, lower(trim(a.status)) AS health_status, a.last_updated AS updated_at
+FROM a
+"""

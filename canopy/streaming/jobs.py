@@ -179,3 +179,44 @@ def request_latency_stream(spark: SparkSession, tables_dir: str, out_dir: str |
         "endpoint string, window_start timestamp, requests bigint, successes bigint, avg_response_time double, "
         "min_response_time double, max_response_time double",
     )
+
+
+# DuckDB statements of the final results over the whole tables.
+
+SECURITY_EVENTS_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT id, tree_id, lower(trim(severity)) AS sev, resolved, ts FROM security_events),
+j AS (SELECT l.farm_id, e.* FROM e JOIN (SELECT DISTINCT id, lot_id FROM trees) t ON e.tree_id = t.id
+      JOIN (SELECT DISTINCT id, farm_id FROM lots) l ON t.lot_id = l.id
+      WHERE e.sev IN ('low', 'medium', 'high', 'critical'))
+SELECT farm_id, COUNT(*) AS total_events, COUNT(*) FILTER (WHERE sev = 'critical') AS critical_events,
+       COUNT(*) FILTER (WHERE sev = 'critical' OR resolved IS NOT TRUE) AS unresolved_events, MAX(ts) AS last_event_ts
+FROM j GROUP BY farm_id
+"""
+
+WEATHER_ALERT_STREAM_SQL = """
+WITH r AS (SELECT * FROM (SELECT w.*, row_number() OVER (PARTITION BY lot_id ORDER BY ts DESC, id DESC) AS rn
+                          FROM (SELECT DISTINCT * FROM weather_readings) w) WHERE rn = 1)
+SELECT r.lot_id, l.farm_id, r.id AS reading_id, r.ts, lower(trim(r.condition)) AS condition, r.temperature, r.humidity,
+       r.rainfall, r.wind_speed,
+       COALESCE(temperature BETWEEN 24 AND 30 AND humidity BETWEEN 65 AND 85 AND rainfall < 10, false) AS favorable,
+       COALESCE(temperature > 35 OR temperature < 18 OR rainfall > 30 OR wind_speed > 40, false) AS alert
+FROM r JOIN (SELECT DISTINCT id, farm_id FROM lots) l ON r.lot_id = l.id
+"""
+
+QUERY_STATS_STREAM_SQL = """
+SELECT COUNT(*) AS total_queries, COALESCE(ROUND(AVG(execution_time), 4), 0) AS avg_query_time,
+       COALESCE(ROUND(MIN(execution_time), 4), 0) AS min_query_time, COALESCE(ROUND(MAX(execution_time), 4), 0) AS max_query_time,
+       COUNT(*) FILTER (WHERE execution_time > 0.5) AS slow_queries_count,
+       LEAST(COUNT(*) FILTER (WHERE execution_time > 0.5), 50) AS slow_queries_retained
+FROM query_log
+"""
+
+REQUEST_LATENCY_STREAM_SQL = """
+SELECT endpoint, time_bucket(INTERVAL 1 HOUR, ts) AS window_start, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE success) AS successes,
+       AVG(response_time) FILTER (WHERE success AND response_time IS NOT NULL) AS avg_response_time,
+       MIN(response_time) FILTER (WHERE success AND response_time IS NOT NULL) AS min_response_time,
+       MAX(response_time) FILTER (WHERE success AND response_time IS NOT NULL) AS max_response_time
+FROM (SELECT DISTINCT * FROM request_log)
+GROUP BY endpoint, time_bucket(INTERVAL 1 HOUR, ts)
+"""
