@@ -63,3 +63,28 @@ def square_boundaries(spark: SparkSession, tables_dir: str, offset: float = 0.01
 
 def lot_grid(spark: SparkSession, tables_dir: str, origin=(-42.7816, -14.2350), columns: int = 4, step: float = 0.001) -> DataFrame:
     return geo.lot_grid(Tables(spark, tables_dir).get("lots", ["farm_id", "lot_number"]), origin, columns, step)
+
+
+# DuckDB statements of what the jobs return with default parameters.
+
+TREE_COORDINATES_SQL = """
+SELECT DISTINCT id, tree_code, location.lat AS latitude, location.lng AS longitude FROM trees
+"""
+
+SQUARE_BOUNDARIES_SQL = """
+SELECT id AS lot_id,
+       [{'lng': centroid.lng - 0.01, 'lat': centroid.lat - 0.01}, {'lng': centroid.lng + 0.01, 'lat': centroid.lat - 0.01},
+        {'lng': centroid.lng + 0.01, 'lat': centroid.lat + 0.01}, {'lng': centroid.lng - 0.01, 'lat': centroid.lat + 0.01},
+        {'lng': centroid.lng - 0.01, 'lat': centroid.lat - 0.01}] AS ring
+FROM (SELECT DISTINCT id, centroid FROM lots) WHERE centroid IS NOT NULL
+"""
+
+LOT_GRID_SQL = """
+WITH g AS (SELECT id AS lot_id, farm_id, lot_number, CAST((lot_number - 1) // 4 AS INTEGER) AS grid_row,
+                  CAST((lot_number - 1) % 4 AS INTEGER) AS grid_col
+           FROM (SELECT DISTINCT id, farm_id, lot_number FROM lots) WHERE lot_number >= 1),
+c AS (SELECT *, -42.7816 + grid_col * 0.001 AS center_lng, -14.2350 + grid_row * 0.001 AS center_lat FROM g)
+SELECT lot_id, farm_id, lot_number, grid_row, grid_col, center_lng, center_lat, center_lng - 0.0005 AS min_lng,
+       center_lng + 0.0005 AS max_lng, center_lat - 0.0005 AS min_lat, center_lat + 0.0005 AS max_lat
+FROM c
+"""
