@@ -16,15 +16,20 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (de-duplication by id grows with the ids) in RocksDB on
+    # local disk rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def configure(spark: SparkSession, overrides: dict | None = None) -> SparkSession:
-    for k, v in {**RECOMMENDED, **(overrides or {})}.items():
-        try:
-            current = spark.conf.get(k, None)
-        except Exception:
-            current = None
-        if current is None or (overrides and k in overrides):
+    """Apply the recommended settings the cluster did not set, then ``overrides``."""
+    explicit = {k for k, _ in spark.sparkContext.getConf().getAll()}
+    for k, v in RECOMMENDED.items():
+        if k not in explicit and spark.conf.isModifiable(k):
             spark.conf.set(k, v)
+    for k, v in (overrides or {}).items():
+        spark.conf.set(k, v)
     return spark

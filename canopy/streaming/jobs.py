@@ -2,9 +2,10 @@
 
 Every job reads its feed with a fresh or existing checkpoint under
 ``out_dir`` and returns the current result after processing what is there.
-Re-sent rows are exact copies (same id and received_at), so they are dropped
-by a de-duplication on (id, received_at) whose state is bounded by a
-watermark on received_at.
+Re-sent rows are exact copies, dropped by a streaming de-duplication on the
+row id.  Rows count however late they arrive, so no watermark bounds that
+state: it grows with the number of distinct ids, which is why long-running
+streams should use the RocksDB state store (see ``STREAM_SETTINGS``).
 """
 
 from __future__ import annotations
@@ -18,12 +19,17 @@ from canopy.sources.storage import is_committed, new_run_dir, read_back, write_o
 from canopy.sources.tables import Tables
 from canopy.streaming.runner import epoch_path, read_current, run_append_to, run_available, snapshot_writer, stream_table
 
-# How long after its first arrival a re-sent copy of a row is still recognised.
-RESEND_WINDOW = "7 days"
+# Session settings for long-running streams: state on local disk in RocksDB
+# instead of executor memory, so de-duplication state can grow past the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def _dedupe(stream: DataFrame, key: str = "id") -> DataFrame:
-    return stream.withWatermark("received_at", RESEND_WINDOW).dropDuplicates([key, "received_at"])
+    return stream.dropDuplicates([key])
 
 
 def security_events_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,9 +155,7 @@ def query_stats_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
 def request_latency_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per endpoint and UTC hour: requests, successes and success latency, every row counted."""
     out_dir = out_dir or new_run_dir(spark, "request_latency_stream")
-    # The request log carries no arrival time and every row counts however
-    # late, so copies are recognised by id alone (state grows with the ids).
-    req = stream_table(spark, tables_dir, "request_log").dropDuplicates(["id"])
+    req = _dedupe(stream_table(spark, tables_dir, "request_log"))
     ok_time = F.when(F.col("success") & F.col("response_time").isNotNull(), F.col("response_time"))
     agg = req.groupBy("endpoint", F.window("ts", "1 hour").alias("w")).agg(
         F.count("*").alias("requests"),

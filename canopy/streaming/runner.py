@@ -19,11 +19,19 @@ from canopy.sources.storage import _fs_path, is_committed, read_back, write_once
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing table read as a stream of its files, under the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A landing table read as a stream of its files, under the declared schema.
+
+    ``<tables_dir>/<name>.parquet`` may be a folder that receives new files
+    (each new file is new input) or a single file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def epoch_path(out_dir: str, epoch: int) -> str:
