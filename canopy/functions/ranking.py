@@ -1,9 +1,7 @@
-"""Per-group positions with a unique tie-breaker.
+"""Positions in an order, per group or overall, with a unique tie-breaker.
 
 Every ordered output carries its position as a ``rank`` column, so the order
-survives any later shuffle.  With a limit, Spark plans the filter on the
-position as a per-partition group limit before the shuffle, so a hot group
-sends at most ``limit`` rows per task across the network.
+survives any later shuffle.
 """
 
 from __future__ import annotations
@@ -19,11 +17,34 @@ def with_rank(
     limit: int | None = None,
     name: str = "rank",
 ) -> DataFrame:
+    """``df`` with a 1-based position ``name`` per group, optionally cut to ``limit``.
+
+    With a limit, a ``row_number`` window is used: Spark plans the cut as a
+    per-partition group limit before the shuffle, so no task receives more
+    than ``limit`` rows per group from each input partition.  Without a limit
+    a window would sort a whole group in one task, so positions come from a
+    distributed range sort instead (:func:`group_positions`).
+    """
+    if limit is None:
+        return group_positions(df, partition_by, order_by, name).withColumn(name, F.col(name).cast("int"))
     w = Window.partitionBy(*partition_by).orderBy(*order_by) if partition_by else Window.orderBy(*order_by)
-    out = df.withColumn(name, F.row_number().over(w))
-    if limit is not None:
-        out = out.where(F.col(name) <= F.lit(int(limit)))
-    return out
+    return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(int(limit)))
+
+
+def group_positions(df: DataFrame, partition_by: list[str], order_by: list[Column], name: str = "position") -> DataFrame:
+    """1-based position within each group, computed without gathering a group in one task.
+
+    Rows get a global position in (group, order) order; a group's first
+    position is a partial ``min`` aggregate, joined back on the group key.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in partition_by]
+    pos = global_positions(df, [*keys, *order_by], "_gpos")
+    if not partition_by:
+        return pos.withColumnRenamed("_gpos", name)
+    starts = pos.groupBy(*partition_by).agg(F.min("_gpos").alias("_gstart"))
+    cond = [pos[c].eqNullSafe(starts[c]) for c in partition_by]
+    joined = pos.join(starts, cond).select(pos["*"], starts["_gstart"])
+    return joined.withColumn(name, F.col("_gpos") - F.col("_gstart") + 1).drop("_gpos", "_gstart")
 
 
 _LOCAL_BITS = 33

@@ -51,7 +51,8 @@ def slow_queries(log: DataFrame, slow: float = 0.5, last: int = 10) -> DataFrame
     """
     cand = log.where(F.col("execution_time") > F.lit(float(slow)))
     kept = cand.orderBy(F.col("ts").desc(), F.col("id").desc()).limit(int(last))
-    ranked = with_rank(kept, [], [F.col("ts"), F.col("id")])
+    # At most ``last`` rows remain, so one window over them is bounded.
+    ranked = with_rank(kept, [], [F.col("ts"), F.col("id")], limit=int(last))
     return ranked.select(
         "rank",
         "id",

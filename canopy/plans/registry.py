@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.ranking import global_positions
 from canopy.operators import catalog, rollups
 from canopy.plans.defaults import AS_OF
 from canopy.sources.sinks import json_documents, write_json
-from canopy.sources.storage import new_run_dir
+from canopy.sources.storage import new_run_dir, read_back, write_once
 from canopy.sources.tables import Tables
 
 # Slug of the service's largest farm, the default lookup.
@@ -18,18 +17,11 @@ DEFAULT_SLUG = "fazenda-aurora-do-vale-00001"
 DEFAULT_TREE_FILTERS = {"health_status": ["poor", "dead"], "farm_id": 1, "variety": None}
 
 
-def _ranked_by_name(df: DataFrame) -> DataFrame:
-    return global_positions(df, [F.col("name").asc_nulls_last(), F.col("id")], "rank").withColumn(
-        "rank", F.col("rank").cast("int")
-    )
-
-
 def farm_directory_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every farm with coordinates, area and founding date, ranked by name, written
     as one JSON document per farm."""
     farms = Tables(spark, tables_dir).get("farms")
-    listed = catalog.list_farms(farms).drop("rank")
-    ranked = _ranked_by_name(listed)
+    ranked = catalog.list_farms(farms)
     out_dir = out_dir or new_run_dir(spark, "farm_directory_export")
     write_json(ranked, f"{out_dir}/farms")
     return ranked.select("id", "name", "slug", "latitude", "longitude", "total_area", "established_date", "rank")
@@ -40,9 +32,7 @@ def farm_by_slug(spark: SparkSession, tables_dir: str, slug: str = DEFAULT_SLUG)
 
 
 def farms_by_ids(spark: SparkSession, tables_dir: str, farm_ids: list[int] | None = None) -> DataFrame:
-    farms = Tables(spark, tables_dir).get("farms")
-    df = catalog.farms_by_ids(farms, farm_ids).drop("rank")
-    return _ranked_by_name(df)
+    return catalog.farms_by_ids(Tables(spark, tables_dir).get("farms"), farm_ids)
 
 
 def select_lots(spark: SparkSession, tables_dir: str, farm_id: int | None = None, lot_numbers=None) -> DataFrame:
@@ -68,11 +58,8 @@ def filter_trees(
 ) -> DataFrame:
     trees = Tables(spark, tables_dir).get("trees")
     filters = DEFAULT_TREE_FILTERS if filters is None else filters
-    out = catalog.filter_by(trees, filters, order_by, None).drop("rank")
-    ranked = global_positions(out, [F.col(order_by).asc_nulls_last(), F.col("id")], "rank")
-    if limit is not None:
-        ranked = ranked.where(F.col("rank") <= int(limit))
-    return ranked.select("id", "farm_id", "lot_id", "tree_code", "health_status", F.col("rank").cast("int").alias("rank"))
+    out = catalog.filter_by(trees, filters, order_by, limit)
+    return out.select("id", "farm_id", "lot_id", "tree_code", "health_status", "rank")
 
 
 def farm_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,19 +101,27 @@ def lots_summary_export(
         limit,
     )
     out_dir = out_dir or new_run_dir(spark, "lots_summary_export")
-    json_documents(rows, "farm_id", ["rank"], ["total_lots", "total_area", "total_trees_farm"], f"{out_dir}/farms")
-    return rows
+    write_once(rows, f"{out_dir}/rows")
+    stored = read_back(spark, f"{out_dir}/rows")
+    json_documents(stored, "farm_id", ["rank"], ["total_lots", "total_area", "total_trees_farm"], f"{out_dir}/farms")
+    return stored
 
 
 def lot_tree_metrics(spark: SparkSession, tables_dir: str, farm_id: int | None = None, lot_numbers=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return rollups.lot_tree_metrics(t.get("lots"), t.get("trees"), farm_id, lot_numbers)
+    trees = t.get("trees", ["lot_id", "health_status", "maturity_index", "height_meters", "trunk_diameter_cm",
+                            "fungal_threat_level", "security_events_count", "last_inspection"])
+    return rollups.lot_tree_metrics(t.get("lots"), trees, farm_id, lot_numbers)
 
 
 def farm_analytics(spark: SparkSession, tables_dir: str, fanout: bool = False) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rollups.farm_analytics(
-        t.get("farms", ["name", "slug", "total_area_hectares"]), t.get("lots", ["farm_id", "area_hectares"]), t.get("trees"), fanout
+        t.get("farms", ["name", "slug", "total_area_hectares"]),
+        t.get("lots", ["farm_id", "area_hectares"]),
+        t.get("trees", ["lot_id", "health_status", "maturity_index", "height_meters", "fungal_threat_level",
+                        "security_events_count", "last_inspection", "planting_date"]),
+        fanout,
     )
 
 
