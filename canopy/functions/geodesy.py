@@ -62,30 +62,35 @@ def geodesic_distance_m(lng1: Column, lat1: Column, lng2: Column, lat2: Column)
 
 def strictly_inside(lng: Column, lat: Column, ring: Column) -> Column:
     """Point strictly inside a closed ring by the even-odd rule; edges are outside."""
+    return strictly_inside_xy(lng, lat, F.transform(ring, lambda p: p["lng"]), F.transform(ring, lambda p: p["lat"]))
 
-    def step(acc, i):
-        a = ring.getItem(i)
-        b = ring.getItem(i + 1)
-        xi, yi, xj, yj = a["lng"], a["lat"], b["lng"], b["lat"]
+
+def strictly_inside_xy(lng: Column, lat: Column, xs: Column, ys: Column) -> Column:
+    """As :func:`strictly_inside`, over the ring's longitudes ``xs`` and latitudes ``ys``.
+
+    Crossings are counted with ``filter`` and the boundary test is ``exists``,
+    so no per-edge state is carried between steps.
+    """
+    edges = F.sequence(F.lit(0), F.size(xs) - 2)
+
+    def coords(i):
+        return F.get(xs, i), F.get(ys, i), F.get(xs, i + 1), F.get(ys, i + 1)
+
+    def crosses(i):
+        xi, yi, xj, yj = coords(i)
+        return ((yi > lat) != (yj > lat)) & (lng < F.try_divide((xj - xi) * (lat - yi), yj - yi) + xi)
+
+    def on_edge(i):
+        xi, yi, xj, yj = coords(i)
         cross = (xj - xi) * (lat - yi) - (yj - yi) * (lng - xi)
-        on_edge = (
+        return (
             (cross == 0)
             & (lng >= F.least(xi, xj)) & (lng <= F.greatest(xi, xj))
             & (lat >= F.least(yi, yj)) & (lat <= F.greatest(yi, yj))
         )
-        straddles = (yi > lat) != (yj > lat)
-        crosses = straddles & (lng < F.try_divide((xj - xi) * (lat - yi), yj - yi) + xi)
-        return F.struct(
-            (acc["inside"] != crosses).alias("inside"),
-            (acc["edge"] | on_edge).alias("edge"),
-        )
 
-    res = F.aggregate(
-        F.sequence(F.lit(0), F.size(ring) - 2),
-        F.struct(F.lit(False).alias("inside"), F.lit(False).alias("edge")),
-        step,
-    )
-    return res["inside"] & ~res["edge"]
+    odd = F.size(F.filter(edges, crosses)) % 2 == 1
+    return odd & ~F.exists(edges, on_edge)
 
 
 def ring_bounds(ring: Column) -> Column:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NUM = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
-_PAIR = rf"\s*{_NUM}\s+{_NUM}\s*"
+# A decimal number; possessive quantifiers keep matching linear on malformed text.
+_NUM = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_PAIR = rf"\s*+{_NUM}\s++{_NUM}\s*+"
 _RING_TEXT = rf"^{_PAIR}(?:,{_PAIR})*$"
 
 

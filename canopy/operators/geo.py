@@ -24,8 +24,7 @@ from canopy.functions.geodesy import (
     MIN_METRES_PER_DEGREE_LAT,
     ellipsoid_area,
     geodesic_distance_m,
-    ring_bounds,
-    strictly_inside,
+    strictly_inside_xy,
 )
 from canopy.functions.wkt import point_wkt, polygon_wkt, with_parsed_polygon
 
@@ -169,18 +168,23 @@ def lots_within_radius(points: DataFrame, lots: DataFrame, meters: float = 50000
 
 
 # Grid levels for containment: cell edge in degrees per level.
-CONTAINMENT_LEVELS = [0.01, 0.1, 1.0, 10.0, 360.0]
+CONTAINMENT_LEVELS = [0.001, 0.01, 0.1, 1.0, 10.0, 360.0]
 MAX_CELLS_PER_AXIS = 4
 
 
 def accepted_rings(lots: DataFrame) -> DataFrame:
     """Lots whose boundary is accepted, with their ring and bounding box."""
     parsed = with_parsed_polygon(lots.select(F.col("id").alias("lot_id"), "boundary"), "boundary")
-    return (
-        parsed.select("lot_id", "ring")
-        .where(F.col("ring").isNotNull())
-        .withColumn("bb", ring_bounds(F.col("ring")))
-    )
+    rings = parsed.select("lot_id", "ring").where(F.col("ring").isNotNull())
+    return rings.select(
+        "lot_id",
+        "ring",
+        F.transform("ring", lambda p: p["lng"]).alias("xs"),
+        F.transform("ring", lambda p: p["lat"]).alias("ys"),
+    ).withColumn("bb", F.struct(
+        F.array_min("xs").alias("min_lng"), F.array_max("xs").alias("max_lng"),
+        F.array_min("ys").alias("min_lat"), F.array_max("ys").alias("max_lat"),
+    ))
 
 
 def _level_of_box(bb: Column) -> Column:
@@ -200,21 +204,24 @@ def ring_candidates(points: DataFrame, rings: DataFrame, point_key: str) -> Data
     """Pairs of (point, ring) that share a grid cell, each pair once.
 
     ``points`` has ``point_key``, ``lng``, ``lat``; ``rings`` has ``lot_id``,
-    ``ring`` and ``bb``.  Points get one cell on every level that some ring
+    the ring's coordinate arrays ``xs`` and ``ys``, and its box ``bb``.  Points get one cell on every level that some ring
     uses; the set of levels is a handful of integers.
     """
     r = rings.withColumn("level", _level_of_box(F.col("bb")))
     size = _cell_size(F.col("level"))
     r = r.select(
         "lot_id",
-        "ring",
+        "xs",
+        "ys",
         "level",
         F.explode(F.sequence(F.floor(F.col("bb.min_lng") / size).cast("bigint"), F.floor(F.col("bb.max_lng") / size).cast("bigint"))).alias("gx"),
         F.col("bb"),
         size.alias("size"),
     ).select(
         "lot_id",
-        "ring",
+        "xs",
+        "ys",
+        "bb",
         "level",
         "gx",
         F.explode(F.sequence(F.floor(F.col("bb.min_lat") / F.col("size")).cast("bigint"), F.floor(F.col("bb.max_lat") / F.col("size")).cast("bigint"))).alias("gy"),
@@ -230,7 +237,13 @@ def ring_candidates(points: DataFrame, rings: DataFrame, point_key: str) -> Data
         F.floor(F.col("lng") / size).cast("bigint").alias("gx"),
         F.floor(F.col("lat") / size).cast("bigint").alias("gy"),
     )
-    return p.join(r, ["level", "gx", "gy"])
+    cand = p.join(r, ["level", "gx", "gy"])
+    # Cheap box test first; the ring test below is an interpreted higher-order function.
+    in_box = (
+        (F.col("lng") > F.col("bb.min_lng")) & (F.col("lng") < F.col("bb.max_lng"))
+        & (F.col("lat") > F.col("bb.min_lat")) & (F.col("lat") < F.col("bb.max_lat"))
+    )
+    return cand.where(in_box).drop("bb")
 
 
 def tree_lot_containment(trees: DataFrame, lots: DataFrame) -> DataFrame:
@@ -242,7 +255,7 @@ def tree_lot_containment(trees: DataFrame, lots: DataFrame) -> DataFrame:
         F.col("location.lat").alias("lat"),
     )
     cand = ring_candidates(pts, accepted_rings(lots), "tree_id")
-    inside = cand.where(strictly_inside(F.col("lng"), F.col("lat"), F.col("ring")))
+    inside = cand.where(strictly_inside_xy(F.col("lng"), F.col("lat"), F.col("xs"), F.col("ys")))
     return inside.select(
         "tree_id", "lot_id", F.coalesce(F.col("lot_id") == F.col("own_lot_id"), F.lit(False)).alias("own_lot")
     )
@@ -259,13 +272,13 @@ def trees_outside_own_lot(trees: DataFrame, lots: DataFrame) -> DataFrame:
         F.col("location.lng").alias("lng"),
         F.col("location.lat").alias("lat"),
     )
-    own = t.join(rings.select("lot_id", "ring"), "lot_id", "inner")
-    own_inside = F.coalesce(strictly_inside(F.col("lng"), F.col("lat"), F.col("ring")), F.lit(False))
+    own = t.join(rings.select("lot_id", "xs", "ys"), "lot_id", "inner")
+    own_inside = F.coalesce(strictly_inside_xy(F.col("lng"), F.col("lat"), F.col("xs"), F.col("ys")), F.lit(False))
     outside = own.where(~own_inside).select("tree_id", "farm_id", "lot_id", "lng", "lat")
     pts = outside.select("tree_id", F.col("lot_id").alias("own_lot_id"), "lng", "lat")
     cand = ring_candidates(pts, rings, "tree_id")
     others = (
-        cand.where((F.col("lot_id") != F.col("own_lot_id")) & strictly_inside(F.col("lng"), F.col("lat"), F.col("ring")))
+        cand.where((F.col("lot_id") != F.col("own_lot_id")) & strictly_inside_xy(F.col("lng"), F.col("lat"), F.col("xs"), F.col("ys")))
         .select("tree_id")
         .distinct()
         .withColumn("inside_other_lot", F.lit(True))
