@@ -91,15 +91,3 @@ def strictly_inside_xy(lng: Column, lat: Column, xs: Column, ys: Column) -> Colu
 
     odd = F.size(F.filter(edges, crosses)) % 2 == 1
     return odd & ~F.exists(edges, on_edge)
-
-
-def ring_bounds(ring: Column) -> Column:
-    """struct<min_lng, max_lng, min_lat, max_lat> of a ring."""
-    lngs = F.transform(ring, lambda p: p["lng"])
-    lats = F.transform(ring, lambda p: p["lat"])
-    return F.struct(
-        F.array_min(lngs).alias("min_lng"),
-        F.array_max(lngs).alias("max_lng"),
-        F.array_min(lats).alias("min_lat"),
-        F.array_max(lats).alias("max_lat"),
-    )

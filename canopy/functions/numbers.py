@@ -6,24 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_half_up(c: Column, digits: int) -> Column:
-    """Round half away from zero to ``digits`` decimals (Spark's ``round``)."""
-    return F.round(c, digits)
-
-
-def decimal_mean(c: Column) -> Column:
-    """Mean of non-NULL decimal values as a double, NULL when there are none.
-
-    ``avg`` over a decimal keeps only a few fractional digits; dividing the
-    exact decimal sum by the count keeps the full double precision.
-    """
-    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
-
-
 def exact_sum(c: Column) -> Column:
     """Sum of doubles through a wide decimal, so totals do not depend on order."""
     return F.sum(c.cast("decimal(38,12)")).cast("double")
-
-
-def count_where(cond: Column) -> Column:
-    return F.count_if(cond)

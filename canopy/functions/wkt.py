@@ -87,20 +87,6 @@ def with_parsed_polygon(df: DataFrame, text_col: str, ring_col: str = "ring", re
     return staged.drop(*tmp)
 
 
-def parse_polygon(text: Column) -> Column:
-    """struct<ring, reject_reason> from polygon WKT, as a single expression."""
-    body, srid_ok, rings_text = _parse_stages(text)
-    ring_text = F.regexp_extract(rings_text, r"(?s)^\((.*)\)$", 1)
-    ring = _ring_from_text(ring_text)
-    reason = _reason(text, body, srid_ok, rings_text, ring_text, ring)
-    return F.struct(F.when(reason.isNull(), ring).alias("ring"), reason.alias("reject_reason"))
-
-
-def boundary_ring(text: Column) -> Column:
-    """The accepted ring of a boundary, NULL when it is rejected."""
-    return parse_polygon(text)["ring"]
-
-
 def wkt_number(x: Column) -> Column:
     """Plain decimal text rounded to 9 fractional digits, no exponent, no trailing zeros."""
     s = x.try_cast("decimal(28,9)").cast("string")

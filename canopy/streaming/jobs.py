@@ -42,11 +42,16 @@ def security_events_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     t = Tables(spark, tables_dir)
     events = stream_table(spark, tables_dir, "security_events").withColumn("sev", norm_severity(F.col("severity")))
     run_append_to(events.where(F.col("sev").isNull()).drop("sev"), f"{out_dir}/checkpoints/quarantine", f"{out_dir}/quarantine")
-    tree_farm = (
+    # The tree -> farm map is written once as a narrow table, so each
+    # micro-batch joins against two columns instead of re-reading and
+    # de-duplicating the tree and lot tables.
+    write_once(
         t.get("trees", ["lot_id"])
         .join(t.get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id"), "lot_id")
-        .select(F.col("id").alias("tree_id"), "farm_id")
+        .select(F.col("id").alias("tree_id"), "farm_id"),
+        f"{out_dir}/tree_farm",
     )
+    tree_farm = read_back(spark, f"{out_dir}/tree_farm")
     valid = _dedupe(events.where(F.col("sev").isNotNull()))
     totals = (
         valid.join(tree_farm, "tree_id")
