@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.functions.dates import utc_day
+
 from canopy.functions.text import SEVERITIES, TREE_RECORD_STATUSES, WEATHER_CONDITIONS
 from canopy.sources.schemas import MAX_LENGTHS, NATURAL_KEYS, REQUIRED
 
@@ -221,3 +223,34 @@ def table_counts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         for name, (df, key) in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def feed_arrivals(feed: str, raw: DataFrame, key: str, event_time: str, late_seconds: int = 86400) -> DataFrame:
+    """Per UTC day of arrival: rows received, distinct rows, re-sent copies, and how
+    late distinct rows arrived after their event time."""
+    per_id = raw.groupBy(key).agg(
+        F.count("*").alias("copies"),
+        F.first("received_at").alias("received_at"),
+        F.first(event_time).alias("event_time"),
+    )
+    lag = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))) / 1e6
+    return (
+        per_id.groupBy(utc_day(F.col("received_at")).alias("day"))
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.count("*").alias("distinct_rows"),
+            F.count_if(lag > late_seconds).alias("late_rows"),
+            F.avg(lag).alias("avg_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+        .select(
+            F.lit(feed).alias("feed"),
+            "day",
+            "rows",
+            "distinct_rows",
+            (F.col("rows") - F.col("distinct_rows")).alias("resent_rows"),
+            "late_rows",
+            "avg_lag_seconds",
+            "max_lag_seconds",
+        )
+    )

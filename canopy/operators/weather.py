@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.functions.dates import utc_day
+
 from canopy.functions.text import norm
 
 
@@ -86,3 +88,25 @@ def weather_report(readings: DataFrame, lots: DataFrame, as_of, lot_numbers=None
         "favorable_lots",
         "alert_lots",
     )
+
+
+def lot_weather_daily(readings: DataFrame, lots: DataFrame) -> DataFrame:
+    """Per lot of a known lot and UTC day: reading count, temperature range and mean,
+    mean humidity, total rain, strongest wind, and readings flagged favourable or alert."""
+    t, h, r, w = (F.col(c) for c in ("temperature", "humidity", "rainfall", "wind_speed"))
+    lt = lots.select(F.col("id").alias("lot_id"), "farm_id")
+    return (
+        readings.join(lt, "lot_id")
+        .groupBy("lot_id", "farm_id", utc_day(F.col("ts")).alias("day"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.min(t).alias("min_temperature"),
+            F.avg(t).alias("avg_temperature"),
+            F.max(t).alias("max_temperature"),
+            F.avg(h).alias("avg_humidity"),
+            F.sum(r).alias("total_rainfall"),
+            F.max(w).alias("max_wind_speed"),
+            F.count_if(favorable(t, h, r)).alias("favorable_readings"),
+            F.count_if(alert(t, r, w)).alias("alert_readings"),
+        )
+    )

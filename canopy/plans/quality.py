@@ -164,3 +164,34 @@ GROUP BY slug, lot_number
 TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, COUNT(*) AS rows, COUNT(DISTINCT {KEYS[n]}) AS distinct_ids FROM {n}" for n in LANDING_TABLES
 )
+
+
+# Event feeds with their identity and event-time columns.
+FEEDS = {
+    "tree_updates": ("change_id", "updated_at"),
+    "security_events": ("id", "ts"),
+    "weather_readings": ("id", "ts"),
+}
+
+
+def feed_arrival_report(spark: SparkSession, tables_dir: str, late_seconds: int = 86400) -> DataFrame:
+    """Per event feed and UTC arrival day: rows, distinct rows, re-sent copies, rows
+    arriving more than ``late_seconds`` after their event, mean and largest lag."""
+    t = Tables(spark, tables_dir)
+    parts = [
+        quality.feed_arrivals(name, t.raw(name).select(key, event, "received_at"), key, event, late_seconds)
+        for name, (key, event) in FEEDS.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+FEED_ARRIVAL_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS feed, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, SUM(copies) AS rows,
+       COUNT(*) AS distinct_rows, SUM(copies) - COUNT(*) AS resent_rows,
+       COUNT(*) FILTER (WHERE lag > 86400) AS late_rows, AVG(lag) AS avg_lag_seconds, MAX(lag) AS max_lag_seconds
+FROM (SELECT {key}, COUNT(*) AS copies, ANY_VALUE(received_at) AS received_at,
+             (epoch_us(ANY_VALUE(received_at)) - epoch_us(ANY_VALUE({event}))) / 1e6 AS lag
+      FROM {name} GROUP BY {key})
+GROUP BY CAST(received_at AT TIME ZONE 'UTC' AS DATE)"""
+    for name, (key, event) in FEEDS.items()
+)

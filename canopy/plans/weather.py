@@ -40,3 +40,20 @@ SELECT j.*, COUNT(*) FILTER (WHERE favorable) OVER (PARTITION BY farm_id) AS fav
        COUNT(*) FILTER (WHERE alert) OVER (PARTITION BY farm_id) AS alert_lots
 FROM j
 """
+
+
+def lot_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather per lot: temperature range, rain, wind and flagged readings."""
+    t = Tables(spark, tables_dir)
+    return wx.lot_weather_daily(t.get("weather_readings"), t.get("lots", ["farm_id"]))
+
+
+LOT_WEATHER_DAILY_SQL = """
+SELECT r.lot_id, l.farm_id, CAST(r.ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS readings,
+       MIN(temperature) AS min_temperature, AVG(temperature) AS avg_temperature, MAX(temperature) AS max_temperature,
+       AVG(humidity) AS avg_humidity, SUM(rainfall) AS total_rainfall, MAX(wind_speed) AS max_wind_speed,
+       COUNT(*) FILTER (WHERE COALESCE(temperature BETWEEN 24 AND 30 AND humidity BETWEEN 65 AND 85 AND rainfall < 10, false)) AS favorable_readings,
+       COUNT(*) FILTER (WHERE COALESCE(temperature > 35 OR temperature < 18 OR rainfall > 30 OR wind_speed > 40, false)) AS alert_readings
+FROM (SELECT DISTINCT * FROM weather_readings) r JOIN (SELECT DISTINCT id, farm_id FROM lots) l ON r.lot_id = l.id
+GROUP BY r.lot_id, l.farm_id, CAST(r.ts AT TIME ZONE 'UTC' AS DATE)
+"""
