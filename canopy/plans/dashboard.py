@@ -38,7 +38,7 @@ def farm_dashboard(
         F.count_if("ready").alias("lots_ready"),
     )
     events = sec.valid_events(
-        t.get("security_events", ["tree_id", "severity", "ts", "resolved"]).where(F.col("ts") <= F.lit(as_of).cast("timestamp"))
+        t.get("security_events", ["tree_id", "severity", "ts", "resolved"], where=F.col("ts") <= F.lit(as_of).cast("timestamp"))
     )
     ev = sec.events_with_farm(events, t.get("trees", ["lot_id", "tree_code"]), lots)
     events_part = ev.groupBy("farm_id").agg(
@@ -46,7 +46,7 @@ def farm_dashboard(
         F.count_if(F.col("severity") == "critical").alias("critical_events"),
         F.count_if("unresolved").alias("unresolved_events"),
     )
-    weather = wx.current_weather(t.get("weather_readings"), lots, as_of)
+    weather = wx.current_weather(t.raw("weather_readings"), lots, as_of)
     weather_part = weather.groupBy("farm_id").agg(
         F.count_if("favorable").alias("favorable_lots"), F.count_if("alert").alias("alert_lots")
     )

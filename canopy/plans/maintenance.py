@@ -34,10 +34,11 @@ def tree_updates_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     committed and returns it unchanged.
     """
     t = Tables(spark, tables_dir)
-    trees, changes = t.get("trees"), t.get("tree_updates")
+    trees = t.get("trees")
     out_dir = out_dir or new_run_dir(spark, "tree_updates_upsert")
-    write_once(maint.unknown_tree_changes(trees, changes), f"{out_dir}/quarantine")
-    write_once(maint.apply_updates(trees, changes), f"{out_dir}/trees")
+    write_once(maint.unknown_tree_changes(trees, t.get("tree_updates")), f"{out_dir}/quarantine")
+    # The newest change per tree is a max, which re-sent copies cannot change.
+    write_once(maint.apply_updates(trees, t.raw("tree_updates")), f"{out_dir}/trees")
     return read_back(spark, f"{out_dir}/trees").select(*UPSERT_COLUMNS)
 
 
@@ -81,7 +82,8 @@ def tree_records_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def _insert_if_absent(spark, tables_dir, name, keys, cols, target, out_dir, job):
-    incoming = Tables(spark, tables_dir).get(name)
+    # The earliest row per key is a min, which re-sent copies cannot change.
+    incoming = Tables(spark, tables_dir).raw(name)
     tgt = target if target is not None else spark.createDataFrame([], incoming.schema)
     result = maint.insert_if_absent(tgt.select(*incoming.columns), incoming, keys)
     out_dir = out_dir or new_run_dir(spark, job)

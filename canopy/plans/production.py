@@ -74,7 +74,7 @@ def production_after_updates(
     out_dir = out_dir or new_run_dir(spark, "production_after_updates")
     lots = t.get("lots", ["farm_id", "lot_number", "area_hectares"])
     trees = t.get("trees", ["lot_id", "maturity_index", "fungal_threat_level", "updated_at", *maint.MEASUREMENT_COLUMNS])
-    changes = t.get("tree_updates")
+    changes = t.raw("tree_updates")
     write_once(prod.production_metrics(lots, trees, as_of, ready_threshold).select(*PRODUCTION_COLUMNS), f"{out_dir}/stored")
     stored = read_back(spark, f"{out_dir}/stored")
     changed = maint.changed_tree_ids(trees, changes)

@@ -28,7 +28,8 @@ def farm_directory_export(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def farm_by_slug(spark: SparkSession, tables_dir: str, slug: str = DEFAULT_SLUG) -> DataFrame:
-    return catalog.farm_by_slug(Tables(spark, tables_dir).get("farms", ["name", "slug", "total_area_hectares"]), slug)
+    farms = Tables(spark, tables_dir).get("farms", ["name", "slug", "total_area_hectares"], where=F.col("slug") == F.lit(slug))
+    return catalog.farm_by_slug(farms, slug)
 
 
 def farms_by_ids(spark: SparkSession, tables_dir: str, farm_ids: list[int] | None = None) -> DataFrame:
@@ -72,9 +73,10 @@ def farm_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trees_by_id_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trees named by the change feed's tree ids, a key list of any length."""
     t = Tables(spark, tables_dir)
-    trees = t.get("trees", ["farm_id", "lot_id", "tree_code", "updated_at"])
     keys = t.raw("tree_updates").select(F.col("tree_id").alias("id"))
-    return catalog.match_keys(trees, keys, "id").select("id", "farm_id", "lot_id", "tree_code", "updated_at")
+    # The semi join runs on raw rows and copies are removed afterwards, on the matches only.
+    raw = t.raw("trees").select("id", "farm_id", "lot_id", "tree_code", "updated_at")
+    return catalog.match_keys(raw, keys, "id").dropDuplicates(["id"])
 
 
 def farm_nested_tree(spark: SparkSession, tables_dir: str) -> DataFrame:

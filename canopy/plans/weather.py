@@ -14,8 +14,10 @@ def weather_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, lot_numbers=None) -> DataFrame:
+    """Current weather per lot; the latest reading is a ``max``, which re-sent
+    copies cannot change, so readings are used without de-duplication."""
     t = Tables(spark, tables_dir)
-    return wx.weather_report(t.get("weather_readings"), t.get("lots", ["farm_id", "lot_number"]), as_of, lot_numbers)
+    return wx.weather_report(t.raw("weather_readings"), t.get("lots", ["farm_id", "lot_number"]), as_of, lot_numbers)
 
 
 # DuckDB statements of what the jobs return with default parameters.

@@ -8,7 +8,7 @@ exact copies; :func:`distinct_rows` keeps one of each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from canopy.sources.schemas import KEYS, SCHEMAS
 
@@ -33,13 +33,22 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    columns: list[str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Distinct rows of a landing table, optionally only some columns.
+    """Distinct rows of a landing table, optionally filtered and only some columns.
 
-    Projecting before de-duplicating keeps the shuffle as narrow as the query.
+    Copies are identical, so a row filter gives the same result before or
+    after de-duplication; applying it first (and projecting first) keeps the
+    de-duplication shuffle as small as the query, and lets the filter reach
+    the Parquet scan.
     """
     df = read_raw(spark, tables_dir, name)
+    if where is not None:
+        df = df.where(where)
     key = KEYS[name]
     if columns is not None:
         cols = list(dict.fromkeys([key, *columns]))
@@ -57,8 +66,8 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.tables_dir, name)
 
-    def get(self, name: str, columns: list[str] | None = None) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name, columns)
+    def get(self, name: str, columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, name, columns, where)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

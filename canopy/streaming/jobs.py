@@ -85,7 +85,8 @@ def weather_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     out_dir = out_dir or new_run_dir(spark, "weather_alert_stream")
     lots = Tables(spark, tables_dir).get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id")
-    readings = _dedupe(stream_table(spark, tables_dir, "weather_readings"))
+    # A re-sent copy cannot change a max, so this stream keeps no per-id state.
+    readings = stream_table(spark, tables_dir, "weather_readings")
     latest = readings.join(lots, "lot_id").groupBy("lot_id", "farm_id").agg(F.max(F.struct(*wx.READING_FIELDS)).alias("r"))
     snapshots = f"{out_dir}/lots"
 
