@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.sources.storage import is_committed, write_once
+from canopy.sources.storage import write_once
 
 
 def json_documents(details: DataFrame, key: str, order_by: list[str], totals: list[str], path: str) -> bool:
@@ -44,11 +44,8 @@ def clustered_write(df: DataFrame, path: str, cluster_by: list[str], sort_by: li
     let a lookup for one farm or lot skip almost every file and row group.
     Adaptive execution sizes the files from the real data volume.
     """
-    if is_committed(df.sparkSession, path):
-        return False
-    laid_out = df.repartitionByRange(*cluster_by).sortWithinPartitions(*sort_by)
-    laid_out.write.mode("append").parquet(path)
-    return True
+    laid_out = df.repartitionByRange(*cluster_by)
+    return write_once(laid_out, path, sort_within=sort_by)
 
 
 def load_if_empty(df: DataFrame, path: str, **kwargs) -> bool:

@@ -2,12 +2,12 @@
 
 Outputs live under the shared folder that the cluster names in
 ``spark.checkpoint.dir``; every run takes a fresh sub-folder, so nothing that
-an earlier run wrote is ever removed or overwritten.
+an earlier run wrote is ever removed or overwritten.  A table is published by
+renaming a finished staging folder, so a reader sees a whole table or none.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -35,7 +35,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/canopy/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(FileSystem, Path) for ``path`` through Spark's Hadoop configuration."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,15 +44,12 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        fs, hpath = _fs_path(spark, path)
-        return bool(fs.exists(hpath))
-    except Exception:
-        return os.path.exists(path)
+    fs, hpath = hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a table write to ``path`` finished (its success marker exists)."""
+    """True when a finished table exists at ``path`` (its success marker is there)."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
@@ -60,26 +58,34 @@ def write_once(
     path: str,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
-    sort_within: list[str] | None = None,
+    sort_within: list | None = None,
     options: dict | None = None,
 ) -> bool:
-    """Write ``df`` to ``path`` unless a finished write is already there.
+    """Write ``df`` to ``path`` unless a finished table is already there.
 
-    Returns True when it wrote.  Spark's file commit protocol publishes the
-    files only when the job commits, so a stopped run leaves no half table and
-    a rerun writes it whole; a finished table is never written twice.
+    The table is written to a fresh hidden staging folder beside ``path`` and then
+    published with one rename, so ``path`` either holds a whole table or does
+    not exist: a run stopped at any point leaves no partial table behind, and
+    a rerun writes it whole.  Returns True when this call published the table.
     """
     spark = df.sparkSession
-    if is_committed(spark, path):
+    if path_exists(spark, path):
         return False
+    parent, _, leaf = path.rstrip("/").rpartition("/")
+    # A leading underscore hides the folder from Spark's file listing and partition discovery.
+    staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex[:12]}"
     writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = writer_df.write.mode("append").format(fmt)
+    writer = writer_df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    writer.save(path)
-    return True
+    writer.save(staging)
+    fs, src = hadoop_path(spark, staging)
+    _, dst = hadoop_path(spark, path)
+    if not fs.exists(dst.getParent()):
+        fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
 
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -15,7 +15,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from canopy.sources.schemas import SCHEMAS
-from canopy.sources.storage import _fs_path, is_committed, read_back, write_once
+from canopy.sources.storage import hadoop_path, is_committed, read_back, write_once
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
@@ -40,7 +40,7 @@ def epoch_path(out_dir: str, epoch: int) -> str:
 
 def latest_epoch(spark: SparkSession, out_dir: str) -> int | None:
     """Number of the newest committed epoch folder, from a listing of folder names."""
-    fs, root = _fs_path(spark, f"{out_dir.rstrip('/')}/epochs")
+    fs, root = hadoop_path(spark, f"{out_dir.rstrip('/')}/epochs")
     if not fs.exists(root):
         return None
     done = []
