@@ -301,7 +301,7 @@ def lot_rollup_nested(records: DataFrame) -> DataFrame:
             "lot_number",
             "total_trees",
             "healthy_trees",
-            F.coalesce("security_events", F.lit(0)).cast("bigint").alias("security_events"),
+            F.col("security_events").cast("bigint").alias("security_events"),
             F.round(_mean("m_sum", "m_n"), 1).alias("avg_maturity"),
             F.round(_mean("f_sum", "f_n"), 1).alias("avg_fungal_threat"),
             F.lit(1.0).alias("area_hectares"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import maintenance as maint
 from canopy.sources.sinks import clustered_write
-from canopy.sources.storage import is_committed, new_run_dir, read_back, write_once
+from canopy.sources.storage import new_run_dir, path_exists, read_back, write_once
 from canopy.sources.schemas import TREES
 from canopy.sources.tables import Tables
 
@@ -43,26 +43,27 @@ def tree_updates_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def tree_records_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Device records resolved into new tree rows, appended to a trees table.
+    """Device records resolved into new tree rows, appended to the trees table.
 
-    The trees table at ``out_dir/trees`` starts as the loaded trees; each
-    ingest appends one batch folder.  Records already present as tree codes
-    are skipped, and a batch that committed is never written again, so a rerun
-    appends nothing twice.
+    The trees table is the loaded ``trees`` plus the batches appended under
+    ``out_dir/trees_appended``; an ingest adds one batch folder holding only
+    the new rows, so the loaded table is never copied.  Records already
+    present as tree codes are skipped, and a batch that was published is not
+    written again, so a rerun appends nothing twice.
     """
     t = Tables(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "tree_records_ingest")
-    trees_path = f"{out_dir}/trees"
-    write_once(t.get("trees"), f"{trees_path}/batch=loaded")
-    current = read_back(spark, trees_path)
-    batch = f"{trees_path}/batch=records"
-    if not is_committed(spark, batch):
+    appended_path = f"{out_dir}/trees_appended"
+    batch = f"{appended_path}/batch=records"
+    if not path_exists(spark, batch):
+        current = t.get("trees", ["tree_code"])
+        if path_exists(spark, appended_path):
+            current = current.unionByName(read_back(spark, appended_path).select("id", "tree_code"))
         accepted, rejected = maint.resolve_tree_records(
             t.get("tree_records"), t.get("farms", ["slug"]), t.get("lots", ["farm_id", "lot_number"]), current
         )
         write_once(rejected, f"{out_dir}/quarantine")
-        new_rows = maint.tree_rows_from_records(accepted, current)
-        write_once(new_rows, f"{out_dir}/new_rows")
+        write_once(maint.tree_rows_from_records(accepted, current), f"{out_dir}/new_rows")
         stored = read_back(spark, f"{out_dir}/new_rows")
         given = {
             "id": F.col("tree_id"),

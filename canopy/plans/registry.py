@@ -320,7 +320,7 @@ FROM f LEFT JOIN lc ON lc.farm_id = f.id LEFT JOIN tc ON tc.farm_id = f.id JOIN
 LOT_ROLLUP_NESTED_SQL = """
 SELECT lower(trim(farm_id)) AS farm_slug, lot_id AS lot_number, COUNT(*) AS total_trees,
        COUNT(*) FILTER (WHERE lower(trim(status)) = 'healthy') AS healthy_trees,
-       CAST(COALESCE(SUM(metrics.security_events), 0) AS BIGINT) AS security_events,
+       CAST(SUM(metrics.security_events) AS BIGINT) AS security_events,
        ROUND(AVG(metrics.maturity_index), 1) AS avg_maturity,
        ROUND(AVG(metrics.fungal_threat), 1) AS avg_fungal_threat, 1.0 AS area_hectares
 FROM (SELECT DISTINCT * FROM tree_records)

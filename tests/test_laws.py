@@ -56,10 +56,10 @@ def test_ingest_rerun_appends_nothing_twice(spark, odd_dir):
     first = rows(maint_jobs.tree_records_ingest(spark, odd_dir, out))
     second = rows(maint_jobs.tree_records_ingest(spark, odd_dir, out))
     assert first == second
-    table = spark.read.parquet(f"{out}/trees")
-    assert table.groupBy("tree_code").count().where("count > 1").join(
-        spark.read.parquet(f"{out}/new_rows").select("tree_code"), "tree_code").count() == 0
-    assert table.where(F.col("batch") == "records").count() == len(first)
+    appended = spark.read.parquet(f"{out}/trees_appended")
+    assert appended.count() == len(first) == appended.select("tree_code").distinct().count()
+    loaded_codes = Tables(spark, odd_dir).get("trees", ["tree_code"]).select("tree_code")
+    assert appended.join(loaded_codes, "tree_code").count() == 0
 
 
 def test_load_skips_when_target_holds_rows(spark, odd_dir):
