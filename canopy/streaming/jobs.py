@@ -17,7 +17,17 @@ from canopy.functions.text import norm_severity
 from canopy.operators import weather as wx
 from canopy.sources.storage import is_committed, new_run_dir, read_back, write_once
 from canopy.sources.tables import Tables
-from canopy.streaming.runner import epoch_path, read_current, run_append_to, run_available, snapshot_writer, stream_table
+from canopy.streaming.runner import (
+    change_log_writer,
+    epoch_path,
+    latest_per_key,
+    read_current,
+    read_log,
+    run_append_to,
+    run_available,
+    snapshot_writer,
+    stream_table,
+)
 
 # Session settings for long-running streams: state on local disk in RocksDB
 # instead of executor memory, so de-duplication state can grow past the heap.
@@ -73,54 +83,85 @@ WEATHER_SCHEMA = (
     "lot_id bigint, farm_id bigint, reading_id bigint, ts timestamp, condition string, temperature double, "
     "humidity double, rainfall double, wind_speed double, favorable boolean, alert boolean"
 )
+WEATHER_CHANGE_SCHEMA = WEATHER_SCHEMA + ", alert_changed boolean"
+WEATHER_STATE_SCHEMA = "ts timestamp, reading_id bigint, alert boolean"
+
+
+def newest_reading_per_lot(key, frames, state):
+    """Stateful step per lot: keep the newest reading (ts, then reading id) seen so far.
+
+    Emits the lot's row only when a newer reading arrived, with
+    ``alert_changed`` telling whether its alert flag differs from the
+    previous newest reading (a lot's first reading counts as a change when it
+    is an alert).  State is one small tuple per lot.
+    """
+    import pandas as pd
+
+    best = None
+    for pdf in frames:
+        if len(pdf) == 0:
+            continue
+        top = pdf.sort_values(["ts", "reading_id"]).iloc[-1]
+        if best is None or (top["ts"], top["reading_id"]) > (best["ts"], best["reading_id"]):
+            best = top
+    if best is None:
+        return
+    prev = state.get if state.exists else None
+    if prev is not None and (pd.Timestamp(prev[0]), prev[1]) >= (pd.Timestamp(best["ts"]), best["reading_id"]):
+        return
+    changed = bool(best["alert"]) if prev is None else bool(prev[2]) != bool(best["alert"])
+    state.update((pd.Timestamp(best["ts"]).to_pydatetime(), int(best["reading_id"]), bool(best["alert"])))
+    row = best.to_dict()
+    row["alert_changed"] = changed
+    yield pd.DataFrame([row])
 
 
 def weather_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each lot's latest reading and flags kept current; changes of alert state go to an alert sink.
+    """Each lot's newest reading and flags kept current; alert-state changes go to an alert sink.
 
-    The latest reading is a streaming ``max`` over (ts, id), so a late reading
-    replaces the current one only when it is newer.  After each epoch the new
-    snapshot is compared with the previous one by a join on the lot, and lots
-    whose alert flag changed (or that are new) are appended to ``alerts``.
+    A custom stateful operator per lot keeps the newest (ts, id) and its alert
+    flag, so a late reading replaces the current one only when it is newer
+    and re-sent copies change nothing.  Each epoch appends only the lots it
+    changed; the current table is the newest row per lot over all epochs, and
+    lots whose alert flag changed are appended to ``alerts``.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     out_dir = out_dir or new_run_dir(spark, "weather_alert_stream")
     lots = Tables(spark, tables_dir).get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id")
-    # A re-sent copy cannot change a max, so this stream keeps no per-id state.
-    readings = stream_table(spark, tables_dir, "weather_readings")
-    latest = readings.join(lots, "lot_id").groupBy("lot_id", "farm_id").agg(F.max(F.struct(*wx.READING_FIELDS)).alias("r"))
-    snapshots = f"{out_dir}/lots"
-
-    def finish(batch: DataFrame) -> DataFrame:
-        flat = batch.select(
+    readings = stream_table(spark, tables_dir, "weather_readings").join(lots, "lot_id")
+    flagged = wx.with_flags(
+        readings.select(
             "lot_id",
             "farm_id",
-            F.col("r.id").alias("reading_id"),
-            F.col("r.ts").alias("ts"),
-            F.lower(F.trim(F.col("r.condition"))).alias("condition"),
-            F.col("r.temperature").alias("temperature"),
-            F.col("r.humidity").alias("humidity"),
-            F.col("r.rainfall").alias("rainfall"),
-            F.col("r.wind_speed").alias("wind_speed"),
+            F.col("id").alias("reading_id"),
+            "ts",
+            F.lower(F.trim(F.col("condition"))).alias("condition"),
+            "temperature",
+            "humidity",
+            "rainfall",
+            "wind_speed",
+        )
+    )
+    changes = flagged.groupBy("lot_id").applyInPandasWithState(
+        newest_reading_per_lot,
+        WEATHER_CHANGE_SCHEMA,
+        WEATHER_STATE_SCHEMA,
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    log_dir = f"{out_dir}/lots"
+
+    def emit_alerts(session: SparkSession, epoch: int) -> None:
+        logged = read_back(session, epoch_path(log_dir, epoch))
+        write_once(
+            logged.where("alert_changed").select("lot_id", "farm_id", "reading_id", "ts", "alert", F.lit(epoch).alias("epoch")),
+            f"{out_dir}/alerts/epoch={epoch:012d}",
         )
-        return wx.with_flags(flat)
-
-    def emit_alert_changes(session: SparkSession, epoch: int) -> None:
-        cur = read_back(session, epoch_path(snapshots, epoch)).select("lot_id", "farm_id", "reading_id", "ts", "alert")
-        prev = None
-        for e in range(epoch - 1, -1, -1):
-            if is_committed(session, epoch_path(snapshots, e)):
-                prev = read_back(session, epoch_path(snapshots, e)).select("lot_id", F.col("alert").alias("prev_alert"))
-                break
-        if prev is None:
-            changes = cur.where("alert").withColumn("prev_alert", F.lit(None).cast("boolean"))
-        else:
-            changes = cur.join(prev, "lot_id", "left").where(
-                F.coalesce(F.col("alert") != F.col("prev_alert"), F.col("alert"))
-            )
-        write_once(changes.withColumn("epoch", F.lit(epoch)), f"{out_dir}/alerts/epoch={epoch:012d}")
-
-    run_available(latest, f"{out_dir}/checkpoints/latest", snapshot_writer(snapshots, finish, emit_alert_changes))
-    return read_current(spark, snapshots, WEATHER_SCHEMA)
+
+    run_available(changes, f"{out_dir}/checkpoints/latest", change_log_writer(log_dir, emit_alerts), output_mode="update")
+    log = read_log(spark, log_dir, WEATHER_CHANGE_SCHEMA)
+    return latest_per_key(log.drop("alert_changed"), ["lot_id"]).select(*[c.split(" ")[0] for c in WEATHER_SCHEMA.split(", ")])
 
 
 QUERY_STATS_SCHEMA = (
@@ -158,8 +199,19 @@ def query_stats_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     return current
 
 
+REQUEST_LATENCY_SCHEMA = (
+    "endpoint string, window_start timestamp, requests bigint, successes bigint, avg_response_time double, "
+    "min_response_time double, max_response_time double"
+)
+
+
 def request_latency_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per endpoint and UTC hour: requests, successes and success latency, every row counted."""
+    """Per endpoint and UTC hour: requests, successes and success latency, every row counted.
+
+    Update mode: each epoch appends only the (endpoint, hour) rows it changed,
+    so a micro-batch costs what it reads rather than the whole history; the
+    current table is the newest row per (endpoint, hour).
+    """
     out_dir = out_dir or new_run_dir(spark, "request_latency_stream")
     req = _dedupe(stream_table(spark, tables_dir, "request_log"))
     ok_time = F.when(F.col("success") & F.col("response_time").isNotNull(), F.col("response_time"))
@@ -169,26 +221,18 @@ def request_latency_stream(spark: SparkSession, tables_dir: str, out_dir: str |
         F.avg(ok_time).alias("avg_response_time"),
         F.min(ok_time).alias("min_response_time"),
         F.max(ok_time).alias("max_response_time"),
+    ).select(
+        "endpoint",
+        F.col("w.start").alias("window_start"),
+        "requests",
+        "successes",
+        "avg_response_time",
+        "min_response_time",
+        "max_response_time",
     )
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "endpoint",
-            F.col("w.start").alias("window_start"),
-            "requests",
-            "successes",
-            "avg_response_time",
-            "min_response_time",
-            "max_response_time",
-        )
-
-    run_available(agg, f"{out_dir}/checkpoints/hourly", snapshot_writer(f"{out_dir}/hourly", finish))
-    return read_current(
-        spark,
-        f"{out_dir}/hourly",
-        "endpoint string, window_start timestamp, requests bigint, successes bigint, avg_response_time double, "
-        "min_response_time double, max_response_time double",
-    )
+    run_available(agg, f"{out_dir}/checkpoints/hourly", change_log_writer(f"{out_dir}/hourly"), output_mode="update")
+    log = read_log(spark, f"{out_dir}/hourly", REQUEST_LATENCY_SCHEMA)
+    return latest_per_key(log, ["endpoint", "window_start"]).select(*[c.split(" ")[0] for c in REQUEST_LATENCY_SCHEMA.split(", ")])
 
 
 # DuckDB statements of the final results over the whole tables.

@@ -1,9 +1,11 @@
 """Running a streaming aggregation to a versioned table.
 
-Each micro-batch's complete result is written to ``<out>/epochs/epoch=<n>``.
-A replayed epoch after a failure finds its folder committed and skips it, so
-output is written exactly once per epoch; the current result is the newest
-committed epoch.  Progress and aggregation state live in the checkpoint
+Each micro-batch writes to ``<out>/epochs/epoch=<n>``: either its complete
+result (small results such as per-farm totals; the current result is the
+newest epoch) or, in update mode, only the keys it changed (the current
+result is the newest row per key over all epochs).  A replayed epoch after a
+failure finds its folder published and skips it, so output is written
+exactly once per epoch.  Progress and aggregation state live in the checkpoint
 folder, so a restarted query resumes where it stopped and a fresh checkpoint
 starts a fresh count.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.sources.schemas import SCHEMAS
 from canopy.sources.storage import hadoop_path, is_committed, read_back, write_once
@@ -75,6 +78,37 @@ def snapshot_writer(out_dir: str, finish: Callable[[DataFrame], DataFrame] | Non
     return write
 
 
+def change_log_writer(out_dir: str, after=None):
+    """foreachBatch function appending each epoch's changed rows, tagged with the epoch.
+
+    Used with update output mode: an epoch writes only the keys it changed,
+    so the cost of a micro-batch follows its input, not the size of the result.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        path = epoch_path(out_dir, epoch)
+        if not is_committed(batch.sparkSession, path):
+            write_once(batch, path)
+        if after is not None:
+            after(batch.sparkSession, epoch)
+
+    return write
+
+
+def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest logged row per key (highest epoch), as a distributed aggregate."""
+    others = [c for c in log.columns if c not in keys and c != "epoch"]
+    best = log.groupBy(*keys).agg(F.max(F.struct("epoch", *others)).alias("r"))
+    return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in others])
+
+
+def read_log(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """All logged rows with their epoch (from the epoch folder names)."""
+    if latest_epoch(spark, out_dir) is None:
+        return spark.createDataFrame([], schema + ", epoch bigint")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/epochs").withColumn("epoch", F.col("epoch").cast("bigint"))
+
+
 def run_available(query: DataFrame, checkpoint: str, batch_fn, output_mode: str = "complete", name: str | None = None) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     w = query.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
