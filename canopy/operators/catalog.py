@@ -206,15 +206,32 @@ def filter_by(
 def farm_hierarchy(farms: DataFrame, lots: DataFrame, trees: DataFrame) -> DataFrame:
     """farm -> lot -> tree rows, keeping farms without lots and lots without trees.
 
-    A tree is found through its lot, so it appears under its lot's farm.
+    A tree is found through its lot, so it appears under its lot's farm.  The
+    outer joins are written as inner joins plus anti joins against distinct
+    keys: the large side (trees) then stays where adaptive execution can split
+    a lot or farm holding a large share of the rows.
     """
     f = farms.select(F.col("id").alias("farm_id"), "slug")
     lt = lots.select(F.col("id").alias("lot_id"), "farm_id", "lot_number")
     t = trees.select(F.col("id").alias("tree_id"), "lot_id", "tree_code")
-    lots_trees = lt.join(t, "lot_id", "left")
-    return f.join(lots_trees, "farm_id", "left").select(
-        "farm_id", "slug", "lot_id", "lot_number", "tree_id", "tree_code"
+    with_trees = t.join(lt, "lot_id")
+    lots_with_trees = t.select("lot_id").distinct()
+    without_trees = lt.join(lots_with_trees, "lot_id", "left_anti").select(
+        "lot_id", "farm_id", "lot_number", F.lit(None).cast("bigint").alias("tree_id"), F.lit(None).cast("string").alias("tree_code")
     )
+    lot_rows = with_trees.select("lot_id", "farm_id", "lot_number", "tree_id", "tree_code").unionByName(without_trees)
+    with_lots = lot_rows.join(f, "farm_id")
+    farms_with_lots = lt.select("farm_id").distinct()
+    without_lots = f.join(farms_with_lots, "farm_id", "left_anti").select(
+        "farm_id",
+        "slug",
+        F.lit(None).cast("bigint").alias("lot_id"),
+        F.lit(None).cast("int").alias("lot_number"),
+        F.lit(None).cast("bigint").alias("tree_id"),
+        F.lit(None).cast("string").alias("tree_code"),
+    )
+    cols = ["farm_id", "slug", "lot_id", "lot_number", "tree_id", "tree_code"]
+    return with_lots.select(*cols).unionByName(without_lots.select(*cols))
 
 
 def match_keys(df: DataFrame, keys: DataFrame, on: str, key_column: str | None = None) -> DataFrame:
