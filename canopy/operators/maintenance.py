@@ -172,13 +172,23 @@ def resolve_tree_records(records: DataFrame, farms: DataFrame, lots: DataFrame,
     return accepted, rejected
 
 
+def assign_serial_ids(rows: DataFrame, target: DataFrame, order_by: list, id_col: str = "new_id") -> DataFrame:
+    """``rows`` with serial ids continuing after the largest ``id`` of ``target``, in ``order_by`` order.
+
+    Positions come from a distributed range sort, so no single task numbers
+    all rows; only the current largest id (one number) reaches the driver.
+    """
+    max_id = target.agg(F.max("id")).first()[0] or 0
+    pos = global_positions(rows, order_by, "_k")
+    return pos.withColumn(id_col, F.lit(int(max_id)) + F.col("_k")).drop("_k")
+
+
 def tree_rows_from_records(accepted: DataFrame, trees: DataFrame) -> DataFrame:
     """New tree rows with serial ids after the current largest tree id, in record id order."""
-    max_id = trees.agg(F.max("id")).first()[0] or 0
-    pos = global_positions(accepted, [F.col("id")], "k")
+    pos = assign_serial_ids(accepted, trees, [F.col("id")], "tree_id")
     m = F.col("metrics")
     return pos.select(
-        (F.lit(int(max_id)) + F.col("k")).alias("tree_id"),
+        "tree_id",
         "farm_id",
         F.col("lot_key").alias("lot_id"),
         F.col("id").alias("tree_code"),
