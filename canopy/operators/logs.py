@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.functions.numbers import exact_mean
 from canopy.functions.ranking import with_rank
 
 EFFICIENT_QUERIES_PER_REQUEST = 3
@@ -22,7 +23,7 @@ def query_stats(log: DataFrame, since=None, slow: float = 0.5) -> DataFrame:
     t = F.col("execution_time")
     agg = df.agg(
         F.count("*").alias("total_queries"),
-        F.avg(t).alias("a"),
+        exact_mean(t).alias("a"),
         F.min(t).alias("mn"),
         F.max(t).alias("mx"),
         F.count_if(t > F.lit(float(slow))).alias("slow_queries_count"),
@@ -75,7 +76,7 @@ def request_summary(requests: DataFrame) -> DataFrame:
     agg = requests.agg(
         F.count("*").alias("total_requests"),
         F.count_if(F.coalesce(F.col("success"), F.lit(False))).alias("successful_requests"),
-        F.avg(rt).alias("a"),
+        exact_mean(rt).alias("a"),
         F.min(rt).alias("mn"),
         F.max(rt).alias("mx"),
     )
@@ -109,7 +110,7 @@ def exact_quantiles(values: DataFrame, key: str, value: str) -> DataFrame:
     counts = counts.withColumn("hi", F.sum("c").over(w)).withColumn("lo", F.col("hi") - F.col("c") + 1)
     stats = values.groupBy(key).agg(
         F.count("*").alias("n"),
-        F.avg(value).alias("mean"),
+        exact_mean(F.col(value)).alias("mean"),
         F.min(value).alias("mn"),
         F.max(value).alias("mx"),
     )
@@ -179,7 +180,7 @@ def _query_counts(log: DataFrame, slow: float = 0.5) -> DataFrame:
     t = F.col("execution_time")
     return log.groupBy("endpoint").agg(
         F.count("*").alias("total_queries"),
-        F.avg(t).alias("avg_query_time"),
+        exact_mean(t).alias("avg_query_time"),
         F.count_if(t > F.lit(float(slow))).alias("slow_queries_count"),
     )
 
@@ -189,7 +190,7 @@ def endpoint_efficiency(requests: DataFrame, log: DataFrame) -> DataFrame:
     statements, statements per request and a rating."""
     rq = requests.groupBy("endpoint").agg(
         F.count("*").alias("requests"),
-        F.avg("response_time").alias("avg_response_time"),
+        exact_mean(F.col("response_time")).alias("avg_response_time"),
         F.min("response_time").alias("min_response_time"),
         F.max("response_time").alias("max_response_time"),
     )
@@ -215,7 +216,7 @@ def efficiency_rollup(efficiency: DataFrame) -> DataFrame:
     """One verdict over the per-endpoint efficiency rows."""
     agg = efficiency.agg(
         F.count("*").alias("endpoints"),
-        F.avg("avg_response_time").alias("avg_response_time"),
+        exact_mean(F.col("avg_response_time")).alias("avg_response_time"),
         F.sum("total_queries").alias("total_queries"),
         F.count_if(F.col("queries_per_request") <= EFFICIENT_QUERIES_PER_REQUEST).alias("efficient_endpoints"),
     )
@@ -260,13 +261,13 @@ def performance_findings(requests: DataFrame, log: DataFrame, slow: float = 0.5)
     ok = _successful_times(requests)
     slow_ep = (
         ok.groupBy("endpoint")
-        .agg(F.round(F.avg("response_time"), 4).alias("value"))
+        .agg(F.round(exact_mean(F.col("response_time")), 4).alias("value"))
         .where(F.col("value") > 1.0)
         .select(F.lit("slow_endpoint").alias("finding"), "endpoint", "value")
     )
     qs = log.agg(
         F.count_if(F.col("execution_time") > F.lit(float(slow))).alias("slow"),
-        F.round(F.avg("execution_time"), 4).alias("avg"),
+        F.round(exact_mean(F.col("execution_time")), 4).alias("avg"),
     )
     slow_q = qs.where(F.col("slow") > 0).select(
         F.lit("slow_queries").alias("finding"), F.lit(None).cast("string").alias("endpoint"), F.col("slow").cast("double").alias("value")
@@ -291,8 +292,8 @@ def performance_findings(requests: DataFrame, log: DataFrame, slow: float = 0.5)
 
 def latency_grades(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Good / acceptable / slow grades of mean response and statement time per endpoint."""
-    rq = requests.groupBy("endpoint").agg(F.avg("response_time").alias("avg_response_time"))
-    lq = log.groupBy("endpoint").agg(F.avg("execution_time").alias("avg_query_time"))
+    rq = requests.groupBy("endpoint").agg(exact_mean(F.col("response_time")).alias("avg_response_time"))
+    lq = log.groupBy("endpoint").agg(exact_mean(F.col("execution_time")).alias("avg_query_time"))
     j = rq.join(lq, "endpoint", "left").withColumn(
         "avg_query_time", F.coalesce("avg_query_time", F.lit(0.0))
     )

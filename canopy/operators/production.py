@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopy.functions.numbers import exact_sum
+from canopy.functions.numbers import exact_mean, exact_sum
 from canopy.operators.rollups import _mean, tree_stats
 
 
@@ -64,7 +64,7 @@ def production_totals(metrics: DataFrame) -> DataFrame:
     """Per farm: total yield and plain mean quality (1 decimal), lots ready."""
     return metrics.groupBy("farm_id").agg(
         F.round(exact_sum(F.col("estimated_yield")), 1).alias("total_estimated_yield"),
-        F.round(F.avg("quality_score"), 1).alias("average_quality_score"),
+        F.round(exact_mean(F.col("quality_score")), 1).alias("average_quality_score"),
         F.count_if("ready").alias("lots_ready"),
     )
 

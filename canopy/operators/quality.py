@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.functions.numbers import exact_mean
 from canopy.functions.dates import utc_day
 
 from canopy.functions.text import SEVERITIES, TREE_RECORD_STATUSES, WEATHER_CONDITIONS
@@ -240,7 +241,7 @@ def feed_arrivals(feed: str, raw: DataFrame, key: str, event_time: str, late_sec
             F.sum("copies").alias("rows"),
             F.count("*").alias("distinct_rows"),
             F.count_if(lag > late_seconds).alias("late_rows"),
-            F.avg(lag).alias("avg_lag_seconds"),
+            exact_mean(lag).alias("avg_lag_seconds"),
             F.max(lag).alias("max_lag_seconds"),
         )
         .select(

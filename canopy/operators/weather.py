@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.functions.numbers import exact_mean
 from canopy.functions.dates import utc_day
 
 from canopy.functions.text import norm
@@ -101,9 +102,9 @@ def lot_weather_daily(readings: DataFrame, lots: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("readings"),
             F.min(t).alias("min_temperature"),
-            F.avg(t).alias("avg_temperature"),
+            exact_mean(t).alias("avg_temperature"),
             F.max(t).alias("max_temperature"),
-            F.avg(h).alias("avg_humidity"),
+            exact_mean(h).alias("avg_humidity"),
             F.sum(r).alias("total_rainfall"),
             F.max(w).alias("max_wind_speed"),
             F.count_if(favorable(t, h, r)).alias("favorable_readings"),

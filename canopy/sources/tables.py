@@ -25,11 +25,13 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """One row per identity value.
 
-    Copies share every column, so any survivor is right.  The aggregate
-    de-duplicates map-side before shuffling on the key, and a hot key costs
-    one partial row per task, not one task holding all copies.
+    Copies share every column, so removing exact duplicates keeps one row per
+    key.  Rows are hash-partitioned on the key (copies of a key are a handful
+    of rows, never a hot group) and de-duplicated with a hash aggregate in
+    the same stage; the result stays partitioned by the key, so a later join
+    or grouping on it needs no second shuffle.
     """
-    return df.dropDuplicates([key])
+    return df.repartition(key).distinct()
 
 
 def read_table(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.numbers import exact_mean
 from canopy.functions.text import norm_severity
 from canopy.operators import weather as wx
 from canopy.sources.storage import is_committed, new_run_dir, read_back, write_once
@@ -218,7 +219,7 @@ def request_latency_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     agg = req.groupBy("endpoint", F.window("ts", "1 hour").alias("w")).agg(
         F.count("*").alias("requests"),
         F.count_if(F.coalesce(F.col("success"), F.lit(False))).alias("successes"),
-        F.avg(ok_time).alias("avg_response_time"),
+        exact_mean(ok_time).alias("avg_response_time"),
         F.min(ok_time).alias("min_response_time"),
         F.max(ok_time).alias("max_response_time"),
     ).select(
