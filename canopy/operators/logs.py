@@ -1,17 +1,17 @@
 """Latency statistics over the service's statement log and request log.
 
 Per-endpoint quantiles are exact without gathering an endpoint's rows in one
-place: times are first counted per (endpoint, time) value with a map-side
-partial aggregate, and positions are then found over those distinct values.
+place: positions within an endpoint come from a distributed range sort and
+the needed positions are picked with an equi-join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.numbers import exact_mean
-from canopy.functions.ranking import with_rank
+from canopy.functions.ranking import group_positions, with_rank
 
 EFFICIENT_QUERIES_PER_REQUEST = 3
 
@@ -104,10 +104,10 @@ def exact_quantiles(values: DataFrame, key: str, value: str) -> DataFrame:
 
     p95 on sorted x[1..n]: j = clamp(floor(19(n+1)/20), 1, n-1),
     d = 19(n+1) - 20j, p95 = (x[j](20-d) + x[j+1]d) / 20; n = 1 gives x[1].
+    Every value gets its position within its key from a distributed range
+    sort, and the few positions each key needs are picked by an equi-join,
+    so no key's values are gathered or sorted in one task.
     """
-    counts = values.groupBy(key, value).agg(F.count("*").alias("c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = counts.withColumn("hi", F.sum("c").over(w)).withColumn("lo", F.col("hi") - F.col("c") + 1)
     stats = values.groupBy(key).agg(
         F.count("*").alias("n"),
         exact_mean(F.col(value)).alias("mean"),
@@ -123,12 +123,16 @@ def exact_quantiles(values: DataFrame, key: str, value: str) -> DataFrame:
         j.cast("bigint").alias("j"),
         (19 * (n + 1) - 20 * j).cast("double").alias("d"),
     )
-    j2 = counts.join(stats.select(key, "k1", "k2", "j"), key)
+    wanted = stats.select(
+        key, F.explode(F.array_distinct(F.array("k1", "k2", "j", F.col("j") + 1))).alias("pos")
+    )
+    ranked = group_positions(values.select(key, value), [key], [F.col(value)], "pos")
+    picked = ranked.join(wanted, [key, "pos"]).join(stats.select(key, "k1", "k2", "j"), key)
 
     def at(pos: Column) -> Column:
-        return F.max(F.when((F.col("lo") <= pos) & (pos <= F.col("hi")), F.col(value)))
+        return F.max(F.when(F.col("pos") == pos, F.col(value)))
 
-    picks = j2.groupBy(key).agg(
+    picks = picked.groupBy(key).agg(
         at(F.col("k1")).alias("x_k1"),
         at(F.col("k2")).alias("x_k2"),
         at(F.col("j")).alias("x_j"),
