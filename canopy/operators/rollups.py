@@ -239,7 +239,9 @@ def farm_summary_view(
     avg_f = _mean("fungal_sum", "fungal_n")
     events = F.col("events_sum") * mult
     if variant == "zeros":
-        avg_m, avg_f, events = (F.coalesce(x, F.lit(0.0 if i < 2 else 0)) for i, x in enumerate((avg_m, avg_f, events)))
+        avg_m = F.coalesce(avg_m, F.lit(0.0))
+        avg_f = F.coalesce(avg_f, F.lit(0.0))
+        events = F.coalesce(events, F.lit(0))
     elif variant == "rounded":
         avg_m, avg_f = F.round(avg_m, 2), F.round(avg_f, 2)
     return j.select(

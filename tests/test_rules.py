@@ -60,3 +60,27 @@ def test_tree_age_birthdays(spark):
     leap = spark.createDataFrame([(1, dt.date(2012, 2, 29), 0)], "id bigint, planting_date date, age_years int")
     assert production.tree_age(leap, dt.date(2013, 2, 28)).first()["age"] == 0
     assert production.tree_age(leap, dt.date(2013, 3, 1)).first()["age"] == 1
+
+
+def test_farm_summary_variants(spark):
+    from canopy.operators import rollups
+
+    point = (-39.3125, -14.648)
+    farms = spark.createDataFrame(
+        [(1, "A", "a", Decimal("10.00"), point), (2, "B", "b", None, (0.0001, -14.0))],
+        "id bigint, name string, slug string, total_area_hectares decimal(10,2), location struct<lng:double,lat:double>",
+    )
+    lots = spark.createDataFrame([(11, 1), (12, 1)], "id bigint, farm_id bigint")
+    trees = spark.createDataFrame(
+        [(101, 1, Decimal("10.005"), Decimal("1.00"), 2), (102, 1, Decimal("20.00"), None, None)],
+        "id bigint, farm_id bigint, maturity_index decimal(5,2), fungal_threat_level decimal(5,2), security_events_count int",
+    )
+    nulls = {r["id"]: r for r in rollups.farm_summary_view(farms, lots, trees).collect()}
+    assert nulls[1]["location_wkt"] == "POINT(-39.3125 -14.648)" and nulls[2]["location_wkt"] == "POINT(0.0001 -14)"
+    assert nulls[2]["avg_maturity"] is None and nulls[2]["total_security_events"] is None and nulls[2]["total_trees"] == 0
+    zeros = {r["id"]: r for r in rollups.farm_summary_view(farms, lots, trees, "zeros").collect()}
+    assert zeros[2]["avg_maturity"] == 0.0 and zeros[2]["total_security_events"] == 0
+    fan = {r["id"]: r for r in rollups.farm_summary_view(farms, lots, trees, fanout=True).collect()}
+    assert fan[1]["total_trees"] == 4 and fan[1]["total_security_events"] == 4 and fan[2]["total_trees"] == 0
+    rounded = {r["id"]: r for r in rollups.farm_summary_view(farms, lots, trees, "rounded").collect()}
+    assert rounded[1]["avg_maturity"] == 15.01
