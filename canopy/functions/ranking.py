@@ -59,6 +59,9 @@ def global_positions(df: DataFrame, order_by: list[Column], name: str = "positio
     checkpoint folder) so both passes see the same partitioning; the offset
     table has one row per partition.
     """
+    from canopy.sources.storage import shared_dir
+
+    shared_dir(df.sparkSession)  # make sure the checkpoint folder is known
     mid = "_canopy_mid"
     sorted_df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     tagged = sorted_df.withColumn(mid, F.monotonically_increasing_id()).checkpoint(eager=True)

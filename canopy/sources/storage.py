@@ -8,6 +8,7 @@ renaming a finished staging folder, so a reader sees a whole table or none.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -17,13 +18,22 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    A local-mode session without one (a laptop or a test) gets a fresh
+    temporary folder, set as its checkpoint folder; on a cluster the setting
+    is required, since a machine-local folder is not shared by executors.
+    """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir
-    ctx_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    ctx_dir = sc.getCheckpointDir()
     if ctx_dir:
         return ctx_dir
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="canopy-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; name a folder that every executor can reach"
     )
