@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canopy.sources.schemas import REQUIRED, SCHEMAS
 from canopy.sources.sinks import clustered_write
 from canopy.sources.storage import is_committed, new_run_dir, read_back, write_once
-from canopy.sources.tables import distinct_rows, table_path
+from canopy.sources.tables import distinct_rows, keys_are_unique, mark_keys_unique, table_path
 
 # Values of columns that a raw file may lack; an explicit NULL stays NULL.
 COLUMN_DEFAULTS = {
@@ -100,7 +100,9 @@ def load_plantation_tables(
 ) -> DataFrame:
     """Load farms, lots and trees into ``target_dir`` once, with a quarantine of rejected rows.
 
-    Clean tables are written in farm and lot ranges.  When the target already
+    Clean tables are written as ``<target_dir>/<table>.parquet`` in farm and
+    lot ranges and marked as unique by id, so every job can read the target
+    folder as its tables folder without a de-duplication shuffle.  When the target already
     holds a finished load it is left as it is; each table is written in one
     commit, so a rerun after a stop finishes the missing tables only.
     Returns one row of counts per table.
@@ -114,7 +116,7 @@ def load_plantation_tables(
         raw = typed_scan(spark, tables_dir, table)
         rows = distinct_rows(raw, "id")
         checked = validate(table, rows, {fk: clean[p] for fk, p in parents_of[table].items()})
-        path = f"{target_dir}/{table}"
+        path = f"{target_dir}/{table}.parquet"
         if not is_committed(spark, path):
             # The checked rows are written once and both outputs read from them.
             write_once(checked, f"{target_dir}/_checked/{table}")
@@ -126,6 +128,9 @@ def load_plantation_tables(
             clustered_write(
                 stored.where(F.size("reasons") == 0).drop("reasons"), path, layout[table], layout[table] + ["id"]
             )
+        if not keys_are_unique(spark, path):
+            # Loaded rows are one per id, so jobs reading this folder skip de-duplication.
+            mark_keys_unique(spark, path)
         clean[table] = read_back(spark, path)
         read_stats = raw.agg(F.count("*"), F.count_distinct("id")).first()
         loaded = clean[table].count()

@@ -3,7 +3,9 @@
 Every table is one Parquet dataset ``<tables_dir>/<name>.parquet``.  Reads use
 the declared schema, so column pruning and filters reach the Parquet scan.
 Export batches are sometimes re-sent, so rows sharing an identity column are
-exact copies; :func:`distinct_rows` keeps one of each.
+exact copies; :func:`distinct_rows` keeps one of each.  Tables written by the
+validated load carry a marker saying their keys are unique, and reads of them
+skip that shuffle.
 """
 
 from __future__ import annotations
@@ -55,9 +57,29 @@ def read_table(
     if columns is not None:
         cols = list(dict.fromkeys([key, *columns]))
         df = df.select(*cols)
+    if keys_are_unique(spark, table_path(tables_dir, name)):
+        return df
     return distinct_rows(df, key)
 
 
+UNIQUE_KEYS_MARKER = "_keys_unique"
+
+
+def keys_are_unique(spark: SparkSession, path: str) -> bool:
+    """True for a table folder whose writer guaranteed one row per key (a loaded, clean table)."""
+    from canopy.sources.storage import path_exists
+
+    return path_exists(spark, f"{path.rstrip('/')}/{UNIQUE_KEYS_MARKER}")
+
+
+def mark_keys_unique(spark: SparkSession, path: str) -> None:
+    """Record in a table folder that its rows are unique by key, so readers skip de-duplication."""
+    from canopy.sources.storage import hadoop_path
+
+    fs, marker = hadoop_path(spark, f"{path.rstrip('/')}/{UNIQUE_KEYS_MARKER}")
+    fs.create(marker, False).close()
+
+
 class Tables:
     """Lazy access to the distinct rows of every landing table in one folder."""
 

@@ -65,13 +65,25 @@ def test_ingest_rerun_appends_nothing_twice(spark, odd_dir):
 def test_load_skips_when_target_holds_rows(spark, odd_dir):
     target = fresh_dir()
     first = rows(loading.load_plantation_tables(spark, odd_dir, target))
-    files = sorted(os.listdir(f"{target}/trees"))
+    files = sorted(os.listdir(f"{target}/trees.parquet"))
     second = rows(loading.load_plantation_tables(spark, odd_dir, target))
-    assert first == second and sorted(os.listdir(f"{target}/trees")) == files
+    assert first == second and sorted(os.listdir(f"{target}/trees.parquet")) == files
     q = spark.read.parquet(f"{target}/quarantine/trees")
     assert q.where(F.size("reasons") == 0).count() == 0
 
 
+def test_jobs_on_loaded_tables_skip_deduplication(spark, odd_dir):
+    target = fresh_dir()
+    loading.load_plantation_tables(spark, odd_dir, target)
+    trees = Tables(spark, target).get("trees", ["lot_id"])
+    plan = trees._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    assert trees.count() == trees.select("id").distinct().count()
+    # The loaded folder serves as a tables folder for the registry jobs.
+    loaded = prod_jobs.score_lots(spark, target).collect()
+    assert len(loaded) == Tables(spark, target).get("lots").count() > 0
+
+
 def test_incremental_production_equals_full(spark, odd_dir):
     t = Tables(spark, odd_dir)
     lots, trees, changes = t.get("lots"), t.get("trees"), t.get("tree_updates")
