@@ -15,6 +15,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Post-shuffle partitions are coalesced towards this size, and scans split
+    # Parquet files at it: large enough for few tasks, small enough to fit a core's memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state (de-duplication by id grows with the ids) in RocksDB on
     # local disk rather than in executor memory.
