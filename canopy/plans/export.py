@@ -12,8 +12,8 @@ from canopy.operators import catalog, logs, rollups, security, weather
 from canopy.operators import production as prod
 from canopy.plans.defaults import AS_OF
 from canopy.sources.sinks import json_documents, write_json
-from canopy.sources.storage import new_run_dir, read_back
-from canopy.sources.tables import Tables, read_raw
+from canopy.sources.storage import new_run_dir, read_back, write_once
+from canopy.sources.tables import Tables, keys_are_unique, mark_keys_unique, read_raw, table_path
 
 
 def service_snapshot_export(
@@ -26,9 +26,18 @@ def service_snapshot_export(
     t = Tables(spark, tables_dir)
     run_date = run_date or datetime.now(timezone.utc).strftime("%Y-%m-%d")
     base = f"{(out_dir or new_run_dir(spark, 'service_snapshot_export')).rstrip('/')}/{run_date}"
-    farms = t.get("farms")
-    lots = t.get("lots")
-    trees = t.get("trees")
+    # Every endpoint reads the registry tables: de-duplicate them once for the
+    # run and mark the copies unique, so no endpoint repeats that shuffle.
+    inputs = f"{base}/_inputs"
+    for name in ("farms", "lots", "trees"):
+        path = table_path(inputs, name)
+        write_once(t.get(name), path)
+        if not keys_are_unique(spark, path):
+            mark_keys_unique(spark, path)
+    shared = Tables(spark, inputs)
+    farms = shared.get("farms")
+    lots = shared.get("lots")
+    trees = shared.get("trees")
     written = {}
 
     write_json(catalog.list_farms(farms), f"{base}/farms")
@@ -59,7 +68,8 @@ def service_snapshot_export(
     write_json(logs.query_stats(read_raw(spark, tables_dir, "query_log")), f"{base}/query_stats")
     written["query_stats"] = f"{base}/query_stats"
 
-    parts = [read_back(spark, p, "json").agg(F.count("*").alias("documents")).select(F.lit(k).alias("endpoint"), "documents") for k, p in written.items()]
+    # One JSON document per line: counting lines needs no schema inference.
+    parts = [read_back(spark, p, "text").agg(F.count("*").alias("documents")).select(F.lit(k).alias("endpoint"), "documents") for k, p in written.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
