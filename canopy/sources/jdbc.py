@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def id_bounds(spark: SparkSession, url: str, table: str, properties: dict) -> tuple[int, int]:
-    """Smallest and largest id, read with one small query."""
+    """Smallest and largest id, read with one small query (one row reaches the driver)."""
     q = f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b"
     row = spark.read.jdbc(url, q, properties=properties).first()
-    return int(row["LO"] if "LO" in row else row["lo"] or 0), int(row["HI"] if "HI" in row else row["hi"] or 0)
+    # Databases differ in the case they return column names in.
+    values = {k.lower(): v for k, v in row.asDict().items()}
+    return int(values["lo"] or 0), int(values["hi"] or 0)
 
 
 def jdbc_scan(
