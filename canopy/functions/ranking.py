@@ -55,16 +55,19 @@ def global_positions(df: DataFrame, order_by: list[Column], name: str = "positio
 
     Rows are range-partitioned and sorted within partitions, so a row's
     position is its index inside its partition plus the sizes of all earlier
-    partitions.  The sorted data is checkpointed first (to the session's
-    checkpoint folder) so both passes see the same partitioning; the offset
-    table has one row per partition.
+    partitions.  The sorted rows, tagged with (partition, index), are written
+    once as a table in the session's shared folder and read back, so both
+    passes see the same partitioning and the sort runs once; the offset table
+    has one row per partition.
     """
-    from canopy.sources.storage import shared_dir
+    from canopy.sources.storage import new_run_dir, read_back, write_once
 
-    shared_dir(df.sparkSession)  # make sure the checkpoint folder is known
+    spark = df.sparkSession
     mid = "_canopy_mid"
     sorted_df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = sorted_df.withColumn(mid, F.monotonically_increasing_id()).checkpoint(eager=True)
+    path = new_run_dir(spark, "positions")
+    write_once(sorted_df.withColumn(mid, F.monotonically_increasing_id()), path)
+    tagged = read_back(spark, path)
     part = F.shiftright(F.col(mid), _LOCAL_BITS)
     local = F.col(mid) - F.shiftleft(part, _LOCAL_BITS)
     sizes = tagged.groupBy(part.alias("_p")).agg(F.count("*").alias("_n"))
