@@ -84,3 +84,40 @@ def test_farm_summary_variants(spark):
     assert fan[1]["total_trees"] == 4 and fan[1]["total_security_events"] == 4 and fan[2]["total_trees"] == 0
     rounded = {r["id"]: r for r in rollups.farm_summary_view(farms, lots, trees, "rounded").collect()}
     assert rounded[1]["avg_maturity"] == 15.01
+
+
+def test_unknown_references_paths(spark):
+    from canopy.operators import quality
+
+    # Made-up request paths and registry rows for the test.
+    ts = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    paths = ["/farms/known/lots/1/trees", "/farms/known/lots/9/trees", "/farms/known/lots/9", "/farms/Known/lots",
+             "/farms/", "/farms", "/health", "/farms/known/lots/x1/trees", "/farms/ghost/lots/2/trees"]
+    req = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "id bigint, endpoint string")
+    farms = spark.createDataFrame([(1, "known"), (2, None)], "id bigint, slug string")
+    lots = spark.createDataFrame([(10, 1, 1)], "id bigint, farm_id bigint, lot_number int")
+    got = {(r["kind"], r["slug"], r["lot_number"]): r["requests"] for r in quality.unknown_references(req, farms, lots).collect()}
+    assert got == {("lot", "known", 9): 2, ("farm", "Known", None): 1, ("farm", "ghost", None): 1}
+
+
+def test_constraint_rules(spark):
+    from canopy.operators import quality
+
+    # Made-up registry rows: a re-sent farm, a shared slug, a missing name, an overlong phone,
+    # an orphan lot, a tree whose farm differs from its lot's and a tree of an unknown lot.
+    fschema = "id bigint, name string, slug string, location struct<lng:double,lat:double>, contact_email string, contact_phone string"
+    farms = spark.createDataFrame(
+        [(1, "A", "a", (0.0, 0.0), None, None), (1, "A", "a", (0.0, 0.0), None, None), (2, None, "a", (1.0, 1.0), None, "9" * 51)],
+        fschema,
+    )
+    lots = spark.createDataFrame([(10, 1, 1, Decimal("1.00"), None), (11, 99, 1, Decimal("1.00"), None)],
+                                 "id bigint, farm_id bigint, lot_number int, area_hectares decimal(8,2), soil_type string")
+    tschema = "id bigint, farm_id bigint, lot_id bigint, tree_code string, location struct<lng:double,lat:double>, variety string, health_status string"
+    trees = spark.createDataFrame([(100, 2, 10, "T1", (0.0, 0.0), None, None), (101, 1, 77, "T2", (0.0, 0.0), None, None)], tschema)
+    got = {tuple(r) for r in quality.constraint_violations(farms, lots, trees).collect()}
+    assert got == {
+        ("farms", 1, "duplicate_key", "id"), ("farms", 1, "unique", "slug"), ("farms", 2, "unique", "slug"),
+        ("farms", 2, "not_null", "name"), ("farms", 2, "length", "contact_phone"),
+        ("lots", 11, "foreign_key", "farm_id"), ("trees", 100, "farm_mismatch", "farm_id"),
+        ("trees", 101, "foreign_key", "lot_id"),
+    }
