@@ -114,6 +114,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int = 40
 
 def _coded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """(doc_id, source, ids, n, part, before): tokens of each document, and how many its task has read of the source before it."""
+    end = end_id.to_bytes(4, "little")
 
     class Coder:
         """Keeps count over the batches of one task."""
@@ -127,11 +128,11 @@ def _coded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 self.task, self.read = context.taskAttemptId(), {}
             coder, out = word_tokenizer(tokenizer_path), {"ids": [], "n": [], "before": []}
             for source, text in zip(rows["source"], rows["text"]):
-                ids = np.append(coder.encode(text), np.uint32(end_id)).astype("<u4")
-                out["ids"].append(ids.tobytes())
-                out["n"].append(len(ids))
+                ids = coder.encode(text) + end
+                out["ids"].append(ids)
+                out["n"].append(len(ids) // 4)
                 out["before"].append(self.read.get(source, 0))
-                self.read[source] = self.read.get(source, 0) + len(ids)
+                self.read[source] = self.read.get(source, 0) + len(ids) // 4
             return {"doc_id": rows["doc_id"], "source": rows["source"], "part": [context.partitionId()] * len(out["n"])} | out
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text"), Coder(), "doc_id long, source string, ids binary, n long, part int, before long")

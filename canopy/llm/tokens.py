@@ -4,53 +4,65 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
-PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+#: A full stop or comma that closes a word; it is a word of its own to the tokenizer too.
+CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s)")
 
 
-class WordTokenizer:
-    """Encodes texts with a tokenizer that drops white space, so that a text's ids are those of its words in a row.
+class LetterBytes(dict):
+    """The tokenizer's stand-ins for the bytes of each letter, looked up when a letter first occurs."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(letter)))
+        return self[letter]
+
+
+class WordTokenizer(dict):
+    """Encodes texts with a tokenizer that drops case and white space, so that a text's ids are those of its words in a row.
 
     Each distinct word goes once through the tokenizer's own steps (normalise, pre-tokenise, model), and its ids
-    are kept; that is several times faster than to encode whole texts. The kept words are dropped when there are over ``limit``.
+    are kept here as bytes; that is many times faster than to encode whole texts. The kept words are dropped when there are over ``limit``.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 1_500_000):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != [i for w in "ab" for i in self.tokenizer.encode(w, add_special_tokens=False).ids]:
-            raise ValueError(f"{path} keeps white space; its texts cannot be encoded word by word")
-        self.model, self.limit = self.tokenizer.model, limit
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
-
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        if (ids := self.pieces.get(piece)) is None:
-            ids = self.pieces[piece] = tuple(t.id for t in self.model.tokenize(piece))
+        whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        if whole("A, b.") != [i for w in ("a", ",", "b", ".") for i in whole(w)]:
+            raise ValueError(f"{path} keeps case or white space; its texts cannot be encoded word by word")
+        self.model, self.limit, self.letters = self.tokenizer.model, limit, LetterBytes(self.tokenizer)
+
+    def __missing__(self, word: str) -> bytes:
+        # Small Latin letters pass the first two steps as they are.
+        if word.isalpha() and word.islower() and max(word) < "\u0370":
+            pieces = [word.translate(self.letters)]
+        else:
+            pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word))]
+        ids = np.array([t.id for p in pieces for t in self.model.tokenize(p)], "<u4").tobytes()
+        self[word] = ids
         return ids
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        if plain := PLAIN_WORD.fullmatch(word):
-            # ASCII letters stand for themselves in every step but the change to lower case.
-            return self._piece(plain[1].lower()) + (self._piece(plain[2]) if plain[2] else ())
-        normal = self.tokenizer.normalizer.normalize_str(word)
-        return tuple(chain.from_iterable(self._piece(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)))
-
-    def encode(self, text: str | None) -> np.ndarray:
-        words = (text or "").split()
-        known = self.words
-        if len(known) > self.limit:
-            known.clear()
-            self.pieces.clear()
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.uint32)
-
-
-@lru_cache(maxsize=2)
+    def encode(self, text: str | None) -> bytes:
+        """The text's ids as unsigned 32-bit little-endian integers."""
+        text = text or ""
+        if len(self) > self.limit:
+            self.clear()
+        # Lower case first merges words, where this equals the tokenizer's order: compose, then lower each letter by itself.
+        low = text.lower()
+        if text.isascii() or ("Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", low)):
+            text = low
+        return b"".join(map(self.__getitem__, CLOSING.sub(r" \1", text).split()))
+
+
+@lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for each file in a Python process."""
     return WordTokenizer(path)
