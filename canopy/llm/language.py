@@ -76,6 +76,8 @@ class LanguageModel:
         return rows
 
     def predict(self, vocabulary: Vocabulary, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        if not self.labels:
+            return ["und"] * len(texts), [0.0] * len(texts)
         codes, counts = vocabulary.read(texts)
         rows, labels = vocabulary.rows, len(self.labels)
         codes = codes[(heard := rows[codes, -1] > 0)]
@@ -95,7 +97,7 @@ class LanguageModel:
             marginals, _ = forward_backward(potentials, np.exp(self.change), inside.sum(1))
             np.add.at(mass, of[group], (marginals * inside[:, :, None]).sum(0))
         total = mass.sum(1)
-        best = mass.argmax(1) if labels else np.zeros(len(texts), int)
+        best = mass.argmax(1)
         return (
             [self.labels[b] if n else "und" for b, n in zip(best, total)],
             [min(1.0, float(mass[i, b] / n)) if n else 0.0 for i, (b, n) in enumerate(zip(best, total))],
@@ -164,7 +166,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text, any other columns).
 
     Every word gets a probability for each language from the whole sequence around it; lang_pred has the
-    largest sum over the text, and score is its share. A text that is null or has no letter is ``und`` with score 0.
+    largest sum over the text, and score is its share. A text that is null or has no letter is ``und`` with score 0, and so is
+    every text if no language was learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is set by BUCKETS
 
