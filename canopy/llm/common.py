@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from canopy.sources import storage
 
@@ -29,7 +31,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to Arrow batches given as column lists; it returns the columns of ``schema``."""
     columns = df.columns
 
@@ -39,14 +41,11 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, l
                 out = function({name: part.column(i).to_pylist() for i, name in enumerate(columns)})
                 yield pa.RecordBatch.from_pydict(out, schema=target)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    target = to_arrow_schema(StructType.fromDDL(schema))
+    target = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return df.mapInArrow(run, schema)
 
 
-def parts(batch: pa.RecordBatch, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def parts(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``most_bytes``, so long texts do not add up in memory."""
     rows = max(1, batch.num_rows * most_bytes // max(batch.nbytes, most_bytes))
     for start in range(0, batch.num_rows, rows):
@@ -60,7 +59,7 @@ class Vocabulary:
     anew when it holds over ``limit`` words, so that its memory stays bounded on any corpus.
     """
 
-    def __init__(self, properties: Callable[[list[str]], np.ndarray], limit: int = 1_000_000):
+    def __init__(self, properties: Callable[[list[str]], np.ndarray], limit: int = 500_000):
         self.properties, self.limit = properties, limit
         self._clear()
 

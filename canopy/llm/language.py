@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -162,6 +163,17 @@ def learn(labelled: DataFrame, most_documents: int = 6000, rounds: int = 60) ->
     return model
 
 
+class Reader:
+    """Reads batches of texts in a task, with one vocabulary for all of them."""
+
+    def __init__(self, shared: Broadcast[LanguageModel]):
+        self.shared, self.vocabulary = shared, None
+
+    def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        self.vocabulary = self.vocabulary or Vocabulary(self.shared.value.word_properties)
+        return self.shared.value.predict(self.vocabulary, texts)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text, any other columns).
 
@@ -169,20 +181,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     largest sum over the text, and score is its share. A text that is null or has no letter is ``und`` with score 0, and so is
     every text if no language was learned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is set by BUCKETS
+    reader = Reader(docs.sparkSession.sparkContext.broadcast(model))  # its size is set by BUCKETS
 
-    class Reader:
-        vocabulary = None
+    def named(rows: dict[str, list]) -> dict[str, list]:
+        names, scores = reader(rows["text"])
+        return {"doc_id": rows["doc_id"], "lang_pred": names, "score": scores}
 
-        def __call__(self, rows: dict[str, list]) -> dict[str, list]:
-            self.vocabulary = self.vocabulary or Vocabulary(shared.value.word_properties)
-            names, scores = shared.value.predict(self.vocabulary, rows["text"])
-            return {"doc_id": rows["doc_id"], "lang_pred": names, "score": scores}
-
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), Reader(), "doc_id long, lang_pred string, score double")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), named, "doc_id long, lang_pred string, score double")
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without those that have no letter or no language with a share of at least ``least_score``."""
-    kept = identify(docs, model).where((F.col("lang_pred") != "und") & (F.col("score") >= least_score))
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """``docs`` without the rows that have no letter or no language with a share of at least ``least_score``."""
+    reader = Reader(docs.sparkSession.sparkContext.broadcast(model))
+
+    def kept(rows: dict[str, list]) -> dict[str, list]:
+        known = [i for i, (name, score) in enumerate(zip(*reader(rows["text"]))) if name != "und" and score >= least_score]
+        return {column: [values[i] for i in known] for column, values in rows.items()}
+
+    return map_batches(docs, kept, docs.schema)

@@ -188,5 +188,4 @@ def redact(text: str | None, spans: list[Span]) -> str | None:
 
 def redacted(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     """``docs`` with the personal data in column text replaced; null texts stay null, and all other columns stay as they are."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_batches(docs, lambda rows: rows | {"text": [redact(t, model.spans(t)) for t in rows["text"]]}, columns)
+    return map_batches(docs, lambda rows: rows | {"text": [redact(t, model.spans(t)) for t in rows["text"]]}, docs.schema)

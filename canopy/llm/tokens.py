@@ -32,7 +32,7 @@ class WordTokenizer(dict):
     are kept here as bytes; that is many times faster than to encode whole texts. The kept words are dropped when there are over ``limit``.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 800_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
