@@ -17,24 +17,28 @@ _PAIR = rf"\s*+{_NUM}\s++{_NUM}\s*+"
 _RING_TEXT = rf"^{_PAIR}(?:,{_PAIR})*$"
 
 
+def _strip(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+
+
 def _srid_split(text: Column):
-    t = F.trim(text)
+    t = _strip(text)
     has_srid = t.rlike(r"(?i)^SRID\s*=")
     srid = F.regexp_extract(t, r"(?i)^SRID\s*=\s*([^;]*);", 1)
-    body = F.trim(F.when(has_srid, F.regexp_replace(t, r"(?i)^SRID\s*=[^;]*;", "")).otherwise(t))
-    srid_ok = ~has_srid | (F.trim(srid) == F.lit("4326"))
+    body = _strip(F.when(has_srid, F.regexp_replace(t, r"(?i)^SRID\s*=[^;]*;", "")).otherwise(t))
+    srid_ok = ~has_srid | (_strip(srid) == F.lit("4326"))
     return body, srid_ok
 
 
 def _parse_stages(text: Column):
     """Column builders for each parsing stage, so that each stage can be projected once."""
     body, srid_ok = _srid_split(text)
-    rings_text = F.trim(F.regexp_extract(body, r"(?is)^POLYGON\s*\((.*)\)$", 1))
+    rings_text = _strip(F.regexp_extract(body, r"(?is)^POLYGON\s*\((.*)\)$", 1))
     return body, srid_ok, rings_text
 
 
 def _ring_from_text(ring_text: Column) -> Column:
-    pts = F.transform(F.split(F.trim(ring_text), r"\s*,\s*"), lambda p: F.split(F.trim(p), r"\s+"))
+    pts = F.transform(F.split(_strip(ring_text), r"\s*,\s*"), lambda p: F.split(_strip(p), r"\s+"))
     return F.transform(
         pts,
         lambda xy: F.struct(
@@ -89,7 +93,11 @@ def with_parsed_polygon(df: DataFrame, text_col: str, ring_col: str = "ring", re
 
 def wkt_number(x: Column) -> Column:
     """Plain decimal text rounded to 9 fractional digits, no exponent, no trailing zeros."""
-    s = x.try_cast("decimal(28,9)").cast("string")
+    value = x.try_cast("decimal(28,9)")
+    whole = F.floor(F.abs(value))
+    fraction = ((F.abs(value) - whole) * 10**9).cast("bigint").cast("string")
+    # Written in two parts: a small decimal as a whole may print with an exponent.
+    s = F.concat(F.when(value < 0, "-").otherwise(""), whole.cast("string"), F.lit("."), F.lpad(fraction, 9, "0"))
     s = F.regexp_replace(s, r"0+$", "")
     s = F.regexp_replace(s, r"\.$", "")
     return F.when(s == "-0", "0").otherwise(s)

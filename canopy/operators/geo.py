@@ -118,13 +118,15 @@ def lots_within_radius(points: DataFrame, lots: DataFrame, meters: float = 50000
     """
     cell = 1.01 * float(meters) / MIN_METRES_PER_DEGREE_LAT
     n_lat = int(math.ceil(180.0 / cell))
-    n_lng = int(math.ceil(360.0 / cell))
+    # A whole number of columns, so that the last one ends where the first begins.
+    n_lng = max(1, int(360.0 // cell))
+    width = 360.0 / n_lng
 
     def lat_cell(lat):
         return F.least(F.greatest(F.floor((lat + 90) / cell), F.lit(0)), F.lit(n_lat - 1)).cast("int")
 
     def lng_cell(lng):
-        return F.pmod(F.floor((lng + 180) / cell).cast("bigint"), F.lit(n_lng)).cast("int")
+        return F.pmod(F.floor((lng + 180) / width).cast("bigint"), F.lit(n_lng)).cast("int")
 
     c = F.col("centroid")
     lot_cells = lots.where(_valid_point(c)).select(
@@ -149,8 +151,8 @@ def lots_within_radius(points: DataFrame, lots: DataFrame, meters: float = 50000
     cy_lo = lat_cell(F.col("plat") - dlat)
     cy_hi = lat_cell(F.col("plat") + dlat)
     full = dlng >= 180.0
-    x_lo = F.floor((F.col("plng") - dlng + 180) / cell).cast("bigint")
-    x_hi = F.floor((F.col("plng") + dlng + 180) / cell).cast("bigint")
+    x_lo = F.floor((F.col("plng") - dlng + 180) / width).cast("bigint")
+    x_hi = F.floor((F.col("plng") + dlng + 180) / width).cast("bigint")
     xs = F.when(full | (x_hi - x_lo + 1 >= n_lng), F.sequence(F.lit(0).cast("bigint"), F.lit(n_lng - 1).cast("bigint"))).otherwise(
         F.sequence(x_lo, x_hi)
     )

@@ -11,7 +11,7 @@ from canopy.operators import security as sec
 from canopy.operators import weather as wx
 from canopy.operators.rollups import tree_stats
 from canopy.plans.defaults import AS_OF, READY_THRESHOLD
-from canopy.sources.storage import new_run_dir, read_back, write_once
+from canopy.sources.storage import output_dir, read_back, write_once
 from canopy.sources.tables import Tables
 
 
@@ -62,7 +62,7 @@ def farm_dashboard(
             for c in ("lots_ready", "total_events", "critical_events", "unresolved_events", "favorable_lots", "alert_lots")
         ],
     )
-    out_dir = out_dir or new_run_dir(spark, "farm_dashboard")
+    out_dir = output_dir(spark, "farm_dashboard", out_dir, tables_dir, as_of, ready_threshold)
     write_once(out, f"{out_dir}/dashboard")
     return read_back(spark, f"{out_dir}/dashboard")
 

@@ -12,20 +12,22 @@ from canopy.operators import catalog, logs, rollups, security, weather
 from canopy.operators import production as prod
 from canopy.plans.defaults import AS_OF
 from canopy.sources.sinks import json_documents, write_json
-from canopy.sources.storage import new_run_dir, read_back, write_once
+from canopy.sources.storage import output_dir, read_back, write_once
 from canopy.sources.tables import Tables, keys_are_unique, mark_keys_unique, read_raw, table_path
 
 
 def service_snapshot_export(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=AS_OF, run_date: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=AS_OF, run_date: str | None = None, events_per_farm: int | None = None
 ) -> DataFrame:
     """Write each endpoint's response documents into ``out_dir/<run_date>/<endpoint>``.
 
+    Security events are written in full unless ``events_per_farm`` cuts them.
     Returns one row per endpoint with the number of documents written.
     """
     t = Tables(spark, tables_dir)
     run_date = run_date or datetime.now(timezone.utc).strftime("%Y-%m-%d")
-    base = f"{(out_dir or new_run_dir(spark, 'service_snapshot_export')).rstrip('/')}/{run_date}"
+    out_dir = output_dir(spark, "service_snapshot_export", out_dir, tables_dir, as_of, run_date, events_per_farm)
+    base = f"{out_dir}/{run_date}"
     # Every endpoint reads the registry tables: de-duplicate them once for the
     # run and mark the copies unique, so no endpoint repeats that shuffle.
     inputs = f"{base}/_inputs"
@@ -50,10 +52,12 @@ def service_snapshot_export(
     metrics = prod.production_metrics(lots, trees, as_of)
     totals = prod.production_totals(metrics)
     analytics = with_rank(prod.production_analytics(farms, metrics, totals), ["farm_id"], [F.col("lot_number"), F.col("lot_id")])
+    # A farm without lots has one row for its totals, which is not a lot.
+    analytics = analytics.withColumn("rank", F.when(F.col("lot_id").isNotNull(), F.col("rank")))
     json_documents(analytics, "farm_id", ["rank"], ["total_estimated_yield", "average_quality_score", "lots_ready"], f"{base}/analytics")
     written["analytics"] = f"{base}/analytics"
 
-    feed = security.security_feed(t.get("security_events"), trees, lots)
+    feed = security.security_feed(t.get("security_events"), trees, lots, limit=events_per_farm)
     json_documents(feed, "farm_id", ["rank"], ["total_events", "critical_events", "unresolved_events"], f"{base}/security_events")
     written["security_events"] = f"{base}/security_events"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators import geo
-from canopy.sources.storage import new_run_dir, write_once
+from canopy.sources.storage import output_dir, write_once
 from canopy.sources.tables import Tables
 
 # Default reference point for distances (lng, lat).
@@ -17,7 +17,7 @@ def ingest_lot_boundaries(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Parse every boundary; rejected ones go to a quarantine table with their reason."""
     lots = Tables(spark, tables_dir).get("lots", ["boundary"])
     parsed = geo.ingest_geometries(lots)
-    out_dir = out_dir or new_run_dir(spark, "ingest_lot_boundaries")
+    out_dir = output_dir(spark, "ingest_lot_boundaries", out_dir, tables_dir)
     quarantine = parsed.where(F.col("reject_reason").isNotNull()).join(
         lots.select(F.col("id").alias("lot_id"), "boundary"), "lot_id"
     )

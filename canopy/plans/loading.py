@@ -110,7 +110,7 @@ def load_plantation_tables(
     target_dir = target_dir or new_run_dir(spark, "load_plantation_tables")
     clean: dict[str, DataFrame] = {}
     parents_of = {"farms": {}, "lots": {"farm_id": "farms"}, "trees": {"farm_id": "farms", "lot_id": "lots"}}
-    layout = {"farms": ["id"], "lots": ["farm_id", "id"], "trees": ["farm_id", "lot_id"]}
+    layout = {"farms": ["id"], "lots": ["farm_id", "id"], "trees": ["farm_id", "lot_id", "id"]}
     counts = []
     for table in ("farms", "lots", "trees"):
         raw = typed_scan(spark, tables_dir, table)
@@ -126,7 +126,7 @@ def load_plantation_tables(
                 f"{target_dir}/quarantine/{table}",
             )
             clustered_write(
-                stored.where(F.size("reasons") == 0).drop("reasons"), path, layout[table], layout[table] + ["id"]
+                stored.where(F.size("reasons") == 0).drop("reasons"), path, layout[table], layout[table]
             )
         if not keys_are_unique(spark, path):
             # Loaded rows are one per id, so jobs reading this folder skip de-duplication.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from canopy.operators import maintenance as maint
 from canopy.sources.sinks import clustered_write
-from canopy.sources.storage import new_run_dir, path_exists, read_back, write_once
+from canopy.sources.storage import input_version, new_run_dir, output_dir, path_exists, read_back, write_once
 from canopy.sources.schemas import TREES
-from canopy.sources.tables import Tables
+from canopy.sources.tables import Tables, table_path
 
 UPSERT_COLUMNS = [
     "id",
@@ -35,7 +35,7 @@ def tree_updates_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     t = Tables(spark, tables_dir)
     trees = t.get("trees")
-    out_dir = out_dir or new_run_dir(spark, "tree_updates_upsert")
+    out_dir = output_dir(spark, "tree_updates_upsert", out_dir, tables_dir)
     write_once(maint.unknown_tree_changes(trees, t.get("tree_updates")), f"{out_dir}/quarantine")
     # The newest change per tree is a max, which re-sent copies cannot change.
     write_once(maint.apply_updates(trees, t.raw("tree_updates")), f"{out_dir}/trees")
@@ -47,14 +47,15 @@ def tree_records_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     The trees table is the loaded ``trees`` plus the batches appended under
     ``out_dir/trees_appended``; an ingest adds one batch folder holding only
-    the new rows, so the loaded table is never copied.  Records already
-    present as tree codes are skipped, and a batch that was published is not
-    written again, so a rerun appends nothing twice.
+    the new rows, so the loaded table is never copied.  A batch is named after
+    the delivery it holds: a new delivery adds a batch, and a rerun of one
+    that was published appends nothing.  Records already present as tree codes are skipped.
     """
     t = Tables(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "tree_records_ingest")
     appended_path = f"{out_dir}/trees_appended"
-    batch = f"{appended_path}/batch=records"
+    delivery = f"batch={input_version(spark, table_path(tables_dir, 'tree_records'))}"
+    batch = f"{appended_path}/{delivery}"
     if not path_exists(spark, batch):
         current = t.get("trees", ["tree_code"])
         if path_exists(spark, appended_path):
@@ -62,9 +63,9 @@ def tree_records_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
         accepted, rejected = maint.resolve_tree_records(
             t.get("tree_records"), t.get("farms", ["slug"]), t.get("lots", ["farm_id", "lot_number"]), current
         )
-        write_once(rejected, f"{out_dir}/quarantine")
-        write_once(maint.tree_rows_from_records(accepted, current), f"{out_dir}/new_rows")
-        stored = read_back(spark, f"{out_dir}/new_rows")
+        write_once(rejected, f"{out_dir}/quarantine/{delivery}")
+        write_once(maint.tree_rows_from_records(accepted, current), f"{out_dir}/new_rows/{delivery}")
+        stored = read_back(spark, f"{out_dir}/new_rows/{delivery}")
         given = {
             "id": F.col("tree_id"),
             "location": F.struct(F.col("longitude").alias("lng"), F.col("latitude").alias("lat")),
@@ -79,7 +80,7 @@ def tree_records_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
             ]
         )
         write_once(as_trees, batch)
-    return read_back(spark, f"{out_dir}/new_rows")
+    return read_back(spark, f"{out_dir}/new_rows/{delivery}")
 
 
 def _insert_if_absent(spark, tables_dir, name, keys, cols, target, out_dir, job):
@@ -87,7 +88,7 @@ def _insert_if_absent(spark, tables_dir, name, keys, cols, target, out_dir, job)
     incoming = Tables(spark, tables_dir).raw(name)
     tgt = target if target is not None else spark.createDataFrame([], incoming.schema)
     result = maint.insert_if_absent(tgt.select(*incoming.columns), incoming, keys)
-    out_dir = out_dir or new_run_dir(spark, job)
+    out_dir = output_dir(spark, job, out_dir, tables_dir, *(target.inputFiles() if target is not None else ()))
     write_once(result, f"{out_dir}/{name}")
     return read_back(spark, f"{out_dir}/{name}").select(*cols)
 
@@ -108,7 +109,7 @@ def cascade_delete_farms(
     """Remove farms and lots with everything below them; writes the surviving snapshot."""
     t = Tables(spark, tables_dir)
     kept = maint.cascade_delete(t.get("farms"), t.get("lots"), t.get("trees"), farm_ids, lot_ids)
-    out_dir = out_dir or new_run_dir(spark, "cascade_delete_farms")
+    out_dir = output_dir(spark, "cascade_delete_farms", out_dir, tables_dir, farm_ids, lot_ids)
     parts = []
     for name, df in zip(("farms", "lots", "trees"), kept):
         write_once(df, f"{out_dir}/{name}")
@@ -124,12 +125,13 @@ def expand_plantings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustered_tables_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The tree table rewritten in farm and lot ranges, sorted by lot and location in each file."""
     trees = Tables(spark, tables_dir).get("trees")
-    out_dir = out_dir or new_run_dir(spark, "clustered_tables_write")
+    out_dir = output_dir(spark, "clustered_tables_write", out_dir, tables_dir)
     path = f"{out_dir}/trees"
     clustered_write(
         trees,
         path,
-        cluster_by=["farm_id", "lot_id"],
+        # Location and id split a lot that is too large for one file.
+        cluster_by=["farm_id", "lot_id", F.col("location.lat"), F.col("location.lng"), "id"],
         sort_by=["farm_id", "lot_id", F.col("location.lat"), F.col("location.lng"), "id"],
     )
     return read_back(spark, path).select("id", "farm_id", "lot_id")

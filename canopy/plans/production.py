@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canopy.operators import maintenance as maint
 from canopy.operators import production as prod
 from canopy.plans.defaults import AS_OF, AS_OF_DATE, READY_THRESHOLD
-from canopy.sources.storage import new_run_dir, read_back, write_once
+from canopy.sources.storage import output_dir, read_back, write_once
 from canopy.sources.tables import Tables
 
 TREE_SCORE_COLUMNS = ["lot_id", "maturity_index", "fungal_threat_level"]
@@ -35,7 +35,7 @@ def production_analytics(
     The per-lot table is written once and both outputs are read from it, so
     ``trees`` is scanned a single time.
     """
-    out_dir = out_dir or new_run_dir(spark, "production_analytics")
+    out_dir = output_dir(spark, "production_analytics", out_dir, tables_dir, as_of, ready_threshold)
     metrics = score_lots(spark, tables_dir, as_of, ready_threshold)
     write_once(metrics, f"{out_dir}/lot_metrics")
     stored = read_back(spark, f"{out_dir}/lot_metrics")
@@ -71,7 +71,7 @@ def production_after_updates(
     trees, and the refreshed table keeps every other lot's stored row.
     """
     t = Tables(spark, tables_dir)
-    out_dir = out_dir or new_run_dir(spark, "production_after_updates")
+    out_dir = output_dir(spark, "production_after_updates", out_dir, tables_dir, as_of, ready_threshold)
     lots = t.get("lots", ["farm_id", "lot_number", "area_hectares"])
     trees = t.get("trees", ["lot_id", "maturity_index", "fungal_threat_level", "updated_at", *maint.MEASUREMENT_COLUMNS])
     changes = t.raw("tree_updates")

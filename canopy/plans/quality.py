@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canopy.operators import quality
 from canopy.sources.schemas import KEYS
-from canopy.sources.storage import new_run_dir, read_back, write_once
+from canopy.sources.storage import output_dir, read_back, write_once
 from canopy.sources.tables import Tables
 
 LANDING_TABLES = [
@@ -37,7 +37,7 @@ def range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     report = quality.data_quality_report(constraint_violations(spark, tables_dir), range_violations(spark, tables_dir))
-    out_dir = out_dir or new_run_dir(spark, "data_quality_report")
+    out_dir = output_dir(spark, "data_quality_report", out_dir, tables_dir)
     write_once(report, f"{out_dir}/report")
     return read_back(spark, f"{out_dir}/report")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canopy.operators import catalog, rollups
 from canopy.plans.defaults import AS_OF
 from canopy.sources.sinks import json_documents, write_json
-from canopy.sources.storage import new_run_dir, read_back, write_once
+from canopy.sources.storage import output_dir, read_back, write_once
 from canopy.sources.tables import Tables
 
 # Slug of the service's largest farm, the default lookup.
@@ -22,7 +22,7 @@ def farm_directory_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     as one JSON document per farm."""
     farms = Tables(spark, tables_dir).get("farms")
     ranked = catalog.list_farms(farms)
-    out_dir = out_dir or new_run_dir(spark, "farm_directory_export")
+    out_dir = output_dir(spark, "farm_directory_export", out_dir, tables_dir)
     write_json(ranked, f"{out_dir}/farms")
     return ranked.select("id", "name", "slug", "latitude", "longitude", "total_area", "established_date", "rank")
 
@@ -102,7 +102,7 @@ def lots_summary_export(
         min_maturity,
         limit,
     )
-    out_dir = out_dir or new_run_dir(spark, "lots_summary_export")
+    out_dir = output_dir(spark, "lots_summary_export", out_dir, tables_dir, as_of, min_maturity, limit)
     write_once(rows, f"{out_dir}/rows")
     stored = read_back(spark, f"{out_dir}/rows")
     json_documents(stored, "farm_id", ["rank"], ["total_lots", "total_area", "total_trees_farm"], f"{out_dir}/farms")

@@ -46,8 +46,3 @@ def clustered_write(df: DataFrame, path: str, cluster_by: list[str], sort_by: li
     """
     laid_out = df.repartitionByRange(*cluster_by)
     return write_once(laid_out, path, sort_within=sort_by)
-
-
-def load_if_empty(df: DataFrame, path: str, **kwargs) -> bool:
-    """Write ``df`` only when ``path`` holds no finished table yet."""
-    return write_once(df, path, **kwargs)

@@ -8,6 +8,7 @@ renaming a finished staging folder, so a reader sees a whole table or none.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -45,6 +46,38 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/canopy/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """Identifies what a folder of tables (or one table) holds now: names, sizes, file counts and times of change."""
+    fs, hpath = hadoop_path(spark, path)
+    found = []
+    for status in fs.listStatus(hpath):
+        summary = fs.getContentSummary(status.getPath())
+        found.append((status.getPath().getName(), status.getModificationTime(), summary.getLength(), summary.getFileCount()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
+def output_dir(spark: SparkSession, job: str, out_dir: str | None, tables_dir: str, *parameters) -> str:
+    """The folder for one run's results: a fresh one, or one in ``out_dir`` that belongs to this input and these parameters.
+
+    The first run writes to ``out_dir`` itself and leaves its version there. A rerun with the same input and
+    parameters gets the same folder and keeps what is finished; any other run gets the sub-folder
+    ``version-<its version>``, so that it never returns an earlier run's results.
+    """
+    if out_dir is None:
+        return new_run_dir(spark, job)
+    version = hashlib.sha256(repr((job, input_version(spark, tables_dir), parameters)).encode()).hexdigest()[:16]
+    base = out_dir.rstrip("/")
+    for folder in (base, f"{base}/version-{version}"):
+        fs, marker = hadoop_path(spark, f"{folder}/_versions")
+        if not fs.exists(marker):
+            _, own = hadoop_path(spark, f"{folder}/_versions/{version}")
+            fs.mkdirs(own)
+            return folder
+        if path_exists(spark, f"{folder}/_versions/{version}"):
+            return folder
+    raise RuntimeError(f"{out_dir} holds a damaged version folder")
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """(FileSystem, Path) for ``path`` through Spark's Hadoop configuration."""
     jvm = spark.sparkContext._jvm

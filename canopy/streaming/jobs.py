@@ -5,7 +5,7 @@ Every job reads its feed with a fresh or existing checkpoint under
 Re-sent rows are exact copies, dropped by a streaming de-duplication on the
 row id.  Rows count however late they arrive, so no watermark bounds that
 state: it grows with the number of distinct ids, which is why long-running
-streams should use the RocksDB state store (see ``STREAM_SETTINGS``).
+streams should use the RocksDB state store (see ``canopy.session.RECOMMENDED``).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canopy.functions.numbers import exact_mean
 from canopy.functions.text import norm_severity
 from canopy.operators import weather as wx
-from canopy.sources.storage import new_run_dir, read_back, write_once
+from canopy.sources.storage import input_version, new_run_dir, read_back, write_once
 from canopy.sources.tables import Tables
 from canopy.streaming.runner import (
     change_log_writer,
@@ -30,15 +30,6 @@ from canopy.streaming.runner import (
     stream_table,
 )
 
-# Session settings for long-running streams: state on local disk in RocksDB
-# instead of executor memory, so de-duplication state can grow past the heap.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
-
 def _dedupe(stream: DataFrame, key: str = "id") -> DataFrame:
     return stream.dropDuplicates([key])
 
@@ -52,17 +43,18 @@ def security_events_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or new_run_dir(spark, "security_events_stream")
     t = Tables(spark, tables_dir)
     events = stream_table(spark, tables_dir, "security_events").withColumn("sev", norm_severity(F.col("severity")))
-    run_append_to(events.where(F.col("sev").isNull()).drop("sev"), f"{out_dir}/checkpoints/quarantine", f"{out_dir}/quarantine")
+    run_append_to(_dedupe(events.where(F.col("sev").isNull()).drop("sev")), f"{out_dir}/checkpoints/quarantine", f"{out_dir}/quarantine")
     # The tree -> farm map is written once as a narrow table, so each
     # micro-batch joins against two columns instead of re-reading and
-    # de-duplicating the tree and lot tables.
+    # de-duplicating the tree and lot tables.  A later start with other tables writes a new map.
+    map_path = f"{out_dir}/tree_farm/{input_version(spark, tables_dir)}"
     write_once(
         t.get("trees", ["lot_id"])
         .join(t.get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id"), "lot_id")
         .select(F.col("id").alias("tree_id"), "farm_id"),
-        f"{out_dir}/tree_farm",
+        map_path,
     )
-    tree_farm = read_back(spark, f"{out_dir}/tree_farm")
+    tree_farm = read_back(spark, map_path)
     valid = _dedupe(events.where(F.col("sev").isNotNull()))
     totals = (
         valid.join(tree_farm, "tree_id")

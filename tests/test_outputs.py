@@ -155,17 +155,25 @@ def test_clustered_layout_skips_files(spark, sf_small):
     path = f"{out}/trees"
     files = [f for f in os.listdir(path) if f.endswith(".parquet")]
     assert len(files) > 1
-    spans = []
+    spans, ranges, sizes = [], [], []
     for f in files:
-        t = pq.read_table(os.path.join(path, f), columns=["farm_id", "lot_id"])
+        t = pq.read_table(os.path.join(path, f), columns=["farm_id", "lot_id", "location", "id"])
+        places = [(p["lat"], p["lng"]) for p in t["location"].to_pylist()]
+        full = list(zip(t["farm_id"].to_pylist(), t["lot_id"].to_pylist(), places, t["id"].to_pylist()))
+        assert full == sorted(full)
+        ranges.append((full[0], full[-1]))
+        sizes.append(len(full))
         first = (t["farm_id"][0].as_py(), t["lot_id"][0].as_py())
         last = (t["farm_id"][-1].as_py(), t["lot_id"][-1].as_py())
         keys = list(zip(t["farm_id"].to_pylist(), t["lot_id"].to_pylist()))
         assert keys == sorted(keys)  # sorted by farm and lot inside each file
         spans.append((first, last))
-    # Files hold disjoint (farm, lot) ranges, so a lookup of one lot opens at most two files.
-    lots = {k for span in spans for k in span}
-    for key in lots:
-        assert sum(lo <= key <= hi for lo, hi in spans) <= 2
+    # Files hold disjoint ranges of farm, lot, location and id. So a lookup of one lot opens at most two
+    # files, and one more for each file that the lot fills by itself.
+    ranges.sort()
+    assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
     written = spark.read.parquet(path)
+    rows = {(r["farm_id"], r["lot_id"]): r["count"] for r in written.groupBy("farm_id", "lot_id").count().collect()}
+    for key in {k for span in spans for k in span}:
+        assert sum(lo <= key <= hi for lo, hi in spans) <= 2 + rows[key] // min(sizes)
     assert written.count() == written.select("id").distinct().count() == Tables(spark, sf_small).get("trees").count()
