@@ -60,6 +60,13 @@ def geodesic_distance_m(lng1: Column, lat1: Column, lng2: Column, lat2: Column)
     return F.when(same, F.lit(0.0)).when(sigma == 0, F.lit(0.0)).otherwise(d)
 
 
+def earth_centred(lng: Column, lat: Column) -> list[Column]:
+    """Cartesian x, y and z in metres of a point on the WGS 84 ellipsoid; straight lines never exceed distances along it."""
+    phi, lam = F.radians(lat), F.radians(lng)
+    normal = WGS84_A / F.sqrt(1 - WGS84_E2 * F.pow(F.sin(phi), 2))
+    return [normal * F.cos(phi) * F.cos(lam), normal * F.cos(phi) * F.sin(lam), normal * (1 - WGS84_E2) * F.sin(phi)]
+
+
 def strictly_inside(lng: Column, lat: Column, ring: Column) -> Column:
     """Point strictly inside a closed ring by the even-odd rule; edges are outside."""
     return strictly_inside_xy(lng, lat, F.transform(ring, lambda p: p["lng"]), F.transform(ring, lambda p: p["lat"]))

@@ -19,14 +19,16 @@ def with_rank(
 ) -> DataFrame:
     """``df`` with a 1-based position ``name`` per group, optionally cut to ``limit``.
 
-    With a limit, a ``row_number`` window is used: Spark plans the cut as a
+    With a small limit, a ``row_number`` window is used: Spark plans the cut as a
     per-partition group limit before the shuffle, so no task receives more
-    than ``limit`` rows per group from each input partition.  Without a limit
-    a window would sort a whole group in one task, so positions come from a
-    distributed range sort instead (:func:`group_positions`).
+    than ``limit`` rows per group from each input partition.  Without a limit, or
+    with one for which Spark does not plan that cut, a window would sort a whole
+    group in one task, so positions come from a distributed range sort instead
+    (:func:`group_positions`).  The rows are the same either way.
     """
-    if limit is None:
-        return group_positions(df, partition_by, order_by, name).withColumn(name, F.col(name).cast("int"))
+    if limit is None or int(limit) >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = group_positions(df, partition_by, order_by, name).withColumn(name, F.col(name).cast("int"))
+        return ranked if limit is None else ranked.where(F.col(name) <= F.lit(int(limit)))
     w = Window.partitionBy(*partition_by).orderBy(*order_by) if partition_by else Window.orderBy(*order_by)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(int(limit)))
 

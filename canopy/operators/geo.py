@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.geodesy import (
     MIN_METRES_PER_DEGREE_LAT,
+    earth_centred,
     ellipsoid_area,
     geodesic_distance_m,
     strictly_inside_xy,
@@ -169,6 +170,29 @@ def lots_within_radius(points: DataFrame, lots: DataFrame, meters: float = 50000
     )
 
 
+def nearest_within(points: DataFrame, targets: DataFrame, meters: float) -> DataFrame:
+    """For every row of ``points`` (id, lng, lat) the nearest of ``targets`` (id, lng, lat) at most ``meters`` away.
+
+    Returns id, target_id (the lowest id where distances are equal) and distance_m, both NULL when none is near
+    or the point is not valid. Places are compared once however many rows share them. They meet in cubes of a grid
+    through the earth, which has no seam at 180 degrees and no narrow cells at the poles: a target lies in one
+    cube, and a search reaches two along each axis at most.
+    """
+    reach = 1.001 * max(float(meters), 0.01)
+    axes = ["cx", "cy", "cz"]
+    cube = lambda metres: F.floor(metres / (2 * reach))
+    valid = (F.abs("lat") <= 90) & (F.abs("lng") <= 180)
+    places = targets.where(valid).groupBy("lng", "lat").agg(F.min("id").alias("target_id"))
+    placed = places.select(F.col("lng").alias("to_lng"), F.col("lat").alias("to_lat"), "target_id", *[cube(m).alias(a) for a, m in zip(axes, earth_centred(F.col("lng"), F.col("lat")))])
+    sought = points.where(valid).select("lng", "lat").distinct()
+    for axis, metres in zip(axes, earth_centred(F.col("lng"), F.col("lat"))):
+        sought = sought.select("*", F.explode(F.sequence(cube(metres - reach), cube(metres + reach))).alias(axis))
+    distance = geodesic_distance_m(F.col("lng"), F.col("lat"), F.col("to_lng"), F.col("to_lat"))
+    near = sought.join(placed, axes).select("lng", "lat", F.struct(distance.alias("distance_m"), "target_id").alias("found"))
+    nearest = near.where(F.col("found.distance_m") <= float(meters)).groupBy("lng", "lat").agg(F.min("found").alias("found"))
+    return points.join(nearest, ["lng", "lat"], "left").select("id", "found.target_id", "found.distance_m")
+
+
 # Grid levels for containment: cell edge in degrees per level.
 CONTAINMENT_LEVELS = [0.001, 0.01, 0.1, 1.0, 10.0, 360.0]
 MAX_CELLS_PER_AXIS = 4

@@ -7,9 +7,13 @@ the needed positions are picked with an equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.functions.dates import utc_day
 from canopy.functions.numbers import exact_mean
 from canopy.functions.ranking import group_positions, with_rank
 
@@ -99,14 +103,15 @@ def request_errors(requests: DataFrame) -> DataFrame:
     )
 
 
-def exact_quantiles(values: DataFrame, key: str, value: str) -> DataFrame:
+def exact_quantiles(values: DataFrame, key: str, value: str, row_id: str) -> DataFrame:
     """Per ``key``: n, mean, min, max, median and the exclusive-method 95th percentile.
 
     p95 on sorted x[1..n]: j = clamp(floor(19(n+1)/20), 1, n-1),
     d = 19(n+1) - 20j, p95 = (x[j](20-d) + x[j+1]d) / 20; n = 1 gives x[1].
     Every value gets its position within its key from a distributed range
     sort, and the few positions each key needs are picked by an equi-join,
-    so no key's values are gathered or sorted in one task.
+    so no key's values are gathered or sorted in one task; ``row_id`` orders
+    equal values, so that a very common one is spread over tasks too.
     """
     stats = values.groupBy(key).agg(
         F.count("*").alias("n"),
@@ -126,7 +131,7 @@ def exact_quantiles(values: DataFrame, key: str, value: str) -> DataFrame:
     wanted = stats.select(
         key, F.explode(F.array_distinct(F.array("k1", "k2", "j", F.col("j") + 1))).alias("pos")
     )
-    ranked = group_positions(values.select(key, value), [key], [F.col(value)], "pos")
+    ranked = group_positions(values.select(key, value, row_id), [key], [F.col(value), F.col(row_id)], "pos")
     picked = ranked.join(wanted, [key, "pos"]).join(stats.select(key, "k1", "k2", "j"), key)
 
     def at(pos: Column) -> Column:
@@ -148,7 +153,7 @@ def exact_quantiles(values: DataFrame, key: str, value: str) -> DataFrame:
 
 def endpoint_latency(requests: DataFrame) -> DataFrame:
     """Per endpoint, successful requests: count, mean, min, max, median, p95 (4 decimals)."""
-    q = exact_quantiles(_successful_times(requests).select("endpoint", "response_time"), "endpoint", "response_time")
+    q = exact_quantiles(_successful_times(requests).select("endpoint", "response_time", "id"), "endpoint", "response_time", "id")
     return q.select(
         "endpoint",
         F.col("n").alias("requests"),
@@ -311,3 +316,37 @@ def latency_grades(requests: DataFrame, log: DataFrame) -> DataFrame:
         ),
         F.when(q < 0.1, "good").when(q > 0.5, "slow").otherwise("acceptable").alias("query_grade"),
     )
+
+
+GRADES = ("good", "acceptable", "slow")
+RATINGS = ("EXCELLENT", "GOOD", "MODERATE", "HIGH")
+
+
+def performance_regressions(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Per route and UTC week (its Monday) with requests: response time, statement time and statements per
+    request with their grades, and whether any grade is worse than in the route's week before.
+
+    Weeks without requests are skipped, and an unknown grade is neither worse nor better. Both logs are
+    aggregated first, so the comparison only orders a route's weeks.
+    """
+    keys = [route_of(F.col("endpoint")).alias("route"), F.trunc(utc_day(F.col("ts")), "week").alias("week")]
+    asked = requests.groupBy(*keys).agg(F.count("*").alias("requests"), exact_mean(F.col("response_time")).alias("avg_response_time"))
+    issued = log.groupBy(*keys).agg(F.count("*").alias("queries"), exact_mean(F.col("execution_time")).alias("avg_query_time"))
+    weekly = asked.join(issued, ["route", "week"], "left").select(
+        "route",
+        "week",
+        "requests",
+        "avg_response_time",
+        F.coalesce("avg_query_time", F.lit(0.0)).alias("avg_query_time"),
+        (F.coalesce("queries", F.lit(0)) / F.col("requests")).cast("double").alias("queries_per_request"),
+    )
+    r, q, n = (F.col(c) for c in ("avg_response_time", "avg_query_time", "queries_per_request"))
+    levels = {
+        "response_grade": (F.when(r < 0.5, 0).when(r > 1.0, 2).when(r.isNotNull(), 1), GRADES),
+        "query_grade": (F.when(q < 0.1, 0).when(q > 0.5, 2).otherwise(1), GRADES),
+        "rating": (F.when(n <= 2, 0).when(n <= 5, 1).when(n <= 10, 2).otherwise(3), RATINGS),
+    }
+    by_week = Window.partitionBy("route").orderBy("week")
+    worse = [F.coalesce(level > F.lag(level).over(by_week), F.lit(False)) for level, _ in levels.values()]
+    named = [F.get(F.array(*map(F.lit, names)), level).alias(name) for name, (level, names) in levels.items()]
+    return weekly.select(*weekly.columns, *named, reduce(or_, worse).alias("regressed"))

@@ -158,3 +158,62 @@ def harvest_forecast(lots: DataFrame, trees: DataFrame, as_of) -> DataFrame:
         days.alias("days_to_harvest"),
         F.when(readiness < 95, F.date_add(F.lit(as_of).cast("date"), days)).alias("harvest_date"),
     )
+
+
+def season_yields(harvests: DataFrame) -> DataFrame:
+    """Per lot and season: number of harvests and kilograms picked.
+
+    A season is a cocoa year, October to September, named by the year it ends in. Harvests without a
+    weight or with a negative one are left out.
+    """
+    day = F.col("harvest_date")
+    season = F.year(day) + F.when(F.month(day) >= 10, 1).otherwise(0)
+    return (
+        harvests.where(F.col("kilograms") >= 0)
+        .groupBy("lot_id", season.alias("season"))
+        .agg(F.count("*").alias("harvests"), F.sum("kilograms").cast("decimal(20,2)").alias("recorded_kg"))
+    )
+
+
+def lot_yield_history(metrics: DataFrame, harvests: DataFrame) -> DataFrame:
+    """Kilograms picked per known lot and season next to the yield that ``metrics`` estimates for the lot."""
+    estimate = F.col("estimated_yield")
+    return season_yields(harvests).join(metrics, "lot_id").select(
+        "lot_id",
+        "season",
+        "farm_id",
+        "lot_number",
+        "harvests",
+        "recorded_kg",
+        "estimated_yield",
+        F.when(estimate > 0, F.col("recorded_kg").cast("double") / estimate).alias("recorded_ratio"),
+    )
+
+
+#: A lot's own seasons count against this many seasons of a usual lot with as many trees.
+USUAL_SEASONS = 0.5
+
+
+def learn_yields(yields: DataFrame, tree_counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What past seasons (lot_id, recorded_kg) say about lots (lot_id, tree_count): the trend and each lot's level.
+
+    The trend is one row: the straight line that gives a season's kilograms by a lot's number of
+    trees. A level is the number of a lot's seasons and what they yielded in all.
+    """
+    kg, trees = F.col("recorded_kg").cast("double"), F.col("tree_count").cast("double")
+    known = yields.join(tree_counts, "lot_id")
+    slope = F.regr_slope(kg, trees)
+    trend = known.agg(
+        F.coalesce(slope, F.lit(0.0)).alias("kg_per_tree"),
+        F.coalesce(F.when(slope.isNotNull(), F.regr_intercept(kg, trees)), F.avg(kg), F.lit(0.0)).alias("kg_per_lot"),
+    )
+    return trend, known.groupBy("lot_id").agg(F.count("*").alias("seasons"), F.sum(kg).alias("kilograms"))
+
+
+def predict_yields(tree_counts: DataFrame, trend: DataFrame, levels: DataFrame) -> DataFrame:
+    """(lot_id, predicted_kg) of a season for every lot: its own level, drawn towards the trend the fewer seasons it has."""
+    line = trend.first()  # a single row
+    usual = F.greatest(F.lit(0.0), F.lit(line["kg_per_lot"]) + F.lit(line["kg_per_tree"]) * F.col("tree_count"))
+    seasons, kilograms = F.coalesce("seasons", F.lit(0)), F.coalesce("kilograms", F.lit(0.0))
+    expected = (kilograms + USUAL_SEASONS * usual) / (seasons + USUAL_SEASONS)
+    return tree_counts.join(levels, "lot_id", "left").select("lot_id", expected.alias("predicted_kg"))

@@ -33,6 +33,14 @@ def tree_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.tree_coordinates(Tables(spark, tables_dir).get("trees", ["tree_code", "location"]))
 
 
+def device_record_trees(spark: SparkSession, tables_dir: str, meters: float = 10.0) -> DataFrame:
+    """The registered tree that each device record measured: the nearest one to its location."""
+    t = Tables(spark, tables_dir)
+    records = t.get("tree_records", ["location"]).select("id", F.col("location.longitude").alias("lng"), F.col("location.latitude").alias("lat"))
+    trees = t.get("trees", ["location"]).select("id", "location.lng", "location.lat")
+    return geo.nearest_within(records, trees, meters).withColumnsRenamed({"id": "record_id", "target_id": "tree_id"})
+
+
 def lot_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.lot_areas(Tables(spark, tables_dir).get("lots", ["boundary", "area_hectares"]))
 

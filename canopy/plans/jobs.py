@@ -50,6 +50,10 @@ JOBS = {
     "weather_flags": weather.weather_flags,
     "lot_weather_daily": weather.lot_weather_daily,
     "tree_age": production.tree_age,
+    "lot_yield_history": production.lot_yield_history,
+    "lot_yield_model": production.lot_yield_model,
+    "device_record_trees": geo.device_record_trees,
+    "performance_regressions": logs.performance_regressions,
     "growth_profile": production.growth_profile,
     "harvest_forecast": production.harvest_forecast,
     "production_after_updates": production.production_after_updates,

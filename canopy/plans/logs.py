@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.operators import logs
 from canopy.plans.defaults import SLOW_QUERY_SECONDS
 from canopy.sources.tables import Tables, read_raw
 
 
-def _requests(spark, tables_dir):
-    return Tables(spark, tables_dir).get("request_log")
+def _requests(spark, tables_dir, *columns, where=None):
+    return Tables(spark, tables_dir).get("request_log", list(columns), where)
 
 
 def _statements(spark, tables_dir):
@@ -27,23 +28,24 @@ def slow_queries(spark: SparkSession, tables_dir: str, slow: float = SLOW_QUERY_
 
 
 def request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.request_summary(_requests(spark, tables_dir))
+    return logs.request_summary(_requests(spark, tables_dir, "success", "response_time"))
 
 
 def request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.request_errors(_requests(spark, tables_dir))
+    failed = _requests(spark, tables_dir, "endpoint", "status_code", "success", "error", "ts", where=~F.col("success"))
+    return logs.request_errors(failed)
 
 
 def endpoint_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.endpoint_latency(_requests(spark, tables_dir))
+    return logs.endpoint_latency(_requests(spark, tables_dir, "endpoint", "success", "response_time"))
 
 
 def approx_endpoint_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.approx_endpoint_latency_quantiles(_requests(spark, tables_dir))
+    return logs.approx_endpoint_latency_quantiles(_requests(spark, tables_dir, "endpoint", "success", "response_time"))
 
 
 def endpoint_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.endpoint_efficiency(_requests(spark, tables_dir), _statements(spark, tables_dir))
+    return logs.endpoint_efficiency(_requests(spark, tables_dir, "endpoint", "response_time"), _statements(spark, tables_dir))
 
 
 def efficiency_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,11 +57,16 @@ def unbatched_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def performance_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.performance_findings(_requests(spark, tables_dir), _statements(spark, tables_dir))
+    return logs.performance_findings(_requests(spark, tables_dir, "endpoint", "success", "response_time"), _statements(spark, tables_dir))
 
 
 def latency_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.latency_grades(_requests(spark, tables_dir), _statements(spark, tables_dir))
+    return logs.latency_grades(_requests(spark, tables_dir, "endpoint", "response_time"), _statements(spark, tables_dir))
+
+
+def performance_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response and statement times per route and week, and the weeks that slipped to a worse grade."""
+    return logs.performance_regressions(_requests(spark, tables_dir, "endpoint", "response_time", "ts"), _statements(spark, tables_dir))
 
 
 # DuckDB statements of what the jobs return with default parameters.
@@ -181,3 +188,23 @@ FROM (SELECT endpoint, COUNT(*) AS n FROM r GROUP BY endpoint) rq
 LEFT JOIN (SELECT endpoint, COUNT(*) AS n FROM query_log GROUP BY endpoint) q ON q.endpoint = rq.endpoint
 WHERE COALESCE(q.n, 0) / rq.n > 5
 """
+
+PERFORMANCE_REGRESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM request_log),
+rr AS (SELECT regexp_replace(regexp_replace(endpoint, '^/farms/[^/]+', '/farms/{slug}'), '^/farms/\\{slug\\}/lots/[^/]+', '/farms/{slug}/lots/{n}') AS route,
+              CAST(date_trunc('week', ts AT TIME ZONE 'UTC') AS DATE) AS week, response_time FROM r),
+qq AS (SELECT regexp_replace(regexp_replace(endpoint, '^/farms/[^/]+', '/farms/{slug}'), '^/farms/\\{slug\\}/lots/[^/]+', '/farms/{slug}/lots/{n}') AS route,
+              CAST(date_trunc('week', ts AT TIME ZONE 'UTC') AS DATE) AS week, execution_time FROM query_log),
+ra AS (SELECT route, week, COUNT(*) AS requests, AVG(response_time) AS a FROM rr GROUP BY route, week),
+qa AS (SELECT route, week, COUNT(*) AS n, AVG(execution_time) AS a FROM qq GROUP BY route, week),
+j AS (SELECT ra.route, ra.week, ra.requests, ra.a, COALESCE(qa.a, 0) AS q, COALESCE(qa.n, 0) / ra.requests AS p
+      FROM ra LEFT JOIN qa ON qa.route = ra.route AND qa.week = ra.week),
+g AS (SELECT *, CASE WHEN a < 0.5 THEN 0 WHEN a > 1 THEN 2 WHEN a IS NOT NULL THEN 1 END AS ga,
+             CASE WHEN q < 0.1 THEN 0 WHEN q > 0.5 THEN 2 ELSE 1 END AS gq,
+             CASE WHEN p <= 2 THEN 0 WHEN p <= 5 THEN 1 WHEN p <= 10 THEN 2 ELSE 3 END AS gp FROM j)
+SELECT route, week, requests, a AS avg_response_time, q AS avg_query_time, p AS queries_per_request,
+       ['good', 'acceptable', 'slow'][ga + 1] AS response_grade, ['good', 'acceptable', 'slow'][gq + 1] AS query_grade,
+       ['EXCELLENT', 'GOOD', 'MODERATE', 'HIGH'][gp + 1] AS rating,
+       COALESCE(ga > lag(ga) OVER w, false) OR COALESCE(gq > lag(gq) OVER w, false) OR COALESCE(gp > lag(gp) OVER w, false) AS regressed
+FROM g WINDOW w AS (PARTITION BY route ORDER BY week)
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.operators import maintenance as maint
 from canopy.operators import production as prod
@@ -88,6 +89,32 @@ def production_after_updates(
     return read_back(spark, f"{out_dir}/refreshed")
 
 
+def lot_yield_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated against recorded yield per lot and harvest season."""
+    harvests = Tables(spark, tables_dir).get("harvests", ["lot_id", "harvest_date", "kilograms"])
+    return prod.lot_yield_history(score_lots(spark, tables_dir), harvests)
+
+
+def lot_yield_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, season: int = 2024) -> DataFrame:
+    """Kilograms expected of every lot in ``season``, learned from earlier seasons, next to what was picked.
+
+    The model is saved as the tables ``trend`` and ``levels``; :func:`canopy.operators.production.predict_yields`
+    predicts from them again without the harvests.
+    """
+    t = Tables(spark, tables_dir)
+    out_dir = output_dir(spark, "lot_yield_model", out_dir, tables_dir, season)
+    yields = prod.season_yields(t.get("harvests", ["lot_id", "harvest_date", "kilograms"]))
+    planted = t.get("trees", ["lot_id"]).groupBy("lot_id").agg(F.count("*").alias("n"))
+    lots = t.get("lots", []).withColumnRenamed("id", "lot_id").join(planted, "lot_id", "left")
+    write_once(lots.select("lot_id", F.coalesce("n", F.lit(0)).alias("tree_count")), f"{out_dir}/lots")
+    lots = read_back(spark, f"{out_dir}/lots")
+    for name, table in zip(("trend", "levels"), prod.learn_yields(yields.where(F.col("season") < season), lots)):
+        write_once(table, f"{out_dir}/{name}")
+    predicted = prod.predict_yields(lots, read_back(spark, f"{out_dir}/trend"), read_back(spark, f"{out_dir}/levels"))
+    recorded = yields.where(F.col("season") == season).select("lot_id", "recorded_kg")
+    return predicted.join(recorded, "lot_id", "left").select("lot_id", F.lit(season).alias("season"), "recorded_kg", "predicted_kg")
+
+
 # DuckDB statements of what the jobs return with default parameters, written
 # as a plain join-then-group over the landing tables.
 
@@ -182,3 +209,16 @@ SELECT lot_id, n AS tree_count, area * GREATEST(0, mm / 100 * n * 0.5) AS estima
        CASE WHEN mm >= 80 THEN TIMESTAMPTZ '2025-01-01 00:00:00+00' END AS optimal_harvest_date
 FROM per_lot
 """
+
+LOT_YIELD_HISTORY_SQL = """
+WITH l AS (SELECT DISTINCT id, farm_id, lot_number, area_hectares FROM lots),
+t AS (SELECT lot_id, COUNT(*) AS n, AVG(CAST(maturity_index AS DOUBLE)) AS m
+      FROM (SELECT DISTINCT id, lot_id, maturity_index FROM trees) GROUP BY lot_id),
+h AS (SELECT DISTINCT * FROM harvests WHERE kilograms >= 0),
+j AS (SELECT l.id AS lot_id, CAST(year(harvest_date + INTERVAL 3 MONTH) AS INTEGER) AS season, l.farm_id, l.lot_number, h.kilograms,
+             CAST(l.area_hectares AS DOUBLE) * GREATEST(0, COALESCE(t.m, 0) / 100 * COALESCE(t.n, 0) * 0.5) AS estimated_yield
+      FROM h JOIN l ON h.lot_id = l.id LEFT JOIN t ON t.lot_id = l.id)
+SELECT lot_id, season, farm_id, lot_number, COUNT(*) AS harvests, CAST(SUM(kilograms) AS DECIMAL(20, 2)) AS recorded_kg, estimated_yield,
+       CASE WHEN estimated_yield > 0 THEN CAST(SUM(kilograms) AS DOUBLE) / estimated_yield END AS recorded_ratio
+FROM j GROUP BY lot_id, season, farm_id, lot_number, estimated_yield
+"""

@@ -16,6 +16,8 @@ DEFAULT_SLUG = "fazenda-aurora-do-vale-00001"
 # A sample of conditions for the tree filter: poor or dead trees of farm 1.
 DEFAULT_TREE_FILTERS = {"health_status": ["poor", "dead"], "farm_id": 1, "variety": None}
 
+LOT_ATTRIBUTES = ["farm_id", "lot_number", "area_hectares", "tree_density", "soil_type", "elevation_meters", "planting_date", "last_harvest"]
+
 
 def farm_directory_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every farm with coordinates, area and founding date, ranked by name, written
@@ -37,7 +39,7 @@ def farms_by_ids(spark: SparkSession, tables_dir: str, farm_ids: list[int] | Non
 
 
 def select_lots(spark: SparkSession, tables_dir: str, farm_id: int | None = None, lot_numbers=None) -> DataFrame:
-    return catalog.select_lots(Tables(spark, tables_dir).get("lots"), farm_id, lot_numbers)
+    return catalog.select_lots(Tables(spark, tables_dir).get("lots", LOT_ATTRIBUTES), farm_id, lot_numbers)
 
 
 def lot_tree_listing(
@@ -51,14 +53,16 @@ def lot_tree_listing(
 def trees_by_codes(
     spark: SparkSession, tables_dir: str, lot_id: int | None = None, codes: list[str] | None = None, limit: int | None = None
 ) -> DataFrame:
-    return catalog.trees_by_codes(Tables(spark, tables_dir).get("trees"), lot_id, codes, limit)
+    columns = ["lot_id", "tree_code", "variety", "planting_date", "age_years", "height_meters", "trunk_diameter_cm", "health_status",
+               "last_inspection", "maturity_index", "fungal_threat_level", "security_events_count", "location"]
+    return catalog.trees_by_codes(Tables(spark, tables_dir).get("trees", columns), lot_id, codes, limit)
 
 
 def filter_trees(
     spark: SparkSession, tables_dir: str, filters: dict | None = None, order_by: str = "id", limit: int | None = None
 ) -> DataFrame:
-    trees = Tables(spark, tables_dir).get("trees")
     filters = DEFAULT_TREE_FILTERS if filters is None else filters
+    trees = Tables(spark, tables_dir).get("trees", ["farm_id", "lot_id", "tree_code", "health_status", *filters, order_by])
     out = catalog.filter_by(trees, filters, order_by, limit)
     return out.select("id", "farm_id", "lot_id", "tree_code", "health_status", "rank")
 
@@ -113,7 +117,7 @@ def lot_tree_metrics(spark: SparkSession, tables_dir: str, farm_id: int | None =
     t = Tables(spark, tables_dir)
     trees = t.get("trees", ["lot_id", "health_status", "maturity_index", "height_meters", "trunk_diameter_cm",
                             "fungal_threat_level", "security_events_count", "last_inspection"])
-    return rollups.lot_tree_metrics(t.get("lots"), trees, farm_id, lot_numbers)
+    return rollups.lot_tree_metrics(t.get("lots", LOT_ATTRIBUTES), trees, farm_id, lot_numbers)
 
 
 def farm_analytics(spark: SparkSession, tables_dir: str, fanout: bool = False) -> DataFrame:
@@ -148,7 +152,7 @@ def lot_summary_view(spark: SparkSession, tables_dir: str, view_name: str = "lot
     t = Tables(spark, tables_dir)
     df = rollups.lot_summary_view(
         t.get("farms", ["name"]),
-        t.get("lots"),
+        t.get("lots", ["farm_id", "lot_number", "area_hectares", "tree_density", "soil_type", "elevation_meters", "centroid", "boundary"]),
         t.get("trees", ["lot_id", "maturity_index", "fungal_threat_level", "height_meters", "security_events_count"]),
     )
     df.createOrReplaceTempView(view_name)

@@ -9,8 +9,11 @@ from canopy.plans.defaults import AS_OF
 from canopy.sources.tables import Tables
 
 
+MEASURES = ["lot_id", "ts", "temperature", "humidity", "rainfall", "wind_speed"]
+
+
 def weather_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wx.weather_flags(Tables(spark, tables_dir).get("weather_readings"))
+    return wx.weather_flags(Tables(spark, tables_dir).get("weather_readings", MEASURES))
 
 
 def weather_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, lot_numbers=None) -> DataFrame:
@@ -47,7 +50,7 @@ FROM j
 def lot_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily weather per lot: temperature range, rain, wind and flagged readings."""
     t = Tables(spark, tables_dir)
-    return wx.lot_weather_daily(t.get("weather_readings"), t.get("lots", ["farm_id"]))
+    return wx.lot_weather_daily(t.get("weather_readings", MEASURES), t.get("lots", ["farm_id"]))
 
 
 LOT_WEATHER_DAILY_SQL = """

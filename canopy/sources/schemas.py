@@ -153,6 +153,13 @@ REQUEST_LOG = _s(
     ("ts", TimestampType()),
 )
 
+HARVESTS = _s(
+    ("id", LongType()),
+    ("lot_id", LongType()),
+    ("harvest_date", DateType()),
+    ("kilograms", DecimalType(10, 2)),
+)
+
 SCHEMAS = {
     "farms": FARMS,
     "lots": LOTS,
@@ -163,6 +170,7 @@ SCHEMAS = {
     "weather_readings": WEATHER_READINGS,
     "query_log": QUERY_LOG,
     "request_log": REQUEST_LOG,
+    "harvests": HARVESTS,
 }
 
 # Identity column of each table: rows equal in it are re-sent copies.
@@ -176,6 +184,7 @@ KEYS = {
     "weather_readings": "id",
     "query_log": "id",
     "request_log": "id",
+    "harvests": "id",
 }
 
 # Columns the registry tables require (NOT NULL in the declared model).

@@ -10,13 +10,13 @@ streams should use the RocksDB state store (see ``canopy.session.RECOMMENDED``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.numbers import exact_mean
 from canopy.functions.text import norm_severity
 from canopy.operators import weather as wx
-from canopy.sources.storage import input_version, new_run_dir, read_back, write_once
+from canopy.sources.storage import input_version, is_committed, new_run_dir, read_back, write_once
 from canopy.sources.tables import Tables
 from canopy.streaming.runner import (
     change_log_writer,
@@ -76,50 +76,37 @@ WEATHER_SCHEMA = (
     "lot_id bigint, farm_id bigint, reading_id bigint, ts timestamp, condition string, temperature double, "
     "humidity double, rainfall double, wind_speed double, favorable boolean, alert boolean"
 )
-WEATHER_CHANGE_SCHEMA = WEATHER_SCHEMA + ", alert_changed boolean"
-WEATHER_STATE_SCHEMA = "ts timestamp, reading_id bigint, alert boolean"
 
 
-def newest_reading_per_lot(key, frames, state):
-    """Stateful step per lot: keep the newest reading (ts, then reading id) seen so far.
+def newer_readings(batch: DataFrame, current: DataFrame) -> DataFrame:
+    """Readings of ``batch`` that are newer (by ts, then reading id) than their lot's row in ``current``, each
+    with ``alert_changed``: whether its alert flag differs from that of the reading before it.
 
-    Emits the lot's row only when a newer reading arrived, with
-    ``alert_changed`` telling whether its alert flag differs from the
-    previous newest reading (a lot's first reading counts as a change when it
-    is an alert).  State is one small tuple per lot.
+    A lot without a reading before counts as not alerting. Only readings of one batch are ordered here.
     """
-    import pandas as pd
-
-    best = None
-    for pdf in frames:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(["ts", "reading_id"]).iloc[-1]
-        if best is None or (top["ts"], top["reading_id"]) > (best["ts"], best["reading_id"]):
-            best = top
-    if best is None:
-        return
-    prev = state.get if state.exists else None
-    if prev is not None and (pd.Timestamp(prev[0]), prev[1]) >= (pd.Timestamp(best["ts"]), best["reading_id"]):
-        return
-    changed = bool(best["alert"]) if prev is None else bool(prev[2]) != bool(best["alert"])
-    state.update((pd.Timestamp(best["ts"]).to_pydatetime(), int(best["reading_id"]), bool(best["alert"])))
-    row = best.to_dict()
-    row["alert_changed"] = changed
-    yield pd.DataFrame([row])
+    known = current.select("lot_id", F.col("ts").alias("known_ts"), F.col("reading_id").alias("known_id"), F.col("alert").alias("known_alert"))
+    later = (F.col("ts") > F.col("known_ts")) | ((F.col("ts") == F.col("known_ts")) & (F.col("reading_id") > F.col("known_id")))
+    fresh = batch.dropDuplicates(["reading_id"]).join(known, "lot_id", "left").where(F.col("known_ts").isNull() | later)
+    before = F.lag("alert").over(Window.partitionBy("lot_id").orderBy("ts", "reading_id"))
+    changed = F.col("alert") != F.coalesce(before, "known_alert", F.lit(False))
+    return fresh.select(*batch.columns, changed.alias("alert_changed"))
+
+
+def newest_per_lot(readings: DataFrame) -> DataFrame:
+    """The reading with the greatest ts of each lot, ties by greatest reading id."""
+    others = [c for c in readings.columns if c not in ("lot_id", "ts", "reading_id")]
+    best = readings.groupBy("lot_id").agg(F.max(F.struct("ts", "reading_id", *others)).alias("r"))
+    return best.select("lot_id", "r.*").select(*readings.columns)
 
 
 def weather_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each lot's newest reading and flags kept current; alert-state changes go to an alert sink.
 
-    A custom stateful operator per lot keeps the newest (ts, id) and its alert
-    flag, so a late reading replaces the current one only when it is newer
-    and re-sent copies change nothing.  Each epoch appends only the lots it
-    changed; the current table is the newest row per lot over all epochs, and
-    lots whose alert flag changed are appended to ``alerts``.
+    Each epoch compares its readings with the table of the epoch before and
+    writes the next one, so a late reading replaces the current one only when it
+    is newer and re-sent copies change nothing.  Every change of a lot's alert
+    flag, also within one epoch, is first appended to ``alerts``.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     out_dir = out_dir or new_run_dir(spark, "weather_alert_stream")
     lots = Tables(spark, tables_dir).get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id")
     readings = stream_table(spark, tables_dir, "weather_readings").join(lots, "lot_id")
@@ -136,25 +123,21 @@ def weather_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
             "wind_speed",
         )
     )
-    changes = flagged.groupBy("lot_id").applyInPandasWithState(
-        newest_reading_per_lot,
-        WEATHER_CHANGE_SCHEMA,
-        WEATHER_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    log_dir = f"{out_dir}/lots"
-
-    def emit_alerts(session: SparkSession, epoch: int) -> None:
-        logged = read_back(session, epoch_path(log_dir, epoch))
+    table = f"{out_dir}/lots"
+
+    def advance(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        if is_committed(session, epoch_path(table, epoch)):
+            return
+        current = read_current(session, table, WEATHER_SCHEMA)
+        changes = newer_readings(batch, current).where("alert_changed")
         write_once(
-            logged.where("alert_changed").select("lot_id", "farm_id", "reading_id", "ts", "alert", F.lit(epoch).alias("epoch")),
-            f"{out_dir}/alerts/epoch={epoch:012d}",
+            changes.select("lot_id", "farm_id", "reading_id", "ts", "alert", F.lit(epoch).alias("epoch")), f"{out_dir}/alerts/epoch={epoch:012d}"
         )
+        write_once(newest_per_lot(current.unionByName(batch)), epoch_path(table, epoch))
 
-    run_available(changes, f"{out_dir}/checkpoints/latest", change_log_writer(log_dir, emit_alerts), output_mode="update")
-    log = read_log(spark, log_dir, WEATHER_CHANGE_SCHEMA)
-    return latest_per_key(log.drop("alert_changed"), ["lot_id"]).select(*[c.split(" ")[0] for c in WEATHER_SCHEMA.split(", ")])
+    run_available(flagged, f"{out_dir}/checkpoints/readings", advance, output_mode="append")
+    return read_current(spark, table, WEATHER_SCHEMA)
 
 
 QUERY_STATS_SCHEMA = (

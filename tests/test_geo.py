@@ -191,3 +191,26 @@ def test_radius_grid_equals_brute_force(spark, odd_dir, meters):
         elif d <= meters:
             want.add((r["farm_id"], r["lot_id"]))
     assert want - grid == set() and grid - want <= edge
+
+
+def test_nearest_place_against_all_pairs(spark):
+    rng = random.Random(5)
+    centres = [(-39.06, -14.23), (179.99999, 10.0), (0.0, 89.99995), (-180.0, -45.0)]
+
+    def places(n, first):
+        made = [(first + i, (c[0] + rng.uniform(-3e-4, 3e-4) + 180) % 360 - 180, min(90.0, c[1] + rng.uniform(-3e-4, 3e-4)))
+                for i, c in enumerate(rng.choices(centres, k=n))]
+        return [*made, (first + n, *made[0][1:]), (first + n + 1, None, 3.0), (first + n + 2, 5.0, 91.0), (first + n + 3, -181.0, 4.0)]
+
+    points, targets = places(150, 0), places(150, 1000)
+    targets += [(2000, *points[3][1:]), (1999, *points[3][1:])]
+    p, t = (spark.createDataFrame(x, "id long, lng double, lat double") for x in (points, targets))
+    pairs = p.where("abs(lat) <= 90 AND abs(lng) <= 180").crossJoin(t.where("abs(lat) <= 90 AND abs(lng) <= 180").toDF("to", "x", "y"))
+    best = {}
+    for r in pairs.select("id", "to", geodesic_distance_m(F.col("lng"), F.col("lat"), F.col("x"), F.col("y")).alias("d")).where("d <= 12").collect():
+        best[r["id"]] = min(best.get(r["id"], (math.inf, 0)), (r["d"], r["to"]))
+    got = {r["id"]: r for r in geo.nearest_within(p, t, 12).collect()}
+    assert len(got) == len(points) and 30 < len(best) < len(points)
+    for i, r in got.items():
+        assert (r["distance_m"], r["target_id"]) == (pytest.approx(best[i][0]), best[i][1]) if i in best else r["target_id"] is None and r["distance_m"] is None
+    assert got[3]["target_id"] == 1999

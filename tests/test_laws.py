@@ -181,3 +181,20 @@ def test_weather_alert_changes_are_emitted(spark, odd_dir):
         last[r["lot_id"]] = r["alert"]
     current = {r["lot_id"]: r["alert"] for r in final.collect()}
     assert all(last.get(k, False) == v for k, v in current.items())
+
+
+def test_alert_changes_do_not_depend_on_batches(spark):
+    # Made-up readings of one lot: (id, ts, alert). The last one arrives late.
+    readings = [(1, 1, True), (2, 2, False), (3, 3, True), (3, 3, True), (4, 4, False), (5, 5, True), (6, 2, True)]
+    batch = spark.createDataFrame([(1, i, f"2024-01-01 00:00:0{t}", a) for i, t, a in readings], "lot_id long, reading_id long, ts string, alert boolean")
+    batch = batch.withColumn("ts", F.col("ts").cast("timestamp"))
+
+    def changes(parts):
+        current, found = batch.limit(0), []
+        for part in parts:
+            found += [(r["reading_id"], r["alert"]) for r in streams.newer_readings(part, current).where("alert_changed").orderBy("ts").collect()]
+            current = streams.newest_per_lot(current.unionByName(part))
+        return found, current.first()["reading_id"]
+
+    single = [batch.where(F.col("reading_id") == i) for i in range(1, 7)]
+    assert changes([batch.where("reading_id < 6"), single[5]]) == changes(single) == ([(1, True), (2, False), (3, True), (4, False), (5, True)], 5)

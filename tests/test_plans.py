@@ -5,7 +5,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from canopy.functions.ranking import with_rank
 from canopy.plans import dashboard, geo, logs, maintenance, production, quality, registry, security, weather
 from canopy.sources.storage import write_once
 from tests.oracle import spark_rows
@@ -42,6 +44,10 @@ JOBS = {
     "endpoint_latency": logs.endpoint_latency,
     "endpoint_efficiency": logs.endpoint_efficiency,
     "performance_findings": logs.performance_findings,
+    "performance_regressions": logs.performance_regressions,
+    "lot_yield_history": production.lot_yield_history,
+    "lot_yield_model": production.lot_yield_model,
+    "device_record_trees": geo.device_record_trees,
 }
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
@@ -71,6 +77,27 @@ def test_results_do_not_depend_on_partitions(spark, odd_dir, name):
     assert one == many
 
 
+@pytest.mark.parametrize("job, unread", [
+    (logs.request_summary, ["error", "endpoint", "ts"]), (weather.weather_flags, ["condition", "received_at"]),
+    (registry.select_lots, ["boundary"]), (registry.filter_trees, ["location", "created_at"]),
+])
+def test_scans_leave_out_unused_columns(spark, sf_small, job, unread):
+    # With a limit the whole plan is in one piece, so that its scan shows.
+    df = job(spark, sf_small, limit=5) if job is registry.filter_trees else job(spark, sf_small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    schemas = [line.split("ReadSchema:")[1] for line in plan.splitlines() if "ReadSchema:" in line]
+    assert schemas and not [c for c in unread for s in schemas if f"{c}:" in s]
+
+
+def test_a_large_limit_ranks_in_many_tasks(spark):
+    df = spark.range(20000).select((-F.col("id")).alias("x"))
+    few, many = (with_rank(df, [], [F.col("x")], limit=n) for n in (10, 5000))
+    assert "TakeOrderedAndProject" in few._jdf.queryExecution().executedPlan().toString()
+    assert [r["x"] for r in few.orderBy("rank").collect()] == list(range(-19999, -19989))
+    assert many.where("x = rank - 20000").count() == many.count() == 5000
+    assert "row_number" not in many._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stopped_write_leaves_no_partial_table(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     target = f"{base}/table"
