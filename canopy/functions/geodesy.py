@@ -20,6 +20,8 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_E2 = 0.00669437999014
 WGS84_E = math.sqrt(WGS84_E2)
+# Smallest radius of curvature (m): north-south at the equator.
+SMALLEST_RADIUS = WGS84_A * (1 - WGS84_E2)
 # Smallest metres per degree of latitude (at the equator), used for search boxes.
 MIN_METRES_PER_DEGREE_LAT = 110574.0
 

@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from canopy.functions.geodesy import (
     MIN_METRES_PER_DEGREE_LAT,
+    SMALLEST_RADIUS,
     earth_centred,
     ellipsoid_area,
     geodesic_distance_m,
     strictly_inside_xy,
 )
 from canopy.functions.wkt import point_wkt, polygon_wkt, with_parsed_polygon
+from canopy.operators.components import connected_components
+from canopy.sources.storage import saved
 
 
 def ingest_geometries(lots: DataFrame) -> DataFrame:
@@ -193,16 +196,66 @@ def nearest_within(points: DataFrame, targets: DataFrame, meters: float) -> Data
     return points.join(nearest, ["lng", "lat"], "left").select("id", "found.target_id", "found.distance_m")
 
 
+def proximity_clusters(points: DataFrame, meters: float) -> DataFrame:
+    """(id, cluster_id) for every valid row of ``points`` (id, lng, lat): rows at most ``meters`` apart are linked, and
+    cluster_id is the lowest id reachable by links.
+
+    Points meet in cubes of a grid through the earth, which has no seam at 180 degrees. All points of a cube are linked, so
+    clusters are found among cubes. Two cubes need one link: most get it from the boxes around their cells (an eighth
+    of a cube wide), and only cells that may lie on either side of the limit compare their places one by one.
+    Crowded places thus cost no more pairs than sparse ones.
+    """
+    if not meters > 0:
+        raise ValueError("meters must be above 0")
+    # A line this long between two points never belongs to a way above ``meters`` along the surface.
+    near = 2 * SMALLEST_RADIUS * math.sin(min(meters / (2 * SMALLEST_RADIUS), math.pi / 2))
+    edge = near / math.sqrt(3)
+    reach, axes = math.ceil(meters / edge), range(3)
+    cell, cube = [f"cell{i}" for i in axes], [f"cube{i}" for i in axes]
+    placed = points.where((F.abs("lat") <= 90) & (F.abs("lng") <= 180)).select("id", "lng", "lat", *[m.alias(f"m{i}") for i, m in enumerate(earth_centred(F.col("lng"), F.col("lat")))])
+    placed = placed.select("*", *[F.floor(F.col(f"m{i}") * 8 / edge).alias(cell[i]) for i in axes])
+    placed = saved(placed.select("*", *[F.shiftright(cell[i], 3).alias(cube[i]) for i in axes]), "clusters")
+    cubes = saved(placed.groupBy(*cube).agg(F.min("id").alias("node")), "clusters")
+    boxes = placed.groupBy(*cube, *cell).agg(*[f(f"m{i}").alias(f"{name}{i}") for i in axes for name, f in (("low", F.min), ("high", F.max))])
+    boxes = saved(boxes.join(cubes, cube), "clusters")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select([F.col(c).alias(f"{name}_{c}") for c in df.columns])
+
+    # Cubes in reach of each other share a block; a block is as wide as the reach and one cube more.
+    block = lambda i, shift: F.floor((F.col(cube[i]) + shift) / (reach + 1))
+    blocks = [f"block{i}" for i in axes]
+    home = side(cubes, "b").select("*", *[F.floor(F.col(f"b_{cube[i]}") / (reach + 1)).alias(blocks[i]) for i in axes])
+    search = cubes
+    for i in axes:
+        search = search.select("*", F.explode(F.sequence(block(i, -reach), block(i, reach))).alias(blocks[i]))
+    close = [F.abs(F.col(cube[i]) - F.col(f"b_{cube[i]}")) <= reach for i in axes]
+    pairs = search.join(home, blocks).where((F.col("node") < F.col("b_node")) & close[0] & close[1] & close[2]).select(F.col("node").alias("a_node"), "b_node")
+    pairs = pairs.join(side(boxes, "a"), "a_node").join(side(boxes, "b"), "b_node")
+    gaps = [F.greatest(F.lit(0.0), F.col(f"a_low{i}") - F.col(f"b_high{i}"), F.col(f"b_low{i}") - F.col(f"a_high{i}")) for i in axes]
+    spans = [F.greatest(F.col(f"a_high{i}") - F.col(f"b_low{i}"), F.col(f"b_high{i}") - F.col(f"a_low{i}")) for i in axes]
+    length = lambda parts: F.sqrt(sum(p * p for p in parts))
+    ends = [f"{s}_{c}" for s in "ab" for c in cell]
+    pairs = saved(pairs.where(length(gaps) <= meters).select("a_node", "b_node", *ends, (length(spans) <= near).alias("sure")), "clusters")
+    sure = pairs.where("sure").select("a_node", "b_node").distinct()
+    places = placed.select("lng", "lat", *cell).distinct()
+    unsure = pairs.join(sure, ["a_node", "b_node"], "left_anti").join(side(places, "a"), ends[:3]).join(side(places, "b"), ends[3:])
+    linked = unsure.where(geodesic_distance_m(F.col("a_lng"), F.col("a_lat"), F.col("b_lng"), F.col("b_lat")) <= float(meters))
+    links = sure.union(linked.select("a_node", "b_node").distinct()).toDF("a", "b")
+    named = cubes.join(connected_components(links).withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
+    return placed.join(named.select(*cube, F.coalesce("component", "node").alias("cluster_id")), cube).select("id", "cluster_id")
+
+
 # Grid levels for containment: cell edge in degrees per level.
 CONTAINMENT_LEVELS = [0.001, 0.01, 0.1, 1.0, 10.0, 360.0]
 MAX_CELLS_PER_AXIS = 4
 
 
 def accepted_rings(lots: DataFrame) -> DataFrame:
-    """Lots whose boundary is accepted, with their ring and bounding box."""
+    """Lots whose boundary is accepted, with their ring and bounding box; written once, since parsing costs more than reading."""
     parsed = with_parsed_polygon(lots.select(F.col("id").alias("lot_id"), "boundary"), "boundary")
     rings = parsed.select("lot_id", "ring").where(F.col("ring").isNotNull())
-    return rings.select(
+    rings = rings.select(
         "lot_id",
         "ring",
         F.transform("ring", lambda p: p["lng"]).alias("xs"),
@@ -211,6 +264,7 @@ def accepted_rings(lots: DataFrame) -> DataFrame:
         F.array_min("xs").alias("min_lng"), F.array_max("xs").alias("max_lng"),
         F.array_min("ys").alias("min_lat"), F.array_max("ys").alias("max_lat"),
     ))
+    return saved(rings, "rings")
 
 
 def _level_of_box(bb: Column) -> Column:

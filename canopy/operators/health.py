@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from canopy.functions.dates import utc_day
 from canopy.functions.ranking import global_positions
 from canopy.functions.text import HEALTHY_STATUSES, UNHEALTHY_STATUSES, norm
+from canopy.operators.geo import proximity_clusters
 
 
 def health_class(status: Column) -> Column:
@@ -52,3 +53,16 @@ def health_transitions(changes: DataFrame, trees: DataFrame) -> DataFrame:
         F.col("prev_cls").alias("from_class"),
         F.col("cls").alias("to_class"),
     ).agg(F.count("*").alias("transitions"), F.count_distinct("tree_id").alias("trees"))
+
+
+def unhealthy_clusters(trees: DataFrame, meters: float) -> DataFrame:
+    """Unhealthy trees with the patch they belong to: trees at most ``meters`` from another of the patch, whatever their lot.
+
+    Trees without a valid location are left out.
+    """
+    sick = trees.where(health_class(F.col("health_status")) == "unhealthy").select("id", "lot_id", "location.lng", "location.lat")
+    found = sick.select("id", "lot_id").join(proximity_clusters(sick.select("id", "lng", "lat"), meters), "id")
+    # Counting per lot first keeps a large patch from gathering in one task.
+    lots = found.groupBy("cluster_id", "lot_id").agg(F.count("*").alias("n"))
+    sizes = lots.groupBy("cluster_id").agg(F.sum("n").alias("cluster_trees"), F.count("lot_id").alias("cluster_lots"))
+    return found.join(sizes, "cluster_id").select(F.col("id").alias("tree_id"), "lot_id", "cluster_id", "cluster_trees", "cluster_lots")

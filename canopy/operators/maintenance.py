@@ -185,10 +185,14 @@ def assign_serial_ids(rows: DataFrame, target: DataFrame, order_by: list, id_col
 
 def tree_rows_from_records(accepted: DataFrame, trees: DataFrame) -> DataFrame:
     """New tree rows with serial ids after the current largest tree id, in record id order."""
-    pos = assign_serial_ids(accepted, trees, [F.col("id")], "tree_id")
+    rows = record_values(accepted)
+    return assign_serial_ids(rows, trees, [F.col("tree_code")], "tree_id").select("tree_id", *rows.columns)
+
+
+def record_values(accepted: DataFrame) -> DataFrame:
+    """What accepted device records say of their trees."""
     m = F.col("metrics")
-    return pos.select(
-        "tree_id",
+    return accepted.select(
         "farm_id",
         F.col("lot_key").alias("lot_id"),
         F.col("id").alias("tree_code"),
@@ -201,3 +205,25 @@ def tree_rows_from_records(accepted: DataFrame, trees: DataFrame) -> DataFrame:
         norm(F.col("status")).alias("health_status"),
         F.col("last_updated").alias("updated_at"),
     )
+
+
+def newest_values(changes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per tree, each measurement's newest non-NULL change as (updated_at, change_id, value), and the greatest updated_at.
+
+    ``known`` is an earlier result to continue from. Maxima do not depend on how the changes were
+    split into deliveries, on their order or on repeats.
+    """
+    stamped = [F.when(F.col(c).isNotNull(), F.struct("updated_at", "change_id", F.col(c).alias("value"))).alias(c) for c in MEASUREMENT_COLUMNS]
+    rows = changes.where("tree_id IS NOT NULL").select("tree_id", "updated_at", *stamped)
+    if known is not None:
+        rows = rows.unionByName(known)
+    return rows.groupBy("tree_id").agg(*[F.max(c).alias(c) for c in ("updated_at", *MEASUREMENT_COLUMNS)])
+
+
+def apply_newest_values(trees: DataFrame, newest: DataFrame) -> DataFrame:
+    """``trees`` with the values of :func:`newest_values` that are later than the tree's own updated_at."""
+    j = trees.alias("t").join(newest.alias("n"), F.col("t.id") == F.col("n.tree_id"), "left")
+    later = lambda stamp: stamp > F.col("t.updated_at")
+    value = {c: F.when(later(F.col(f"n.{c}.updated_at")), F.col(f"n.{c}.value")).otherwise(F.col(f"t.{c}")) for c in MEASUREMENT_COLUMNS}
+    value["updated_at"] = F.when(later(F.col("n.updated_at")), F.col("n.updated_at")).otherwise(F.col("t.updated_at"))
+    return j.select(*[value.get(c, F.col(f"t.{c}")).alias(c) for c in trees.columns])

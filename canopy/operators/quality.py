@@ -16,27 +16,33 @@ from canopy.functions.dates import utc_day
 from canopy.functions.numbers import exact_mean
 from canopy.functions.text import SEVERITIES, TREE_RECORD_STATUSES, WEATHER_CONDITIONS
 from canopy.sources.schemas import MAX_LENGTHS, NATURAL_KEYS, REQUIRED
+from canopy.sources.storage import saved
 
 VIOLATION_COLUMNS = ["table_name", "id", "rule", "column_name"]
 
 
+def _breached(rules: list[tuple[Column, str, str]]) -> Column:
+    """The (rule, column_name) of every (condition, rule, column) that holds, as an array."""
+    return F.array_compact(F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))) for cond, rule, col in rules]))
+
+
 def _explode_rules(df: DataFrame, table: str, id_col: Column, rules: list[tuple[Column, str, str]]) -> DataFrame:
     """Rows (table, id, rule, column) for every (condition, rule, column) that holds."""
-    hits = F.array_compact(
-        F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))) for cond, rule, col in rules])
-    )
     return df.select(
-        F.lit(table).alias("table_name"), id_col.alias("id"), F.explode(hits).alias("h")
+        F.lit(table).alias("table_name"), id_col.alias("id"), F.explode(_breached(rules)).alias("h")
     ).select("table_name", "id", "h.rule", "h.column_name")
 
 
-def duplicate_keys(raw: DataFrame, table: str, key: str = "id") -> DataFrame:
-    return (
-        raw.groupBy(key)
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .select(F.lit(table).alias("table_name"), F.col(key).alias("id"), F.lit("duplicate_key").alias("rule"), F.lit("id").alias("column_name"))
-    )
+def audit_rows(raw: DataFrame, name: str) -> DataFrame:
+    """One row per id of a registry table: its number of raw rows ``n``, its keys, and the row rules it breaches.
+
+    It is written once, so that the key rules read these few columns and not the table again.
+    """
+    rules = [(F.col(c).isNull(), "not_null", c) for c in REQUIRED[name]]
+    rules += [(F.length(F.col(c)) > n, "length", c) for c, n in MAX_LENGTHS[name].items()]
+    keys = dict.fromkeys([*NATURAL_KEYS[name], *(c for c in ("farm_id", "lot_id") if c in raw.columns)])
+    rows = raw.select("id", F.struct(*keys, _breached(rules).alias("breached")).alias("row"))
+    return saved(rows.groupBy("id").agg(F.count("*").alias("n"), F.first("row").alias("row")).select("id", "n", "row.*"), "audit")
 
 
 def shared_natural_keys(rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
@@ -61,15 +67,14 @@ def constraint_violations(
 ) -> DataFrame:
     """Breaches of primary keys, natural keys, required columns, references and
     declared text lengths, one row per (table, id, rule, column)."""
-    farms, lots, trees = (d.dropDuplicates(["id"]) for d in (farms_raw, lots_raw, trees_raw))
+    farms, lots, trees = (audit_rows(raw, name) for raw, name in ((farms_raw, "farms"), (lots_raw, "lots"), (trees_raw, "trees")))
     parts = []
-    for name, raw, rows in (("farms", farms_raw, farms), ("lots", lots_raw, lots), ("trees", trees_raw, trees)):
-        parts.append(duplicate_keys(raw.select("id"), name))
+    for name, rows in (("farms", farms), ("lots", lots), ("trees", trees)):
+        repeated = F.when(F.col("n") > 1, F.array(F.struct(F.lit("duplicate_key").alias("rule"), F.lit("id").alias("column_name"))))
+        breached = rows.select("id", F.explode(F.concat("breached", F.coalesce(repeated, F.array()))).alias("b"))
+        parts.append(breached.select(F.lit(name).alias("table_name"), "id", "b.rule", "b.column_name"))
         keys = NATURAL_KEYS[name]
         parts.append(shared_natural_keys(rows.select("id", *keys), name, keys))
-        rules = [(F.col(c).isNull(), "not_null", c) for c in REQUIRED[name]]
-        rules += [(F.length(F.col(c)) > n, "length", c) for c, n in MAX_LENGTHS[name].items()]
-        parts.append(_explode_rules(rows, name, F.col("id"), rules))
     parts.append(_missing_parent(lots.select("id", "farm_id"), farms, "lots", "farm_id"))
     parts.append(_missing_parent(trees.select("id", "farm_id"), farms, "trees", "farm_id"))
     parts.append(_missing_parent(trees.select("id", "lot_id"), lots, "trees", "lot_id"))
@@ -80,7 +85,7 @@ def constraint_violations(
         .select(F.lit("trees").alias("table_name"), "id", F.lit("farm_mismatch").alias("rule"), F.lit("farm_id").alias("column_name"))
     )
     parts.append(mismatch)
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _outside(c: Column, lo=None, hi=None, lo_strict=False) -> Column:

@@ -15,6 +15,11 @@ def tree_health_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.health_transitions(changes, t.get("trees", ["lot_id"]))
 
 
+def unhealthy_tree_clusters(spark: SparkSession, tables_dir: str, meters: float = 100.0) -> DataFrame:
+    """Connected patches of unhealthy trees across lot and farm borders, so that an outbreak can be treated as a whole."""
+    return health.unhealthy_clusters(Tables(spark, tables_dir).get("trees", ["lot_id", "location", "health_status"]), meters)
+
+
 TREE_HEALTH_TRANSITIONS_SQL = """
 WITH c AS (SELECT DISTINCT change_id, tree_id, health_status, updated_at FROM tree_updates WHERE health_status IS NOT NULL),
 t AS (SELECT DISTINCT id, lot_id FROM trees),

@@ -15,6 +15,7 @@ JOBS = {
     "query_stats_report": logs.query_stats_report,
     "tree_updates_upsert": maintenance.tree_updates_upsert,
     "tree_records_ingest": maintenance.tree_records_ingest,
+    "registry_refresh": maintenance.registry_refresh,
     "insert_farms_if_absent": maintenance.insert_farms_if_absent,
     "insert_lots_if_absent": maintenance.insert_lots_if_absent,
     "cascade_delete_farms": maintenance.cascade_delete_farms,
@@ -58,6 +59,7 @@ JOBS = {
     "harvest_forecast": production.harvest_forecast,
     "production_after_updates": production.production_after_updates,
     "tree_health_transitions": health.tree_health_transitions,
+    "unhealthy_tree_clusters": health.unhealthy_tree_clusters,
     "ingest_lot_boundaries": geo.ingest_lot_boundaries,
     "lot_geometries_wkt": geo.lot_geometries_wkt,
     "tree_coordinates": geo.tree_coordinates,

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators import maintenance as maint
 from canopy.operators import production as prod
 from canopy.plans.defaults import AS_OF, AS_OF_DATE, READY_THRESHOLD
-from canopy.sources.storage import output_dir, read_back, write_once
-from canopy.sources.tables import Tables
+from canopy.sources.storage import (
+    current_version,
+    input_version,
+    new_run_dir,
+    next_version,
+    output_dir,
+    publish_version,
+    read_back,
+    write_once,
+)
+from canopy.sources.tables import Tables, table_path
 
 TREE_SCORE_COLUMNS = ["lot_id", "maturity_index", "fungal_threat_level"]
 
@@ -67,26 +78,34 @@ def production_after_updates(
 ) -> DataFrame:
     """Lot scores after merging the change feed, refreshing only the lots it touches.
 
-    The stored table is scored from the trees as loaded; the change feed is
-    merged, the lots holding changed trees are re-scored from the merged
-    trees, and the refreshed table keeps every other lot's stored row.
+    ``out_dir`` keeps the stored scores, one set for each state of lots and trees. The first run scores all lots.
+    Every run then re-scores the lots that hold changed trees, copies the stored rows of the others and
+    publishes both as the next version. The feed may grow between runs.
     """
     t = Tables(spark, tables_dir)
-    out_dir = output_dir(spark, "production_after_updates", out_dir, tables_dir, as_of, ready_threshold)
+    out_dir = out_dir or new_run_dir(spark, "production_after_updates")
+    state = repr((*(input_version(spark, table_path(tables_dir, name)) for name in ("lots", "trees")), as_of, ready_threshold))
+    scores_dir = f"{out_dir}/{hashlib.sha256(state.encode()).hexdigest()[:16]}"
     lots = t.get("lots", ["farm_id", "lot_number", "area_hectares"])
     trees = t.get("trees", ["lot_id", "maturity_index", "fungal_threat_level", "updated_at", *maint.MEASUREMENT_COLUMNS])
     changes = t.raw("tree_updates")
-    write_once(prod.production_metrics(lots, trees, as_of, ready_threshold).select(*PRODUCTION_COLUMNS), f"{out_dir}/stored")
-    stored = read_back(spark, f"{out_dir}/stored")
+    if not current_version(spark, scores_dir):
+        _publish_scores(spark, prod.production_metrics(lots, trees, as_of, ready_threshold).select(*PRODUCTION_COLUMNS), scores_dir)
+    stored = read_back(spark, f"{current_version(spark, scores_dir)}/lot_scores")
     changed = maint.changed_tree_ids(trees, changes)
     touched = trees.join(changed, "id", "left_semi").select("lot_id").distinct()
     merged = maint.apply_updates(trees.join(touched, "lot_id", "left_semi"), changes)
     fresh = prod.production_metrics(
         lots.join(touched.withColumnRenamed("lot_id", "id"), "id", "left_semi"), merged, as_of, ready_threshold
     ).select(*PRODUCTION_COLUMNS)
-    refreshed = stored.join(touched, "lot_id", "left_anti").unionByName(fresh)
-    write_once(refreshed, f"{out_dir}/refreshed")
-    return read_back(spark, f"{out_dir}/refreshed")
+    return _publish_scores(spark, stored.join(touched, "lot_id", "left_anti").unionByName(fresh), scores_dir)
+
+
+def _publish_scores(spark: SparkSession, scores: DataFrame, scores_dir: str) -> DataFrame:
+    version = next_version(spark, scores_dir)
+    write_once(scores, f"{version}/lot_scores")
+    publish_version(spark, version)
+    return read_back(spark, f"{version}/lot_scores")
 
 
 def lot_yield_history(spark: SparkSession, tables_dir: str) -> DataFrame:

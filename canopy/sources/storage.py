@@ -46,6 +46,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/canopy/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    This cuts the plan's lineage: a lost executor costs the running tasks and not the work before,
+    and Spark knows the size of what it reads, so it broadcasts only what is small.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def input_version(spark: SparkSession, path: str) -> str:
     """Identifies what a folder of tables (or one table) holds now: names, sizes, file counts and times of change."""
     fs, hpath = hadoop_path(spark, path)
@@ -133,3 +144,28 @@ def write_once(
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """The folder that was last published under ``base``; None before the first."""
+    fs, markers = hadoop_path(spark, f"{base.rstrip('/')}/_published")
+    if not fs.exists(markers):
+        return None
+    return f"{base.rstrip('/')}/{max(status.getPath().getName() for status in fs.listStatus(markers))}"
+
+
+def next_version(spark: SparkSession, base: str) -> str:
+    """A fresh folder for the version after the published one; readers ignore it until :func:`publish_version`."""
+    current = current_version(spark, base)
+    number = int(current.rpartition("/")[2].partition("-")[0]) + 1 if current else 1
+    return f"{base.rstrip('/')}/{number:09d}-{uuid.uuid4().hex[:12]}"
+
+
+def publish_version(spark: SparkSession, version: str) -> None:
+    """Make a finished folder of :func:`next_version` the current one.
+
+    This creates one empty file and renames nothing, so it is a single step on object stores too.
+    """
+    base, _, name = version.rpartition("/")
+    fs, marker = hadoop_path(spark, f"{base}/_published/{name}")
+    fs.create(marker, False).close()

@@ -214,3 +214,25 @@ def test_nearest_place_against_all_pairs(spark):
     for i, r in got.items():
         assert (r["distance_m"], r["target_id"]) == (pytest.approx(best[i][0]), best[i][1]) if i in best else r["target_id"] is None and r["distance_m"] is None
     assert got[3]["target_id"] == 1999
+
+
+@pytest.mark.parametrize("meters", [3.0, 40.0, 2000.0, 9e6])
+def test_clusters_against_all_pairs(spark, meters):
+    rng = random.Random(int(meters))
+    centres = [(-39.06, -14.23), (179.99999, 10.0), (0.0, 89.99995), (-39.0606, -14.2303)]
+    made = [(i, (c[0] + rng.gauss(0, 2e-4) + 180) % 360 - 180, min(90.0, c[1] + rng.gauss(0, 2e-4))) for i, c in enumerate(rng.choices(centres, k=250), 1)]
+    points = [*made, (300, *made[5][1:]), (0, *made[7][1:]), (301, None, 3.0), (302, 5.0, 91.0)]
+    p = spark.createDataFrame(points, "id long, lng double, lat double")
+    valid = p.where("abs(lat) <= 90 AND abs(lng) <= 180")
+    d = geodesic_distance_m(F.col("lng"), F.col("lat"), F.col("x"), F.col("y"))
+    root = {r["id"]: r["id"] for r in valid.collect()}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for r in valid.crossJoin(valid.toDF("to", "x", "y")).where(d <= meters).select("id", "to").collect():
+        a, b = sorted((find(r["id"]), find(r["to"])))
+        root[b] = a
+    assert {r["id"]: r["cluster_id"] for r in geo.proximity_clusters(p, meters).collect()} == {i: find(i) for i in root}

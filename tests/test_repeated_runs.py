@@ -4,11 +4,13 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from canopy.functions.wkt import with_parsed_polygon, wkt_number
 from canopy.operators.geo import lots_within_radius
-from canopy.plans import export, maintenance, registry
+from canopy.plans import export, maintenance, production, registry
+from canopy.sources.storage import current_version, next_version
 from canopy.streaming import jobs as streams
 
 
@@ -47,6 +49,34 @@ def test_second_delivery_is_appended(spark, odd_dir):
     assert appended.count() == first + second.count() == appended.select("id").distinct().count() == appended.select("tree_code").distinct().count()
 
 
+def test_registry_does_not_depend_on_deliveries(spark, odd_dir):
+    rows = lambda df: sorted(map(repr, df.collect()))
+    at_once = rows(maintenance.registry_refresh(spark, odd_dir))
+    records = pq.read_table(f"{odd_dir}/tree_records.parquet").sort_by("last_updated")
+    changes, out = pq.read_table(f"{odd_dir}/tree_updates.parquet"), fresh_dir()
+    first = tables_with(odd_dir, tree_records=records[: len(records) // 2], tree_updates=changes[len(changes) // 3 :])
+    second = tables_with(odd_dir, tree_records=records[len(records) // 2 :], tree_updates=changes[: len(changes) // 3])
+    assert rows(maintenance.registry_refresh(spark, odd_dir, out, first)) != at_once
+    for delivery in (second, first):
+        assert rows(maintenance.registry_refresh(spark, odd_dir, out, delivery)) == at_once
+    published = current_version(spark, out)
+    os.makedirs(next_version(spark, out))  # what a stopped run leaves
+    assert current_version(spark, out) == published
+    assert production.tree_age(spark, published).count() == len(at_once)
+
+
+def test_scores_follow_a_growing_feed(spark, odd_dir):
+    changes, out = pq.read_table(f"{odd_dir}/tree_updates.parquet"), fresh_dir()
+    rows = lambda df: {r["lot_id"]: r for r in df.collect()}
+    d = tables_with(odd_dir, tree_updates=changes[:5])
+    early = rows(production.production_after_updates(spark, d, out))
+    pq.write_table(changes, f"{d}/tree_updates.parquet")
+    late, scored_anew = rows(production.production_after_updates(spark, d, out)), rows(production.production_after_updates(spark, odd_dir))
+    assert late.keys() == scored_anew.keys() and early != late
+    for lot, row in scored_anew.items():
+        assert tuple(late[lot])[:-1] == pytest.approx(tuple(row)[:-1]) and late[lot]["optimal_harvest_date"] == row["optimal_harvest_date"]
+
+
 def test_stream_knows_trees_added_between_runs(spark, odd_dir):
     trees, events, out = pq.read_table(f"{odd_dir}/trees.parquet"), pq.read_table(f"{odd_dir}/security_events.parquet"), fresh_dir()
     d = tables_with(odd_dir, trees=trees[: len(trees) // 2])
