@@ -13,24 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from canopy.sources import storage
-
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    This cuts the plan's lineage: a lost executor costs the running tasks and not the work before,
-    and Spark knows the size of what it reads, so it broadcasts only what is small.
-    """
-    path = storage.new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to Arrow batches given as column lists; it returns the columns of ``schema``."""
     columns = df.columns

@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.llm.common import Vocabulary, map_batches, saved
+from canopy.llm.common import Vocabulary, map_batches
+from canopy.sources.storage import saved
 
 #: Units of measure that stand for each other after a number.
 UNITS = frozenset(

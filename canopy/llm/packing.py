@@ -10,8 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.common import map_batches, saved
+from canopy.llm.common import map_batches
 from canopy.llm.tokens import word_tokenizer
+from canopy.sources.storage import saved
 
 #: A queue's credit is counted in this fraction of a token.
 UNIT = 1 << 16

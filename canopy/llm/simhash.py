@@ -9,8 +9,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.llm.common import map_batches, saved
-from canopy.llm.components import connected_components
+from canopy.llm.common import map_batches
+from canopy.operators.components import connected_components
+from canopy.sources.storage import saved
 
 BLOCK, STEP = 16, 8
 
