@@ -86,6 +86,30 @@ def test_farm_summary_variants(spark):
     assert rounded[1]["avg_maturity"] == 15.01
 
 
+def test_farm_analytics_weights_lot_area_by_trees(spark, sf_small):
+    from canopy.operators import rollups
+    from canopy.sources.tables import Tables
+
+    t = Tables(spark, sf_small)
+    farms, lots, trees = (t.get(name).collect() for name in ("farms", "lots", "trees"))
+    counts = {lot["id"]: sum(tree["lot_id"] == lot["id"] for tree in trees) for lot in lots}
+    for fanout in (False, True):
+        got = {r["farm_id"]: r["total_lot_area"] for r in rollups.farm_analytics(t.farms, t.lots, t.trees, fanout).collect()}
+        for farm in farms:
+            own = [lot for lot in lots if lot["farm_id"] == farm["id"]]
+            area = sum(lot["area_hectares"] * (max(counts[lot["id"]], 1) if fanout else 1) for lot in own)
+            assert (got[farm["id"]] or 0) == area
+
+
+def test_absent_columns_get_their_defaults(spark, tmp_path):
+    from canopy.plans.loading import COLUMN_DEFAULTS, typed_scan
+
+    for table, defaults in COLUMN_DEFAULTS.items():
+        spark.range(2).write.parquet(str(tmp_path / f"{table}.parquet"))
+        row = typed_scan(spark, str(tmp_path), table).first()
+        assert defaults and all(row[column] == value for column, value in defaults.items())
+
+
 def test_unknown_references_paths(spark):
     from canopy.operators import quality
 
