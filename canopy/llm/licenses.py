@@ -54,19 +54,20 @@ def phrase_places(words: Column, phrase: str) -> Column:
 def matching_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...], threshold: float) -> DataFrame:
     """(doc_id, label, containment) for every template of which a block of text holds at least ``threshold`` of the distinct words.
 
-    A block is a line; a line of more than twice the longest template's words is read in overlapping pieces
-    of that length, so that no template fits only across a cut. Words are ordered by how often they occur in all
+    A text is read in overlapping blocks of three times the longest template's words, whatever its line breaks, so that every run
+    of twice these words lies in one block as a whole. Words are ordered by how often they occur in all
     texts, rarest first. A block that holds enough of a template must hold one of its first few words (its prefix),
     and blocks meet templates only in an equi-join on these. Length and position of the shared word then bound the overlap, and
     what is left is counted in full.
     """
-    sets = [(label, frozenset(w for w in re.split(GAPS, text.lower()) if w), len(text.split())) for label, text in templates]
-    known = sorted(frozenset().union(*(s for _, s, _ in sets)))
+    split = [(label, [w for w in re.split(GAPS, text.lower()) if w]) for label, text in templates]
+    sets, step = [(label, frozenset(words)) for label, words in split], max(len(words) for _, words in split)
+    known = sorted(frozenset().union(*(s for _, s in sets)))
     heard = docs.select(F.explode(words_of(F.col("text"))).alias("word")).where(F.col("word").isin(known)).groupBy("word").count()
     counts = {r["word"]: r["count"] for r in heard.collect()}  # one row for each word of the templates at most
     order = sorted(known, key=lambda w: (counts.get(w, 0), w))
     prefixes, rows = set(), []
-    for number, (label, words, _) in enumerate(sets):
+    for number, (label, words) in enumerate(sets):
         ranked, need = [w for w in order if w in words], math.ceil(threshold * len(words) - 1e-9)
         for at, word in enumerate(ranked[: len(ranked) - need + 1]):
             prefixes.add(word)
@@ -74,14 +75,13 @@ def matching_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...], thr
     spark = docs.sparkSession
     prefix = spark.createDataFrame(rows, "template int, label string, word string, at int, ranked array<string>, need int")
 
-    span = 2 * max(n for _, _, n in sets)
     holds = lambda text: text.rlike(f"(?i)(?:{'|'.join(sorted(w for w in prefixes if counts.get(w)))})")
     if not any(map(counts.get, prefixes)):
         return spark.createDataFrame([], "doc_id long, label string, containment double")
-    lines = docs.where(holds(F.col("text"))).select("doc_id", F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(holds(F.col("line")))
-    cut = lines.select("doc_id", words_of(F.col("line")).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - span // 2, F.lit(1)), F.lit(span // 2))
-    blocks = cut.select("doc_id", "words", F.explode(starts).alias("start")).select("doc_id", F.array_intersect(F.array(*map(F.lit, order)), F.slice("words", F.col("start"), F.lit(span))).alias("held"))
+    cut = docs.where(holds(F.col("text"))).select("doc_id", words_of(F.col("text")).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - 2 * step, F.lit(1)), F.lit(step))
+    pieces = cut.select("doc_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, 3 * step))).alias("piece"))
+    blocks = pieces.select("doc_id", F.array_intersect(F.array(*map(F.lit, order)), "piece").alias("held"))
     least = min(r[5] for r in rows)
     shared = blocks.where(F.size("held") >= least).select("doc_id", "held", F.posexplode("held").alias("place", "word")).join(prefix, "word")
     enough = (F.size("held") >= F.col("need")) & (1 + F.least(F.size("ranked") - F.col("at") - 1, F.size("held") - F.col("place") - 1) >= F.col("need"))

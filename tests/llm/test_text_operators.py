@@ -189,3 +189,13 @@ def test_license_notices(spark):
     assert (found[1].n_phrases, found[1].first_word, found[1].last_word, found[1].score) == (2, 50, 53, 1.0)
     assert found[4].n_words == 0 and found[-1].n_words == 30000
     assert licenses.scan(rows_of(spark, [])).count() == 0
+
+
+def test_wrapped_license_notices(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files"
+    bsd = "Redistribution and use in source and binary forms, with or without\r\n * modification, are permitted provided that"
+    # At any place in the text, so also across the cuts between blocks.
+    texts = [f"{prose(i, i)}\n# {notice}\n{prose(i, 70)}" for notice in (mit, bsd) for i in range(0, 140, 7)]
+    found = licenses.scan(rows_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == [["mit"]] * 20 + [["bsd"]] * 20
+    assert all(r.score == 1 for r in found)
