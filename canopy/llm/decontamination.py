@@ -40,11 +40,12 @@ def word_properties(words: list[str]) -> np.ndarray:
 
 
 def template_windows(vocabulary: Vocabulary, texts: list[str | None], sizes: list[int]) -> tuple[np.ndarray, ...]:
-    """All windows of each size in ``sizes``: text number, position, size, hash of the template, position of its first word overall; and each word's type and hash.
+    """All windows of each size in ``sizes``: text number, position, size, hash, position of its first word overall, whether the hash is of the exact words; and each word's type and hash.
 
     A word with a digit is a number, a unit word after a number is a unit, and a capitalised word inside a sentence is
-    a name. In a template these stand for any other of their type. Windows with fewer
-    than three literal words in four say too little and are left out.
+    a name. In a template these stand for any other of their type. With fewer than three literal words in four a template
+    says too little and is left out. Every window also has a hash of its words as they stand, so a verbatim copy is
+    found whatever its words are, and whatever stands before it.
     """
     codes, counts = vocabulary.read(texts)
     words, first = vocabulary.rows[codes], np.cumsum(counts) - counts
@@ -57,17 +58,18 @@ def template_windows(vocabulary: Vocabulary, texts: list[str | None], sizes: lis
     found = []
     for size in sizes:
         starts = np.flatnonzero(np.arange(len(words)) + size <= (first + counts)[text])
-        starts = starts[4 * (literal[starts + size] - literal[starts]) >= 3 * size]
-        hashes = np.full(len(starts), size, np.uint64)
-        for i in range(size):
-            hashes = (hashes ^ canonical[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
-            hashes ^= hashes >> np.uint64(32)
-        found.append(np.stack([text[starts], starts - first[text[starts]], np.full(len(starts), size), hashes.view("i8"), starts]))
+        rich = starts[4 * (literal[starts + size] - literal[starts]) >= 3 * size]
+        for exact, at, values in ((0, rich, canonical), (1, starts, words["text"])):
+            hashes = np.full(len(at), 2 * size + exact, np.uint64)
+            for i in range(size):
+                hashes = (hashes ^ values[at + i]) * np.uint64(0x9E3779B97F4A7C15)
+                hashes ^= hashes >> np.uint64(32)
+            found.append(np.stack([text[at], at - first[text[at]], np.full(len(at), size), hashes.view("i8"), at, np.full(len(at), exact)]))
     return *np.concatenate(found, axis=1), kind, words["text"]
 
 
 class Windows:
-    """Columns id, position, size, template and slots (hashes of the words behind placeholders) for batches of (id, text)."""
+    """Columns id, position, size, template (or exact words) and slots (hashes of the words behind placeholders) for batches of (id, text)."""
 
     def __init__(self, sizes: list[int] | None, size: int, seen: np.ndarray | None = None):
         self.sizes, self.size, self.seen, self.vocabulary = sizes, size, seen, None
@@ -79,15 +81,15 @@ class Windows:
             sizes = sorted({min(n, self.size) for n in lengths if n})
         else:
             sizes = self.sizes
-        text, position, size, template, start, kind, word = template_windows(self.vocabulary, rows["text"], sizes) if sizes else np.zeros((7, 0), np.int64)
+        text, position, size, template, start, exact, kind, word = template_windows(self.vocabulary, rows["text"], sizes) if sizes else np.zeros((8, 0), np.int64)
         if self.sizes is None:
             lengths = np.array([len((t or "").split()) for t in rows["text"]], np.int64)
             keep = size == np.minimum(self.size, lengths[text]) if len(text) else np.zeros(0, bool)
         else:
             bit = template & (FILTER_BITS - 1)
             keep = self.seen[bit >> 3] >> (bit & 7) & 1 > 0
-        pick = [x[keep] for x in (text, position, size, template, start)]
-        slots = [word.view("i8")[a : a + n][kind[a : a + n] != LITERAL].tolist() for a, n in zip(pick[4], pick[2])]
+        pick = [x[keep] for x in (text, position, size, template, start, exact)]
+        slots = [[] if same else word.view("i8")[a : a + n][kind[a : a + n] != LITERAL].tolist() for a, n, same in zip(pick[4], pick[2], pick[5])]
         return {"id": [rows["id"][i] for i in pick[0]], "position": pick[1].tolist(), "size": pick[2].tolist(), "template": pick[3].tolist(), "slots": slots}
 
 
@@ -98,7 +100,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, covera
     """(doc_id, item_id, coverage, reworded) for every benchmark item that a document holds at least ``coverage`` of.
 
     ``docs`` (doc_id, text) and ``benchmark`` (item_id, text) may have other columns. Texts are put in
-    canonical form, and windows of ``window`` words are joined on the hash of their templates. Windows of one
+    canonical form, and windows of ``window`` words are joined on the hash of their templates or of their exact words. Windows of one
     document and item at the same distance from each other belong to one occurrence; in this each slot value of the
     item must always stand for the same value in the document, otherwise the occurrence is chance and is dropped.
     coverage is the share of the item's windows found; reworded says that slot values differ from the item's.

@@ -117,6 +117,15 @@ def test_decontamination_finds_reworded_items(spark):
     assert decontamination.contamination(rows_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_decontamination_finds_copies_with_few_literal_words(spark):
+    sums = "What is 12 + 34 + 56 + 78 ?"
+    german = "Am Montag brachte Herr Krause den Kindern der Schule in Bremen Äpfel, Birnen, Brot und Käse aus Holland mit"
+    texts = [f"{prose(1, 20)} {item} {prose(2, 20)}" for item in (sums, german, sums.replace("56", "57"))]
+    benchmark = spark.createDataFrame([(1, sums), (2, german)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.coverage, r.reworded) for r in decontamination.contamination(rows_of(spark, texts), benchmark).collect()}
+    assert found == {(0, 1): (1.0, False), (1, 2): (1.0, False)}
+
+
 def test_personal_data_rules():
     text = "x ann@mail.example.com, 10.0.0.300 10.0.0.30, 4539 1488 0343 6467 +1 (555) 010-0199. a@b @c.d 4539148803436468"
     spans = [(text[a:b], kind) for a, b, kind in personal_data.rule_spans(text)]
