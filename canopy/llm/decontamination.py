@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.common import Vocabulary, map_batches
@@ -96,8 +96,8 @@ class Windows:
 WINDOW_SCHEMA = "id long, position long, size long, template long, slots array<long>"
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage: float = 0.5) -> DataFrame:
-    """(doc_id, item_id, coverage, reworded) for every benchmark item that a document holds at least ``coverage`` of.
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage: float = 0.5, passage: int = 13) -> DataFrame:
+    """(doc_id, item_id, coverage, reworded) for every benchmark item of which a document holds at least the share ``coverage`` or ``passage`` words in a row.
 
     ``docs`` (doc_id, text) and ``benchmark`` (item_id, text) may have other columns. Texts are put in
     canonical form, and windows of ``window`` words are joined on the hash of their templates or of their exact words. Windows of one
@@ -124,11 +124,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, covera
     changed = changed.groupBy(*occurrence).agg(F.max("values").alias("values"), F.bool_or("reworded").alias("reworded"))
     lengths = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("position").alias("windows"))
     consistent = matches.select(*occurrence, "item_position").distinct().join(changed, occurrence, "left").where("coalesce(values, 1) = 1")
-    held = consistent.groupBy("doc_id", "item_id").agg(F.countDistinct("item_position").alias("held"), F.bool_or(F.coalesce("reworded", F.lit(False))).alias("reworded"))
+    # Windows of one unbroken passage have the same distance to their rank.
+    rank = F.row_number().over(Window.partitionBy(*occurrence).orderBy("item_position"))
+    unbroken = Window.partitionBy(*occurrence, "before")
+    runs = consistent.withColumn("before", F.col("item_position") - rank).withColumn("run", F.count("*").over(unbroken))
+    held = runs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_position").alias("held"), F.max("run").alias("run"), F.bool_or(F.coalesce("reworded", F.lit(False))).alias("reworded"))
     share = F.col("held") / F.col("windows")
-    return held.join(lengths, "item_id").where(share >= coverage).select("doc_id", "item_id", share.alias("coverage"), "reworded")
+    enough = (share >= coverage) | (F.col("run") + window - 1 >= max(passage, window))
+    return held.join(lengths, "item_id").where(enough).select("doc_id", "item_id", share.alias("coverage"), "reworded")
 
 
-def without_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage: float = 0.5) -> DataFrame:
+def without_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage: float = 0.5, passage: int = 13) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; see :func:`contamination`."""
-    return docs.join(contamination(docs, benchmark, window, coverage).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(contamination(docs, benchmark, window, coverage, passage).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

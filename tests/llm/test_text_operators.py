@@ -126,6 +126,14 @@ def test_decontamination_finds_copies_with_few_literal_words(spark):
     assert found == {(0, 1): (1.0, False), (1, 2): (1.0, False)}
 
 
+def test_decontamination_finds_passages_of_long_items(spark):
+    item = prose(1, 100).split()
+    texts = [" ".join([*prose(2, 30).split(), *item[at : at + n], *prose(3, 30).split()]) for at, n in ((20, 50), (87, 13), (40, 12))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.coverage for r in decontamination.contamination(rows_of(spark, texts), benchmark).collect()}
+    assert found == {0: 43 / 93, 1: 6 / 93}
+
+
 def test_personal_data_rules():
     text = "x ann@mail.example.com, 10.0.0.300 10.0.0.30, 4539 1488 0343 6467 +1 (555) 010-0199. a@b @c.d 4539148803436468"
     spans = [(text[a:b], kind) for a, b, kind in personal_data.rule_spans(text)]
