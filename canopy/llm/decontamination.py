@@ -69,7 +69,7 @@ def template_windows(vocabulary: Vocabulary, texts: list[str | None], sizes: lis
 
 
 class Windows:
-    """Columns id, position, size, template (or exact words) and slots (hashes of the words behind placeholders) for batches of (id, text)."""
+    """Columns id, position, size, template (or exact words) slots (hashes of the words behind placeholders) and names (which of these are names) for batches of (id, text)."""
 
     def __init__(self, sizes: list[int] | None, size: int, seen: np.ndarray | None = None):
         self.sizes, self.size, self.seen, self.vocabulary = sizes, size, seen, None
@@ -89,11 +89,15 @@ class Windows:
             bit = template & (FILTER_BITS - 1)
             keep = self.seen[bit >> 3] >> (bit & 7) & 1 > 0
         pick = [x[keep] for x in (text, position, size, template, start, exact)]
-        slots = [[] if same else word.view("i8")[a : a + n][kind[a : a + n] != LITERAL].tolist() for a, n, same in zip(pick[4], pick[2], pick[5])]
-        return {"id": [rows["id"][i] for i in pick[0]], "position": pick[1].tolist(), "size": pick[2].tolist(), "template": pick[3].tolist(), "slots": slots}
+        slots, names = [], []
+        for a, n, same in zip(pick[4], pick[2], pick[5]):
+            behind = a + np.flatnonzero(kind[a : a + n] != LITERAL) if not same else np.zeros(0, np.int64)
+            slots.append(word.view("i8")[behind].tolist())
+            names.append((kind[behind] == NAME).tolist())
+        return {"id": [rows["id"][i] for i in pick[0]], "position": pick[1].tolist(), "size": pick[2].tolist(), "template": pick[3].tolist(), "slots": slots, "names": names}
 
 
-WINDOW_SCHEMA = "id long, position long, size long, template long, slots array<long>"
+WINDOW_SCHEMA = "id long, position long, size long, template long, slots array<long>, names array<boolean>"
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage: float = 0.5, passage: int = 13) -> DataFrame:
@@ -101,8 +105,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, covera
 
     ``docs`` (doc_id, text) and ``benchmark`` (item_id, text) may have other columns. Texts are put in
     canonical form, and windows of ``window`` words are joined on the hash of their templates or of their exact words. Windows of one
-    document and item at the same distance from each other belong to one occurrence; in this each slot value of the
-    item must always stand for the same value in the document, otherwise the occurrence is chance and is dropped.
+    document and item at the same distance from each other belong to one occurrence. In this a name of the item should
+    always stand for the same name in the document; where it does not, the windows that hold it are left out unless they are exact.
+    Numbers and units may be equal by chance in the item, so each may change on its own.
     coverage is the share of the item's windows found; reworded says that slot values differ from the item's.
     Null and empty texts hold nothing and are held by nothing. Rows with equal ids count as one text; null ids are left out.
     """
@@ -116,19 +121,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, covera
         seen[row.byte] = row.mask
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
     found = map_batches(texts, Windows(sizes, window, seen), WINDOW_SCHEMA)
-    known = items.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "size", "template", F.col("slots").alias("item_slots"))
-    matches = saved(found.join(known, ["template", "size"]).select(F.col("id").alias("doc_id"), "item_id", "item_position", (F.col("position") - F.col("item_position")).alias("at"), F.arrays_zip("item_slots", "slots").alias("slots")), "decontamination")
+    known = items.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "size", "template", F.col("slots").alias("item_slots"), F.col("names").alias("item_names"))
+    matches = saved(found.join(known, ["template", "size"]).select(F.col("id").alias("doc_id"), "item_id", "item_position", (F.col("position") - F.col("item_position")).alias("at"), F.arrays_zip("item_slots", "slots", "item_names").alias("slots")), "decontamination")
     occurrence = ["doc_id", "item_id", "at"]
-    slots = matches.select(*occurrence, F.explode("slots").alias("s")).select(*occurrence, "s.*").distinct()
-    changed = slots.groupBy(*occurrence, "item_slots").agg(F.count("*").alias("values"), F.bool_or(F.col("slots") != F.col("item_slots")).alias("reworded"))
-    changed = changed.groupBy(*occurrence).agg(F.max("values").alias("values"), F.bool_or("reworded").alias("reworded"))
+    names = matches.select(*occurrence, "item_position", F.explode("slots").alias("s")).select(*occurrence, "item_position", "s.*").where("item_names")
+    unsteady = names.groupBy(*occurrence, "item_slots").agg((F.min("slots") < F.max("slots")).alias("unsteady")).where("unsteady")
+    chance = names.join(unsteady, [*occurrence, "item_slots"], "left_semi").select(*occurrence, "item_position").distinct()
+    changed = F.exists("slots", lambda s: s["slots"] != s["item_slots"])
+    same, other = (matches.where(w).select(*occurrence, "item_position", changed.alias("reworded")) for w in (~changed, changed))
+    fitting = same.union(other.join(chance, [*occurrence, "item_position"], "left_anti"))
     lengths = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("position").alias("windows"))
-    consistent = matches.select(*occurrence, "item_position").distinct().join(changed, occurrence, "left").where("coalesce(values, 1) = 1")
+    fitting = fitting.groupBy(*occurrence, "item_position").agg(F.bool_or("reworded").alias("reworded"))
     # Windows of one unbroken passage have the same distance to their rank.
     rank = F.row_number().over(Window.partitionBy(*occurrence).orderBy("item_position"))
     unbroken = Window.partitionBy(*occurrence, "before")
-    runs = consistent.withColumn("before", F.col("item_position") - rank).withColumn("run", F.count("*").over(unbroken))
-    held = runs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_position").alias("held"), F.max("run").alias("run"), F.bool_or(F.coalesce("reworded", F.lit(False))).alias("reworded"))
+    runs = fitting.withColumn("before", F.col("item_position") - rank).withColumn("run", F.count("*").over(unbroken))
+    held = runs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_position").alias("held"), F.max("run").alias("run"), F.bool_or("reworded").alias("reworded"))
     share = F.col("held") / F.col("windows")
     enough = (share >= coverage) | (F.col("run") + window - 1 >= max(passage, window))
     return held.join(lengths, "item_id").where(enough).select("doc_id", "item_id", share.alias("coverage"), "reworded")

@@ -134,6 +134,14 @@ def test_decontamination_finds_passages_of_long_items(spark):
     assert found == {0: 43 / 93, 1: 6 / 93}
 
 
+def test_decontamination_lets_equal_numbers_change_apart(spark):
+    item = "the farmer puts 3 apples into every basket and then lays 3 pears on top before the baskets go to the market"
+    text = f"{prose(1, 20)} {item.replace('3', '4', 1).replace('3', '7')} {prose(2, 20)}"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.contamination(rows_of(spark, [text]), benchmark).collect()
+    assert [(r.item_id, r.coverage, r.reworded) for r in found] == [(1, 1.0, True)]
+
+
 def test_personal_data_rules():
     text = "x ann@mail.example.com, 10.0.0.300 10.0.0.30, 4539 1488 0343 6467 +1 (555) 010-0199. a@b @c.d 4539148803436468"
     spans = [(text[a:b], kind) for a, b, kind in personal_data.rule_spans(text)]
