@@ -76,9 +76,10 @@ class LanguageModel:
             rows[which, -1] = 1
         return rows
 
-    def predict(self, vocabulary: Vocabulary, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def predict(self, vocabulary: Vocabulary, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """Main language of each text, its share, and how certain the words' own labels are on average."""
         if not self.labels:
-            return ["und"] * len(texts), [0.0] * len(texts)
+            return ["und"] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         codes, counts = vocabulary.read(texts)
         rows, labels = vocabulary.rows, len(self.labels)
         codes = codes[(heard := rows[codes, -1] > 0)]
@@ -89,6 +90,7 @@ class LanguageModel:
         of = np.repeat(np.arange(len(texts)), -(-counts // SEQUENCE))
         starts, sizes = (np.cumsum(counts) - counts)[of] + pieces, np.minimum(SEQUENCE, counts[of] - pieces)
         order, mass = np.argsort(-sizes, kind="stable"), np.zeros((len(texts), labels))
+        certain = np.zeros(len(texts))
         for first in range(0, len(order), 512):
             group = order[first : first + 512]
             steps = np.arange(sizes[group[0]])[:, None]
@@ -97,11 +99,13 @@ class LanguageModel:
             potentials = np.exp(np.clip(score - score.max(2, keepdims=True), -50, 0))
             marginals, _ = forward_backward(potentials, np.exp(self.change), inside.sum(1))
             np.add.at(mass, of[group], (marginals * inside[:, :, None]).sum(0))
+            np.add.at(certain, of[group], (marginals.max(2) * inside).sum(0))
         total = mass.sum(1)
         best = mass.argmax(1)
         return (
             [self.labels[b] if n else "und" for b, n in zip(best, total)],
             [min(1.0, float(mass[i, b] / n)) if n else 0.0 for i, (b, n) in enumerate(zip(best, total))],
+            (certain / np.maximum(total, 1e-300)).tolist(),
         )
 
 
@@ -169,7 +173,7 @@ class Reader:
     def __init__(self, shared: Broadcast[LanguageModel]):
         self.shared, self.vocabulary = shared, None
 
-    def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
         self.vocabulary = self.vocabulary or Vocabulary(self.shared.value.word_properties)
         return self.shared.value.predict(self.vocabulary, texts)
 
@@ -184,18 +188,24 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     reader = Reader(docs.sparkSession.sparkContext.broadcast(model))  # its size is set by BUCKETS
 
     def named(rows: dict[str, list]) -> dict[str, list]:
-        names, scores = reader(rows["text"])
+        names, scores, _ = reader(rows["text"])
         return {"doc_id": rows["doc_id"], "lang_pred": names, "score": scores}
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), named, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without the rows that have no letter or no language with a share of at least ``least_score``."""
-    reader = Reader(docs.sparkSession.sparkContext.broadcast(model))
+def in_known_language(docs: DataFrame, model: LanguageModel, least_certainty: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that have no letter, or whose words get labels of less than ``least_certainty`` on average.
+
+    A text may mix any number of languages. If no language was learned, all rows with a letter are kept.
+    """
+    reader, learned = Reader(docs.sparkSession.sparkContext.broadcast(model)), bool(model.labels)
 
     def kept(rows: dict[str, list]) -> dict[str, list]:
-        known = [i for i, (name, score) in enumerate(zip(*reader(rows["text"]))) if name != "und" and score >= least_score]
+        if not learned:
+            known = [i for i, text in enumerate(rows["text"]) if any(map(str.isalpha, text or ""))]
+        else:
+            known = [i for i, (name, _, certainty) in enumerate(zip(*reader(rows["text"]))) if name != "und" and certainty >= least_certainty]
         return {column: [values[i] for i in known] for column, values in rows.items()}
 
     return map_batches(docs, kept, docs.schema)

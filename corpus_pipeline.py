@@ -12,7 +12,7 @@ from canopy.sources.storage import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or without a main language."""
+    """Drop documents without letters or whose words fit no known language."""
     return language.in_known_language(docs, language.learn(docs))
 
 

@@ -176,6 +176,19 @@ def test_language_held_out(spark):
     assert {r.lang_pred for r in language.identify(docs.limit(3), nothing).collect()} <= {"und"}
 
 
+def test_texts_in_several_languages_are_kept(spark):
+    words = {"en": "the of and that with from this have", "de": "der und nicht eine mit sich auch über", "fr": "les des est dans pour que une sur"}
+    chance = random.Random(0)
+    texts = [" ".join(chance.choice(words[lang].split()) for _ in range(30)) for _ in range(40) for lang in words]
+    model = language.learn(rows_of(spark, texts, [*words] * 40).withColumnRenamed("source", "lang"))
+    mixed = rows_of(spark, [" ".join(texts[:3]), " ".join(texts[:2]), texts[0], "12 ?!", None])
+    kept = lambda model: sorted(r.doc_id for r in language.in_known_language(mixed, model).collect())
+    assert kept(model) == [0, 1, 2]
+    assert kept(language.LanguageModel([], {}, np.zeros((language.BUCKETS, 0)), np.zeros((0, 0)))) == [0, 1, 2]
+    # Words that could as well be of any language.
+    assert kept(language.LanguageModel([*words], {}, np.zeros((language.BUCKETS + 3, 3)), np.zeros((3, 3)))) == []
+
+
 def test_marginals_match_all_labellings():
     chance = np.random.default_rng(1)
     potentials, change = chance.random((4, 1, 3)) + 0.1, chance.random((3, 3)) + 0.1
