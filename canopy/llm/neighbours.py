@@ -26,8 +26,27 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
-def first_lists(vectors: DataFrame, orders: int, seed: int, k: int, floor: float) -> DataFrame:
-    """Edges (a, b, cosine) to start from: up to ``k`` for each vector from each of ``orders`` orders.
+def spanning_pairs(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer pairs of rows than there are rows, which join all that the symmetric matrix ``linked`` joins."""
+    left, a, b = np.ones(len(linked), bool), [], []
+    for root in range(len(linked)):
+        reached = [root] if left[root] else []
+        left[root] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(linked[at] & left).tolist()
+            left[new] = False
+            a += [at] * len(new)
+            b += new
+            reached += new
+    return np.array(a, np.int64), np.array(b, np.int64)
+
+
+def first_lists(vectors: DataFrame, orders: int, seed: int, k: int, threshold: float, floor: float) -> DataFrame:
+    """Edges (a, b, cosine) to start from: up to ``k`` for each vector from each of ``orders`` orders, and links that join groups.
+
+    A list can be full of links within one dense group. So that links to other groups are not lost with it, all
+    vectors that are compared at once and joined by links of at least ``threshold`` are joined by edges too.
 
     Each order sorts the vectors by the sides of random hyperplanes on which they lie, so near ones tend to stand
     close together. Each vector is compared with the ``BLOCK`` or more before and after it; a task works through its range of the
@@ -53,26 +72,31 @@ def first_lists(vectors: DataFrame, orders: int, seed: int, k: int, floor: float
         return [rows[row], columns[pick[row, place]], value[row, place]]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        old_ids, old = np.zeros(0, np.int64), None
+        old_ids, old, old_linked = np.zeros(0, np.int64), None, None
         for batch in batches:
             ids, rows = batch.column("id").to_numpy(), unit_rows(batch.column("x")) if batch.num_rows else None
             for at in range(0, len(ids), BLOCK):
                 new_ids, new = ids[at : at + BLOCK], rows[at : at + BLOCK]
                 inner = new @ new.T
                 np.fill_diagonal(inner, -1)
-                found = [best(inner, new_ids, new_ids)]
+                found, both_ids, both, linked = [best(inner, new_ids, new_ids)], new_ids, new, inner >= threshold
+                new_linked = linked
                 if old is not None:
                     across = new @ old.T
                     found += [best(across, new_ids, old_ids), best(across.T, old_ids, new_ids)]
+                    both_ids, both = np.concatenate([new_ids, old_ids]), np.concatenate([new, old])
+                    linked = np.block([[new_linked, across >= threshold], [across.T >= threshold, old_linked]])
+                left, right = spanning_pairs(linked)
+                found.append([both_ids[left], both_ids[right], (both[left] * both[right]).sum(1)])
                 a, b, cosine = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b), "cosine": cosine})
-                old_ids, old = new_ids, new
+                old_ids, old, old_linked = new_ids, new, new_linked
 
     element = vectors.schema["x"].dataType.simpleString()
     placed = saved(vectors.select("id", "x").mapInArrow(sides, f"id long, x {element}, places array<bigint>"), "neighbours")
     each = placed.select("id", "x", F.posexplode("places").alias("order", "place"))
     key = ["order", "place", "id"]
-    return each.repartitionByRange(*key).sortWithinPartitions(*key).select("id", "x").mapInArrow(compare, EDGES).where("a <> b").distinct()
+    return each.repartitionByRange(*key).sortWithinPartitions(*key).select("id", "x").mapInArrow(compare, EDGES).where("a <> b").groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
 
 
 def cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -159,6 +183,12 @@ def true_links(vectors: DataFrame, queries: list, threshold: float) -> dict[int,
     return {r.id: r.n for r in found.collect()}
 
 
+def mean_recall(found: dict[int, int], truth: dict[int, int]) -> float:
+    """The share of its links that was found for a vector, on average over the vectors with links; each counts the same."""
+    shares = [found.get(i, 0) / n for i, n in truth.items() if n]
+    return sum(shares) / len(shares) if shares else 1.0
+
+
 def usable(x: Column) -> Column:
     """Whether a vector has a direction: not null, not zero, and all components finite."""
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -172,7 +202,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall: float
     the smallest vec_id reachable by links, and kept marks the vector that has this id. Equal vectors are compared as one.
     A neighbour graph is started from sorted orders, refined by neighbours of neighbours, cut at the threshold, and
     counted within its components. Then ``audited`` vectors are compared with all others: while less than
-    ``recall`` of their links was found, more orders are added. Links found are exact.
+    ``recall`` of a vector's links was found on average, more orders and longer lists are added, and if the last try
+    misses it too, a RuntimeError is raised. Links found are exact.
 
     Vectors that are null, zero, hold null or non-finite components, or have another length than most, link with nothing. Rows
     with a null vec_id are left out. Repeated rows link with each other like other equal vectors.
@@ -197,14 +228,16 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall: float
     orders = max(4, math.ceil(math.log(0.02) / math.log(1 - min(chance, 0.9))))
     edges = None
     for seed in range(5):
-        more = first_lists(vectors, orders << seed, seed, k, floor)
-        edges = descend(saved(edges.union(more).distinct() if edges else more, "neighbours"), vectors, threshold, floor, k)
+        more = first_lists(vectors, orders << seed, seed, k << seed, threshold, floor)
+        edges = descend(saved(edges.union(more).groupBy("a", "b").agg(F.max("cosine").alias("cosine")) if edges else more, "neighbours"), vectors, threshold, floor, k << seed)
         linked = connected_components(edges.where(F.col("cosine") >= threshold)).withColumnRenamed("node", "id")
         members = saved(linked.join(vectors, "id"), "neighbours")
         links = saved(count_links(members, threshold).join(linked, "id"), "neighbours")
         found = {r.id: r.n_links for r in links.where(F.col("id").isin(list(truth))).collect()}
-        if sum(found.values()) >= recall * sum(truth.values()):
+        if (reached := mean_recall(found, truth)) >= recall:
             break
+    else:
+        raise RuntimeError(f"only {reached:.3f} of the links of a vector were found on average, {recall} are asked for")
     known = groups.join(links, "id", "left").select("key", (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     joined = keyed.select("vec_id", "key").join(known, "key", "left")
     component = F.coalesce("component_id", "vec_id")

@@ -40,6 +40,22 @@ def test_links_match_all_pairs(spark, near):
     assert neighbours.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_dense_groups_are_linked_with_each_other(spark):
+    chance = np.random.default_rng(2)
+    pairs = np.linalg.qr(chance.normal(size=(64, 64)))[0].reshape(32, 2, 64)[:10]
+    # Two groups of 30 near-copies each, with a cosine of 0.93 between them, ten times; and one large group.
+    rows = [x + 0.001 * chance.normal(size=64) for a, b in pairs for x in (a, 0.93 * a + (1 - 0.93**2) ** 0.5 * b) for _ in range(30)]
+    rows += [np.ones(64) + 0.001 * chance.normal(size=64) for _ in range(1200)]
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in neighbours.near_duplicates(vectors).collect()}
+    assert all(found[i].n_links == 59 and found[i].component_id == i // 60 * 60 for i in range(600))
+
+
+def test_recall_counts_every_vector_the_same():
+    assert neighbours.mean_recall({1: 1000, 2: 0}, {1: 1000, 2: 1, 3: 1, 4: 0}) == pytest.approx(1 / 3)
+    assert neighbours.mean_recall({}, {1: 0}) == 1
+
+
 def test_page_verdicts(spark):
     rules = {"net/": "allow", "bad.net/x/": "block"}
     link = lambda *to: "".join(f'<a HREF="https://{t}/p">' for t in to)
