@@ -20,9 +20,15 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-#: Loose forms that may be personal data: runs of 7 digits or more with separators, and addresses written out.
-NUMBERS = re.compile(r"[+(]{0,2}[0-9](?:[ ().,/-]{0,3}[0-9]){6,30}")
+#: Loose forms that may be personal data: groups of digits with separators, four short ones in a row, and addresses written out.
+NUMBERS = re.compile(r"[0-9](?:[ ().,/-]{0,3}[0-9])+")
+GROUP = re.compile(r"[0-9]+")
+#: Digits of the shortest phone number and of the longest card number.
+FEWEST, MOST = 7, 19
+PARTS = re.compile(r"(?<![0-9])(?=([0-9]{1,3}(?:(?:[ ().,/-]{1,3}| ?\[(?:\.|dot)\] ?| ?\(dot\) ?)[0-9]{1,3}){3})(?![0-9]))")
 ADDRESS = re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}){1,8}")
+#: Digits next to a span that could belong to the same number.
+GOES_ON, CAME_BEFORE = re.compile(r"[ ().-]{0,2}[0-9]"), re.compile(r"[0-9][ ().-]{0,2}$")
 AT = re.compile(r"@|\(at\)|\[at\]")
 
 Span = tuple[int, int, str]
@@ -58,12 +64,29 @@ def rule_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def number_spans(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """All spans from one group of digits to the same or a later one that have as many digits as a phone or card number."""
+    groups, found = [m.span() for m in GROUP.finditer(text, start, end)], []
+    for i, (first, _) in enumerate(groups):
+        digits, opened = 0, first
+        while opened > max(0, first - 2) and text[opened - 1] in "+(":
+            opened -= 1
+        for a, b in groups[i:]:
+            digits += b - a
+            if digits > MOST:
+                break
+            if digits >= FEWEST:
+                found.append((opened, b))
+    return found
+
+
 def candidates(text: str) -> list[Span]:
     """Overlapping proposals: nearly all personal data is among them, and much else."""
     found = [(*m.span(), "email") for m in ADDRESS.finditer(text)] if AT.search(text) else []
     if DIGIT.search(text):
+        found += [(*m.span(1), "ip") for m in PARTS.finditer(text)]
         for m in NUMBERS.finditer(text):
-            found += [(*m.span(), kind) for kind in ("ip", "card", "phone")]
+            found += [(*span, kind) for span in number_spans(text, *m.span()) for kind in ("card", "phone")]
     return found
 
 
@@ -75,9 +98,10 @@ def span_features(text: str, span: Span) -> list[float]:
     digits = "".join(DIGIT.findall(body))
     return [
         KINDS.index(kind), sum(groups), len(groups), max(groups), groups[0], groups[-1],
-        *(body.count(c) for c in ("+", "(", " ", "-", ".", "/", "@")),
+        *(body.count(c) for c in ("+", "(", " ", "-", ".", "/", "@", ",")),
         kind == "card" and passes_luhn(digits), len(groups) == 4 and small_parts(".".join(re.findall("[0-9]+", body))),
         len(body), any(c.isalnum() for c in before[-1:]), any(c.isalnum() for c in after[:1]), any(c in "\"'=#$" for c in before + after), before[-1:] in ("", "\n"),
+        bool(GOES_ON.match(text, end, end + 3)), bool(CAME_BEFORE.search(text[max(0, start - 3) : start])),
     ]
 
 
@@ -117,7 +141,7 @@ def learn(docs: DataFrame, most_documents: int = 20000, precision: float = 0.98)
 
     No labels are needed: spans that the exact rules confirm are examples of personal data, once as they stand and
     once in another spelling, so that the trees learn format and context beyond the rules; all other
-    candidates are counter-examples. On a third of the texts, which the trees do not see, each kind gets the lowest threshold that
+    candidates are counter-examples, also parts of a number, and spans over two when it stands in a list. On a third of the texts, which the trees do not see, each kind gets the lowest threshold that
     reaches ``precision``. With too few examples only the rules are used.
     """
 
@@ -133,7 +157,15 @@ def learn(docs: DataFrame, most_documents: int = 20000, precision: float = 0.98)
                 rules, apart = rule_spans(text), xxhash.xxh32_intdigest(text.encode()) % 3 == 0
                 for span in rules:
                     add(text, span, True, apart)
-                    add(*respelled(text, span), True, apart)
+                    other, (start, end, kind) = respelled(text, span)
+                    add(other, (start, end, kind), True, apart)
+                    if kind == "phone":
+                        listed, second = f"{other[:end]}, {other[start:]}", end + 2
+                        real = {(start, end), (second, second + end - start)}
+                        add(listed, (second, second + end - start, kind), True, apart)
+                        for wrong in candidates(listed):
+                            if wrong[2] == kind and wrong[:2] not in real and wrong[0] < second + end - start and wrong[1] > start:
+                                add(listed, wrong, False, apart)
                 confirmed = {s for a, b, _ in rules for s in (a, b)}
                 for span in candidates(text):
                     if not confirmed & set(span[:2]):

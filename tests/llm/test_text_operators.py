@@ -162,6 +162,24 @@ def test_personal_data_model_adds_other_spellings(spark):
     assert personal_data.learn(docs.limit(0)).spans("a@b.example 1") == [(0, 11, "email")]
 
 
+def test_numbers_in_lists_are_proposed_one_by_one():
+    # Invented numbers and addresses.
+    for text, wanted in {
+        "555-010-0199, 555-010-0200, 555-010-0201": ["555-010-0199", "555-010-0200", "555-010-0201"],
+        "2024-01-05 (555) 010-0199": ["(555) 010-0199"],
+        "at 10 . 0 . 0 . 1 or 10[.]0[.]0[.]2": ["10 . 0 . 0 . 1", "10[.]0[.]0[.]2"],
+    }.items():
+        assert set(wanted) <= {text[a:b] for a, b, _ in personal_data.candidates(text)}
+
+
+def test_phone_numbers_in_lists_are_found(spark):
+    # Invented numbers.
+    texts = [f"{prose(i, 8)} +{200 + i}-01{i % 10}-0{i:03d} {prose(i, 3)} order {i:03d}-{i} of 20{i % 90 + 10}-01-02" for i in range(300)]
+    model = personal_data.learn(rows_of(spark, texts))
+    text = "call 555-010-0199, 555-010-0200, 555-010-0201 today"
+    assert [text[a:b] for a, b, _ in model.spans(text)] == ["555-010-0199", "555-010-0200", "555-010-0201"]
+
+
 def test_language_held_out(spark):
     english, german = "the of and that with from this have".split(), "der und nicht eine mit sich auch über".split()
     chance = random.Random(0)
