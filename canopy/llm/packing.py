@@ -61,6 +61,17 @@ def tail_cuts(total: int, length: int) -> np.ndarray:
     return full * length + np.cumsum([0, *sizes])
 
 
+def queue_bases(placed: DataFrame) -> DataFrame:
+    """(part, source, queue, base): tokens of the queue before each row of ``placed`` (part, source, n, queue), ordered by part and source.
+
+    A queue can hold about as many sources as there are documents, so only the sums of its parts are ordered in one task.
+    """
+    sums = placed.groupBy("queue", "part").agg(F.sum("n").alias("all"))
+    earlier = sums.select("queue", "part", (F.sum("all").over(Window.partitionBy("queue").orderBy("part")) - F.col("all")).alias("earlier"))
+    within = F.sum("n").over(Window.partitionBy("queue", "part").orderBy("source")) - F.col("n")
+    return placed.withColumn("within", within).join(earlier, ["queue", "part"]).select("part", "source", "queue", (F.col("earlier") + F.col("within")).alias("base"))
+
+
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int = 4096, targets: dict[str | None, float] | None = None) -> DataFrame:
     """Pack all ``docs`` (doc_id, text, source, any other columns) into sequences of at most ``length`` tokens.
 
@@ -87,8 +98,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int = 40
     plan, cuts = schedule(tokens, weights, length), tail_cuts(total, length)
     queues = docs.sparkSession.createDataFrame([(s, i) for i, s in enumerate(names)], "source string, queue int")
     placed = parts.join(queues, parts.source.eqNullSafe(queues.source), "left").select("part", parts.source, "n", F.coalesce("queue", F.lit(len(names))).alias("queue"))
-    before = F.sum("n").over(Window.partitionBy("queue").orderBy("part", "source")) - F.col("n")
-    bases = saved(placed.select("part", F.col("source").alias("of"), "queue", before.alias("base")), "packing")
+    bases = saved(queue_bases(placed).withColumnRenamed("source", "of"), "packing")
     located = coded.join(bases, (coded.part == bases.part) & coded.source.eqNullSafe(F.col("of"))).select("doc_id", "source", "ids", "queue", (F.col("base") + F.col("before")).alias("at"))
 
     def cut(rows: dict[str, list]) -> dict[str, list]:

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from canopy.llm import decontamination, language, licenses, packing, personal_data, simhash, toxicity
@@ -65,6 +66,20 @@ def test_packing_of_nothing(spark, tokenizer_path):
     assert packing.pack(rows_of(spark, []), tokenizer_path).count() == 0
 
 
+def test_many_sources_of_a_queue_are_ordered_in_several_tasks(spark):
+    rows = [(part, f"s{i:03d}" if i else None, part + i, 0) for part in range(20) for i in range(50)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        placed = spark.createDataFrame(rows, "part int, source string, n long, queue int")
+        found = packing.queue_bases(placed).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    before = np.cumsum([0, *(n for _, _, n, _ in rows)])
+    assert {(r.part, r.source): r.base for r in found} == {row[:2]: b for row, b in zip(rows, before.tolist())}
+    assert len({r.task for r in found}) > 1
+
+
 def reachable(links, nodes):
     least = {n: n for n in nodes}
     for _ in nodes:
