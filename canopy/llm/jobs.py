@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import decontamination, hosts, language, licenses, neighbours, packing, personal_data, sharding, simhash, toxicity
+from canopy.llm import clusters, decontamination, hosts, language, licenses, manifest, neighbours, packing, personal_data, sharding, simhash, toxicity, warc
 from canopy.llm.common import table
 
 
@@ -89,3 +90,24 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates each vector has, and the group it belongs to."""
     return neighbours.near_duplicates(table(spark, tables_dir, "embeddings"))
+
+
+def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents, checked against a copy in which a seventh of them has one character more in ``n_chars``."""
+    docs = table(spark, tables_dir, "documents")
+    row = lambda n_chars: manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    leaf = row(F.col("n_chars"))
+    found = F.when(changed, row(F.col("n_chars") + 1)).otherwise(leaf)
+    return manifest.prove(docs.select("doc_id", F.col("lang").alias("part"), leaf.alias("leaf"), found.alias("found")))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with exact distances."""
+    return clusters.cluster(table(spark, tables_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, then read the archives back: what each record holds or refers to."""
+    path = warc.new_archive(table(spark, tables_dir, "pages"), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.read(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
