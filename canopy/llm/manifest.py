@@ -92,13 +92,13 @@ def _segments(nodes: DataFrame, levels: int, extra: tuple[str, ...] = ()) -> Dat
     return saved(map_batches(lists, build, ", ".join(f"{c} {types[c]}" for c in columns) + ", levels int, log array<string>, root string"), "manifest")
 
 
-def _below_root(segments: DataFrame, most: int, levels: int) -> DataFrame:
-    """``segments`` with ``above``, the way from each one's root to that of its tree, and ``top``, the latter. ``most``: leaves of the largest tree."""
+def _over(segments: DataFrame, most: int, levels: int) -> DataFrame:
+    """(tree, block, above, top): the way from each segment's root to that of its tree, and the latter. ``most``: leaves of the largest tree."""
+    runs = segments.select("tree", "block", "leaves", "root")
     if most <= 1 << levels:
-        return segments.withColumns({"above": F.array().cast("array<string>"), "top": F.col("root")})
-    runs = segments.select("tree", F.col("block").alias("at"), F.shiftright(F.col("leaves") + ((1 << levels) - 1), levels).alias("leaves"), F.col("root").alias("digest"))
-    upper = _ways(runs, -(-most >> levels), levels).select("tree", F.col("at").alias("block"), F.col("way").alias("above"), "top")
-    return segments.join(upper, ["tree", "block"])
+        return runs.select("tree", "block", F.array().cast("array<string>").alias("above"), F.col("root").alias("top"))
+    runs = runs.select("tree", F.col("block").alias("at"), F.shiftright(F.col("leaves") + ((1 << levels) - 1), levels).alias("leaves"), F.col("root").alias("digest"))
+    return _ways(runs, -(-most >> levels), levels).select("tree", F.col("at").alias("block"), F.col("way").alias("above"), "top")
 
 
 def _ways(nodes: DataFrame, most: int, levels: int) -> DataFrame:
@@ -114,7 +114,8 @@ def _ways(nodes: DataFrame, most: int, levels: int) -> DataFrame:
                     out[name].append(value)
         return out
 
-    return map_batches(_below_root(_segments(nodes, levels), most, levels), walk, "tree long, at long, way array<string>, top string")
+    segments = _segments(nodes, levels)
+    return map_batches(segments.join(_over(segments, most, levels), ["tree", "block"]), walk, "tree long, at long, way array<string>, top string")
 
 
 def _checked(rows: dict[str, list]) -> dict[str, list]:
@@ -148,12 +149,15 @@ def prove(leaves: DataFrame, levels: int = BUILDER_LEVELS) -> DataFrame:
     parts = saved(ordered.groupBy(F.col("part").alias("of")).agg(F.min("position").alias("tree"), F.count("*").alias("leaves")), "manifest")
     placed = ordered.join(parts, ordered.part.eqNullSafe(parts.of)).select("tree", (F.col("position") - F.col("tree")).alias("at"), "leaves", F.col("leaf").alias("digest"), "doc_id", "found")
     most, count = parts.agg(F.coalesce(F.max("leaves"), F.lit(0)), F.count("*")).first()
-    segments = _below_root(_segments(placed, levels, ("doc_id", "found")), most, levels)
+    segments = _segments(placed, levels, ("doc_id", "found"))
+    over = saved(_over(segments, most, levels), "manifest")
 
-    subroots = segments.select("tree", F.col("top").alias("digest")).distinct()
+    subroots = over.select("tree", F.col("top").alias("digest")).distinct()
     subroots = saved(global_positions(subroots, [F.col("tree")]).withColumn("position", F.col("position") - 1), "manifest")
     nodes = subroots.select(F.lit(0).cast("long").alias("tree"), F.col("position").alias("at"), F.lit(count).cast("long").alias("leaves"), "digest")
     further = _ways(nodes, count, levels).select(F.col("at").alias("position"), F.col("way").alias("further"), F.col("top").alias("root_of_all"))
     further = further.join(subroots.select("position", "tree"), "position").drop("position")
-    whole = segments.join(further, "tree").select("levels", "log", "doc_id", "found", F.concat("above", "further").alias("above"), F.col("top").alias("subroot"), F.col("root_of_all").alias("top"))
+    # The logs are joined once and by run, since one tree can hold most of them.
+    over = over.join(further, "tree").select("tree", "block", F.concat("above", "further").alias("above"), F.col("top").alias("subroot"), F.col("root_of_all").alias("top"))
+    whole = segments.join(over, ["tree", "block"])
     return map_batches(whole, _checked, "doc_id long, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean")
