@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from canopy.sources.schemas import REQUIRED, SCHEMAS
 from canopy.sources.sinks import clustered_write
-from canopy.sources.storage import is_committed, new_run_dir, read_back, write_once
-from canopy.sources.tables import distinct_rows, keys_are_unique, mark_keys_unique, table_path
+from canopy.sources.storage import finished_dir, new_run_dir, read_back, write_once
+from canopy.sources.tables import keys_are_unique, mark_keys_unique, table_path
 
 # Values of columns that a raw file may lack; an explicit NULL stays NULL.
 COLUMN_DEFAULTS = {
@@ -23,8 +23,6 @@ COLUMN_DEFAULTS = {
     },
 }
 
-COUNT_SCHEMA = "table_name string, rows_read bigint, distinct_ids bigint, rows_loaded bigint, rows_rejected bigint"
-
 NATURAL_KEYS = {"farms": ["slug"], "lots": ["farm_id", "lot_number"], "trees": ["tree_code"]}
 
 
@@ -103,9 +101,8 @@ def load_plantation_tables(
     Clean tables are written as ``<target_dir>/<table>.parquet`` in farm and
     lot ranges and marked as unique by id, so every job can read the target
     folder as its tables folder without a de-duplication shuffle.  When the target already
-    holds a finished load it is left as it is; each table is written in one
-    commit, so a rerun after a stop finishes the missing tables only.
-    Returns one row of counts per table.
+    holds a finished load it is left as it is; a rerun after a stop finishes
+    the missing tables only.  Returns one row of counts per table, as stored with the load.
     """
     target_dir = target_dir or new_run_dir(spark, "load_plantation_tables")
     clean: dict[str, DataFrame] = {}
@@ -113,29 +110,25 @@ def load_plantation_tables(
     layout = {"farms": ["id"], "lots": ["farm_id", "id"], "trees": ["farm_id", "lot_id", "id"]}
     counts = []
     for table in ("farms", "lots", "trees"):
-        raw = typed_scan(spark, tables_dir, table)
-        rows = distinct_rows(raw, "id")
-        checked = validate(table, rows, {fk: clean[p] for fk, p in parents_of[table].items()})
-        path = f"{target_dir}/{table}.parquet"
-        if not is_committed(spark, path):
-            # The checked rows are written once and both outputs read from them.
-            write_once(checked, f"{target_dir}/_checked/{table}")
+        path, counts_path = f"{target_dir}/{table}.parquet", f"{target_dir}/_counts/{table}"
+        if not (finished_dir(spark, path) and finished_dir(spark, counts_path)):
+            # The checked rows are written once; both outputs and the counts come from them.
+            raw = typed_scan(spark, tables_dir, table)
+            rows = raw.repartition("id").groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+            write_once(validate(table, rows, {fk: clean[p] for fk, p in parents_of[table].items()}), f"{target_dir}/_checked/{table}")
             stored = read_back(spark, f"{target_dir}/_checked/{table}")
-            write_once(
-                stored.where(F.size("reasons") > 0).select(F.lit(table).alias("table_name"), "id", "reasons"),
-                f"{target_dir}/quarantine/{table}",
-            )
-            clustered_write(
-                stored.where(F.size("reasons") == 0).drop("reasons"), path, layout[table], layout[table]
-            )
+            rejected = F.size("reasons") > 0
+            write_once(stored.where(rejected).select(F.lit(table).alias("table_name"), "id", "reasons"), f"{target_dir}/quarantine/{table}")
+            clustered_write(stored.where(~rejected).drop("reasons", "copies"), path, layout[table], layout[table])
+            known = stored.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"), F.count("*").alias("distinct_ids"), F.count_if(rejected).alias("rows_rejected"))
+            loaded = known.select(F.lit(table).alias("table_name"), "rows_read", "distinct_ids", (F.col("distinct_ids") - F.col("rows_rejected")).alias("rows_loaded"), "rows_rejected")
+            write_once(loaded, counts_path)
         if not keys_are_unique(spark, path):
             # Loaded rows are one per id, so jobs reading this folder skip de-duplication.
             mark_keys_unique(spark, path)
         clean[table] = read_back(spark, path)
-        read_stats = raw.agg(F.count("*"), F.count_distinct("id")).first()
-        loaded = clean[table].count()
-        counts.append((table, int(read_stats[0]), int(read_stats[1]), int(loaded), int(read_stats[1]) - int(loaded)))
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+        counts.append(read_back(spark, counts_path))
+    return reduce(DataFrame.unionByName, counts)
 
 
 # DuckDB statement of the load counts for a fresh target.

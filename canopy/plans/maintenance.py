@@ -9,13 +9,15 @@ from canopy.operators import maintenance as maint
 from canopy.sources.sinks import clustered_write
 from canopy.sources.storage import (
     current_version,
+    finished_dir,
+    finished_parts,
     input_version,
     new_run_dir,
     next_version,
     output_dir,
-    path_exists,
     publish_version,
     read_back,
+    rows_version,
     write_once,
 )
 from canopy.sources.schemas import TREES
@@ -66,10 +68,10 @@ def tree_records_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
     appended_path = f"{out_dir}/trees_appended"
     delivery = f"batch={input_version(spark, table_path(tables_dir, 'tree_records'))}"
     batch = f"{appended_path}/{delivery}"
-    if not path_exists(spark, batch):
+    if not finished_dir(spark, batch):
         current = t.get("trees", ["tree_code"])
-        if path_exists(spark, appended_path):
-            current = current.unionByName(read_back(spark, appended_path).select("id", "tree_code"))
+        if appended := finished_parts(spark, appended_path):
+            current = current.unionByName(spark.read.parquet(*appended).select("id", "tree_code"))
         accepted, rejected = maint.resolve_tree_records(
             t.get("tree_records"), t.get("farms", ["slug"]), t.get("lots", ["farm_id", "lot_number"]), current
         )
@@ -113,6 +115,7 @@ def registry_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
     before, version = current_version(spark, out_dir), next_version(spark, out_dir)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
+        # The folder is new, so the table lies where it is written.
         write_once(df, f"{version}/{name}")
         return spark.read.schema(df.schema).parquet(f"{version}/{name}")
 
@@ -145,7 +148,7 @@ def _insert_if_absent(spark, tables_dir, name, keys, cols, target, out_dir, job)
     incoming = Tables(spark, tables_dir).raw(name)
     tgt = target if target is not None else spark.createDataFrame([], incoming.schema)
     result = maint.insert_if_absent(tgt.select(*incoming.columns), incoming, keys)
-    out_dir = output_dir(spark, job, out_dir, tables_dir, *(target.inputFiles() if target is not None else ()))
+    out_dir = output_dir(spark, job, out_dir, tables_dir, *(() if target is None or out_dir is None else (rows_version(target),)))
     write_once(result, f"{out_dir}/{name}")
     return read_back(spark, f"{out_dir}/{name}").select(*cols)
 

@@ -2,8 +2,9 @@
 
 Outputs live under the shared folder that the cluster names in
 ``spark.checkpoint.dir``; every run takes a fresh sub-folder, so nothing that
-an earlier run wrote is ever removed or overwritten.  A table is published by
-renaming a finished staging folder, so a reader sees a whole table or none.
+an earlier run wrote is ever removed or overwritten.  A table counts once its
+success marker is there, which Spark writes after all data files, so a reader
+sees a whole table or none, on object stores as well.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -58,13 +62,24 @@ def saved(df: DataFrame, job: str) -> DataFrame:
 
 
 def input_version(spark: SparkSession, path: str) -> str:
-    """Identifies what a folder of tables (or one table) holds now: names, sizes, file counts and times of change."""
-    fs, hpath = hadoop_path(spark, path)
-    found = []
-    for status in fs.listStatus(hpath):
-        summary = fs.getContentSummary(status.getPath())
-        found.append((status.getPath().getName(), status.getModificationTime(), summary.getLength(), summary.getFileCount()))
-    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:16]
+    """Identifies what a folder of tables (or one table) holds now by its files' names, sizes and times of change.
+
+    Spark lists the files, in parallel where they are many, and reads none of them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    known = F.xxhash64("path", "modificationTime", "length")
+    return _fingerprint(files.agg(F.count("*"), F.bit_xor(known), F.sum(known.cast("decimal(38,0)"))))
+
+
+def rows_version(df: DataFrame) -> str:
+    """Identifies the rows of ``df``, whatever their order and wherever they come from."""
+    # As text, columns of any type can be hashed.
+    known = F.xxhash64(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}))
+    return _fingerprint(df.agg(F.count("*"), F.bit_xor(known), F.sum(known.cast("decimal(38,0)"))))
+
+
+def _fingerprint(sums: DataFrame) -> str:
+    return hashlib.sha256(repr(tuple(sums.first())).encode()).hexdigest()[:16]
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None, tables_dir: str, *parameters) -> str:
@@ -107,6 +122,28 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def _attempts(path: str) -> Iterator[str]:
+    """Where a table of ``path`` may lie: there, or beside it if runs before were stopped while they wrote."""
+    yield path.rstrip("/")
+    for n in count(1):
+        yield f"{path.rstrip('/')}-again-{n}"
+
+
+def finished_dir(spark: SparkSession, path: str) -> str | None:
+    """The folder of the finished table of ``path``; None if there is none."""
+    for folder in _attempts(path):
+        if is_committed(spark, folder):
+            return folder
+        if not path_exists(spark, folder):
+            return None
+
+
+def finished_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all finished tables that lie in ``path``, found in one listing."""
+    fs, pattern = hadoop_path(spark, f"{path.rstrip('/')}/*/{SUCCESS_MARKER}")
+    return sorted(str(status.getPath().getParent()) for status in fs.globStatus(pattern) or ())
+
+
 def write_once(
     df: DataFrame,
     path: str,
@@ -115,35 +152,31 @@ def write_once(
     sort_within: list | None = None,
     options: dict | None = None,
 ) -> bool:
-    """Write ``df`` to ``path`` unless a finished table is already there.
+    """Write ``df`` as the table of ``path`` unless a finished one is already there.
 
-    The table is written to a fresh hidden staging folder beside ``path`` and then
-    published with one rename, so ``path`` either holds a whole table or does
-    not exist: a run stopped at any point leaves no partial table behind, and
-    a rerun writes it whole.  Returns True when this call published the table.
+    What a stopped run left at ``path`` is neither read nor removed: the table is
+    then written beside it, where :func:`read_back` finds it.  Returns True when
+    this call wrote the table.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
-        return False
-    parent, _, leaf = path.rstrip("/").rpartition("/")
-    # A leading underscore hides the folder from Spark's file listing and partition discovery.
-    staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex[:12]}"
+    for folder in _attempts(path):
+        if is_committed(spark, folder):
+            return False
+        if not path_exists(spark, folder):
+            break
     writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = writer_df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    writer.save(staging)
-    fs, src = hadoop_path(spark, staging)
-    _, dst = hadoop_path(spark, path)
-    if not fs.exists(dst.getParent()):
-        fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    writer.save(folder)
+    return True
 
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+    """The finished table of ``path``."""
+    return spark.read.format(fmt).load(finished_dir(spark, path) or path)
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:

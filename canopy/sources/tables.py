@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from canopy.sources.schemas import KEYS, SCHEMAS
+from canopy.sources.storage import finished_dir, hadoop_path, path_exists
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,7 +22,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """All raw rows of a landing table, repeated rows included."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    # A landing table may come without the marker of a finished one.
+    return spark.read.schema(SCHEMAS[name]).parquet(finished_dir(spark, path) or path)
 
 
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
@@ -67,16 +70,12 @@ UNIQUE_KEYS_MARKER = "_keys_unique"
 
 def keys_are_unique(spark: SparkSession, path: str) -> bool:
     """True for a table folder whose writer guaranteed one row per key (a loaded, clean table)."""
-    from canopy.sources.storage import path_exists
-
-    return path_exists(spark, f"{path.rstrip('/')}/{UNIQUE_KEYS_MARKER}")
+    return path_exists(spark, f"{finished_dir(spark, path) or path.rstrip('/')}/{UNIQUE_KEYS_MARKER}")
 
 
 def mark_keys_unique(spark: SparkSession, path: str) -> None:
     """Record in a table folder that its rows are unique by key, so readers skip de-duplication."""
-    from canopy.sources.storage import hadoop_path
-
-    fs, marker = hadoop_path(spark, f"{path.rstrip('/')}/{UNIQUE_KEYS_MARKER}")
+    fs, marker = hadoop_path(spark, f"{finished_dir(spark, path)}/{UNIQUE_KEYS_MARKER}")
     fs.create(marker, False).close()
 
 

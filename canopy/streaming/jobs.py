@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canopy.functions.numbers import exact_mean
 from canopy.functions.text import norm_severity
 from canopy.operators import weather as wx
-from canopy.sources.storage import input_version, is_committed, new_run_dir, read_back, write_once
+from canopy.sources.storage import finished_dir, new_run_dir, write_once
 from canopy.sources.tables import Tables
 from canopy.streaming.runner import (
     change_log_writer,
@@ -34,31 +34,22 @@ def _dedupe(stream: DataFrame, key: str = "id") -> DataFrame:
     return stream.dropDuplicates([key])
 
 
+TREE_TOTALS_SCHEMA = "tree_id bigint, total_events bigint, critical_events bigint, unresolved_events bigint, last_event_ts timestamp"
+
+
 def security_events_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-farm event, critical and unresolved totals kept current from the event feed.
 
-    Invalid events (unknown severity) go to a quarantine table; valid ones
-    find their farm through their tree's lot (a stream-static join).
+    Invalid events (unknown severity) go to a quarantine table; valid ones are totalled for each tree, and
+    each epoch appends only the trees it changed. Trees find their farm when the totals are read, through the lots as they are
+    then, so events that came before their tree or lot was registered count as soon as it is.
     """
     out_dir = out_dir or new_run_dir(spark, "security_events_stream")
-    t = Tables(spark, tables_dir)
     events = stream_table(spark, tables_dir, "security_events").withColumn("sev", norm_severity(F.col("severity")))
     run_append_to(_dedupe(events.where(F.col("sev").isNull()).drop("sev")), f"{out_dir}/checkpoints/quarantine", f"{out_dir}/quarantine")
-    # The tree -> farm map is written once as a narrow table, so each
-    # micro-batch joins against two columns instead of re-reading and
-    # de-duplicating the tree and lot tables.  A later start with other tables writes a new map.
-    map_path = f"{out_dir}/tree_farm/{input_version(spark, tables_dir)}"
-    write_once(
-        t.get("trees", ["lot_id"])
-        .join(t.get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id"), "lot_id")
-        .select(F.col("id").alias("tree_id"), "farm_id"),
-        map_path,
-    )
-    tree_farm = read_back(spark, map_path)
-    valid = _dedupe(events.where(F.col("sev").isNotNull()))
-    totals = (
-        valid.join(tree_farm, "tree_id")
-        .groupBy("farm_id")
+    per_tree = (
+        _dedupe(events.where(F.col("sev").isNotNull() & F.col("tree_id").isNotNull()))
+        .groupBy("tree_id")
         .agg(
             F.count("*").alias("total_events"),
             F.count_if(F.col("sev") == "critical").alias("critical_events"),
@@ -66,14 +57,16 @@ def security_events_stream(spark: SparkSession, tables_dir: str, out_dir: str |
             F.max("ts").alias("last_event_ts"),
         )
     )
-    run_available(totals, f"{out_dir}/checkpoints/totals", snapshot_writer(f"{out_dir}/totals"))
-    return read_current(
-        spark, f"{out_dir}/totals", "farm_id bigint, total_events bigint, critical_events bigint, unresolved_events bigint, last_event_ts timestamp"
-    )
+    run_available(per_tree, f"{out_dir}/checkpoints/tree_totals", change_log_writer(f"{out_dir}/tree_totals"), output_mode="update")
+    totals = latest_per_key(read_log(spark, f"{out_dir}/tree_totals", TREE_TOTALS_SCHEMA), ["tree_id"])
+    t = Tables(spark, tables_dir)
+    trees, lots = t.get("trees", ["lot_id"]).withColumnRenamed("id", "tree_id"), t.get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id")
+    sums = [F.sum(c).alias(c) for c in ("total_events", "critical_events", "unresolved_events")]
+    return totals.join(trees, "tree_id").join(lots, "lot_id").groupBy("farm_id").agg(*sums, F.max("last_event_ts").alias("last_event_ts"))
 
 
 WEATHER_SCHEMA = (
-    "lot_id bigint, farm_id bigint, reading_id bigint, ts timestamp, condition string, temperature double, "
+    "lot_id bigint, reading_id bigint, ts timestamp, condition string, temperature double, "
     "humidity double, rainfall double, wind_speed double, favorable boolean, alert boolean"
 )
 
@@ -105,15 +98,13 @@ def weather_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     Each epoch compares its readings with the table of the epoch before and
     writes the next one, so a late reading replaces the current one only when it
     is newer and re-sent copies change nothing.  Every change of a lot's alert
-    flag, also within one epoch, is first appended to ``alerts``.
+    flag, also within one epoch, is first appended to ``alerts``.  Lots are looked up when
+    the table is read, so a lot that is registered after its readings has them too.
     """
     out_dir = out_dir or new_run_dir(spark, "weather_alert_stream")
-    lots = Tables(spark, tables_dir).get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id")
-    readings = stream_table(spark, tables_dir, "weather_readings").join(lots, "lot_id")
     flagged = wx.with_flags(
-        readings.select(
+        stream_table(spark, tables_dir, "weather_readings").select(
             "lot_id",
-            "farm_id",
             F.col("id").alias("reading_id"),
             "ts",
             F.lower(F.trim(F.col("condition"))).alias("condition"),
@@ -127,17 +118,19 @@ def weather_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     def advance(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        if is_committed(session, epoch_path(table, epoch)):
+        if finished_dir(session, epoch_path(table, epoch)):
             return
         current = read_current(session, table, WEATHER_SCHEMA)
         changes = newer_readings(batch, current).where("alert_changed")
         write_once(
-            changes.select("lot_id", "farm_id", "reading_id", "ts", "alert", F.lit(epoch).alias("epoch")), f"{out_dir}/alerts/epoch={epoch:012d}"
+            changes.select("lot_id", "reading_id", "ts", "alert", F.lit(epoch).alias("epoch")), f"{out_dir}/alerts/epoch={epoch:012d}"
         )
         write_once(newest_per_lot(current.unionByName(batch)), epoch_path(table, epoch))
 
     run_available(flagged, f"{out_dir}/checkpoints/readings", advance, output_mode="append")
-    return read_current(spark, table, WEATHER_SCHEMA)
+    lots = Tables(spark, tables_dir).get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id")
+    current = read_current(spark, table, WEATHER_SCHEMA).join(lots, "lot_id")
+    return current.select("lot_id", "farm_id", *[c for c in current.columns if c not in ("lot_id", "farm_id")])
 
 
 QUERY_STATS_SCHEMA = (

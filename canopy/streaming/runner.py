@@ -12,13 +12,14 @@ starts a fresh count.
 
 from __future__ import annotations
 
+import re
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.sources.schemas import SCHEMAS
-from canopy.sources.storage import hadoop_path, is_committed, read_back, write_once
+from canopy.sources.storage import finished_dir, finished_parts, hadoop_path, write_once
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,26 +42,19 @@ def epoch_path(out_dir: str, epoch: int) -> str:
     return f"{out_dir.rstrip('/')}/epochs/epoch={epoch:012d}"
 
 
-def latest_epoch(spark: SparkSession, out_dir: str) -> int | None:
-    """Number of the newest committed epoch folder, from a listing of folder names."""
-    fs, root = hadoop_path(spark, f"{out_dir.rstrip('/')}/epochs")
-    if not fs.exists(root):
-        return None
-    done = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("epoch=") and is_committed(spark, str(st.getPath())):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
+def finished_epochs(spark: SparkSession, out_dir: str) -> dict[int, str]:
+    """The folder of each finished epoch, by its number."""
+    folders = finished_parts(spark, f"{out_dir.rstrip('/')}/epochs")
+    return {int(re.search(r"epoch=(\d+)[^/]*$", folder)[1]): folder for folder in folders}
 
 
 def read_current(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    e = latest_epoch(spark, out_dir)
-    if e is None:
+    epochs = finished_epochs(spark, out_dir)
+    if not epochs:
         if schema is None:
             raise RuntimeError(f"no committed result under {out_dir}")
         return spark.createDataFrame([], schema)
-    return read_back(spark, epoch_path(out_dir, e))
+    return spark.read.parquet(epochs[max(epochs)])
 
 
 def snapshot_writer(out_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None, after=None):
@@ -68,7 +62,7 @@ def snapshot_writer(out_dir: str, finish: Callable[[DataFrame], DataFrame] | Non
 
     def write(batch: DataFrame, epoch: int) -> None:
         path = epoch_path(out_dir, epoch)
-        if is_committed(batch.sparkSession, path):
+        if finished_dir(batch.sparkSession, path):
             return
         df = finish(batch) if finish else batch
         write_once(df, path)
@@ -87,8 +81,7 @@ def change_log_writer(out_dir: str, after=None):
 
     def write(batch: DataFrame, epoch: int) -> None:
         path = epoch_path(out_dir, epoch)
-        if not is_committed(batch.sparkSession, path):
-            write_once(batch, path)
+        write_once(batch, path)
         if after is not None:
             after(batch.sparkSession, epoch)
 
@@ -104,9 +97,11 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
 
 def read_log(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All logged rows with their epoch (from the epoch folder names)."""
-    if latest_epoch(spark, out_dir) is None:
+    epochs = finished_epochs(spark, out_dir)
+    if not epochs:
         return spark.createDataFrame([], schema + ", epoch bigint")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/epochs").withColumn("epoch", F.col("epoch").cast("bigint"))
+    log = spark.read.option("basePath", f"{out_dir.rstrip('/')}/epochs").parquet(*epochs.values())
+    return log.withColumn("epoch", F.regexp_extract(F.col("epoch").cast("string"), r"^\d+", 0).cast("bigint"))
 
 
 def run_available(query: DataFrame, checkpoint: str, batch_fn, output_mode: str = "complete", name: str | None = None) -> None:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from canopy.functions.wkt import with_parsed_polygon, wkt_number
 from canopy.operators.geo import lots_within_radius
-from canopy.plans import export, maintenance, production, registry
-from canopy.sources.storage import current_version, next_version
+from canopy.plans import export, loading, maintenance, production, registry
+from canopy.sources.storage import current_version, finished_dir, finished_parts, next_version, read_back, write_once
+from canopy.sources.tables import Tables
 from canopy.streaming import jobs as streams
 
 
@@ -77,21 +78,45 @@ def test_scores_follow_a_growing_feed(spark, odd_dir):
         assert tuple(late[lot])[:-1] == pytest.approx(tuple(row)[:-1]) and late[lot]["optimal_harvest_date"] == row["optimal_harvest_date"]
 
 
-def test_stream_knows_trees_added_between_runs(spark, odd_dir):
-    trees, events, out = pq.read_table(f"{odd_dir}/trees.parquet"), pq.read_table(f"{odd_dir}/security_events.parquet"), fresh_dir()
-    d = tables_with(odd_dir, trees=trees[: len(trees) // 2])
-    os.remove(f"{d}/security_events.parquet")
-    os.mkdir(f"{d}/security_events.parquet")
-    pq.write_table(events[:1], f"{d}/security_events.parquet/part-0.parquet")
-    streams.security_events_stream(spark, d, out)
-    os.remove(f"{d}/trees.parquet")
-    pq.write_table(trees, f"{d}/trees.parquet")
-    pq.write_table(events[1:], f"{d}/security_events.parquet/part-1.parquet")
-    total = lambda df: df.agg(F.sum("total_events")).first()[0]
-    fresh = total(streams.security_events_stream(spark, odd_dir))
-    assert fresh - 1 <= total(streams.security_events_stream(spark, d, out)) <= fresh
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    assert quarantine.count() == quarantine.select("id").distinct().count()
+def test_streams_count_rows_that_come_before_their_tree_or_lot(spark, odd_dir):
+    rows = lambda df: sorted(map(repr, df.collect()))
+    for job, feed, registry_table in ((streams.security_events_stream, "security_events", "trees"), (streams.security_events_stream, "security_events", "lots"), (streams.weather_alert_stream, "weather_readings", "lots")):
+        known, arrived, out = pq.read_table(f"{odd_dir}/{registry_table}.parquet"), pq.read_table(f"{odd_dir}/{feed}.parquet"), fresh_dir()
+        d, half = tables_with(odd_dir, **{registry_table: known[: len(known) // 2]}), len(arrived) // 2
+        os.remove(f"{d}/{feed}.parquet")
+        os.mkdir(f"{d}/{feed}.parquet")
+        pq.write_table(arrived[:half], f"{d}/{feed}.parquet/part-0.parquet")
+        early = rows(job(spark, d, out))
+        pq.write_table(known, f"{d}/{registry_table}.parquet")
+        pq.write_table(arrived[half:], f"{d}/{feed}.parquet/part-1.parquet")
+        assert early != rows(job(spark, d, out)) == rows(job(spark, odd_dir))
+        if feed == "security_events":
+            quarantine = spark.read.parquet(f"{out}/quarantine")
+            assert quarantine.count() == quarantine.select("id").distinct().count()
+
+
+def test_targets_in_memory_do_not_replace_each_other(spark, odd_dir):
+    incoming, out = Tables(spark, odd_dir).raw("farms"), fresh_dir()
+    stored = [incoming.limit(1).withColumns({"id": F.lit(-n).cast("long"), "slug": F.lit(f"stored-{n}")}).collect() for n in (1, 2)]
+    for _ in range(2):
+        for n, row in enumerate(stored, 1):
+            found = {r.id for r in maintenance.insert_farms_if_absent(spark, odd_dir, spark.createDataFrame(row, incoming.schema), out).where("id < 0").collect()}
+            assert found == {-n}
+
+
+def test_half_written_tables_are_never_read(spark):
+    path = f"{fresh_dir()}/table"
+    spark.range(5).write.parquet(path)
+    os.remove(f"{path}/_SUCCESS")  # what a stopped run leaves
+    assert finished_dir(spark, path) is None
+    assert write_once(spark.range(7), path) and not write_once(spark.range(9), path)
+    assert read_back(spark, path).count() == 7 and len(finished_parts(spark, os.path.dirname(path))) == 1
+
+
+def test_counts_of_a_load_stay(spark, odd_dir, sf_small):
+    target = fresh_dir()
+    first = sorted(loading.load_plantation_tables(spark, odd_dir, target).collect())
+    assert sorted(loading.load_plantation_tables(spark, sf_small, target).collect()) == first
 
 
 def test_export_of_a_farm_without_lots(spark, odd_dir):
