@@ -7,14 +7,18 @@ the needed positions are picked with an equi-join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from canopy.functions.dates import utc_day
-from canopy.functions.numbers import exact_mean
+from canopy.functions.numbers import exact_mean, exact_sum
 from canopy.functions.ranking import group_positions, with_rank
 
 EFFICIENT_QUERIES_PER_REQUEST = 3
@@ -350,3 +354,93 @@ def performance_regressions(requests: DataFrame, log: DataFrame) -> DataFrame:
     worse = [F.coalesce(level > F.lag(level).over(by_week), F.lit(False)) for level, _ in levels.values()]
     named = [F.get(F.array(*map(F.lit, names)), level).alias(name) for name, (level, names) in levels.items()]
     return weekly.select(*weekly.columns, *named, reduce(or_, worse).alias("regressed"))
+
+
+def running_requests(requests: DataFrame, statements: DataFrame, minutes: int = 10) -> DataFrame:
+    """``statements`` (id, endpoint, ts, any other columns) with ``request_id``: the request that each belongs to, or NULL.
+
+    That is the last started request of the same endpoint that was still running when the statement ended. A request
+    runs from its ts for response_time seconds, both ends included; without a time, or with a negative one, it has no statements.
+
+    Both logs are sorted by time within each endpoint and span of ``minutes``, a request being in every span it
+    touches. One pass then keeps the requests that may still run on a stack: no request is paired with the statements of others,
+    however many run at once, and a busy endpoint is spread over as many tasks as it has spans.
+    """
+    spans = minutes * 60_000_000
+    began = F.unix_micros("ts")
+    ended = began + F.round(F.col("response_time") * 1_000_000).cast("bigint")
+    last = statements.agg(F.max(F.unix_micros("ts"))).first()[0] or 0  # no request runs past the last statement
+    running = requests.where((F.col("response_time") >= 0) & ~F.isnan("response_time") & (began <= last)).select("endpoint", began.alias("at"), F.least(ended, F.lit(last)).alias("until"), F.col("id").alias("request_id"))
+    running = running.select("*", F.explode(F.sequence(F.floor(F.col("at") / spans), F.floor(F.col("until") / spans))).alias("span"))
+    issued = statements.withColumns({"at": began, "span": F.floor(began / spans)})
+    # Requests have no statement id; NULL sorts first, so a statement finds those that start in the same microsecond.
+    both = issued.unionByName(running, allowMissingColumns=True).repartition("endpoint", "span").sortWithinPartitions("endpoint", "span", "at", "id", "request_id")
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, stack = None, []
+        for batch in batches:
+            found = []
+            for endpoint, span, at, until, request in zip(*(batch.column(c).to_pylist() for c in ("endpoint", "span", "at", "until", "request_id"))):
+                if (endpoint, span) != place:
+                    place, stack = (endpoint, span), []
+                while stack and stack[-1][0] < at:
+                    stack.pop()
+                if request is None:
+                    found.append(stack[-1][1] if stack else None)
+                else:
+                    stack.append((until, request))
+            rows = batch.filter(pc.is_null(batch.column("request_id"))).select(columns)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.int64())], [*columns, "request_id"])
+
+    columns = statements.columns
+    return both.mapInArrow(match, StructType([*statements.schema.fields, StructField("request_id", LongType())]))
+
+
+def request_statements(requests: DataFrame, log: DataFrame, slow: float = 0.5) -> DataFrame:
+    """Per request: how many database statements it issued, their time and its share of the response time."""
+    issued = running_requests(requests, log.select("id", "endpoint", "ts", "execution_time")).where(F.col("request_id").isNotNull())
+    spent = issued.groupBy("request_id").agg(
+        F.count("*").alias("n"), exact_sum(F.col("execution_time")).alias("s"), F.count_if(F.col("execution_time") > F.lit(float(slow))).alias("slow")
+    )
+    time = F.coalesce("s", F.lit(0.0))
+    return requests.join(spent, F.col("id") == F.col("request_id"), "left").select(
+        F.col("id").alias("request_id"),
+        "endpoint",
+        "ts",
+        "response_time",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("statements"),
+        time.alias("statement_time"),
+        F.coalesce("slow", F.lit(0)).cast("bigint").alias("slow_statements"),
+        F.when(F.col("response_time") != 0, time / F.col("response_time")).alias("statement_share"),
+    )
+
+
+def statement_pattern(query: Column) -> Column:
+    """The statement without its values: those, and lists of them, become ``?``, letters lower case, and white space goes where it means nothing.
+
+    A quote within a text is written twice, so such a text reads as several texts in a row.
+    """
+    word = r"\p{L}0-9_"
+    values = rf"(?:'[^']*+')++|%\(\w++\)s|(?<![{word}])[0-9]++(?:\.[0-9]++)?+(?![{word}])"
+    pattern = F.lower(F.regexp_replace(query, values, "?"))
+    pattern = F.regexp_replace(F.regexp_replace(pattern, r"\s++", " "), rf"(?<![{word}?]) | (?![{word}?])", "")
+    return F.regexp_replace(pattern, r"\?(?:,\?)++", "?")
+
+
+def statement_patterns(requests: DataFrame, log: DataFrame, slow: float = 0.5, loop: int = 5) -> DataFrame:
+    """Per statement pattern: count, times, slow statements, and the requests that ran it more than ``loop`` times.
+
+    Queries are long and their patterns few, so only a digest of the pattern goes along with each statement.
+    """
+    t = F.col("execution_time")
+    named = log.select("id", "endpoint", "ts", "execution_time", statement_pattern(F.col("query")).alias("pattern"))
+    totals = named.groupBy("pattern").agg(
+        F.count("*").alias("statements"),
+        exact_sum(t).alias("total_time"),
+        exact_mean(t).alias("avg_time"),
+        F.max(t).alias("max_time"),
+        F.count_if(t > F.lit(float(slow))).alias("slow_statements"),
+    )
+    issued = running_requests(requests, named.select("id", "endpoint", "ts", F.sha2("pattern", 256).alias("digest"))).where(F.col("request_id").isNotNull())
+    loops = issued.groupBy("digest", "request_id").count().where(F.col("count") > loop).groupBy("digest").agg(F.count("*").alias("looping_requests"))
+    return totals.join(loops, F.sha2("pattern", 256) == F.col("digest"), "left").select(*totals.columns, F.coalesce("looping_requests", F.lit(0)).cast("bigint").alias("looping_requests"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from canopy.functions.dates import utc_day
 from canopy.functions.numbers import exact_mean
 from canopy.functions.text import norm
+from canopy.functions.timeline import with_earlier
 
 
 def favorable(temp: Column, humidity: Column, rain: Column) -> Column:
@@ -110,3 +111,37 @@ def lot_weather_daily(readings: DataFrame, lots: DataFrame) -> DataFrame:
             F.count_if(alert(t, r, w)).alias("alert_readings"),
         )
     )
+
+
+def incident_weather(events: DataFrame, trees: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every event with the reading last taken on its tree's lot at or before it; NULLs where there is none."""
+    measures = ["condition", "temperature", "humidity", "rainfall", "wind_speed"]
+    placed = events.select(F.col("id").alias("event_id"), "tree_id", "ts").join(trees.select(F.col("id").alias("tree_id"), "lot_id"), "tree_id", "left")
+    taken = readings.select("lot_id", "ts", F.lit(0).alias("kind"), "id", F.struct(F.col("id").alias("reading_id"), F.col("ts").alias("reading_ts"), *measures).alias("taken"))
+    asked = placed.where(F.col("lot_id").isNotNull()).select("lot_id", "ts", F.lit(1).alias("kind"), F.col("event_id").alias("id"), "tree_id")
+    # Readings come before events of the same moment, so an event finds the last one up to its own time.
+    joined = with_earlier(asked.unionByName(taken, allowMissingColumns=True), "lot_id", ["ts", "kind", "id"], {"r": F.col("taken")})
+    found = joined.where("kind = 1").select(F.col("id").alias("event_id"), "tree_id", "ts", "lot_id", "r.*")
+    found = found.unionByName(placed.where(F.col("lot_id").isNull()), allowMissingColumns=True)
+    flag = F.when(F.col("reading_id").isNotNull(), alert(F.col("temperature"), F.col("rainfall"), F.col("wind_speed")))
+    return found.withColumn("condition", norm(F.col("condition"))).withColumn("alert", flag)
+
+
+def alert_spells(readings: DataFrame, lots: DataFrame) -> DataFrame:
+    """Unbroken runs of alert readings per known lot, with the reading that ended each.
+
+    All alerts of a run have the same last calm reading before them, and so has the calm reading that ends it:
+    grouped by that reading, a run is one row, however long it is.
+    """
+    flagged = readings.select("lot_id", "ts", "id", alert(F.col("temperature"), F.col("rainfall"), F.col("wind_speed")).alias("alert"))
+    runs = with_earlier(flagged, "lot_id", ["ts", "id"], {"calm": F.when(~F.col("alert"), F.struct("ts", "id"))})
+    in_run = lambda c: F.when(F.col("alert"), c)
+    spells = runs.groupBy("lot_id", "calm").agg(
+        F.min(in_run(F.struct("ts", "id")))["id"].alias("first_reading_id"),
+        F.min(in_run(F.col("ts"))).alias("start_ts"),
+        F.max(in_run(F.col("ts"))).alias("end_ts"),
+        F.count_if("alert").alias("readings"),
+        F.min(F.when(~F.col("alert"), F.col("ts"))).alias("cleared_ts"),
+    )
+    known = spells.where("readings > 0").join(lots.select(F.col("id").alias("lot_id"), "farm_id"), "lot_id")
+    return known.select("first_reading_id", "lot_id", "farm_id", "start_ts", "end_ts", "readings", "cleared_ts")

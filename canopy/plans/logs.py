@@ -208,3 +208,27 @@ SELECT route, week, requests, a AS avg_response_time, q AS avg_query_time, p AS
        COALESCE(ga > lag(ga) OVER w, false) OR COALESCE(gq > lag(gq) OVER w, false) OR COALESCE(gp > lag(gp) OVER w, false) AS regressed
 FROM g WINDOW w AS (PARTITION BY route ORDER BY week)
 """
+
+
+def request_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which requests spend their time in the database: each request with the statements it issued."""
+    return logs.request_statements(_requests(spark, tables_dir, "endpoint", "ts", "response_time"), _statements(spark, tables_dir))
+
+
+REQUEST_STATEMENTS_SQL = """
+WITH r AS (SELECT DISTINCT id, endpoint, ts, response_time FROM request_log),
+a AS (SELECT q.id, q.execution_time, arg_max(r.id, {'t': r.ts, 'i': r.id}) AS request_id
+      FROM query_log q JOIN r ON r.endpoint = q.endpoint AND r.response_time >= 0
+        AND q.ts BETWEEN r.ts AND r.ts + to_microseconds(CAST(round(r.response_time * 1000000) AS BIGINT))
+      GROUP BY q.id, q.execution_time)
+SELECT r.id AS request_id, r.endpoint, r.ts, r.response_time, COUNT(a.id) AS statements, COALESCE(SUM(a.execution_time), 0) AS statement_time,
+       COUNT(a.id) FILTER (WHERE a.execution_time > 0.5) AS slow_statements,
+       CASE WHEN r.response_time <> 0 THEN COALESCE(SUM(a.execution_time), 0) / r.response_time END AS statement_share
+FROM r LEFT JOIN a ON a.request_id = r.id
+GROUP BY r.id, r.endpoint, r.ts, r.response_time
+"""
+
+
+def statement_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements that differ only in their values, with their cost and the requests that ran them in a loop."""
+    return logs.statement_patterns(_requests(spark, tables_dir, "endpoint", "ts", "response_time"), _statements(spark, tables_dir))

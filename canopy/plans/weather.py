@@ -62,3 +62,41 @@ SELECT r.lot_id, l.farm_id, CAST(r.ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(
 FROM (SELECT DISTINCT * FROM weather_readings) r JOIN (SELECT DISTINCT id, farm_id FROM lots) l ON r.lot_id = l.id
 GROUP BY r.lot_id, l.farm_id, CAST(r.ts AT TIME ZONE 'UTC' AS DATE)
 """
+
+
+def incident_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather last measured on the lot before each incident, to tell weather damage from other causes."""
+    t = Tables(spark, tables_dir)
+    readings = t.get("weather_readings", [*MEASURES, "condition"])
+    return wx.incident_weather(t.get("security_events", ["tree_id", "ts"]), t.get("trees", ["lot_id"]), readings)
+
+
+INCIDENT_WEATHER_SQL = """
+WITH e AS (SELECT DISTINCT id, tree_id, ts FROM security_events),
+p AS (SELECT e.id AS event_id, e.tree_id, e.ts, t.lot_id FROM e LEFT JOIN (SELECT DISTINCT id, lot_id FROM trees) t ON t.id = e.tree_id),
+r AS (SELECT p.event_id, arg_max(w, {'t': w.ts, 'i': w.id}) AS w
+      FROM p JOIN (SELECT DISTINCT * FROM weather_readings) w ON w.lot_id = p.lot_id AND w.ts <= p.ts GROUP BY p.event_id)
+SELECT p.event_id, p.tree_id, p.ts, p.lot_id, r.w.id AS reading_id, r.w.ts AS reading_ts, lower(trim(r.w.condition)) AS condition,
+       r.w.temperature AS temperature, r.w.humidity AS humidity, r.w.rainfall AS rainfall, r.w.wind_speed AS wind_speed,
+       CASE WHEN r.w.id IS NOT NULL
+            THEN COALESCE(r.w.temperature > 35 OR r.w.temperature < 18 OR r.w.rainfall > 30 OR r.w.wind_speed > 40, false) END AS alert
+FROM p LEFT JOIN r ON r.event_id = p.event_id
+"""
+
+
+def weather_alert_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unbroken spell of alert weather on a lot, as a record for damage claims."""
+    t = Tables(spark, tables_dir)
+    return wx.alert_spells(t.get("weather_readings", MEASURES), t.get("lots", ["farm_id"]))
+
+
+WEATHER_ALERT_SPELLS_SQL = """
+WITH r AS (SELECT w.id, w.lot_id, l.farm_id, w.ts,
+                  COALESCE(temperature > 35 OR temperature < 18 OR rainfall > 30 OR wind_speed > 40, false) AS alert
+           FROM (SELECT DISTINCT * FROM weather_readings) w JOIN (SELECT DISTINCT id, farm_id FROM lots) l ON l.id = w.lot_id),
+n AS (SELECT *, lead(ts) OVER o AS next_ts, row_number() OVER o - row_number() OVER (PARTITION BY lot_id, alert ORDER BY ts, id) AS run
+      FROM r WINDOW o AS (PARTITION BY lot_id ORDER BY ts, id))
+SELECT arg_min(id, {'t': ts, 'i': id}) AS first_reading_id, lot_id, farm_id, MIN(ts) AS start_ts, MAX(ts) AS end_ts, COUNT(*) AS readings,
+       arg_max({'n': next_ts}, {'t': ts, 'i': id}).n AS cleared_ts
+FROM n WHERE alert GROUP BY lot_id, farm_id, run
+"""
