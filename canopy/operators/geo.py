@@ -267,7 +267,7 @@ def accepted_rings(lots: DataFrame) -> DataFrame:
     return saved(rings, "rings")
 
 
-def _level_of_box(bb: Column) -> Column:
+def level_of_box(bb: Column) -> Column:
     """Smallest grid level on which the box spans at most a few cells per axis."""
     span = F.greatest(bb["max_lng"] - bb["min_lng"], bb["max_lat"] - bb["min_lat"])
     expr = F.lit(len(CONTAINMENT_LEVELS) - 1)
@@ -287,7 +287,7 @@ def ring_candidates(points: DataFrame, rings: DataFrame, point_key: str) -> Data
     the ring's coordinate arrays ``xs`` and ``ys``, and its box ``bb``.  Points get one cell on every level that some ring
     uses; the set of levels is a handful of integers.
     """
-    r = rings.withColumn("level", _level_of_box(F.col("bb")))
+    r = rings.withColumn("level", level_of_box(F.col("bb")))
     size = _cell_size(F.col("level"))
     r = r.select(
         "lot_id",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.numbers import exact_mean, exact_sum
+from canopy.operators.nearest import nearest_rows
 from canopy.operators.rollups import _mean, tree_stats
 
 
@@ -217,3 +218,23 @@ def predict_yields(tree_counts: DataFrame, trend: DataFrame, levels: DataFrame)
     seasons, kilograms = F.coalesce("seasons", F.lit(0)), F.coalesce("kilograms", F.lit(0.0))
     expected = (kilograms + USUAL_SEASONS * usual) / (seasons + USUAL_SEASONS)
     return tree_counts.join(levels, "lot_id", "left").select("lot_id", expected.alias("predicted_kg"))
+
+
+def yield_benchmark(lots: DataFrame, yields: DataFrame, k: int = 10) -> DataFrame:
+    """Kilograms per hectare of each lot in ``yields`` (lot_id, recorded_kg) next to the mean of its ``k`` nearest lots."""
+    at = F.col("centroid")
+    valid = (F.col("area_hectares") > 0) & at["lat"].between(-90, 90) & at["lng"].between(-180, 180)
+    taking_part = yields.join(lots.where(valid).withColumnRenamed("id", "lot_id"), "lot_id")
+    per_hectare = F.col("recorded_kg").cast("double") / F.col("area_hectares").cast("double")
+    found = nearest_rows(taking_part.select(F.col("lot_id").alias("id"), at["lng"].alias("lng"), at["lat"].alias("lat"), per_hectare.alias("value")), k)
+    n = F.size("nearest")
+    mean = F.when(n > 0, F.aggregate("nearest", F.lit(0.0), lambda total, r: total + r["value"]) / n)
+    return found.join(lots.select(F.col("id"), "farm_id"), "id").select(
+        F.col("id").alias("lot_id"),
+        "farm_id",
+        F.col("value").alias("kg_per_hectare"),
+        n.alias("neighbours"),
+        (F.array_max(F.transform("nearest", lambda r: r["distance_m"])) / 1000).alias("farthest_km"),
+        mean.alias("neighbours_kg_per_hectare"),
+        F.when(mean != 0, F.col("value") / mean).alias("ratio"),
+    )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.operators import geo
-from canopy.sources.storage import output_dir, write_once
+from canopy.operators import geo, overlaps, tiles
+from canopy.sources.storage import output_dir, read_back, write_once
 from canopy.sources.tables import Tables
 
 # Default reference point for distances (lng, lat).
@@ -96,3 +96,33 @@ SELECT lot_id, farm_id, lot_number, grid_row, grid_col, center_lng, center_lat,
        center_lng + 0.0005 AS max_lng, center_lat - 0.0005 AS min_lat, center_lat + 0.0005 AS max_lat
 FROM c
 """
+
+
+def lot_boundary_overlaps(spark: SparkSession, tables_dir: str, min_m2: float = 100.0) -> DataFrame:
+    """Lots whose surveyed boundaries overlap, so that land counted twice can be surveyed again."""
+    return overlaps.boundary_overlaps(Tables(spark, tables_dir).get("lots", ["farm_id", "boundary"]), min_m2)
+
+
+def tree_map_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None, min_zoom: int = 4, max_zoom: int = 18) -> DataFrame:
+    """All trees summarised into map tiles for every zoom level.
+
+    Tiles are written in a folder for each zoom level, in the order of a curve that keeps neighbours together. A map view asks for
+    one level and a range of ``place`` or of tiles, so it reads few files and few row groups of those.
+    """
+    trees = Tables(spark, tables_dir).get("trees", ["location", "health_status", "fungal_threat_level"])
+    out_dir = output_dir(spark, "tree_map_tiles", out_dir, tables_dir, min_zoom, max_zoom)
+    found = tiles.tree_tiles(trees, min_zoom, max_zoom)
+    placed = found.withColumn("place", tiles.tile_order(F.col("tile_x"), F.col("tile_y"), max_zoom)).repartitionByRange("zoom", "place")
+    write_once(placed, f"{out_dir}/tiles", partition_by=["zoom"], sort_within=["zoom", "place"])
+    return read_back(spark, f"{out_dir}/tiles").select(found.columns)
+
+
+TREE_MAP_TILES_SQL = """
+WITH t AS (SELECT DISTINCT id, location.lng AS lng, location.lat AS lat, lower(trim(health_status)) AS h, fungal_threat_level AS f FROM trees),
+z AS (SELECT t.*, unnest(range(4, 19)) AS zoom FROM t WHERE lng BETWEEN -180 AND 180 AND lat BETWEEN -85.0511 AND 85.0511),
+p AS (SELECT *, CAST(least(floor((lng + 180) / 360 * 2 ** zoom), 2 ** zoom - 1) AS INTEGER) AS tile_x,
+             CAST(floor((1 - asinh(tan(radians(lat))) / pi()) / 2 * 2 ** zoom) AS INTEGER) AS tile_y FROM z)
+SELECT CAST(zoom AS INTEGER) AS zoom, tile_x, tile_y, COUNT(*) AS trees, COUNT(*) FILTER (h IN ('healthy', 'excellent', 'good')) AS healthy_trees,
+       COUNT(*) FILTER (h IN ('poor', 'critical', 'dead')) AS unhealthy_trees, AVG(CAST(f AS DOUBLE)) AS avg_fungal_threat
+FROM p GROUP BY zoom, tile_x, tile_y
+"""

@@ -82,6 +82,16 @@ JOBS = {
     "unbatched_estimate": logs.unbatched_estimate,
     "performance_findings": logs.performance_findings,
     "latency_grades": logs.latency_grades,
+    "request_statements": logs.request_statements,
+    "statement_patterns": logs.statement_patterns,
+    "incident_weather": weather.incident_weather,
+    "weather_alert_spells": weather.weather_alert_spells,
+    "lot_boundary_overlaps": geo.lot_boundary_overlaps,
+    "tree_map_tiles": geo.tree_map_tiles,
+    "tree_history": health.tree_history,
+    "fungal_threat_forecast": health.fungal_threat_forecast,
+    "lot_yield_benchmark": production.lot_yield_benchmark,
+    "incident_waves_stream": streams.incident_waves_stream,
     "farm_dashboard": dashboard.farm_dashboard,
     "service_snapshot_export": export.service_snapshot_export,
 }

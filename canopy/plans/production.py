@@ -241,3 +241,10 @@ SELECT lot_id, season, farm_id, lot_number, COUNT(*) AS harvests, CAST(SUM(kilog
        CASE WHEN estimated_yield > 0 THEN CAST(SUM(kilograms) AS DOUBLE) / estimated_yield END AS recorded_ratio
 FROM j GROUP BY lot_id, season, farm_id, lot_number, estimated_yield
 """
+
+
+def lot_yield_benchmark(spark: SparkSession, tables_dir: str, season: int = 2024, k: int = 10) -> DataFrame:
+    """Each lot's harvest per hectare next to that of its nearest lots, to find lots that fall short where the climate is alike."""
+    t = Tables(spark, tables_dir)
+    yields = prod.season_yields(t.get("harvests", ["lot_id", "harvest_date", "kilograms"])).where(F.col("season") == season)
+    return prod.yield_benchmark(t.get("lots", ["farm_id", "area_hectares", "centroid"]), yields.select("lot_id", "recorded_kg"), k)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.numbers import exact_mean
 from canopy.functions.text import norm_severity
+from canopy.functions.timeline import with_earlier
 from canopy.operators import weather as wx
 from canopy.sources.storage import finished_dir, new_run_dir, write_once
 from canopy.sources.tables import Tables
@@ -65,6 +66,31 @@ def security_events_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     return totals.join(trees, "tree_id").join(lots, "lot_id").groupBy("farm_id").agg(*sums, F.max("last_event_ts").alias("last_event_ts"))
 
 
+def farm_waves(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Waves of ``events`` (farm_id, id, tree_id, ts, critical): each comes at most the gap after the one before it on its farm."""
+    ordered = with_earlier(events, "farm_id", ["ts", "id"], {"before": F.col("ts")})
+    late = F.unix_micros("ts") - F.unix_micros("before") > gap_minutes * 60_000_000
+    started = ordered.withColumn("started", F.when(F.col("before").isNull() | late, F.col("ts")))
+    waves = with_earlier(started, "farm_id", ["ts", "id"], {"running": F.col("started")}).groupBy("farm_id", F.coalesce("started", "running").alias("start_ts"))
+    return waves.agg(F.max("ts").alias("end_ts"), F.count("*").alias("events"), F.count_if("critical").alias("critical_events"), F.count_distinct("tree_id").alias("trees"))
+
+
+def incident_waves_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, gap_minutes: int = 60) -> DataFrame:
+    """Waves of incidents on each farm, those that are still going on included.
+
+    The stream appends each valid event once, and waves are formed from all events when they are read: a late event may
+    join two waves, and one may come before its tree is registered. So the report is right after every micro-batch.
+    """
+    out_dir = out_dir or new_run_dir(spark, "incident_waves_stream")
+    feed = stream_table(spark, tables_dir, "security_events").withColumn("sev", norm_severity(F.col("severity")))
+    valid = _dedupe(feed.where(F.col("sev").isNotNull() & F.col("tree_id").isNotNull())).select("id", "tree_id", "ts", (F.col("sev") == "critical").alias("critical"))
+    run_available(valid, f"{out_dir}/checkpoints/events", change_log_writer(f"{out_dir}/events"), output_mode="append")
+    t = Tables(spark, tables_dir)
+    trees, lots = t.get("trees", ["lot_id"]).withColumnRenamed("id", "tree_id"), t.get("lots", ["farm_id"]).withColumnRenamed("id", "lot_id")
+    events = read_log(spark, f"{out_dir}/events", "id bigint, tree_id bigint, ts timestamp, critical boolean")
+    return farm_waves(events.join(trees, "tree_id").join(lots, "lot_id").select("farm_id", "id", "tree_id", "ts", "critical"), gap_minutes)
+
+
 WEATHER_SCHEMA = (
     "lot_id bigint, reading_id bigint, ts timestamp, condition string, temperature double, "
     "humidity double, rainfall double, wind_speed double, favorable boolean, alert boolean"
@@ -216,6 +242,16 @@ SELECT farm_id, COUNT(*) AS total_events, COUNT(*) FILTER (WHERE sev = 'critical
 FROM j GROUP BY farm_id
 """
 
+INCIDENT_WAVES_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT s.id, s.tree_id, s.ts, lower(trim(s.severity)) = 'critical' AS critical, l.farm_id
+           FROM security_events s JOIN trees t ON t.id = s.tree_id JOIN lots l ON l.id = t.lot_id
+           WHERE lower(trim(s.severity)) IN ('low', 'medium', 'high', 'critical')),
+g AS (SELECT *, COALESCE(ts - lag(ts) OVER (PARTITION BY farm_id ORDER BY ts, id) > INTERVAL 1 HOUR, true) AS starts FROM e),
+w AS (SELECT *, COUNT(*) FILTER (starts) OVER (PARTITION BY farm_id ORDER BY ts, id) AS wave FROM g)
+SELECT farm_id, MIN(ts) AS start_ts, MAX(ts) AS end_ts, COUNT(*) AS events, COUNT(*) FILTER (critical) AS critical_events, COUNT(DISTINCT tree_id) AS trees
+FROM w GROUP BY farm_id, wave
+"""
+
 WEATHER_ALERT_STREAM_SQL = """
 WITH r AS (SELECT * FROM (SELECT w.*, row_number() OVER (PARTITION BY lot_id ORDER BY ts DESC, id DESC) AS rn
                           FROM (SELECT DISTINCT * FROM weather_readings) w) WHERE rn = 1)
