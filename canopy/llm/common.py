@@ -67,9 +67,19 @@ class Vocabulary:
         return codes, counts
 
 
-def sample(df: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows of ``df``, chosen by a hash of ``key``: the same rows in every run. All rows if there are no more."""
+def sample(df: DataFrame, key: str, most: int, label: str | None = None) -> DataFrame:
+    """At most ``most`` rows of ``df``, chosen by a hash of ``key``: the same rows in every run. All rows if there are no more.
+
+    Where ``label`` is given, its rare values are chosen more often, so that each is among the rows.
+    """
     total = df.count()
     if total <= most:
         return df
-    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(0.95 * most / total * (1 << 30))).limit(most)
+    chance = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    if label is None:
+        return df.where(chance < 0.95 * most / total).limit(most)
+    counts = df.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_rows"))
+    labels = counts.count()
+    # A twentieth of the rows is dealt to all labels alike.
+    share = F.greatest(F.lit(0.9 * most / total), most / (20 * labels) / F.col("_rows"))
+    return df.join(counts, F.col(label) == F.col("_label")).where(chance < share).select(df.columns).limit(most)

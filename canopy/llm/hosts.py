@@ -64,8 +64,9 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     ``rules`` gives allow or block for each rule. Where no rule fits, the host decides: trust starts at the hosts of allowed
     pages and follows links; distrust starts at those of blocked pages and goes against links, to hosts that
-    link there. Both are shares of all trust and distrust. A host is blocked if it has more distrust than
-    trust, so one that neither reaches is allowed. A null url has an empty host and path, a null page no links.
+    link there. Each page that a rule fits brings in the same amount, whatever the rule says, so the two can be compared: a host is blocked if it
+    has more distrust than trust, and one that neither reaches is allowed. A null url has an empty host and path, a null page no links.
+    Repeated rows are judged alike and count as often as they occur. No pages give no rows.
     """
     if wrong := set(rules.values()) - {"allow", "block"}:
         raise ValueError(f"not a verdict: {sorted(wrong)}")
@@ -81,7 +82,7 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     both = links.select(F.lit("allow").alias("kind"), "source", "target", "n").union(links.select(F.lit("block"), F.col("target"), F.col("source"), "n"))
     edges = share_of(both, ["kind", "source"])
     seeds = read.where("ruled IS NOT NULL AND host <> ''").groupBy(F.col("ruled").alias("kind"), "host").agg(F.count("*").alias("n"))
-    ranks = spread(saved(edges, "hosts"), saved(share_of(seeds, ["kind"]), "hosts"))
+    ranks = spread(saved(edges, "hosts"), saved(share_of(seeds, []), "hosts"))
     rank = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0))
     known = saved(ranks.groupBy("host").agg(rank("allow").alias("trust"), rank("block").alias("distrust")), "hosts")
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
@@ -90,5 +91,8 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
 
 def share_of(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """``counts`` with column n turned into share, its part of the sum for ``keys``."""
-    return counts.join(counts.groupBy(*keys).agg(F.sum("n").alias("total")), keys).withColumn("share", F.col("n") / F.col("total")).drop("n", "total")
+    """``counts`` with column n turned into share, its part of the sum for ``keys``, or of the whole sum."""
+    totals = counts.groupBy(*keys).agg(F.sum("n").alias("total"))
+    # Without keys there is one total.
+    joined = counts.join(totals, keys) if keys else counts.crossJoin(F.broadcast(totals))
+    return joined.withColumn("share", F.col("n") / F.col("total")).drop("n", "total")

@@ -116,7 +116,7 @@ def learn(labelled: DataFrame, most_documents: int = 6000, rounds: int = 60) ->
     Runs of different documents are joined to sequences, so that the model also learns how
     seldom the language changes from one word to the next.
     """
-    chosen = sample(labelled.where("text IS NOT NULL AND lang IS NOT NULL"), "doc_id", most_documents).select("text", F.col("lang").cast("string"))
+    chosen = sample(labelled.where("text IS NOT NULL AND lang IS NOT NULL"), "doc_id", most_documents, "lang").select("text", F.col("lang").cast("string"))
 
     def runs(rows: dict[str, list]) -> dict[str, list]:
         out = {"lang": [], "words": []}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm.boosting import BoostedTrees
 from canopy.llm.common import map_batches, sample
+from canopy.sources.storage import saved
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -26,7 +27,9 @@ GROUP = re.compile(r"[0-9]+")
 #: Digits of the shortest phone number and of the longest card number.
 FEWEST, MOST = 7, 19
 PARTS = re.compile(r"(?<![0-9])(?=([0-9]{1,3}(?:(?:[ ().,/-]{1,3}| ?\[(?:\.|dot)\] ?| ?\(dot\) ?)[0-9]{1,3}){3})(?![0-9]))")
-ADDRESS = re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}){1,8}")
+ADDRESS = re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}((?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}){1,8})")
+#: One more part of a written-out domain.
+DOMAIN_PART = re.compile(r" ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}")
 #: Digits next to a span that could belong to the same number.
 GOES_ON, CAME_BEFORE = re.compile(r"[ ().-]{0,2}[0-9]"), re.compile(r"[0-9][ ().-]{0,2}$")
 AT = re.compile(r"@|\(at\)|\[at\]")
@@ -81,8 +84,11 @@ def number_spans(text: str, start: int, end: int) -> list[tuple[int, int]]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Overlapping proposals: nearly all personal data is among them, and much else."""
-    found = [(*m.span(), "email") for m in ADDRESS.finditer(text)] if AT.search(text) else []
+    """Overlapping proposals: nearly all personal data is among them, and much else.
+
+    An address may end with any part of its domain, since the next sentence can look like one more part.
+    """
+    found = [(m.start(), part.end(), "email") for m in ADDRESS.finditer(text) for part in DOMAIN_PART.finditer(text, *m.span(1))] if AT.search(text) else []
     if DIGIT.search(text):
         found += [(*m.span(1), "ip") for m in PARTS.finditer(text)]
         for m in NUMBERS.finditer(text):
@@ -101,7 +107,7 @@ def span_features(text: str, span: Span) -> list[float]:
         *(body.count(c) for c in ("+", "(", " ", "-", ".", "/", "@", ",")),
         kind == "card" and passes_luhn(digits), len(groups) == 4 and small_parts(".".join(re.findall("[0-9]+", body))),
         len(body), any(c.isalnum() for c in before[-1:]), any(c.isalnum() for c in after[:1]), any(c in "\"'=#$" for c in before + after), before[-1:] in ("", "\n"),
-        bool(GOES_ON.match(text, end, end + 3)), bool(CAME_BEFORE.search(text[max(0, start - 3) : start])),
+        ". " in body, after[:1] in ".([" and bool(DOMAIN_PART.match(text, end)), bool(GOES_ON.match(text, end, end + 3)), bool(CAME_BEFORE.search(text[max(0, start - 3) : start])),
     ]
 
 
@@ -136,8 +142,8 @@ class PersonalDataModel:
         return sorted(chosen, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def learn(docs: DataFrame, most_documents: int = 20000, precision: float = 0.98) -> PersonalDataModel:
-    """Fit the trees on candidates from a sample of at most ``most_documents`` of ``docs`` (doc_id, text).
+def learn(docs: DataFrame, most_documents: int = 20000, most_examples: int = 100_000, precision: float = 0.98) -> PersonalDataModel:
+    """Fit the trees on candidates from a sample of at most ``most_documents`` of ``docs`` (doc_id, text), and of those at most ``most_examples``.
 
     No labels are needed: spans that the exact rules confirm are examples of personal data, once as they stand and
     once in another spelling, so that the trees learn format and context beyond the rules; all other
@@ -159,6 +165,11 @@ def learn(docs: DataFrame, most_documents: int = 20000, precision: float = 0.98)
                     add(text, span, True, apart)
                     other, (start, end, kind) = respelled(text, span)
                     add(other, (start, end, kind), True, apart)
+                    if kind == "email":
+                        # The address ends its sentence, and the next one begins with any word.
+                        ended = f"{other[:end]}. {(other[end:].strip(' .,;:') or 'The').capitalize()}"
+                        for wrong in candidates(ended):
+                            add(ended, wrong, wrong[:2] == (start, end), apart)
                     if kind == "phone":
                         listed, second = f"{other[:end]}, {other[start:]}", end + 2
                         real = {(start, end), (second, second + end - start)}
@@ -173,8 +184,8 @@ def learn(docs: DataFrame, most_documents: int = 20000, precision: float = 0.98)
         return out
 
     texts = sample(docs.where("text IS NOT NULL"), "doc_id", most_documents).select("text")
-    found = map_batches(texts, examples, "apart boolean, kind string, truth boolean, features array<double>")
-    found = sorted((r.apart, r.kind, r.truth, r.features) for r in found.limit(5 * most_documents).toLocalIterator())
+    found = saved(map_batches(texts, examples, "apart boolean, kind string, truth boolean, features array<double>"), "personal-data")
+    found = sorted((r.apart, r.kind, r.truth, r.features) for r in sample(found.withColumn("key", F.xxhash64(*found.columns)), "key", most_examples).toLocalIterator())
     apart, kind, truth = (np.array([f[i] for f in found]) for i in range(3))
     if len(found) < 40 or len(set(truth[~apart])) < 2 or not apart.any():
         return PersonalDataModel(None, {})

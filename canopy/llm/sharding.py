@@ -23,11 +23,19 @@ def jump_hash(key: Column, shards: int) -> Column:
         # 2**31 different random numbers, never zero.
         random = (F.xxhash64(key, jump).bitwiseAND((1 << 31) - 1) + 1) / F.lit(float(1 << 31))
         goal = F.floor((state["at"] + 1) / random)
-        jumps = ~state["done"] & (goal < shards)
-        return F.struct(F.when(jumps, goal).otherwise(state["at"]).alias("at"), (~jumps).alias("done"))
+        moved = F.struct(F.when(goal < shards, goal).otherwise(state["at"]).alias("at"), (goal >= shards).alias("done"))
+        return F.when(state["done"], state).otherwise(moved)
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit(False).alias("done"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), start, step, lambda state: state["at"].cast("int"))
+    def walk(steps: int) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.lit(False).alias("done"))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)
+
+    # A walk takes about the logarithm of ``shards`` steps. The few that are longer are walked again to their end.
+    usual = min(shards, 16 + 3 * shards.bit_length())
+    end = walk(usual)
+    if usual < shards:
+        end = F.when(end["done"], end).otherwise(walk(shards))
+    return end["at"].cast("int")
 
 
 def assign(rows: DataFrame, key: str, shards: int, parts: int = 1024) -> DataFrame:
@@ -35,16 +43,16 @@ def assign(rows: DataFrame, key: str, shards: int, parts: int = 1024) -> DataFra
 
     A shard is far too large to be numbered by one task. Each is split by a hash of all columns into ``parts`` parts,
     which are numbered by themselves and start where the parts before them end. Equal rows get slots in any order.
-    Columns shard, slot or part of the input are replaced.
+    Columns shard and slot of the input are replaced.
     """
-    rows = rows.drop("shard", "slot", "part")
+    rows = rows.drop("shard", "slot")
     columns = [F.col(f"`{c}`") for c in rows.columns]
-    dealt = saved(rows.withColumns({"shard": jump_hash(F.col(key), shards), "part": F.pmod(F.xxhash64(*columns, F.lit("part")), F.lit(parts)).cast("int")}), "sharding")
-    sizes = dealt.groupBy("shard", "part").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
-    starts = saved(sizes.select("shard", "part", before.alias("first")), "sharding")
-    number = F.row_number().over(Window.partitionBy("shard", "part").orderBy(*columns)) - 1
-    return dealt.withColumn("slot", number.cast("long")).join(starts, ["shard", "part"]).withColumn("slot", F.col("slot") + F.col("first")).select(*columns, "shard", "slot")
+    dealt = saved(rows.withColumns({"shard": jump_hash(F.col(key), shards), "_part": F.pmod(F.xxhash64(*columns, F.lit("part")), F.lit(parts)).cast("int")}), "sharding")
+    sizes = dealt.groupBy("shard", "_part").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy("_part")) - F.col("n")
+    starts = saved(sizes.select("shard", "_part", before.alias("_first")), "sharding")
+    number = F.row_number().over(Window.partitionBy("shard", "_part").orderBy(*columns)) - 1
+    return dealt.withColumn("slot", number.cast("long")).join(starts, ["shard", "_part"]).withColumn("slot", F.col("slot") + F.col("_first")).select(*columns, "shard", "slot")
 
 
 def write_shards(rows: DataFrame, key: str, shards: int, path: str) -> None:

@@ -88,7 +88,7 @@ def learn(labelled: DataFrame, most_documents: int = 12000) -> dict[int, float]:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_documents: int = 12000) -> DataFrame:
     """(doc_id, text, toxic) of at most ``most_documents`` labelled documents; the bound allows for a broadcast of their ids."""
-    chosen = sample(labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic"), "doc_id", most_documents)
+    chosen = sample(labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic"), "doc_id", most_documents, "toxic")
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
 
 
@@ -96,7 +96,7 @@ def score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     """(doc_id, score, predicted) for every row of ``docs`` (doc_id, text, any other columns).
 
     score is the probability of a toxic text from all its words; predicted is 1 from 0.5 on. A null text counts as an
-    empty one, whose score is that of the bias alone; without weights every score is 0.
+    empty one, whose score is that of the bias alone; without weights every score is 0. No documents give no rows.
     """
 
     class Scorer:

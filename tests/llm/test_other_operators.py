@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from canopy.llm import hosts, neighbours, sharding
 
@@ -74,3 +75,51 @@ def test_page_verdicts(spark):
     assert [found[i].rule for i in (1, 2, 3, 8)] == ["net/", "bad.net/x/", None, None]
     assert [found[i].verdict for i in range(1, 9)] == ["allow", "block", "allow", "block", "allow", "allow", "allow", "allow"]
     assert found[3].trust > found[3].distrust == 0 and found[4].distrust > 0
+
+
+def test_trust_and_distrust_have_one_scale(spark):
+    """A host with 99 allowed pages and the only blocked one keeps its other pages; ranks equal those of a plain PageRank."""
+    links = {"big": ["near", "far"], "near": ["far"], "far": ["bad"], "bad": ["big"], "lone": ["bad"]}
+    page = lambda host, path: f"https://{host}.example/{path}"
+    rows = [page("big", f"ok/{i}") for i in range(99)] + [page("big", "no/1")] + [page("big", f"other/{i}") for i in range(3)] + [page("bad", f"no/{i}") for i in range(9)]
+    rows += [page(h, "x") for h in ("near", "far", "bad", "lone", "none")]
+    html = lambda url: "".join(f'<a href="//{t}.example/">' for t in links.get(url[8:].split(".")[0], []))
+    pages = [(i, url, html(url), 0.5) for i, url in enumerate(rows + rows[-3:])]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, share double")
+    found = hosts.judge(table, {"example/": "allow"} | {"big.example/other": "block"}).count()
+    assert found == len(pages)
+    rules = {"big.example/ok/": "allow", "big.example/no/": "block", "bad.example/no/": "block"}
+    found = {r.page_id: r for r in hosts.judge(table, rules).collect()}
+    seeds = {"trust": {"big": 99 / 109}, "distrust": {"big": 1 / 109, "bad": 9 / 109}}
+    names = [*links, "none"]
+    for kind, seed in seeds.items():
+        edges = [(a, b, sum(r.startswith(f"https://{a}.") for r in rows + rows[-3:])) for a, to in links.items() for b in to]
+        if kind == "distrust":
+            edges = [(b, a, n) for a, b, n in edges]
+        rank = {h: 0.15 * seed.get(h, 0) for h in names}
+        for _ in range(200):
+            out = {h: sum(n for a, _, n in edges if a == h) for h in names}
+            rank = {h: 0.15 * seed.get(h, 0) + 0.85 * sum(rank[a] * n / out[a] for a, b, n in edges if b == h) for h in names}
+        for i, (_, url, _, _) in enumerate(pages):
+            assert found[i][kind] == pytest.approx(rank[url[8:].split(".")[0]], abs=2e-3)
+    verdicts = {pages[i][1]: r.verdict for i, r in found.items()}
+    assert verdicts[page("big", "other/0")] == "allow" and verdicts[page("big", "no/1")] == "block"
+    assert verdicts[page("lone", "x")] == "block" and verdicts[page("none", "x")] == "allow"
+    assert hosts.judge(table.limit(0), rules).count() == 0
+
+
+def test_shards_of_many(spark):
+    """The short walk and the full one agree, and an input column named part stays."""
+    rows = spark.range(4000).select("id", F.lit("kept").alias("part"))
+    few, many = (sharding.assign(rows, "id", n).collect() for n in (15, 3000))
+    assert {r.part for r in many} == {"kept"} and max(r.shard for r in many) > 2900
+
+    def plain(key, shards, numbers):
+        at, jump = 0, 1
+        while (goal := int((at + 1) / numbers(key, jump))) < shards:
+            at, jump = goal, jump + 1
+        return at
+
+    numbers = {(r.id, r.j): r.x for r in spark.range(60).crossJoin(spark.range(1, 61).toDF("j")).select("id", "j", ((F.xxhash64("id", F.col("j").cast("int")).bitwiseAND((1 << 31) - 1) + 1) / float(1 << 31)).alias("x")).collect()}
+    for shards, found in ((15, few), (3000, many)):
+        assert all(r.shard == plain(r.id, shards, lambda k, j: numbers[k, j]) for r in found if r.id < 60)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from canopy.llm import decontamination, language, licenses, packing, personal_data, simhash, toxicity
+from canopy.llm.common import sample
 from canopy.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, node string, part string, b string"
@@ -177,6 +178,20 @@ def test_personal_data_model_adds_other_spellings(spark):
     assert personal_data.learn(docs.limit(0)).spans("a@b.example 1") == [(0, 11, "email")]
 
 
+def test_written_out_addresses_end_before_the_next_sentence(spark):
+    # Invented addresses.
+    texts = [f"{prose(i, 8)} bob{i}@{'mail.' * (i % 2)}example.{'com' if i % 3 else 'org'}{'. ' if i % 4 else ', '}{prose(i, 3)} a.b and 3.5" for i in range(400)]
+    model = personal_data.learn(rows_of(spark, texts))
+    for text, wanted in {"kim (at) mail.example.com. Please reply": "kim (at) mail.example.com", "ask lee (at) example.org. We wait": "lee (at) example.org"}.items():
+        assert [text[a:b] for a, b, _ in model.spans(text)] == [wanted]
+
+
+def test_rare_labels_are_in_every_sample(spark):
+    rows = spark.range(40000).select("id", F.when(F.col("id") < 30, "rare").otherwise("usual").alias("kind"))
+    found = {r.kind: r["count"] for r in sample(rows, "id", 1000, "kind").groupBy("kind").count().collect()}
+    assert 10 <= found["rare"] <= 30 and 700 < found["usual"] < 1000
+
+
 def test_numbers_in_lists_are_proposed_one_by_one():
     # Invented numbers and addresses.
     for text, wanted in {
