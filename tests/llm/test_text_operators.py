@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -277,6 +278,44 @@ def test_license_notices(spark):
     assert licenses.scan(rows_of(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc"),
+    ("This work is licensed under a Creative Commons Attribution - Non Commercial - No Derivatives licence", "cc-by-nc-nd"),
+    ("a Creative Commons Attribution 4.0 International License. Commercial use is fine.", "cc-by"),
+    ("CC BY-NC-SA 4.0", "cc-by,cc-by-nc-sa"),  # the phrase cc by always counts
+    ("Creative Commons Attribution-ShareAlike 3.0", "cc-by-sa"),
+    ("The MIT team released its new paper under an open license", ""),
+    ("under the GNU Lesser General Public License", "gpl,lgpl"),
+])
+def test_only_the_own_label_of_a_notice(spark, text, labels):
+    assert ",".join(licenses.scan(rows_of(spark, [text])).first().labels) == labels
+
+
+def test_licences_equal_a_plain_search(spark):
+    chance, templates = random.Random(6), licenses.TEMPLATES
+    words = lambda text: [w for w in re.split(licenses.GAPS, text.lower()) if w]
+    texts = []
+    for i in range(250):
+        parts = []
+        for _ in range(chance.randrange(1, 9)):
+            notice = words(chance.choice(templates)[1])
+            for _ in range(chance.randrange(3)):
+                notice.insert(chance.randrange(len(notice) + 1), chance.choice(["x", "nc", "the", "lesser"]))
+            if chance.random() < 0.3:
+                notice.pop(chance.randrange(len(notice)))
+            parts += notice + prose(chance.random(), chance.randrange(12)).split()
+        texts.append(" ".join(parts))
+    for r in licenses.scan(rows_of(spark, texts)).collect():
+        found, own = words(texts[r.doc_id]), set(r.phrase_labels)
+        for label, text, others in templates:
+            wanted = words(text)
+            span, need = len(wanted) * 5 // 4, 0.9 * len(set(wanted)) - 1e-9
+            for at in range(len(found)):
+                if len(set(found[at : at + span]) & set(wanted)) >= need and found[at] in wanted and not set(found[at : at + span + 3]) & set(others.split()):
+                    own.add(label)
+        assert r.labels == sorted(own)
+
+
 def test_wrapped_license_notices(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files"
     bsd = "Redistribution and use in source and binary forms, with or without\r\n * modification, are permitted provided that"
