@@ -9,8 +9,9 @@ from unicodedata import is_normalized
 import numpy as np
 from tokenizers import Tokenizer
 
-#: A full stop or comma that closes a word; it is a word of its own to the tokenizer too.
-CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s)")
+#: A full stop or comma that closes a word; it is a word of its own to the tokenizer too. Only letters that never turn into
+#: a letter and a mark count here, so not the dotted capital I.
+CLOSING = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ωА-я])([.,])(?=\s)")
 
 
 class LetterBytes(dict):
@@ -39,6 +40,9 @@ class WordTokenizer(dict):
         if whole("A, b.") != [i for w in ("a", ",", "b", ".") for i in whole(w)]:
             raise ValueError(f"{path} keeps case or white space; its texts cannot be encoded word by word")
         self.model, self.limit, self.letters = self.tokenizer.model, limit, LetterBytes(self.tokenizer)
+        # Special tokens stay whole, and the tokenizer does not see these control characters as white space, but Python does.
+        special = sorted(map(str, self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.whole = re.compile("|".join(["[\x1c-\x1f]", *map(re.escape, special)]), re.IGNORECASE)
 
     def __missing__(self, word: str) -> bytes:
         # Small Latin letters pass the first two steps as they are.
@@ -53,6 +57,8 @@ class WordTokenizer(dict):
     def encode(self, text: str | None) -> bytes:
         """The text's ids as unsigned 32-bit little-endian integers."""
         text = text or ""
+        if self.whole.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) > self.limit:
             self.clear()
         # Lower case first merges words, where this equals the tokenizer's order: compose, then lower each letter by itself.

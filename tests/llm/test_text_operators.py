@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from canopy.llm import decontamination, language, licenses, packing, personal_data, simhash, toxicity
 from canopy.llm.common import sample
+from canopy.llm.tokens import word_tokenizer
 from canopy.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, node string, part string, b string"
@@ -60,10 +61,32 @@ def test_packing_holds_every_id_once(spark, tokenizer_path, length):
 def test_packing_follows_targets(spark, tokenizer_path):
     texts = [prose(i, 200) for i in range(40)]
     docs = rows_of(spark, texts, ["a" if i % 2 else "b" for i in range(40)])
-    out = packing.pack(docs, tokenizer_path, length=512, targets={"a": 3.0, "b": 1.0}).where("sequence_id < 10").groupBy("sequence_id", "source").sum("length").collect()
+    out = packing.pack(docs, tokenizer_path, length=512, targets={"a": 3.0, "b": 1.0}, unit=1).where("sequence_id < 10").groupBy("sequence_id", "source").sum("length").collect()
     assert all(abs(r[2] - (384 if r.source == "a" else 128)) <= 2 for r in out)
 
 
+def test_packing_keeps_documents_whole(spark, tokenizer_path):
+    """Twenty sources fill every sequence to their shares, and yet only long documents and ends of sequences are cut."""
+    texts = [prose(i, 20 + i % 50) for i in range(1000)]
+    docs = rows_of(spark, texts, [f"s{(i * i) % 20}" for i in range(1000)])
+    pieces = packing.pack(docs, tokenizer_path).drop("ids").collect()
+    sequences = max(p.sequence_id for p in pieces)
+    assert len(pieces) <= len(texts) + sequences
+    full = [p for p in pieces if p.sequence_id < sum(p.length for p in pieces) // 4096]
+    total, longest = sum(p.length for p in full), max(p.doc_tokens for p in pieces)
+    for source in {p.source for p in full}:
+        share, sent = sum(p.length for p in full if p.source == source) / total, 0
+        for sequence in range(full[-1].sequence_id):
+            sent += sum(p.length for p in full if p.source == source and p.sequence_id == sequence)
+            assert abs(sent - share * 4096 * (sequence + 1)) < 3 * longest
+
+
+def test_special_tokens_and_control_characters(spark, tokenizer_path):
+    plain = Tokenizer.from_file(tokenizer_path)
+    for text in ("a<|endoftext|>b <|startoftext|>", "a\x1cb\x1f c", "İ. x", "A, b. C"):
+        assert word_tokenizer(tokenizer_path).encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_of_nothing(spark, tokenizer_path):
     assert packing.pack(rows_of(spark, []), tokenizer_path).count() == 0
 
