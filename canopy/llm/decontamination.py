@@ -39,12 +39,13 @@ def word_properties(words: list[str]) -> np.ndarray:
     return rows
 
 
-def template_windows(vocabulary: Vocabulary, texts: list[str | None], sizes: list[int]) -> tuple[np.ndarray, ...]:
+def template_windows(vocabulary: Vocabulary, texts: list[str | None], sizes: list[int], longest: int) -> tuple[np.ndarray, ...]:
     """All windows of each size in ``sizes``: text number, position, size, hash, position of its first word overall, whether the hash is of the exact words; and each word's type and hash.
 
     A word with a digit is a number, a unit word after a number is a unit, and a capitalised word inside a sentence is
     a name. In a template these stand for any other of their type. With fewer than three literal words in four a template
-    says too little and is left out. Every window also has a hash of its words as they stand, so a verbatim copy is
+    says too little. A window of the size ``longest`` then grows to half as much again or to twice its size until it has as many
+    literal words as it would need, so sums and lists of things are found too; other windows are left out. Every window also has a hash of its words as they stand, so a verbatim copy is
     found whatever its words are, and whatever stands before it.
     """
     codes, counts = vocabulary.read(texts)
@@ -55,16 +56,24 @@ def template_windows(vocabulary: Vocabulary, texts: list[str | None], sizes: lis
     kind = np.select([words["number"], words["unit"] & after_number, words["capital"] & ~after_end & ~begins], [NUMBER, UNIT, NAME], LITERAL)
     canonical = np.where(kind == LITERAL, words["text"], kind.astype("u8"))
     literal, text = np.append(0, np.cumsum(kind == LITERAL)), np.repeat(np.arange(len(texts)), counts)
-    found = []
+    found, ends = [], (first + counts)[text]
+
+    def add(exact: int, at: np.ndarray, size: int, values: np.ndarray) -> None:
+        hashes = np.full(len(at), 2 * size + exact, np.uint64)
+        for i in range(size):
+            hashes = (hashes ^ values[at + i]) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(32)
+        found.append(np.stack([text[at], at - first[text[at]], np.full(len(at), size), hashes.view("i8"), at, np.full(len(at), exact)]))
+
     for size in sizes:
-        starts = np.flatnonzero(np.arange(len(words)) + size <= (first + counts)[text])
-        rich = starts[4 * (literal[starts + size] - literal[starts]) >= 3 * size]
-        for exact, at, values in ((0, rich, canonical), (1, starts, words["text"])):
-            hashes = np.full(len(at), 2 * size + exact, np.uint64)
-            for i in range(size):
-                hashes = (hashes ^ values[at + i]) * np.uint64(0x9E3779B97F4A7C15)
-                hashes ^= hashes >> np.uint64(32)
-            found.append(np.stack([text[at], at - first[text[at]], np.full(len(at), size), hashes.view("i8"), at, np.full(len(at), exact)]))
+        starts = np.flatnonzero(np.arange(len(words)) + size <= ends)
+        add(1, starts, size, words["text"])
+        least = -(-3 * size // 4)
+        for longer in (size, size + size // 2, 2 * size) if size == longest else (size,):
+            starts = starts[starts + longer <= ends[starts]]
+            rich = literal[starts + longer] - literal[starts] >= least
+            add(0, starts[rich], longer, canonical)
+            starts = starts[~rich]
     return *np.concatenate(found, axis=1), kind, words["text"]
 
 
@@ -81,10 +90,10 @@ class Windows:
             sizes = sorted({min(n, self.size) for n in lengths if n})
         else:
             sizes = self.sizes
-        text, position, size, template, start, exact, kind, word = template_windows(self.vocabulary, rows["text"], sizes) if sizes else np.zeros((8, 0), np.int64)
+        text, position, size, template, start, exact, kind, word = template_windows(self.vocabulary, rows["text"], sizes, self.size) if sizes else np.zeros((8, 0), np.int64)
         if self.sizes is None:
             lengths = np.array([len((t or "").split()) for t in rows["text"]], np.int64)
-            keep = size == np.minimum(self.size, lengths[text]) if len(text) else np.zeros(0, bool)
+            keep = np.minimum(size, self.size) == np.minimum(self.size, lengths[text]) if len(text) else np.zeros(0, bool)
         else:
             bit = template & (FILTER_BITS - 1)
             keep = self.seen[bit >> 3] >> (bit & 7) & 1 > 0
@@ -106,7 +115,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, covera
     ``docs`` (doc_id, text) and ``benchmark`` (item_id, text) may have other columns. Texts are put in
     canonical form, and windows of ``window`` words are joined on the hash of their templates or of their exact words. Windows of one
     document and item at the same distance from each other belong to one occurrence. In this a name of the item should
-    always stand for the same name in the document; where it does not, the windows that hold it are left out unless they are exact.
+    always stand for the same name in the document, and two names for two; where they do not, the windows that hold them are left out unless they are exact.
     Numbers and units may be equal by chance in the item, so each may change on its own.
     coverage is the share of the item's windows found; reworded says that slot values differ from the item's.
     Null and empty texts hold nothing and are held by nothing. Rows with equal ids count as one text; null ids are left out.
@@ -114,7 +123,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, covera
     spark = docs.sparkSession
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("id"), "text")
     items = saved(map_batches(items, Windows(None, window), WINDOW_SCHEMA), "decontamination")
-    sizes = [r[0] for r in items.select("size").distinct().collect()]  # at most ``window`` of them
+    sizes = [r[0] for r in items.where(F.col("size") <= window).select("size").distinct().collect()]  # at most ``window`` of them
     bits = items.select(F.col("template").bitwiseAND(FILTER_BITS - 1).cast("int").alias("bit"))
     seen = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in bits.groupBy(F.shiftright("bit", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, bit & 7)")).alias("mask")).toLocalIterator():
@@ -122,14 +131,21 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, covera
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
     found = map_batches(texts, Windows(sizes, window, seen), WINDOW_SCHEMA)
     known = items.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "size", "template", F.col("slots").alias("item_slots"), F.col("names").alias("item_names"))
-    matches = saved(found.join(known, ["template", "size"]).select(F.col("id").alias("doc_id"), "item_id", "item_position", (F.col("position") - F.col("item_position")).alias("at"), F.arrays_zip("item_slots", "slots", "item_names").alias("slots")), "decontamination")
+    matches = saved(found.join(known, ["template", "size"]).select(F.col("id").alias("doc_id"), "item_id", "item_position", "size", (F.col("position") - F.col("item_position")).alias("at"), F.arrays_zip("item_slots", "slots", "item_names").alias("slots")), "decontamination")
     occurrence = ["doc_id", "item_id", "at"]
     names = matches.select(*occurrence, "item_position", F.explode("slots").alias("s")).select(*occurrence, "item_position", "s.*").where("item_names")
-    unsteady = names.groupBy(*occurrence, "item_slots").agg((F.min("slots") < F.max("slots")).alias("unsteady")).where("unsteady")
-    chance = names.join(unsteady, [*occurrence, "item_slots"], "left_semi").select(*occurrence, "item_position").distinct()
+
+    def mixed(one: str, other: str) -> DataFrame:
+        """Positions of windows with a name (``one``) that stands for several of the other text."""
+        several = names.groupBy(*occurrence, one).agg((F.min(other) < F.max(other)).alias("several")).where("several")
+        return names.join(several, [*occurrence, one], "left_semi").select(*occurrence, "item_position")
+
+    chance = mixed("item_slots", "slots").union(mixed("slots", "item_slots")).distinct()
     changed = F.exists("slots", lambda s: s["slots"] != s["item_slots"])
-    same, other = (matches.where(w).select(*occurrence, "item_position", changed.alias("reworded")) for w in (~changed, changed))
-    fitting = same.union(other.join(chance, [*occurrence, "item_position"], "left_anti"))
+    same, other = (matches.where(w).select(*occurrence, "item_position", "size", changed.alias("reworded")) for w in (~changed, changed))
+    fitting = same.union(other.join(chance, [*occurrence, "item_position"], "left_anti").select(same.columns))
+    # A longer window holds all usual ones within it.
+    fitting = fitting.withColumn("item_position", F.explode(F.sequence(F.col("item_position"), F.col("item_position") + F.greatest(F.col("size") - window, F.lit(0)))))
     lengths = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("position").alias("windows"))
     fitting = fitting.groupBy(*occurrence, "item_position").agg(F.bool_or("reworded").alias("reworded"))
     # Windows of one unbroken passage have the same distance to their rank.

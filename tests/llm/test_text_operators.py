@@ -157,6 +157,17 @@ def test_decontamination_finds_reworded_items(spark):
     assert decontamination.contamination(rows_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_decontamination_finds_changed_sums(spark):
+    item = "Tom buys 3 pens, 4 cups and 5 hats for 6 dollars each and then gives half of them to Anna. How many are left?"
+    changed = item.replace("Tom", "Lena").replace("Anna", "Karl").replace("3", "13").replace("4", "7").replace("5", "9").replace("6", "2")
+    one_name = "near the old mill Anna met Boris and later Anna and Boris walked home along the quiet river"
+    texts = [f"{prose(1, 30)}. {changed} {prose(2, 30)}", f"{prose(3, 30)} {one_name.replace('Anna', 'Carl').replace('Boris', 'Carl')} {prose(4, 30)}"]
+    texts += [f"{prose(3, 30)} {one_name.replace('Anna', 'Carl').replace('Boris', 'Dora')} {prose(4, 30)}", "Tom buys 3 pens, 4 cups and goes home"]
+    benchmark = spark.createDataFrame([(1, item), (2, one_name)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.reworded for r in decontamination.contamination(rows_of(spark, texts), benchmark).collect()}
+    assert found == {(0, 1): True, (2, 2): True}
+
+
 def test_decontamination_finds_copies_with_few_literal_words(spark):
     sums = "What is 12 + 34 + 56 + 78 ?"
     german = "Am Montag brachte Herr Krause den Kindern der Schule in Bremen Äpfel, Birnen, Brot und Käse aus Holland mit"
