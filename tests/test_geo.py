@@ -59,20 +59,22 @@ def test_ring_round_trip(spark, sf_small):
     assert first.count() > 0 and bad == 0
 
 
-def test_lot_area_known_rectangles(spark):
-    # Rectangles with areas on the WGS 84 ellipsoid known to 0.1 m^2.
-    cases = [
-        (1, (-39.0650, -39.0640, -14.2360, -14.2340), 23881.6),
-        (2, (-39.0640, -39.0620, -14.2365, -14.2340), 59703.9),
-        (6, (-49.2055, -49.2025, -2.5315, -2.5285), 110676.6),
-    ]
-    rows = []
-    for i, (x0, x1, y0, y1), _ in cases:
-        rows.append((i, f"POLYGON(({x0} {y0}, {x1} {y0}, {x1} {y1}, {x0} {y1}, {x0} {y0}))", Decimal("1.00")))
+def rectangle_area(x0, x1, y0, y1, strips=2000):
+    """Area between meridians and parallels on the ellipsoid, summed up over thin strips."""
+    e2, total = WGS84_F * (2 - WGS84_F), 0.0
+    for i in range(strips):
+        phi = math.radians(y0 + (y1 - y0) * (i + 0.5) / strips)
+        w = 1 - e2 * math.sin(phi) ** 2
+        total += WGS84_A * math.cos(phi) / w**0.5 * WGS84_A * (1 - e2) / w**1.5
+    return total * math.radians(x1 - x0) * math.radians(y1 - y0) / strips
+
+
+def test_lot_area_of_rectangles(spark):
+    cases = {1: (7.5, 7.5031, 4.25, 4.2517), 2: (-71.002, -71.0, 44.5, 44.504), 3: (100.0, 103.0, -2.0, 1.5), 4: (-0.01, 0.02, 59.99, 60.0)}
+    rows = [(i, f"POLYGON(({x0} {y0}, {x1} {y0}, {x1} {y1}, {x0} {y1}, {x0} {y0}))", Decimal("1.00")) for i, (x0, x1, y0, y1) in cases.items()]
     lots = spark.createDataFrame(rows, "id bigint, boundary string, area_hectares decimal(8,2)")
     got = {r["lot_id"]: r["area_m2"] for r in geo.lot_areas(lots).collect()}
-    for i, _, want in cases:
-        assert abs(got[i] - want) < 0.1, (i, got[i], want)
+    assert got == {i: pytest.approx(rectangle_area(*case), rel=1e-6) for i, case in cases.items()}
 
 
 def vincenty(lon1, lat1, lon2, lat2):
