@@ -109,6 +109,27 @@ class Windows:
 WINDOW_SCHEMA = "id long, position long, size long, template long, slots array<long>, names array<boolean>"
 
 
+def telling_windows(items: DataFrame, window: int, coverage: float, run: int) -> DataFrame:
+    """(item_id, template, size): windows of which a text holds at least one if it holds the share ``coverage`` of an item's positions or ``run`` in a row.
+
+    They are chosen among those that the fewest items have. So a phrase that very many items share, such as the
+    usual words of a question, brings no text together with all of them.
+    """
+    shared = items.groupBy("template", "size").agg(F.count_distinct("id").alias("items"))
+    # A longer window stands for all positions within it.
+    spots = items.select("id", "template", "size", F.explode(F.sequence("position", F.col("position") + F.greatest(F.col("size") - window, F.lit(0)))).alias("spot"))
+    spots = saved(spots.join(shared, ["template", "size"]), "decontamination")
+    common = spots.groupBy("id", "spot").agg(F.max("items").alias("items"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("items", "spot"))
+    # Fewer than all positions may be missing, so one of the first ones is there.
+    first = common.withColumns({"rank": rank, "all": F.count("*").over(Window.partitionBy("id"))}).where(F.col("rank") <= F.floor((1 - coverage) * F.col("all") + 1e-9) + 1)
+    # Positions in a row have every remainder.
+    remainders = common.groupBy("id", (F.col("spot") % run).alias("left")).agg(F.sum("items").alias("items")).groupBy("id").agg(F.min_by("left", "items").alias("left"))
+    every = common.join(remainders, "id").where(F.col("spot") % run == F.col("left"))
+    chosen = first.select("id", "spot").union(every.select("id", "spot")).distinct()
+    return spots.join(chosen, ["id", "spot"]).select(F.col("id").alias("item_id"), "template", "size").distinct()
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage: float = 0.5, passage: int = 13) -> DataFrame:
     """(doc_id, item_id, coverage, reworded) for every benchmark item of which a document holds at least the share ``coverage`` or ``passage`` words in a row.
 
@@ -129,9 +150,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, covera
     for row in bits.groupBy(F.shiftright("bit", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, bit & 7)")).alias("mask")).toLocalIterator():
         seen[row.byte] = row.mask
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = map_batches(texts, Windows(sizes, window, seen), WINDOW_SCHEMA)
+    found = saved(map_batches(texts, Windows(sizes, window, seen), WINDOW_SCHEMA), "decontamination")
+    telling = telling_windows(items, window, coverage, max(passage, window) - window + 1)
+    pairs = found.select("id", "template", "size").join(telling, ["template", "size"]).select("id", "item_id").distinct()
     known = items.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "size", "template", F.col("slots").alias("item_slots"), F.col("names").alias("item_names"))
-    matches = saved(found.join(known, ["template", "size"]).select(F.col("id").alias("doc_id"), "item_id", "item_position", "size", (F.col("position") - F.col("item_position")).alias("at"), F.arrays_zip("item_slots", "slots", "item_names").alias("slots")), "decontamination")
+    matches = saved(found.join(pairs, "id").join(known, ["item_id", "template", "size"]).select(F.col("id").alias("doc_id"), "item_id", "item_position", "size", (F.col("position") - F.col("item_position")).alias("at"), F.arrays_zip("item_slots", "slots", "item_names").alias("slots")), "decontamination")
     occurrence = ["doc_id", "item_id", "at"]
     names = matches.select(*occurrence, "item_position", F.explode("slots").alias("s")).select(*occurrence, "item_position", "s.*").where("item_names")
 

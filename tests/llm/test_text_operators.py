@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from canopy.llm import decontamination, language, licenses, packing, personal_data, simhash, toxicity
-from canopy.llm.common import sample
+from canopy.llm.common import map_batches, sample
 from canopy.llm.tokens import word_tokenizer
 from canopy.operators.components import connected_components
 
@@ -168,6 +168,18 @@ def test_decontamination_finds_changed_sums(spark):
     assert found == {(0, 1): True, (2, 2): True}
 
 
+def test_phrases_of_many_items_bring_no_pairs(spark):
+    stock = "which of the following statements about this text is true"
+    items = [(i, f"{prose(i, 20)} {stock}") for i in range(300)]
+    texts = [f"{prose(1000 + i, 20)} {stock} {prose(2000 + i, 20)}" for i in range(30)] + [items[7][1]]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contamination(rows_of(spark, texts), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.coverage) for r in found] == [(30, 7, 1.0)]
+    windows = map_batches(benchmark.withColumnRenamed("item_id", "id"), decontamination.Windows(None, 8), decontamination.WINDOW_SCHEMA)
+    telling = decontamination.telling_windows(windows, 8, 0.5, 6)
+    assert telling.groupBy("template").agg(F.count_distinct("item_id").alias("n")).agg(F.max("n")).first()[0] == 1
+
+
 def test_decontamination_finds_copies_with_few_literal_words(spark):
     sums = "What is 12 + 34 + 56 + 78 ?"
     german = "Am Montag brachte Herr Krause den Kindern der Schule in Bremen Äpfel, Birnen, Brot und Käse aus Holland mit"
