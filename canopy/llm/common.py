@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from canopy.sources.storage import saved
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -78,7 +80,8 @@ def sample(df: DataFrame, key: str, most: int, label: str | None = None) -> Data
     chance = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     if label is None:
         return df.where(chance < 0.95 * most / total).limit(most)
-    counts = df.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_rows"))
+    # Read back, so that Spark knows how small it is and moves no rows to join it.
+    counts = saved(df.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_rows")), "labels")
     labels = counts.count()
     # A twentieth of the rows is dealt to all labels alike.
     share = F.greatest(F.lit(0.9 * most / total), most / (20 * labels) / F.col("_rows"))
