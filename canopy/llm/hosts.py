@@ -92,7 +92,6 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
 def share_of(counts: DataFrame, keys: list[str]) -> DataFrame:
     """``counts`` with column n turned into share, its part of the sum for ``keys``, or of the whole sum."""
-    totals = counts.groupBy(*keys).agg(F.sum("n").alias("total"))
-    # Without keys there is one total.
-    joined = counts.join(totals, keys) if keys else counts.crossJoin(F.broadcast(totals))
-    return joined.withColumn("share", F.col("n") / F.col("total")).drop("n", "total")
+    if not keys:
+        return counts.withColumn("share", F.col("n") / F.lit(counts.agg(F.sum("n")).first()[0])).drop("n")
+    return counts.join(counts.groupBy(*keys).agg(F.sum("n").alias("total")), keys).withColumn("share", F.col("n") / F.col("total")).drop("n", "total")
