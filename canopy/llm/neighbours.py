@@ -132,39 +132,65 @@ def descend(edges: DataFrame, vectors: DataFrame, threshold: float, floor: float
     return edges
 
 
-def count_links(members: DataFrame, threshold: float) -> DataFrame:
+def count_links(members: DataFrame, threshold: float, block: int = BLOCK, centres: int = 8) -> DataFrame:
     """(id, n_links) within the components of ``members`` (id, component, weight, x): exact, and no pair leaves a task.
 
-    A saturated list cannot hold all links of its vector, but its component does. A component is dealt into chunks of about ``BLOCK`` vectors,
-    and every two chunks meet in a group of their own; small components share a group.
+    A saturated list cannot hold all links of its vector, but its component does. Components of up to ``block`` vectors share
+    groups, in which all are compared. In larger ones the angles to a few ``centres`` settle most pairs, so that a dense
+    group of any size is counted without comparing its vectors: those within half the linking angle of one centre
+    are all linked with each other, and a vector is linked with all or none of another centre's group if it is near or far enough.
+    It is compared only with groups that it touches, and with the vectors that belong to no centre.
     """
+    limit, slack = math.acos(threshold), 1e-6
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    chunks = F.ceil(F.col("size") / BLOCK).cast("int")
-    total = members.count()
-    dealt = members.join(sizes, "component").withColumn("chunks", chunks)
-    dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
-    bundle = F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("component"), F.lit(math.ceil(total / BLOCK) or 1))).otherwise(F.col("component"))
-    dealt = dealt.withColumn("bundle", bundle).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    dealt = dealt.select("id", "component", "weight", "x", "chunk", F.col("chunks") > 1, "bundle", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")).toDF("id", "component", "weight", "x", "chunk", "large", "bundle", "low", "high")
+    sized = members.join(sizes, "component")
+    chunks = lambda n: F.ceil(F.col(n) / block).cast("int")
+    dealt = lambda n: F.pmod(F.xxhash64("id"), chunks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), chunks(n) - 1))
+
+    large = sized.where(F.col("size") > block)
+    rank = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("id"), "id"))
+    middles = large.withColumn("rank", rank).where(F.col("rank") <= centres).withColumn("chunk", every("size"))
+    both = large.withColumn("rank", F.lit(0)).withColumn("chunk", dealt("size")).unionByName(middles)
+
+    def place(group: pa.Table) -> pa.Table:
+        x, rank = unit_rows(group["x"]), group["rank"].to_numpy()
+        order = np.argsort(rank, kind="stable")
+        member, middle = np.flatnonzero(rank == 0), order[(rank == 0).sum() :]
+        angles = np.arccos(np.clip(x[member] @ x[middle].T, -1, 1))
+        own = np.where(angles.min(1, initial=9) <= limit / 2 - slack, angles.argmin(1), -1) if len(member) else member
+        return group.take(member).select(["id", "component", "weight", "x"]).append_column("own", pa.array(own, pa.int32())).append_column("angles", pa.array(list(angles), pa.list_(pa.float64())))
+
+    element = members.schema["x"].dataType.simpleString()
+    placed = saved(both.groupBy("component", "chunk").applyInArrow(place, f"id long, component long, weight long, x {element}, own int, angles array<double>"), "neighbours")
+    groups = placed.groupBy("component", F.col("own").alias("other")).agg(F.sum("weight").alias("links"), F.count("*").alias("there"), F.max(F.array_min("angles")).alias("reach"))
+    angle, grouped = F.get("angles", F.col("other")), F.col("other") >= 0
+    seen = placed.join(groups, "component")
+    sure = grouped & ((F.col("own") == F.col("other")) | (angle + F.col("reach") <= limit - slack))
+    never = grouped & (angle - F.col("reach") > limit + slack)
+    settled = seen.where(sure).select("id", (F.col("links") - F.when(F.col("own") == F.col("other"), F.col("weight")).otherwise(0)).alias("n"))
+    unsure = seen.where(~sure & ~never)
+    asked = unsure.groupBy("component", "other", "there").agg(F.count("*").alias("here"))
+
+    row = ["id", "component", "weight", "x", "other", "left", "right", "asks", "answers"]
+    asking = unsure.join(asked, ["component", "other", "there"]).withColumns({"left": dealt("here"), "right": every("there"), "asks": F.lit(True), "answers": F.lit(False)})
+    answering = placed.withColumnRenamed("own", "other").join(asked, ["component", "other"]).withColumns({"left": every("here"), "right": dealt("there"), "asks": F.lit(False), "answers": F.lit(True)})
+    small = sized.where(F.col("size") <= block).withColumns({"other": F.lit(-2), "left": F.lit(0), "right": F.lit(0), "asks": F.lit(True), "answers": F.lit(True)})
+    bundle = F.pmod(F.xxhash64("component"), F.lit(members.count() // block + 1))
+    met = small.select(bundle.alias("bundle"), *row).union(asking.select("component", *row)).union(answering.select("component", *row))
 
     def count(group: pa.Table) -> pa.Table:
-        x, component, weight, chunk = unit_rows(group["x"]), *(group[c].to_numpy() for c in ("component", "weight", "chunk"))
-        if group["low"][0].as_py() == group["high"][0].as_py():
-            left = right = np.arange(len(x))
-        else:
-            left, right = (np.flatnonzero(chunk == group[c][0].as_py()) for c in ("low", "high"))
-        found = np.zeros(len(x), np.int64)
+        x, ids, component, weight = unit_rows(group["x"]), *(group[c].to_numpy() for c in ("id", "component", "weight"))
+        left, right = (np.flatnonzero(group[c].to_numpy(zero_copy_only=False)) for c in ("asks", "answers"))
+        found = np.zeros(len(left), np.int64)
         for at in range(0, len(left), BLOCK):
             here = left[at : at + BLOCK]
-            linked = (x[here] @ x[right].T >= threshold) & (component[here][:, None] == component[right])
-            if left is right:
-                linked[np.arange(len(here)), at + np.arange(len(here))] = False
-            else:
-                found[right] += weight[here] @ linked
-            found[here] += linked @ weight[right]
-        return pa.table({"id": group["id"], "n": found})
-
-    return dealt.groupBy("large", "bundle", "low", "high").applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+            linked = (x[here] @ x[right].T >= threshold) & (component[here][:, None] == component[right]) & (ids[here][:, None] != ids[right])
+            found[at : at + BLOCK] = linked @ weight[right]
+        return pa.table({"id": ids[left], "n": found})
+
+    compared = met.groupBy("bundle", "other", "left", "right").applyInArrow(count, "id long, n long")
+    return compared.union(settled).groupBy("id").agg(F.sum("n").alias("n_links"))
 
 
 def true_links(vectors: DataFrame, queries: list, threshold: float) -> dict[int, int]:

@@ -52,6 +52,30 @@ def test_dense_groups_are_linked_with_each_other(spark):
     assert all(found[i].n_links == 59 and found[i].component_id == i // 60 * 60 for i in range(600))
 
 
+def test_links_of_large_components_equal_all_pairs(spark):
+    """One component of dense groups, vectors between them and repeated weights, one of two groups, and small ones."""
+    chance = np.random.default_rng(8)
+    centre = chance.normal(size=(2, 12))
+    rows, component = [], []
+    for name, middle in enumerate(centre):
+        steps = [0.02] * 300 + [0.35] * 120 + [0.9] * 20
+        rows += [middle + s * chance.normal(size=12) for s in steps]
+        rows += [middle + centre[1 - name] * 0.4 + 0.05 * chance.normal(size=12) for _ in range(150)]
+        component += [name] * 590
+    rows += [chance.normal(size=12) * 1e200 for _ in range(40)]
+    component += [10 + i // 4 for i in range(40)]
+    x, component = np.array(rows), np.array(component)
+    weight = chance.integers(1, 4, len(x))
+    members = spark.createDataFrame([(i, int(c), int(w), r.tolist()) for i, (c, w, r) in enumerate(zip(component, weight, x))], "id long, component long, weight long, x array<double>")
+    unit = x / np.abs(x).max(1)[:, None]
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    linked = (unit @ unit.T >= 0.9) & (component[:, None] == component)
+    np.fill_diagonal(linked, False)
+    for block in (64, 2000):
+        found = {r.id: r.n_links for r in neighbours.count_links(members, 0.9, block).collect()}
+        assert [found[i] for i in range(len(x))] == (linked @ weight).tolist()
+
+
 def test_recall_counts_every_vector_the_same():
     assert neighbours.mean_recall({1: 1000, 2: 0}, {1: 1000, 2: 1, 3: 1, 4: 0}) == pytest.approx(1 / 3)
     assert neighbours.mean_recall({}, {1: 0}) == 1
