@@ -111,9 +111,7 @@ def lot_trees(
         F.coalesce(F.col("location.lng"), F.lit(0.0)).alias("longitude"),
     )
     joined = t.join(sel_lots, "lot_id", "inner")
-    ranked = with_rank(joined, ["lot_id"], [F.col("tree_code"), F.col("tree_id")], limit)
-    per_lot = ranked.groupBy("lot_id").agg(F.count("*").alias("total_trees"))
-    return ranked.join(per_lot, "lot_id").select(
+    return with_rank(joined, ["lot_id"], [F.col("tree_code"), F.col("tree_id")], limit, size="total_trees").select(
         "lot_id",
         "lot_number",
         "rank",

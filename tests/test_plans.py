@@ -111,3 +111,16 @@ def test_stopped_write_leaves_no_partial_table(spark):
     # A finished table is never written twice.
     assert not write_once(spark.range(5), target)
     assert spark.read.parquet(target).count() == 100
+
+
+@pytest.mark.parametrize("limit", [None, 3, 5000])
+def test_positions_and_sizes_of_groups(spark, limit):
+    """A group that spans many sorted partitions, small ones, and one without a key."""
+    rows = [(None if i % 50 == 7 else i % 50 if i % 3 else 0, -i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "g int, x int")
+    found = with_rank(df, ["g"], [F.col("x")], limit, size="n").collect()
+    groups = {}
+    for g, x in rows:
+        groups.setdefault(g, []).append(x)
+    expected = {(g, x, i + 1, min(len(xs), limit or len(xs))) for g, xs in groups.items() for i, x in enumerate(sorted(xs)[:limit])}
+    assert len(found) == len(expected) and {(r.g, r.x, r["rank"], r.n) for r in found} == expected
