@@ -15,8 +15,8 @@ from canopy.operators.nearest import nearest_rows
 from canopy.operators.rollups import _mean, tree_stats
 
 
-def _lot_scores_base(lots: DataFrame, trees: DataFrame) -> DataFrame:
-    stats = tree_stats(trees)
+def _lot_scores_base(lots: DataFrame, trees: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    stats = tree_stats(trees) if stats is None else stats
     j = lots.select(F.col("id").alias("lot_id"), "farm_id", "lot_number", "area_hectares").join(
         stats, "lot_id", "left"
     )
@@ -43,14 +43,15 @@ def score_columns(area: Column, n: Column, m: Column, f: Column, as_of, ready_th
     ]
 
 
-def production_metrics(lots: DataFrame, trees: DataFrame, as_of, ready_threshold: float = 80.0) -> DataFrame:
+def production_metrics(lots: DataFrame, trees: DataFrame, as_of, ready_threshold: float = 80.0, stats: DataFrame | None = None) -> DataFrame:
     """Per lot: tree count, estimated yield, readiness, quality score and harvest date.
 
-    An empty lot has yield 0, readiness 0 and quality 100.
+    An empty lot has yield 0, readiness 0 and quality 100. ``stats`` is the
+    :func:`tree_stats` of ``trees`` per lot, where a caller has it already.
     """
     if not 0 <= float(ready_threshold) <= 100:
         raise ValueError("ready_threshold must be within 0..100")
-    base = _lot_scores_base(lots, trees)
+    base = _lot_scores_base(lots, trees, stats)
     return base.select(
         "lot_id",
         "farm_id",

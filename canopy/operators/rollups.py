@@ -59,18 +59,20 @@ def lots_summary(
     as_of,
     min_maturity: float | None = None,
     limit: int | None = None,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Per-lot tree summaries with per-farm totals over the returned lots.
 
     Lots are kept when ``min_maturity`` is unset or 0 or their mean maturity
     reaches it, then each farm keeps its first ``limit`` lots by lot number.
     A farm without kept lots gives one row with NULL lot columns and zero totals.
+    ``stats`` is the :func:`tree_stats` of ``trees`` per lot, where a caller has it already.
     """
     if limit is not None and not 1 <= int(limit) <= 100:
         raise ValueError("limit must be within 1..100")
     if min_maturity is not None and not 0 <= float(min_maturity) <= 100:
         raise ValueError("min_maturity must be within 0..100")
-    stats = tree_stats(trees)
+    stats = tree_stats(trees) if stats is None else stats
     rows = lots.select(F.col("id").alias("lot_id"), "farm_id", "lot_number", "area_hectares").join(
         stats, "lot_id", "left"
     )

@@ -40,16 +40,20 @@ def service_snapshot_export(
     farms = shared.get("farms")
     lots = shared.get("lots")
     trees = shared.get("trees")
+    # Two endpoints report the trees of each lot: aggregate them once.
+    per_lot = table_path(inputs, "trees_per_lot")
+    write_once(rollups.tree_stats(trees.select("lot_id", "health_status", "maturity_index", "fungal_threat_level", "security_events_count")), per_lot)
+    stats = read_back(spark, per_lot)
     written = {}
 
     write_json(catalog.list_farms(farms), f"{base}/farms")
     written["farms"] = f"{base}/farms"
 
-    summary = rollups.lots_summary(farms, lots, trees, as_of)
+    summary = rollups.lots_summary(farms, lots, trees, as_of, stats=stats)
     json_documents(summary, "farm_id", ["rank"], ["total_lots", "total_area", "total_trees_farm"], f"{base}/lots")
     written["lots"] = f"{base}/lots"
 
-    metrics = prod.production_metrics(lots, trees, as_of)
+    metrics = prod.production_metrics(lots, trees, as_of, stats=stats)
     totals = prod.production_totals(metrics)
     analytics = with_rank(prod.production_analytics(farms, metrics, totals), ["farm_id"], [F.col("lot_number"), F.col("lot_id")])
     # A farm without lots has one row for its totals, which is not a lot.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.geodesy import WGS84_A, WGS84_E2
 from canopy.functions.wkt import with_parsed_polygon
-from canopy.plans import export, geo, maintenance, registry
+from canopy.plans import export, geo, maintenance, production, registry
 from canopy.sources.tables import Tables
 from tests.oracle import compare, duck
 from tests.test_geo import vincenty
@@ -141,7 +141,10 @@ def test_snapshot_export_writes_every_endpoint(spark, odd_dir):
     farms = Tables(spark, odd_dir).get("farms").count()
     assert counts["farms"] == farms and counts["query_stats"] == 1
     assert set(counts) == {"farms", "lots", "analytics", "security_events", "weather", "trees", "query_stats"}
-    assert os.path.isdir(f"{out}/2025-01-01/analytics")
+    written = lambda name, column: {r["lot_id"]: r[column] for d in _json_rows(f"{out}/2025-01-01/{name}") for r in d["rows"]}
+    direct = lambda rows, column: {r["lot_id"]: r[column] for r in rows.where("lot_id IS NOT NULL").collect()}
+    assert written("lots", "healthy_trees") == direct(registry.lots_summary_export(spark, odd_dir, fresh_dir()), "healthy_trees")
+    assert written("analytics", "quality_score") == direct(production.production_analytics(spark, odd_dir), "quality_score")
 
 
 def test_clustered_layout_skips_files(spark, sf_small):
