@@ -77,6 +77,7 @@ JOBS = {
     "request_errors": logs.request_errors,
     "endpoint_latency": logs.endpoint_latency,
     "approx_endpoint_latency_quantiles": logs.approx_endpoint_latency_quantiles,
+    "daily_latency": logs.daily_latency,
     "endpoint_efficiency": logs.endpoint_efficiency,
     "efficiency_rollup": logs.efficiency_rollup,
     "unbatched_estimate": logs.unbatched_estimate,

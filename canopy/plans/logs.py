@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.operators import logs
+from canopy.operators import latency_sketches, logs
 from canopy.plans.defaults import SLOW_QUERY_SECONDS
+from canopy.sources.storage import output_dir, read_back, write_once
 from canopy.sources.tables import Tables, read_raw
 
 
@@ -44,6 +45,17 @@ def approx_endpoint_latency_quantiles(spark: SparkSession, tables_dir: str) -> D
     return logs.approx_endpoint_latency_quantiles(_requests(spark, tables_dir, "endpoint", "success", "response_time"))
 
 
+def daily_latency(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Response times of each route and day next to those of the week before, to see on which day a route became slow.
+
+    The log is read once, into one sketch for each route and hour under ``out_dir/hourly_latency``. A rerun on the same log reads
+    only these, and ``latency_between`` answers for any other period from them.
+    """
+    out_dir = output_dir(spark, "daily_latency", out_dir, tables_dir)
+    write_once(latency_sketches.hourly_latency(_requests(spark, tables_dir, "endpoint", "success", "response_time", "ts")), f"{out_dir}/hourly_latency")
+    return latency_sketches.daily_latency(read_back(spark, f"{out_dir}/hourly_latency"))
+
+
 def endpoint_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.endpoint_efficiency(_requests(spark, tables_dir, "endpoint", "response_time"), _statements(spark, tables_dir))
 
