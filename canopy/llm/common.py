@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain, islice
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,7 @@ class Vocabulary:
     anew when it holds over ``limit`` words, so that its memory stays bounded on any corpus.
     """
 
-    def __init__(self, properties: Callable[[list[str]], np.ndarray], limit: int = 500_000):
+    def __init__(self, properties: Callable[[list[str]], np.ndarray], limit: int = 200_000):
         self.properties, self.limit = properties, limit
         self._clear()
 
@@ -65,7 +65,9 @@ class Vocabulary:
         counts = np.fromiter(map(len, words), np.int64, len(words))
         codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         if len(self.codes) > len(self.rows):
-            self.rows = np.concatenate([self.rows, self.properties(list(islice(self.codes, len(self.rows), None)))])
+            # Few words at a time, since their properties can take much more memory while they are worked out.
+            new = batched(islice(self.codes, len(self.rows), None), 10_000)
+            self.rows = np.concatenate([self.rows, *(self.properties(list(words)) for words in new)])
         return codes, counts
 
 

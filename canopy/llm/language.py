@@ -18,6 +18,8 @@ BUCKETS = 1 << 15
 RUN, RUNS = 12, 4
 #: A longer text is read as consecutive sequences of so many words.
 SEQUENCE = 1024
+#: Scores (words times labels) that are held at once, so that memory does not grow with the number of labels.
+SCORES = 1 << 19
 
 
 def letters(word: str) -> str:
@@ -91,8 +93,10 @@ class LanguageModel:
         starts, sizes = (np.cumsum(counts) - counts)[of] + pieces, np.minimum(SEQUENCE, counts[of] - pieces)
         order, mass = np.argsort(-sizes, kind="stable"), np.zeros((len(texts), labels))
         certain = np.zeros(len(texts))
-        for first in range(0, len(order), 512):
-            group = order[first : first + 512]
+        first = 0
+        while first < len(order):
+            group = order[first : first + max(1, SCORES // (labels * int(sizes[order[first]])))]
+            first += len(group)
             steps = np.arange(sizes[group[0]])[:, None]
             inside = steps < sizes[group]
             score = rows[codes[np.where(inside, starts[group] + steps, 0)], :-1].astype(np.float64)
