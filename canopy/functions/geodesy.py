@@ -22,6 +22,8 @@ WGS84_E2 = 0.00669437999014
 WGS84_E = math.sqrt(WGS84_E2)
 # Smallest radius of curvature (m): north-south at the equator.
 SMALLEST_RADIUS = WGS84_A * (1 - WGS84_E2)
+MEAN_RADIUS = 6371008.8
+SHORT_DISTANCE = 500_000.0
 # Smallest metres per degree of latitude (at the equator), used for search boxes.
 MIN_METRES_PER_DEGREE_LAT = 110574.0
 
@@ -45,7 +47,10 @@ def ellipsoid_area(ring: Column) -> Column:
 
 
 def geodesic_distance_m(lng1: Column, lat1: Column, lng2: Column, lat2: Column) -> Column:
-    """Distance in metres between two points on the WGS 84 ellipsoid (Lambert)."""
+    """Distance in metres between two points on the WGS 84 ellipsoid (Lambert).
+
+    Select it, and filter pairs by :func:`squared_line` before: a filter works out each of its many shared terms anew.
+    """
     b1 = F.atan((1 - WGS84_F) * F.tan(F.radians(lat1)))
     b2 = F.atan((1 - WGS84_F) * F.tan(F.radians(lat2)))
     dlat = b2 - b1
@@ -56,10 +61,9 @@ def geodesic_distance_m(lng1: Column, lat1: Column, lng2: Column, lat2: Column)
     q = (b2 - b1) / 2
     sin_s = F.sin(sigma)
     x = F.try_divide((sigma - sin_s) * F.pow(F.sin(p) * F.cos(q), 2), F.pow(F.cos(sigma / 2), 2))
-    y = F.try_divide((sigma + sin_s) * F.pow(F.cos(p) * F.sin(q), 2), F.pow(F.sin(sigma / 2), 2))
-    d = WGS84_A * (sigma - WGS84_F / 2 * (x + y))
-    same = (lng1 == lng2) & (lat1 == lat2)
-    return F.when(same, F.lit(0.0)).when(sigma == 0, F.lit(0.0)).otherwise(d)
+    # Both numerators are 0 where the points are the same, and so is the distance.
+    y = F.try_divide((sigma + sin_s) * F.pow(F.cos(p) * F.sin(q), 2), F.greatest(F.pow(F.sin(sigma / 2), 2), F.lit(1e-300)))
+    return WGS84_A * (sigma - WGS84_F / 2 * (x + y))
 
 
 def earth_centred(lng: Column, lat: Column) -> list[Column]:
@@ -69,6 +73,16 @@ def earth_centred(lng: Column, lat: Column) -> list[Column]:
     return [normal * F.cos(phi) * F.cos(lam), normal * F.cos(phi) * F.sin(lam), normal * (1 - WGS84_E2) * F.sin(phi)]
 
 
+def squared_line(a: list[Column], b: list[Column]) -> Column:
+    """Square of the straight line in metres between two points given by :func:`earth_centred`."""
+    return sum((p - q) * (p - q) for p, q in zip(a, b))
+
+
+def line_of_distance(metres: float) -> float:
+    """The straight line between two points ``metres`` apart; up to :data:`SHORT_DISTANCE` it is right to 5 millionths anywhere."""
+    return 2 * MEAN_RADIUS * math.sin(min(metres / (2 * MEAN_RADIUS), math.pi / 2))
+
+
 def strictly_inside(lng: Column, lat: Column, ring: Column) -> Column:
     """Point strictly inside a closed ring by the even-odd rule; edges are outside."""
     return strictly_inside_xy(lng, lat, F.transform(ring, lambda p: p["lng"]), F.transform(ring, lambda p: p["lat"]))

@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 from canopy.functions.geodesy import (
     MIN_METRES_PER_DEGREE_LAT,
+    SHORT_DISTANCE,
     SMALLEST_RADIUS,
     earth_centred,
     ellipsoid_area,
     geodesic_distance_m,
+    line_of_distance,
+    squared_line,
     strictly_inside_xy,
 )
 from canopy.functions.wkt import point_wkt, polygon_wkt, with_parsed_polygon
@@ -113,12 +116,20 @@ def _valid_point(p: Column) -> Column:
     return p.isNotNull() & (F.abs(p["lat"]) <= 90) & (F.abs(p["lng"]) <= 180)
 
 
+# Pairs that one task of the radius search compares, and lots among which a crowded cell is split once.
+PAIRS_PER_TASK = 2_000_000
+LOTS_PER_PART = 20_000
+
+
 def lots_within_radius(points: DataFrame, lots: DataFrame, meters: float = 50000.0, point_id: str = "farm_id") -> DataFrame:
     """All (point, lot) pairs with the lot centroid within ``meters`` of the point.
 
     Grid cells are square in degrees, sized to the search radius.  A point's
     search box is widened in longitude by its latitude and wraps across 180
     degrees; near a pole it covers the whole parallel band.
+
+    Dense regions have very many pairs though both tables are small, so the pairs are counted first and
+    dealt to as many tasks as they need; the lots of one cell are split among several.
     """
     cell = 1.01 * float(meters) / MIN_METRES_PER_DEGREE_LAT
     n_lat = int(math.ceil(180.0 / cell))
@@ -139,10 +150,14 @@ def lots_within_radius(points: DataFrame, lots: DataFrame, meters: float = 50000
         c["lat"].alias("lot_lat"),
         lat_cell(c["lat"]).alias("cy"),
         lng_cell(c["lng"]).alias("cx"),
+        *[m.alias(f"lot_{a}") for a, m in zip("xyz", earth_centred(c["lng"], c["lat"]))],
     )
     p = F.col("location")
     pts = points.where(_valid_point(p)).select(
-        F.col(point_id).alias("pid"), p["lng"].alias("plng"), p["lat"].alias("plat")
+        F.col(point_id).alias("pid"),
+        p["lng"].alias("plng"),
+        p["lat"].alias("plat"),
+        *[m.alias(f"p{a}") for a, m in zip("xyz", earth_centred(p["lng"], p["lat"]))],
     )
     # Half-width of the search box: latitude from the radius, longitude widened
     # by 1/cos of the box's most polar latitude (whole band near a pole).
@@ -164,13 +179,21 @@ def lots_within_radius(points: DataFrame, lots: DataFrame, meters: float = 50000
         pts.select("*", F.explode(F.sequence(cy_lo, cy_hi)).alias("cy"))
         .select("*", F.explode(F.array_distinct(F.transform(xs, lambda x: F.pmod(x, F.lit(n_lng)).cast("int")))).alias("cx"))
     )
-    cand = pcells.join(lot_cells, ["cy", "cx"])
+    lot_cells, pcells = saved(lot_cells, "radius"), saved(pcells, "radius")
+    crowd = lot_cells.groupBy("cy", "cx").agg(F.count("*").alias("lots"))
+    sizes = pcells.join(crowd, ["cy", "cx"]).agg(F.sum("lots")).first()
+    tasks = 1 + (sizes[0] or 0) // PAIRS_PER_TASK
+    parts = 1 + lot_cells.count() // LOTS_PER_PART
+    keys = ["cy", "cx", "part"]
+    lot_cells = lot_cells.withColumn("part", F.pmod(F.xxhash64("lot_id"), F.lit(parts)))
+    pcells = pcells.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+    cand = pcells.repartition(tasks, *keys).join(lot_cells.repartition(tasks, *keys), keys)
+    line = squared_line(*([F.col(f"{side}{a}") for a in "xyz"] for side in ("p", "lot_")))
     d = geodesic_distance_m(F.col("plng"), F.col("plat"), F.col("lot_lng"), F.col("lot_lat"))
-    return (
-        cand.select(F.col("pid").alias(point_id), "lot_id", d.alias("d"))
-        .where(F.col("d") <= F.lit(float(meters)))
-        .select(point_id, "lot_id", (F.col("d") / 1000).alias("distance_km"))
-    )
+    short = meters <= SHORT_DISTANCE
+    near = cand.where(line <= (line_of_distance(meters) if short else float(meters)) ** 2)
+    found = near.select(F.col("pid").alias(point_id), "lot_id", (d / 1000).alias("distance_km"))
+    return found if short else found.where(F.col("distance_km") <= float(meters) / 1000)
 
 
 def nearest_within(points: DataFrame, targets: DataFrame, meters: float) -> DataFrame:
@@ -192,7 +215,7 @@ def nearest_within(points: DataFrame, targets: DataFrame, meters: float) -> Data
         sought = sought.select("*", F.explode(F.sequence(cube(metres - reach), cube(metres + reach))).alias(axis))
     distance = geodesic_distance_m(F.col("lng"), F.col("lat"), F.col("to_lng"), F.col("to_lat"))
     near = sought.join(placed, axes).select("lng", "lat", F.struct(distance.alias("distance_m"), "target_id").alias("found"))
-    nearest = near.where(F.col("found.distance_m") <= float(meters)).groupBy("lng", "lat").agg(F.min("found").alias("found"))
+    nearest = near.groupBy("lng", "lat").agg(F.min("found").alias("found")).where(F.col("found.distance_m") <= float(meters))
     return points.join(nearest, ["lng", "lat"], "left").select("id", "found.target_id", "found.distance_m")
 
 

@@ -238,3 +238,15 @@ def test_clusters_against_all_pairs(spark, meters):
         a, b = sorted((find(r["id"]), find(r["to"])))
         root[b] = a
     assert {r["id"]: r["cluster_id"] for r in geo.proximity_clusters(p, meters).collect()} == {i: find(i) for i in root}
+
+
+@pytest.mark.parametrize("meters", [40_000.0, 600_000.0])
+def test_crowded_radius_search_is_spread_over_tasks(spark, monkeypatch, meters):
+    monkeypatch.setattr(geo, "PAIRS_PER_TASK", 1000, raising=False)
+    monkeypatch.setattr(geo, "LOTS_PER_PART", 100, raising=False)
+    points = spark.range(50).selectExpr("id AS farm_id", "struct(-39.0D AS lng, -14.0D - id / 1000 AS lat) AS location")
+    lots = spark.range(500).selectExpr("id", "struct(-39.0D AS lng, -14.0D + id / 1000 AS lat) AS centroid")
+    found = geo.lots_within_radius(points, lots, meters).withColumn("task", F.spark_partition_id()).collect()
+    # A thousandth of a degree of latitude is 110.6 m here.
+    assert len({(r.farm_id, r.lot_id) for r in found}) == len(found) == sum((f + l) * 110.64 <= meters for f in range(50) for l in range(500))
+    assert len({r.task for r in found}) >= 5
