@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from canopy.operators import nearest
 from canopy.operators.nearest import nearest_rows
 from canopy.plans import health, production
 
@@ -26,6 +27,17 @@ def test_nearest_rows_equal_all_pairs(spark, k):
         assert straight(rows[i], rows[nearest[0].id]) == pytest.approx(best, rel=0.01, abs=1e-9)
 
 
+def test_pairs_are_chosen_before_distances_are_worked_out(spark, monkeypatch):
+    plans, save = [], nearest.saved
+    monkeypatch.setattr(nearest, "saved", lambda df, job: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or save(df, job))
+    monkeypatch.setattr(nearest, "PLACES_PER_TASK", 10)
+    table = spark.range(100).selectExpr("id", "id / 1000 AS lng", "0.0D AS lat", "1.0D AS value")
+    assert nearest_rows(table, 2).count() == 100
+    rings = [plan for plan in plans if "ATAN" in plan]
+    assert rings and not any("ATAN" in line for plan in rings for line in plan.splitlines() if "Filter" in line or "Join" in line)
+    assert all("RepartitionByExpression" in plan for plan in rings) and any(", 11" in plan for plan in rings)
+
+
 def test_yield_benchmark(spark, odd_dir):
     rows = production.lot_yield_benchmark(spark, odd_dir, k=3).collect()
     own = {r.lot_id: r.kg_per_hectare for r in rows}
