@@ -9,6 +9,7 @@ from canopy.functions.dates import utc_day
 from canopy.functions.numbers import exact_mean
 from canopy.functions.text import norm
 from canopy.functions.timeline import with_earlier
+from canopy.sources.storage import saved
 
 
 def favorable(temp: Column, humidity: Column, rain: Column) -> Column:
@@ -116,7 +117,10 @@ def lot_weather_daily(readings: DataFrame, lots: DataFrame) -> DataFrame:
 def incident_weather(events: DataFrame, trees: DataFrame, readings: DataFrame) -> DataFrame:
     """Every event with the reading last taken on its tree's lot at or before it; NULLs where there is none."""
     measures = ["condition", "temperature", "humidity", "rainfall", "wind_speed"]
-    placed = events.select(F.col("id").alias("event_id"), "tree_id", "ts").join(trees.select(F.col("id").alias("tree_id"), "lot_id"), "tree_id", "left")
+    asked, named = events.select(F.col("id").alias("event_id"), "tree_id", "ts"), F.col("tree_id").isNotNull()
+    # Events that name no tree are many, and a join would bring all of them to one task.
+    placed = asked.where(named).join(trees.select(F.col("id").alias("tree_id"), "lot_id"), "tree_id", "left")
+    placed = saved(placed.unionByName(asked.where(~named), allowMissingColumns=True), "incident-weather")
     taken = readings.select("lot_id", "ts", F.lit(0).alias("kind"), "id", F.struct(F.col("id").alias("reading_id"), F.col("ts").alias("reading_ts"), *measures).alias("taken"))
     asked = placed.where(F.col("lot_id").isNotNull()).select("lot_id", "ts", F.lit(1).alias("kind"), F.col("event_id").alias("id"), "tree_id")
     # Readings come before events of the same moment, so an event finds the last one up to its own time.
