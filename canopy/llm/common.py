@@ -34,7 +34,7 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, l
     return df.mapInArrow(run, schema)
 
 
-def parts(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def parts(batch: pa.RecordBatch, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``most_bytes``, so long texts do not add up in memory."""
     rows = max(1, batch.num_rows * most_bytes // max(batch.nbytes, most_bytes))
     for start in range(0, batch.num_rows, rows):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import xxhash
@@ -39,14 +40,17 @@ def word_properties(words: list[str]) -> np.ndarray:
     return rows
 
 
-def template_windows(vocabulary: Vocabulary, texts: list[str | None], sizes: list[int], longest: int) -> tuple[np.ndarray, ...]:
-    """All windows of each size in ``sizes``: text number, position, size, hash, position of its first word overall, whether the hash is of the exact words; and each word's type and hash.
+def template_windows(vocabulary: Vocabulary, texts: list[str | None], sizes: list[int], longest: int, wanted: Callable[[np.ndarray, int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The ``wanted`` windows of each size in ``sizes``: text number, position, size, hash, position of its first word overall, whether the hash is of the exact words; and each word's type and hash.
 
     A word with a digit is a number, a unit word after a number is a unit, and a capitalised word inside a sentence is
     a name. In a template these stand for any other of their type. With fewer than three literal words in four a template
     says too little. A window of the size ``longest`` then grows to half as much again or to twice its size until it has as many
     literal words as it would need, so sums and lists of things are found too; other windows are left out. Every window also has a hash of its words as they stand, so a verbatim copy is
     found whatever its words are, and whatever stands before it.
+
+    ``wanted`` says by text number, size and hash which windows to keep. It is asked size by size, since all windows of long
+    texts take many times the memory of the few that count.
     """
     codes, counts = vocabulary.read(texts)
     words, first = vocabulary.rows[codes], np.cumsum(counts) - counts
@@ -63,6 +67,8 @@ def template_windows(vocabulary: Vocabulary, texts: list[str | None], sizes: lis
         for i in range(size):
             hashes = (hashes ^ values[at + i]) * np.uint64(0x9E3779B97F4A7C15)
             hashes ^= hashes >> np.uint64(32)
+        keep = wanted(text[at], size, hashes.view("i8"))
+        at, hashes = at[keep], hashes[keep]
         found.append(np.stack([text[at], at - first[text[at]], np.full(len(at), size), hashes.view("i8"), at, np.full(len(at), exact)]))
 
     for size in sizes:
@@ -90,14 +96,15 @@ class Windows:
             sizes = sorted({min(n, self.size) for n in lengths if n})
         else:
             sizes = self.sizes
-        text, position, size, template, start, exact, kind, word = template_windows(self.vocabulary, rows["text"], sizes, self.size) if sizes else np.zeros((8, 0), np.int64)
-        if self.sizes is None:
-            lengths = np.array([len((t or "").split()) for t in rows["text"]], np.int64)
-            keep = np.minimum(size, self.size) == np.minimum(self.size, lengths[text]) if len(text) else np.zeros(0, bool)
-        else:
+        lengths = np.array([len((t or "").split()) for t in rows["text"]], np.int64) if self.sizes is None else None
+
+        def wanted(text: np.ndarray, size: int, template: np.ndarray) -> np.ndarray:
+            if lengths is not None:
+                return min(size, self.size) == np.minimum(self.size, lengths[text])
             bit = template & (FILTER_BITS - 1)
-            keep = self.seen[bit >> 3] >> (bit & 7) & 1 > 0
-        pick = [x[keep] for x in (text, position, size, template, start, exact)]
+            return self.seen[bit >> 3] >> (bit & 7) & 1 > 0
+
+        *pick, kind, word = template_windows(self.vocabulary, rows["text"], sizes, self.size, wanted) if sizes else np.zeros((8, 0), np.int64)
         slots, names = [], []
         for a, n, same in zip(pick[4], pick[2], pick[5]):
             behind = a + np.flatnonzero(kind[a : a + n] != LITERAL) if not same else np.zeros(0, np.int64)

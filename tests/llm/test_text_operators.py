@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -180,6 +181,16 @@ def test_phrases_of_many_items_bring_no_pairs(spark):
     assert telling.groupBy("template").agg(F.count_distinct("item_id").alias("n")).agg(F.max("n")).first()[0] == 1
 
 
+def test_windows_that_no_item_has_take_little_memory():
+    text, seen = " ".join(WORDS * 20_000), np.zeros(decontamination.FILTER_BITS // 8, np.uint8)
+    windows = decontamination.Windows([8], 8, seen)
+    tracemalloc.start()
+    found = windows({"id": [1], "text": [text]})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["id"] == [] and peak < 180 * len(text.split())
+
+
 def test_decontamination_finds_copies_with_few_literal_words(spark):
     sums = "What is 12 + 34 + 56 + 78 ?"
     german = "Am Montag brachte Herr Krause den Kindern der Schule in Bremen Äpfel, Birnen, Brot und Käse aus Holland mit"
