@@ -11,7 +11,7 @@ def test_list_names_every_job():
     buf = io.StringIO()
     with redirect_stdout(buf):
         assert main(["list"]) == 0
-    assert buf.getvalue().split() == sorted(JOBS) and len(JOBS) == 80
+    assert buf.getvalue().split() == sorted(JOBS) and len(JOBS) == 91
 
 
 def test_run_writes_result(spark, sf_small, tmp_path):
