@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.llm.boosting import BoostedTrees
-from canopy.llm.common import map_batches, sample
+from canopy.llm.boosting import BoostedTrees, packed, unpacked
+from canopy.llm.common import map_batches
 from canopy.sources.storage import saved
 
 KINDS = ("email", "ip", "card", "phone")
@@ -33,6 +33,8 @@ DOMAIN_PART = re.compile(r" ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}")
 #: Digits next to a span that could belong to the same number.
 GOES_ON, CAME_BEFORE = re.compile(r"[ ().-]{0,2}[0-9]"), re.compile(r"[0-9][ ().-]{0,2}$")
 AT = re.compile(r"@|\(at\)|\[at\]")
+#: Thresholds are steps of this part of the log-odds.
+LEVELS = 100
 
 Span = tuple[int, int, str]
 
@@ -142,8 +144,8 @@ class PersonalDataModel:
         return sorted(chosen, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def learn(docs: DataFrame, most_documents: int = 20000, most_examples: int = 100_000, precision: float = 0.98) -> PersonalDataModel:
-    """Fit the trees on candidates from a sample of at most ``most_documents`` of ``docs`` (doc_id, text), and of those at most ``most_examples``.
+def learn(docs: DataFrame, precision: float = 0.98) -> PersonalDataModel:
+    """Fit the trees on the candidates of all ``docs`` (doc_id, text).
 
     No labels are needed: spans that the exact rules confirm are examples of personal data, once as they stand and
     once in another spelling, so that the trees learn format and context beyond the rules; all other
@@ -152,10 +154,10 @@ def learn(docs: DataFrame, most_documents: int = 20000, most_examples: int = 100
     """
 
     def examples(rows: dict[str, list]) -> dict[str, list]:
-        out = {"apart": [], "kind": [], "truth": [], "features": []}
+        out = {"apart": [], "truth": [], "features": []}
 
         def add(text: str, span: Span, truth: bool, apart: bool) -> None:
-            for name, value in zip(out, (apart, span[2], truth, [float(x) for x in span_features(text, span)])):
+            for name, value in zip(out, (apart, truth, span_features(text, span))):
                 out[name].append(value)
 
         for text in rows["text"]:
@@ -181,26 +183,39 @@ def learn(docs: DataFrame, most_documents: int = 20000, most_examples: int = 100
                 for span in candidates(text):
                     if not confirmed & set(span[:2]):
                         add(text, span, False, apart)
-        return out
+        return out | {"features": packed(out["features"])}
 
-    texts = sample(docs.where("text IS NOT NULL"), "doc_id", most_documents).select("text")
-    found = saved(map_batches(texts, examples, "apart boolean, kind string, truth boolean, features array<double>"), "personal-data")
-    found = sorted((r.apart, r.kind, r.truth, r.features) for r in sample(found.withColumn("key", F.xxhash64(*found.columns)), "key", most_examples).toLocalIterator())
-    apart, kind, truth = (np.array([f[i] for f in found]) for i in range(3))
-    if len(found) < 40 or len(set(truth[~apart])) < 2 or not apart.any():
+    found = map_batches(docs.where("text IS NOT NULL").select("text"), examples, "apart boolean, truth boolean, features binary")
+    # Spans of one format and context are alike to the trees.
+    found = saved(found.groupBy("apart", "truth", "features").agg(F.count("*").alias("n")), "personal-data")
+    counts = {(r.apart, r.truth): r.n for r in found.groupBy("apart", "truth").agg(F.sum("n").alias("n")).collect()}
+    if sum(counts.values()) < 40 or not {(False, True), (False, False)} <= set(counts) or not any(apart for apart, _ in counts):
         return PersonalDataModel(None, {})
-    rows = np.array([f[3] for f in found])
-    trees, thresholds = BoostedTrees.fit(rows[~apart], truth[~apart].astype(float)), {}
-    for name in KINDS:
-        here = apart & (kind == name)
-        chance, real = trees.probability(rows[here]), truth[here]
-        order = np.argsort(-chance, kind="stable")
-        right = np.cumsum(real[order]) / np.arange(1, len(order) + 1)
-        good = np.flatnonzero(right >= precision)
-        # Precise down to the last example: nothing speaks against the even chance.
-        low = 0.0 if len(good) and good[-1] == len(order) - 1 else float(chance[order[good[-1]]]) if len(good) else 2.0
-        thresholds[name] = max(0.5, low)
-    return PersonalDataModel(trees, thresholds)
+    trees = BoostedTrees.fit(found.where("NOT apart"))
+    return PersonalDataModel(trees, precise_thresholds(found.where("apart"), trees, precision))
+
+
+def precise_thresholds(examples: DataFrame, trees: BoostedTrees, precision: float) -> dict[str, float]:
+    """By kind, the lowest chance from which on the share ``precision`` of all ``examples`` (truth, features, n) is real; at least even."""
+
+    def levels(rows: dict[str, list]) -> dict[str, list]:
+        values = unpacked(rows["features"])
+        return {"kind": values[:, 0].tolist(), "level": np.floor(trees.log_odds(values) * LEVELS).astype(int).tolist(), "truth": rows["truth"], "n": rows["n"]}
+
+    # Only the counts by level go to the driver, however many examples there are.
+    real = F.sum(F.when(F.col("truth"), F.col("n")).otherwise(0)).alias("real")
+    found = map_batches(examples.select("truth", "features", "n"), levels, "kind int, level int, truth boolean, n long")
+    counts = found.groupBy("kind", "level").agg(real, F.sum("n").alias("n")).collect()
+    thresholds = {}
+    for i, name in enumerate(KINDS):
+        found, low, right, all_ = sorted(((r.level, r.real, r.n) for r in counts if r.kind == i), reverse=True), None, 0, 0
+        # A threshold ends where the next lower level begins; below the last one nothing speaks against the even chance.
+        for (_, real, n), below in zip(found, [*(level + 1 for level, _, _ in found[1:]), 0]):
+            right, all_ = right + real, all_ + n
+            if right >= precision * all_:
+                low = max(0, below)
+        thresholds[name] = 2.0 if low is None else float(1 / (1 + np.exp(-low / LEVELS)))  # no chance reaches 2
+    return thresholds
 
 
 def find_spans(docs: DataFrame, model: PersonalDataModel) -> DataFrame:

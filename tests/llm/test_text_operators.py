@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from canopy.llm import decontamination, language, licenses, packing, personal_data, simhash, toxicity
+from canopy.llm.boosting import BoostedTrees, packed
 from canopy.llm.common import map_batches, sample
 from canopy.llm.tokens import word_tokenizer
 from canopy.operators.components import connected_components
@@ -236,6 +237,23 @@ def test_personal_data_model_adds_other_spellings(spark):
     assert personal_data.learn(docs.limit(0)).spans("a@b.example 1") == [(0, 11, "email")]
 
 
+def test_personal_data_is_learned_from_every_document(spark):
+    # Invented addresses, in 12 of 80,000 documents.
+    docs = spark.range(80000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 7000 == 0, F.concat(F.lit("write to bob"), "id", F.lit("@example.com or 12 34 56 78"))).otherwise("no data").alias("text"))
+    assert personal_data.learn(docs).trees is not None
+
+
+def test_trees_do_not_depend_on_how_examples_are_dealt(spark):
+    rows = [(x, y, (x > 4) != (y > 2)) for x in range(9) for y in range(6)]
+    examples = spark.createDataFrame([(bytes(f), t, 1 + i % 3) for i, (f, t) in enumerate(zip(packed([r[:2] for r in rows]), (r[2] for r in rows)))], "features binary, truth boolean, n long")
+    one, many = (BoostedTrees.fit(examples.repartition(n), trees=8) for n in (1, 7))
+    # As many single examples are the same as their number.
+    single = BoostedTrees.fit(examples.select("features", "truth", F.explode(F.expr("array_repeat(1L, int(n))")).alias("n")), trees=8)
+    values = np.array([r[:2] for r in rows])
+    assert ((one.probability(values) > 0.5) == [r[2] for r in rows]).all()
+    assert (one.probability(values) == many.probability(values)).all() and (one.probability(values) == single.probability(values)).all()
+
+
 def test_written_out_addresses_end_before_the_next_sentence(spark):
     # Invented addresses.
     texts = [f"{prose(i, 8)} bob{i}@{'mail.' * (i % 2)}example.{'com' if i % 3 else 'org'}{'. ' if i % 4 else ', '}{prose(i, 3)} a.b and 3.5" for i in range(400)]
