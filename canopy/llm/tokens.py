@@ -10,8 +10,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: A full stop or comma that closes a word; it is a word of its own to the tokenizer too. Only letters that never turn into
-#: a letter and a mark count here, so not the dotted capital I.
-CLOSING = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ωА-я])([.,])(?=\s)")
+#: a letter and a mark count here, so not the dotted capital I. Each pattern begins with its mark, so that the search skips all else.
+FULL_STOP, COMMA = (re.compile(rf"{mark}(?=\s)(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ωА-я]{mark})") for mark in (r"\.", ","))
 
 
 class LetterBytes(dict):
@@ -65,7 +65,7 @@ class WordTokenizer(dict):
         low = text.lower()
         if text.isascii() or ("Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", low)):
             text = low
-        return b"".join(map(self.__getitem__, CLOSING.sub(r" \1", text).split()))
+        return b"".join(map(self.__getitem__, COMMA.sub(" ,", FULL_STOP.sub(" .", text)).split()))
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 
@@ -89,6 +90,17 @@ def test_special_tokens_and_control_characters(spark, tokenizer_path):
         assert word_tokenizer(tokenizer_path).encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_known_words_are_coded_in_a_few_times_what_it_takes_to_split_them(tokenizer_path):
+    coder, text = word_tokenizer(tokenizer_path), f"{prose(3, 40)}. " * 2000
+
+    def seconds(work) -> float:
+        begun = time.process_time()
+        work(text)
+        return time.process_time() - begun
+
+    assert min(seconds(coder.encode) for _ in range(7)) < 7 * min(seconds(str.split) for _ in range(7))
+
+
 def test_packing_of_nothing(spark, tokenizer_path):
     assert packing.pack(rows_of(spark, []), tokenizer_path).count() == 0
 
