@@ -27,16 +27,15 @@ WORD = np.dtype([("text", "u8"), ("number", "?"), ("capital", "?"), ("unit", "?"
 
 
 def word_properties(words: list[str]) -> np.ndarray:
-    rows = np.zeros(len(words), WORD)
-    for i, word in enumerate(words):
-        core = EDGES.sub("", word) or word
-        rows[i] = (
-            xxhash.xxh64_intdigest(core.lower()),
-            any(map(str.isdigit, core)),
-            core[0].isupper() and core[1:].islower(),
-            core.lower() in UNITS,
-            word[-1] in ".!?:",
-        )
+    # Column by column, and most words are plain letters: a corpus has very many distinct words.
+    rows, plain = np.zeros(len(words), WORD), list(map(str.isalpha, words))
+    cores = [word if letters else EDGES.sub("", word) or word for word, letters in zip(words, plain)]
+    lower = list(map(str.lower, cores))
+    rows["text"] = np.fromiter(map(xxhash.xxh64_intdigest, lower), np.uint64, len(words))
+    rows["number"] = [not letters and any(map(str.isdigit, core)) for core, letters in zip(cores, plain)]
+    rows["capital"] = [core[0].isupper() and core[1:].islower() for core in cores]
+    rows["unit"] = list(map(UNITS.__contains__, lower))
+    rows["ends"] = [word[-1] in ".!?:" for word in words]
     return rows
 
 

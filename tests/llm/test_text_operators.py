@@ -204,6 +204,20 @@ def test_windows_that_no_item_has_take_little_memory():
     assert found["id"] == [] and peak < 180 * len(text.split())
 
 
+def test_plain_words_are_not_searched_for_marks(monkeypatch):
+    class Edges:
+        searched = []
+
+        def sub(self, new, word):
+            self.searched.append(word)
+            return word.strip("(.)")
+
+    monkeypatch.setattr(decontamination, "EDGES", Edges())
+    rows = decontamination.word_properties(["River", "stone", "(stone).", "3.5", "miles", "..."])
+    assert Edges.searched == ["(stone).", "3.5", "..."] and rows["text"][1] == rows["text"][2] != rows["text"][0]
+    assert [rows[c].nonzero()[0].tolist() for c in ("number", "capital", "unit", "ends")] == [[3], [0], [4], [2, 5]]
+
+
 def test_decontamination_finds_copies_with_few_literal_words(spark):
     sums = "What is 12 + 34 + 56 + 78 ?"
     german = "Am Montag brachte Herr Krause den Kindern der Schule in Bremen Äpfel, Birnen, Brot und Käse aus Holland mit"
